@@ -11,18 +11,37 @@ def exprs(*sql: str) -> list[Column]:
     return [F.expr(text) for text in sql]
 
 
+def quoted(text: str) -> str:
+    """A SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def money(amount: str) -> str:
     """Exact dollars and cents, with a missing amount as zero."""
     return f"CAST(coalesce({amount}, 0) AS DECIMAL(18, 2))"
 
 
+def to_cents(amount: str) -> str:
+    """Money as a BIGINT. A sum of decimals is too wide for one word, and costly where there are many groups."""
+    return f"bigint(({amount}) * 100)"
+
+
+def from_cents(cents: str) -> str:
+    return money(f"({cents}) * 0.01")
+
+
 def money_sum(amount: str, where: str | None = None) -> str:
     """The total of `amount`, optionally over the rows that satisfy `where`; zero if there are none."""
     return money(f"sum({amount}) FILTER (WHERE {where})" if where else f"sum({amount})")
 
 
 def count_where(condition: str) -> str:
-    return f"count(*) FILTER (WHERE {condition})"
+    """The number of rows that satisfy `condition`.
+
+    FILTER clauses all land in one generated method, and thirty of them make it too large for the JVM to compile.
+    """
+    return f"coalesce(sum(IF({condition}, 1L, 0L)), 0L)"
 
 
 def count_sum(count: str, where: str | None = None) -> str:

@@ -78,9 +78,12 @@ def last_date(mask: str, start: str = "month") -> str:
 
 
 def squeezed(mask: str, kept: str) -> str:
-    """A month's mask renumbered so that only the days in `kept`, a superset, take up a position."""
-    moved = (f"(({onward(mask, day)} & 1L) << bit_count({kept} & {2**day - 1}L))" for day in range(31))
-    return f"IF({mask} = {kept}, {only(size(kept))} - 1, {' | '.join(moved)})"
+    """A month's mask renumbered so that only the days in `kept`, a superset, take up a position.
+
+    Read in base 3 and added, the two give a digit per day: 0 if not kept, 1 if only kept, 2 if in the mask.
+    """
+    digits = f"conv(bigint(conv(bin({kept}), 3, 10)) + bigint(conv(bin({mask}), 3, 10)), 10, 3)"
+    return f"IF({mask} = {kept}, {only(size(kept))} - 1, bigint(conv(translate({digits}, '120', '01'), 2, 10)))"
 
 
 def rotated(mask: str, places: Sql) -> str:

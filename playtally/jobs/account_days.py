@@ -1,11 +1,8 @@
 """Stored per-account tables that are kept current batch by batch, without going back over the logs."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.functions import dates
-from playtally.functions.expressions import count_where, exprs, money_sum
+from playtally.operators.ledger import account_day_state
 from playtally.sources.stored_table import StoredTable
 
 _PANEL_SCHEMA = (
@@ -14,58 +11,31 @@ _PANEL_SCHEMA = (
     " is_active_customer_today BOOLEAN, last_batch INT"
 )
 
-
-def landed(events: DataFrame, after: date | None = None, through: date | None = None) -> DataFrame:
-    """The `Telemetry.events` that landed in a span of days. Those without a date go with an open-ended span."""
-    if through:
-        events = events.where(f"landed_on <= {dates.literal(through)}")
-    return events.where(f"landed_on > {dates.literal(after)} OR landed_on IS NULL") if after else events
-
-
-def _segment_flags(active: str, revenue: str, first_purchase: str) -> tuple[str, ...]:
-    return (
-        f"{active} AS is_active_today",
-        f"{revenue} > 0 AS paid_today",
-        f"{active} AND coalesce({first_purchase} <= metric_date, false) AS is_active_customer_today",
-    )
+_FIRST_PURCHASE = "max_by(first_purchase_date, last_batch)"
+_COMBINED_DAY = (
+    "max_by(first_login_dt, last_batch) AS first_login_dt",
+    f"{_FIRST_PURCHASE} AS first_purchase_date",
+    "sum(daily_revenue) AS daily_revenue",
+    "sum(daily_transactions) AS daily_transactions",
+    "bool_or(is_active_today) AS is_active_today",
+    "sum(daily_revenue) > 0 AS paid_today",
+    f"bool_or(is_active_today) AND coalesce({_FIRST_PURCHASE} <= metric_date, false) AS is_active_customer_today",
+    "max(last_batch) AS last_batch",
+)
 
 
-class AccountDayTable:
+class AccountDayTable(StoredTable):
     """The account-day panel, with the highest batch that contributed to each row as last_batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, _PANEL_SCHEMA, ["metric_date", "account_id"], "metric_date")
+        super().__init__(spark, folder, _PANEL_SCHEMA, ["metric_date", "account_id"], "metric_date")
 
-    def merge(self, events: DataFrame, lifetime_dates: DataFrame, batch: int) -> None:
-        """Add a batch of `Telemetry.events`, however old they are. A batch number counts only once.
+    def add(self, ledger: DataFrame, batch: int) -> None:
+        """Merge in the ledger of one batch of log rows, however old they are. A batch number counts only once.
 
         Only the months that the batch touches are read, and only its account-days are written.
         """
-        increments = (
-            events.groupBy("metric_date", "account_id")
-            .agg(
-                *exprs(
-                    "bool_or(is_session) AS played",
-                    f"{money_sum('amount', 'NOT is_session')} AS daily_revenue",
-                    f"{count_where('NOT is_session')} AS daily_transactions",
-                )
-            )
-            .join(lifetime_dates, "account_id")
-            .selectExpr("*", *_segment_flags("played", "daily_revenue", "first_purchase_date"), f"{batch} AS last_batch")
-        )
-        first_purchase = "max_by(first_purchase_date, last_batch)"
-        combine = (
-            "max_by(first_login_dt, last_batch) AS first_login_dt",
-            f"{first_purchase} AS first_purchase_date",
-            "sum(daily_revenue) AS daily_revenue",
-            "sum(daily_transactions) AS daily_transactions",
-            *_segment_flags("bool_or(is_active_today)", "sum(daily_revenue)", first_purchase),
-            "max(last_batch) AS last_batch",
-        )
-        self._table.merge(increments, combine, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self.merge(account_day_state(ledger).selectExpr("*", f"{batch} AS last_batch"), _COMBINED_DAY, batch)
 
 
 class PlayedMonthTable(StoredTable):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from playtally.operators.daily import daily_kpis
 from playtally.settings import ReportingWindow
+from playtally.sources.storage import side_by_side
 from playtally.sources.stored_table import StoredTable
 from playtally.telemetry import Telemetry
 
@@ -14,17 +15,24 @@ from playtally.telemetry import Telemetry
 class KpiBackfill:
     """Stores the daily KPIs of `game` under `folder`, each row with the `run_number` that wrote it.
 
-    The first run reduces the logs to a stored ledger and cohort table. Every month is worked out from those,
-    so a resumed run reads no log again, and all months describe the same state of the inputs.
+    The first run reduces the logs to three staged tables. Every month is worked out from those, so a resumed
+    run reads no log again, and all months describe the same state of the inputs.
     """
 
     def __init__(self, game: Telemetry, folder: str):
-        spark = game.players.sparkSession
-        schema = daily_kpis(game.ledger, game.cohorts).selectExpr("*", "0 AS run_number").schema
-        self._game = game
-        self._ledger = StoredTable(spark, f"{folder}/ledger", game.ledger.schema, dated_by="month")
-        self._cohorts = StoredTable(spark, f"{folder}/cohorts", game.cohorts.schema)
-        self._days = StoredTable(spark, f"{folder}/days", schema, dated_by="metric_date")
+        self._spark = game.players.sparkSession
+        self._window = f"{game.window.start} to {game.window.end}"
+        self._inputs = {
+            "ledger": game.ledger.drop("revenue", "payments"),
+            "revenue": game.revenue_by_day,
+            "cohorts": game.cohorts,
+        }
+        self._staged = {
+            name: StoredTable(self._spark, f"{folder}/{name}", rows.schema, dated_by="month" if name == "ledger" else None)
+            for name, rows in self._inputs.items()
+        }
+        schema = game.daily_kpis().selectExpr("*", "0 AS run_number").schema
+        self._days = StoredTable(self._spark, f"{folder}/days", schema, dated_by="metric_date")
 
     def run(self, stop_after: date | None = None, months_per_commit: int = 12) -> list[date]:
         """Store the missing months, oldest first and up to the month of `stop_after`; return those stored.
@@ -32,23 +40,23 @@ class KpiBackfill:
         A month is complete once it is in the table's commit log. Whatever a stopped run wrote without
         committing is ignored, and that month is written anew.
         """
-        self._stage()
+        staged = side_by_side(self._spark, self._stage, self._inputs)
         run_number = self._days.notes.get("run_number", 0) + 1
-        complete = set(self._days.months)
-        missing = [month for month in self._ledger.months if month not in complete and month <= (stop_after or month)]
+        wanted = [month for month in self._staged["ledger"].months if month <= (stop_after or month)]
+        missing = sorted(set(wanted) - set(self._days.months))
         for first in range(0, len(missing), months_per_commit):
             months = missing[first : first + months_per_commit]
             last_day = months[-1].replace(day=calendar.monthrange(months[-1].year, months[-1].month)[1])
-            days = daily_kpis(self._ledger.read(), self._cohorts.read(), only=ReportingWindow(months[0], last_day))
+            days = daily_kpis(**staged, only=ReportingWindow(months[0], last_day))
             self._days.write(days.selectExpr("*", f"{run_number} AS run_number"), notes={"run_number": run_number})
         return missing
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _stage(self) -> None:
-        window = f"{self._game.window.start} to {self._game.window.end}"
-        if self._ledger.notes.get("window", window) != window:
-            raise ValueError(f"this folder holds a backfill of {self._ledger.notes['window']}, not of {window}")
-        self._ledger.write(self._game.ledger, batch=0, notes={"window": window})
-        self._cohorts.write(self._game.cohorts, batch=0)
+    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self._staged[name]
+        if table.notes.get("window", self._window) != self._window:
+            raise ValueError(f"this folder holds a backfill of {table.notes['window']}, not of {self._window}")
+        table.write(rows, batch=0, notes={"window": self._window})
+        return table.read()

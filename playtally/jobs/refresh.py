@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
 from playtally.jobs.account_days import PlayedMonthTable
-from playtally.operators.daily import daily_kpis
-from playtally.operators.ledger import build_ledger
 from playtally.operators.sessions import played_months
 from playtally.sources.exports import in_order
 from playtally.sources.storage import published, publishing, require_published
@@ -33,8 +31,7 @@ class DailyKpiTable:
         change a day of any age. The earlier table stays current until the merged one is complete.
         """
         self._digest_new_sessions(game)
-        ledger = build_ledger(self._played.read(), game.payment_days, game.lifetime_dates)
-        fresh = daily_kpis(ledger, game.cohorts)
+        fresh = game.with_session_digest(self._played.read()).daily_kpis()
         run_date = dates.literal(game.window.end)
         if published(self._spark, self._days):
             merged = _merged(self.read(), fresh, run_date)

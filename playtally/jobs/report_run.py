@@ -1,19 +1,16 @@
 """The whole reporting run: raw tables in; the daily table, the summary, six reports and a CSV export out."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import reports
-from playtally.operators.daily import Basis, daily_kpis
+from playtally.operators.daily import Basis
 from playtally.operators.summary import summary_kpis
 from playtally.settings import LAUNCH_DATE, ReportingWindow, utc_today
 from playtally.sources.exports import in_order, read_csv, write_csv
-from playtally.sources.storage import publishing, require_published, stored
+from playtally.sources.storage import publishing, require_published, side_by_side, stored
 from playtally.sources.tables import check_files
 from playtally.telemetry import Telemetry
 
@@ -50,7 +47,7 @@ def store_reports(game: Telemetry, output_dir: str, basis: Basis = Basis.OBSERVE
                 return read_csv(spark, path, rows.schema)
             return stored(in_order(rows), path)
 
-        daily = store("daily_kpis", daily_kpis(game.ledger, game.cohorts, basis))
+        daily = store("daily_kpis", game.daily_kpis(basis))
         summary = store("summary_kpis", summary_kpis(daily))
         monthly = reports.monthly_rollup(summary)
         derived = {
@@ -62,7 +59,7 @@ def store_reports(game: Telemetry, output_dir: str, basis: Basis = Basis.OBSERVE
             "run_rate_grid": reports.run_rate_grid(monthly),
             CSV_OUTPUT: summary,
         }
-        outputs = {"daily_kpis": daily, "summary_kpis": summary, **_side_by_side(spark, store, derived)}
+        outputs = {"daily_kpis": daily, "summary_kpis": summary, **side_by_side(spark, store, derived)}
     return reduce(DataFrame.union, (_describe(name, rows) for name, rows in outputs.items()))
 
 
@@ -74,15 +71,6 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")
 
 
-def _side_by_side(
-    spark: SparkSession, store: Callable[[str, DataFrame], DataFrame], outputs: dict[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Each report is a job of a few tasks, so they are submitted together instead of waiting in line."""
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(store), name, rows) for name, rows in outputs.items()}
-    return {name: job.result() for name, job in jobs.items()}
-
-
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     day = next((column for column in _DATE_COLUMNS if column in rows.columns), "CAST(NULL AS DATE)")
     return rows.selectExpr(

@@ -22,11 +22,18 @@ _ENGAGEMENT = (
 # Whether a player who has not paid after a week pays within ninety days.
 CONVERSION = Regression(label="d90_paid", features=_ENGAGEMENT)
 
-# What a player spends after the first week. The Poisson fit makes predictions add up to the observed total.
+# What a player spends after the first week. Spend is heavy-tailed, which makes a log link diverge; least squares
+# keeps the total right. The squares and products let value rise faster than engagement does.
 LATER_REVENUE = Regression(
-    label="greatest(d90_rev - d7_rev, 0)",
-    features=(*_ENGAGEMENT, "d7_paid", "ln(1 + greatest(d7_rev, 0))", "d7_paid * first_week_days / 7"),
-    family="poisson",
+    label="d90_rev - d7_rev",
+    features=(
+        "pow(first_week_days / 7, 2)",
+        "pow(first_week_days / 7, 4)",
+        "d7_paid * pow(first_week_days / 7, 2)",
+        "d7_rev * first_week_days / 7",
+        "ln(1 + first_week_messages) * first_week_days / 7",
+    ),
+    family="gaussian",
 )
 
 

@@ -14,7 +14,7 @@ from playtally.sources.storage import cached, publishing, require_published
 class Regression:
     """A model of `label` on `features`, all SQL expressions that are never null.
 
-    `family` is "binomial" for a probability or "poisson" for an expected amount. Either is fitted in a handful
+    `family` is "binomial" for a probability or "gaussian" for an amount. Either is fitted in at most a handful
     of passes, each of which sums a matrix of the size of the feature list on the executors.
     """
 

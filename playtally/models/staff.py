@@ -1,7 +1,6 @@
 """Telling staff and test accounts from players by how they behave."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.functions.expressions import count_where, exprs
 from playtally.models.regression import Regression
@@ -13,7 +12,6 @@ _SESSION_KINDS = {
     "weekend_sessions": "weekday(session_start) >= 5",
     **{f"sessions_from_{hour}": f"hour BETWEEN {hour} AND {hour + 3}" for hour in range(0, 24, 4)},
 }
-_MESSAGE_KINDS = ("not_successful", "wrong_producer", "test_environment", "test_provider")
 
 NON_PLAYER = Regression(
     label="int(NOT is_player)",
@@ -22,7 +20,7 @@ NON_PLAYER = Regression(
         "ln(1 + messages)",
         # The padding in the denominators keeps an account with one or two rows from looking extreme.
         *(f"{kind} / (session_count + 3)" for kind in _SESSION_KINDS),
-        *(f"{kind} / (messages + 1)" for kind in _MESSAGE_KINDS),
+        *(f"{kind} / (messages + 1)" for kind in message_tests()),
     ),
 )
 
@@ -31,14 +29,13 @@ def behaviour(
     accounts: DataFrame, sessions: DataFrame, checkouts: DataFrame, rules: CheckoutRules = CHECKOUT_RULES
 ) -> DataFrame:
     """Every account with counts of its sessions by time, and of its payment messages by the tests they fail."""
-    played = (
-        sessions.selectExpr("*", "hour(session_start) AS hour")
-        .groupBy("account_id")
-        .agg(*exprs("count(*) AS session_count", *(f"{count_where(test)} AS {kind}" for kind, test in _SESSION_KINDS.items())))
-    )
-    tests = message_tests(rules)
-    sent = checkouts.groupBy("account_id").agg(
-        F.expr("count(*) AS messages"), *(F.count_if(~tests[kind]).alias(kind) for kind in _MESSAGE_KINDS)
-    )
+    played = _counts(sessions.selectExpr("*", "hour(session_start) AS hour"), "session_count", _SESSION_KINDS)
+    failures = {kind: f"({passed}) IS NOT TRUE" for kind, passed in message_tests(rules).items()}
+    sent = _counts(checkouts, "messages", failures)
     counts = [*played.columns[1:], *sent.columns[1:]]
     return accounts.join(played, "account_id", "left").join(sent, "account_id", "left").fillna(0, counts)
+
+
+def _counts(log: DataFrame, total: str, kinds: dict[str, str]) -> DataFrame:
+    counts = (f"{count_where(condition)} AS {kind}" for kind, condition in kinds.items())
+    return log.groupBy("account_id").agg(*exprs(f"count(*) AS {total}", *counts))

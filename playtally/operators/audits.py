@@ -35,15 +35,15 @@ def checkout_outcomes(
     nothing that needs its partitioning, which is the form in which adaptive execution splits a hot account.
     """
     tests = {
-        "outside_window": F.expr(dates.within("event_date", window)),
+        "outside_window": dates.within("event_date", window),
         **message_tests(rules),
-        "not_a_player": F.col("is_player"),
-        "undated": F.isnotnull("metric_date"),
+        "not_a_player": "is_player",
+        "undated": "metric_date IS NOT NULL",
     }
-    failures = (F.when(~passed.eqNullSafe(True), outcome) for outcome, passed in tests.items())
+    failures = " ".join(f"WHEN ({passed}) IS NOT TRUE THEN '{outcome}'" for outcome, passed in tests.items())
     priced = priced_checkouts(checkouts, credit_prices)
-    return priced.join(players.selectExpr("account_id", "true AS is_player"), "account_id", "left").select(
-        *priced.columns, F.coalesce(*failures, F.lit("counted")).alias("outcome")
+    return priced.join(players.selectExpr("account_id", "true AS is_player"), "account_id", "left").selectExpr(
+        *priced.columns, f"CASE {failures} ELSE 'counted' END AS outcome"
     )
 
 

@@ -1,13 +1,10 @@
 """From raw payment messages to revenue per account and day."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import dates
-from playtally.functions.expressions import exprs, money, money_sum
+from playtally.functions.expressions import exprs, money, money_sum, quoted
 from playtally.functions.joins import broadcast_if_small
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 
@@ -19,33 +16,33 @@ BUNDLE = "coalesce(premium_credit, 0)"
 _TOTALS = (f"{money_sum('amount')} AS revenue", "count(*) AS transactions")
 
 
-def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, Column]:
+def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, str]:
     """What a message must satisfy to be a real purchase, in order, keyed by what its failure is called.
 
-    A test that comes out null has failed. So a header that cannot be ruled out as a test marker, because
-    its key or value is null, rejects the message.
+    A test that comes out null has failed. A header that cannot be ruled out as a test marker, because it or its
+    key or value is null, rejects the message. Headers are compared as whole structs: a lambda over them would
+    take the filter out of generated code.
     """
-    markers = [marker.lower() for marker in rules.test_markers]
+    markers = [quoted(marker.lower()) for marker in rules.test_markers]
+    suspect = (f"({key}, {value})" for key in (quoted(rules.environment_header), "NULL") for value in (*markers, "NULL"))
 
-    def is_marker(text: Column) -> Column:
-        return F.lower(text).isin(markers)
+    def ignoring_case_of_values(headers: str) -> str:
+        return f"CAST({headers} AS ARRAY<STRUCT<key: STRING, value: STRING COLLATE UTF8_LCASE>>)"
 
+    any_suspect = ", ".join(map(ignoring_case_of_values, ("headers", f"array({', '.join(suspect)})")))
+    from_player = f"struct({quoted(rules.producer_header)} AS key, {quoted(rules.producer)} AS value)"
     return {
-        "not_successful": F.col("request_state").isin(list(rules.paid_states)),
-        "wrong_producer": F.exists(
-            "headers", lambda header: (header.key == rules.producer_header) & (header.value == rules.producer)
-        ),
-        "test_environment": ~F.exists(
-            "headers", lambda header: (header.key == rules.environment_header) & is_marker(header.value)
-        ),
-        "test_provider": F.isnull("provider") | ~is_marker(F.col("provider")),
+        "not_successful": f"request_state IN ({', '.join(map(quoted, rules.paid_states))})",
+        "wrong_producer": f"array_contains(headers, {from_player})",
+        "test_environment": f"NOT arrays_overlap({any_suspect})",
+        "test_provider": f"array_contains(array({', '.join(markers)}), lower(provider)) IS NOT TRUE",
     }
 
 
 def valid_checkouts(checkouts: DataFrame, window: ReportingWindow, rules: CheckoutRules = CHECKOUT_RULES) -> DataFrame:
     """The real purchases filed within the window, without their headers. Repeated messages stay."""
-    filed = checkouts.where(dates.within("event_date", window))
-    return filed.where(reduce(and_, message_tests(rules).values())).drop("headers")
+    tests = (dates.within("event_date", window), *message_tests(rules).values())
+    return checkouts.where(" AND ".join(tests)).drop("headers")
 
 
 def priced_checkouts(checkouts: DataFrame, credit_prices: DataFrame) -> DataFrame:
@@ -75,10 +72,17 @@ def payment_days(purchases: DataFrame) -> DataFrame:
     return days.where("transactions > 0")
 
 
+def revenue_by_day(daily_payments: DataFrame) -> DataFrame:
+    """(metric_date, daily_revenue, daily_transactions) of each day that has a payment."""
+    totals = exprs(f"{money_sum('revenue')} AS daily_revenue", "sum(transactions) AS daily_transactions")
+    return daily_payments.groupBy("metric_date").agg(*totals)
+
+
 def payment_months(purchases: DataFrame) -> DataFrame:
     """(month, account_id, revenue, transactions) of the months in which an account spent more than zero."""
     months = purchases.groupBy(F.expr("trunc(metric_date, 'month') AS month"), "account_id").agg(*exprs(*_TOTALS))
-    return months.where("revenue > 0 AND transactions > 0")
+    # As in `payment_days`, the second filter only keeps the branches that read these rows identical.
+    return months.where("revenue > 0").where("transactions > 0 AND month IS NOT NULL")
 
 
 def distinct_payments(purchases: DataFrame) -> DataFrame:

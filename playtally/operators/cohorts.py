@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playtally.functions.expressions import exprs, money_sum
+from playtally.functions.expressions import count_where, exprs, from_cents, to_cents
 from playtally.settings import HORIZONS
 
 
@@ -19,28 +19,29 @@ def new_users(members: DataFrame) -> DataFrame:
 
 def cohort_accounts(members: DataFrame, payments: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Per cohort member: dN_paid (1 or 0) and dN_rev for each horizon N. Non-payers stay, with zeros."""
+    return _early_spend(members, payments, horizons).selectExpr(
+        "cohort_date",
+        "account_id",
+        *(f"IF(first_paying_age < {n}, 1, 0) AS d{n}_paid" for n in horizons),
+        *(f"{from_cents(f'cents_{n}')} AS d{n}_rev" for n in horizons),
+    )
+
 
-    def within(horizon: int) -> str:
-        return f"datediff(metric_date, cohort_date) BETWEEN 0 AND {horizon - 1}"
-
-    return (
-        members.join(payments, "account_id", "left")
-        .groupBy("cohort_date", "account_id")
-        .agg(
-            *exprs(
-                *(f"max(IF({within(n)} AND revenue > 0, 1, 0)) AS d{n}_paid" for n in horizons),
-                *(f"{money_sum('revenue', within(n))} AS d{n}_rev" for n in horizons),
-            )
-        )
+def cohort_rollup(members: DataFrame, payments: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per daily cohort: its size, and its converters and revenue at each horizon."""
+    totals = exprs(
+        "count(*) AS cohort_size",
+        *(f"{count_where(f'first_paying_age < {n}')} AS cohort_d{n}_converted" for n in horizons),
+        *(f"{from_cents(f'sum(cents_{n})')} AS cohort_d{n}_revenue" for n in horizons),
     )
+    return _early_spend(members, payments, horizons).groupBy("cohort_date").agg(*totals)
 
 
-def cohort_rollup(accounts: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Per daily cohort: its size, and its converters and revenue at each horizon, from `cohort_accounts`."""
-    return accounts.groupBy("cohort_date").agg(
-        *exprs(
-            "count(*) AS cohort_size",
-            *(f"sum(d{n}_paid) AS cohort_d{n}_converted" for n in horizons),
-            *(f"{money_sum(f'd{n}_rev')} AS cohort_d{n}_revenue" for n in horizons),
-        )
+def _early_spend(members: DataFrame, payments: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    spend = exprs(
+        "min(IF(age >= 0 AND cents > 0, age, NULL)) AS first_paying_age",
+        *(f"sum(IF(age BETWEEN 0 AND {n - 1}, cents, NULL)) AS cents_{n}" for n in horizons),
     )
+    age, cents = "datediff(metric_date, cohort_date) AS age", f"{to_cents('revenue')} AS cents"
+    days = members.join(payments, "account_id", "left").selectExpr("cohort_date", "account_id", age, cents)
+    return days.groupBy("cohort_date", "account_id").agg(*spend)

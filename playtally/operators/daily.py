@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from playtally.functions import masks
 from playtally.functions.dates import DAY, GRAINS, MONTH, PERIODS, WEEK, Grain, literal, within
-from playtally.functions.expressions import count_sum, count_where, exprs, money_sum, one_row_each
+from playtally.functions.expressions import count_where, exprs, money, one_row_each
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import PERIOD_KEYS, accumulated, prior_period_totals, running_totals
 from playtally.operators.ledger import present_days
@@ -51,10 +51,7 @@ def entrant_column(segment: Segment, grain: Grain) -> str:
 
 
 _NEW_CUSTOMERS = {"new_customers": "first_purchase_date = metric_date"}
-_REVENUE = (
-    f"{money_sum('daily_revenue', 'daily_transactions > 0')} AS daily_revenue",
-    f"{count_sum('daily_transactions')} AS daily_transactions",
-)
+_REVENUE = (f"{money('daily_revenue')} AS daily_revenue", "coalesce(daily_transactions, 0) AS daily_transactions")
 
 
 def _entrants(*grains: Grain) -> dict[str, str]:
@@ -93,18 +90,16 @@ def _period_regulars(rules: RegularRules) -> dict[str, str]:
     }
 
 
-def count_by_day(
-    days: DataFrame, conditions: Mapping[str, str], *totals: str, relative_error: float | None = None
-) -> DataFrame:
-    """Per metric_date: the accounts that meet each condition, and any further aggregates in `totals`."""
+def count_by_day(days: DataFrame, conditions: Mapping[str, str], sketch_bits: int | None = None) -> DataFrame:
+    """Per metric_date of the account-days in `days`: the accounts that meet each condition."""
 
     def accounts(condition: str) -> str:
-        if relative_error is None:
+        if sketch_bits is None:
             return count_where(condition)
-        return f"approx_count_distinct(account_id, {relative_error}D) FILTER (WHERE {condition})"
+        return f"theta_sketch_estimate(theta_sketch_agg(account_id, {sketch_bits}) FILTER (WHERE {condition}))"
 
     counts = (f"{accounts(condition)} AS {name}" for name, condition in conditions.items())
-    return days.groupBy("metric_date").agg(*exprs(*counts, *totals))
+    return days.groupBy("metric_date").agg(*exprs(*counts))
 
 
 def _with_actives_to_date(daily: DataFrame, grain: Grain) -> DataFrame:
@@ -123,15 +118,14 @@ def reporting_calendar(ledger: DataFrame) -> DataFrame:
     return each_day(months, "present_days").selectExpr("metric_date", *PERIOD_KEYS)
 
 
-def daily_totals(ledger: DataFrame) -> DataFrame:
-    """New customers, revenue, transactions and the size of each segment.
+def daily_totals(ledger: DataFrame, revenue: DataFrame) -> DataFrame:
+    """New customers, the day's row of `revenue_by_day` or zeros, and the size of each segment.
 
     A new customer is an account that is present on its stored first-purchase date.
     """
     sizes = _entrants(DAY)
-    return count_by_day(present_days(ledger), _NEW_CUSTOMERS | sizes, *_REVENUE).selectExpr(
-        "metric_date", "new_customers", "daily_revenue", "daily_transactions", *sizes
-    )
+    counts = count_by_day(present_days(ledger), _NEW_CUSTOMERS | sizes)
+    return counts.join(revenue, "metric_date", "left").selectExpr("metric_date", "new_customers", *_REVENUE, *sizes)
 
 
 def period_entrants(ledger: DataFrame) -> DataFrame:
@@ -195,15 +189,16 @@ def period_regulars(ledger: DataFrame, rules: RegularRules = REGULAR_RULES) -> D
 
 def daily_kpis(
     ledger: DataFrame,
+    revenue: DataFrame,
     cohorts: DataFrame,
     basis: Basis = Basis.OBSERVED,
     rules: RegularRules = REGULAR_RULES,
-    relative_error: float | None = None,
+    sketch_bits: int | None = None,
     only: ReportingWindow | None = None,
 ) -> DataFrame:
-    """Every measure of this module in one pass, with the day's row of `cohort_rollup` if it has one.
+    """Every measure of this module in one pass, with the day's rows of `revenue_by_day` and `cohort_rollup`.
 
-    With `relative_error`, accounts are counted by HyperLogLog sketches of that relative standard error.
+    With `sketch_bits`, accounts are counted by Theta sketches, to a relative standard error of 2 ** (-bits / 2).
     With `only`, just those days are worked out, each still against the whole history in the ledger.
     """
     regulars = _rolling_regulars(rules, basis) | _period_regulars(rules)
@@ -214,7 +209,7 @@ def daily_kpis(
     if only:
         # The month before holds the start of the first week, and the prior periods.
         days = days.where(f"month BETWEEN {MONTH.shift(MONTH.start(literal(only.start)), -1)} AND {literal(only.end)}")
-    daily = count_by_day(days, conditions, *_REVENUE, relative_error=relative_error)
+    daily = count_by_day(days, conditions, sketch_bits)
     for grain in GRAINS:
         if basis is Basis.CALENDAR:
             daily = _on_calendar_basis(daily, grain)
@@ -224,12 +219,12 @@ def daily_kpis(
         daily = daily.where(within("metric_date", only))
 
     triple = (active_column, prior_column, returning_column)
+    daily = daily.join(revenue, "metric_date", "left")
     return daily.join(cohorts.withColumnRenamed("cohort_date", "metric_date"), "metric_date", "left").selectExpr(
         "metric_date",
         "cohort_size AS new_users",
         "new_customers",
-        "daily_revenue",
-        "daily_transactions",
+        *_REVENUE,
         *(name(segment, grain) for grain in GRAINS for segment in SEGMENTS for name in triple),
         *regulars,
         *(column for column in cohorts.columns if column != "cohort_date"),

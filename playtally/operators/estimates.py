@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions import dates
+from playtally.functions import dates, masks
 from playtally.functions.dates import MONTH
 from playtally.functions.expressions import exprs, one_row_each, ratio
-from playtally.operators.calendars import with_blank_periods
 from playtally.operators.sessions import each_day
 from playtally.segments import SEGMENTS
 from playtally.settings import ReportingWindow
 
-# A sketch of at most 64 KB, with a relative standard error of 1.6%.
+# A sketch of about 32 KB at most, with a relative standard error of 1.6%.
 SKETCH_BITS = 12
 
 ROLLUP_GRAINS = ("day", "week", "month", "quarter", "year")
@@ -25,15 +24,22 @@ ROLLUP_GRAINS = ("day", "week", "month", "quarter", "year")
 _SKETCH = f"theta_sketch_agg(account_id, {SKETCH_BITS})"
 _UNION = f"theta_union_agg(sketch, {SKETCH_BITS})"
 
-# A fresh sketch keeps some spare hashes, depending on row order. A union trims them away.
-_TRIMMED_SKETCH = f"theta_union({_SKETCH}, {_SKETCH}, {SKETCH_BITS}) AS sketch"
-
 
 def daily_sketches(ledger: DataFrame) -> DataFrame:
-    """(segment, metric_date, sketch) for every day on which the segment has an account."""
+    """(segment, metric_date, sketch) for every day on which the segment has an account.
+
+    Rows are grouped by month, with one sketch for each of its days: a task that holds sketches for more than
+    128 groups falls back to sorting its input.
+    """
     segments = one_row_each({"segment": f"'{segment.name}'", "days": segment.days} for segment in SEGMENTS)
-    months = ledger.selectExpr("account_id", "month", segments).where("days != 0")
-    return each_day(months, "days").groupBy("segment", "metric_date").agg(F.expr(_TRIMMED_SKETCH))
+    by_day = ", ".join(f"{_SKETCH} FILTER (WHERE {masks.holds('days', day)})" for day in range(31))
+    months = (
+        ledger.selectExpr("account_id", "month", segments)
+        .where("days != 0")
+        .groupBy("segment", "month")
+        .agg(*exprs("bit_or(days) AS days", f"array({by_day}) AS sketches"))
+    )
+    return each_day(months, "days").selectExpr("segment", "metric_date", "sketches[day_in_month] AS sketch")
 
 
 def actives_rollup(sketches: DataFrame, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
@@ -49,31 +55,9 @@ def actives_rollup(sketches: DataFrame, grains: Sequence[str] = ROLLUP_GRAINS) -
     )
 
 
-def trailing_actives(played: DataFrame, window: ReportingWindow, frames: Sequence[int] = (7, 30, 60, 90)) -> DataFrame:
-    """Estimated distinct accounts of `played_months` rows over trailing frames, for every day of the window.
-
-    A day's sketch is sent to each month whose frames reach it, and the months are merged side by side.
-    """
-    sketches = each_day(played, "user_days").groupBy("metric_date").agg(F.expr(_TRIMMED_SKETCH))
-    reached = f"sequence({MONTH.start('metric_date')}, date_add(metric_date, {max(frames) - 1}), INTERVAL 1 MONTH)"
-
-    def estimate(frame: int) -> str:
-        days = f"PARTITION BY month ORDER BY unix_date(metric_date) RANGE {frame - 1} PRECEDING"
-        return f"theta_sketch_estimate({_UNION} OVER ({days}))"
-
-    days = with_blank_periods(sketches, window).groupBy("metric_date").agg(F.expr("first(sketch, true) AS sketch"))
-    return (
-        days.selectExpr("*", f"explode({reached}) AS month")
-        .where(f"month <= {dates.literal(window.end)}")
-        .selectExpr("metric_date", "month", *(f"{estimate(frame)} AS last_{frame}" for frame in frames))
-        .where("metric_date >= month")
-        .selectExpr("metric_date", one_row_each({"frame_days": n, "active_users": f"last_{n}"} for n in frames))
-    )
-
-
 def month_overlap(played: DataFrame, window: ReportingWindow) -> DataFrame:
     """For each month of `played_months` rows and every later one: the estimated accounts active in both."""
-    months = played.groupBy("month").agg(F.expr(_TRIMMED_SKETCH))
+    months = played.groupBy("month").agg(F.expr(f"{_SKETCH} AS sketch"))
     bases = months.selectExpr(
         "month AS base_month",
         "sketch AS base",

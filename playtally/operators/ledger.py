@@ -13,25 +13,30 @@ An account has at most twelve rows a year, however many events it sends, so join
 by account cannot be skewed from here on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from playtally.functions import masks
-from playtally.functions.expressions import exprs, money
+from playtally.functions.expressions import exprs, from_cents, money, to_cents
 from playtally.operators.sessions import each_day, played_months
-from playtally.segments import SEGMENTS
-
-PANEL_COLUMNS = (
-    "metric_date",
-    "account_id",
-    "first_login_dt",
-    "first_purchase_date",
-    "daily_revenue",
-    "daily_transactions",
-    "is_active_today",
-    "paid_today",
-    "is_active_customer_today",
-)
+from playtally.segments import CUSTOMER, PAYER, USER
+
+# On a row of `present_days`: that day's revenue, or null without a checkout.
+DAY_REVENUE = "payments[day_in_month].revenue"
+
 _NO_PAYMENTS = "CAST(NULL AS MAP<INT, STRUCT<revenue: DECIMAL(18, 2), transactions: BIGINT>>) AS payments"
+_MONTH = "trunc(metric_date, 'month') AS month"
+
+
+def _billing(day_of_month: str) -> list[Column]:
+    """Aggregates that fold an account's payment days into its month. Rows without a day are passed over."""
+    day = masks.only(f"{day_of_month} - 1")
+    entries = f"collect_list(({day_of_month} - 1, (revenue, transactions))) FILTER (WHERE {day_of_month} > 0)"
+    return exprs(
+        f"bit_or({day}) AS billed_days",
+        f"bit_or(IF(revenue > 0, {day}, 0L)) AS payer_days",
+        "sum(revenue) AS revenue",
+        f"map_from_entries({entries}) AS payments",
+    )
 
 
 def build_ledger(played: DataFrame, payments: DataFrame, players: DataFrame) -> DataFrame:
@@ -40,16 +45,33 @@ def build_ledger(played: DataFrame, payments: DataFrame, players: DataFrame) ->
     If `players` has no first_purchase_date, nobody is a customer.
     Both sides of the outer join come out of aggregates on its keys, so it needs no shuffle of its own.
     """
-    day = masks.of_day("metric_date")
-    billed = payments.groupBy("account_id", *exprs("trunc(metric_date, 'month') AS month")).agg(
+    billed = payments.groupBy(*exprs("account_id", _MONTH)).agg(*_billing("dayofmonth(metric_date)"))
+    return _assemble(played.join(billed, ["account_id", "month"], "full"), players)
+
+
+def fold_events(events: DataFrame, *keys: str) -> DataFrame:
+    """Reduce `Telemetry.events` in one pass, for when the two logs cannot be read apart, as in a micro-batch.
+
+    An account's month gets one row for its sessions, where paid_day is 0, and one for each day of the month with
+    a payment. Each has the mask of its `days`, its revenue and transactions, and the latest landed_on.
+    """
+    paid_day = "IF(is_session, 0, dayofmonth(metric_date)) AS paid_day"
+    revenue = from_cents(f"sum({to_cents('amount')})")
+    return events.groupBy(*exprs("account_id", _MONTH, paid_day, *keys)).agg(
         *exprs(
-            f"bit_or({day}) AS billed_days",
-            f"bit_or(IF(revenue > 0, {day}, 0L)) AS payer_days",
-            "sum(revenue) AS revenue",
-            "map_from_entries(collect_list((dayofmonth(metric_date) - 1, (revenue, transactions)))) AS payments",
+            f"bit_or({masks.of_day('metric_date')}) AS days",
+            f"{revenue} AS revenue",
+            "count(amount) AS transactions",
+            "max(landed_on) AS landed_on",
         )
     )
-    return _assemble(played.join(billed, ["account_id", "month"], "full"), players)
+
+
+def ledger_from_events(events: DataFrame, players: DataFrame) -> DataFrame:
+    """The ledger of `Telemetry.events` rows, which are read only once."""
+    user_days = exprs("bit_or(IF(paid_day = 0, days, 0L)) AS user_days")
+    months = fold_events(events).groupBy("account_id", "month").agg(*user_days, *_billing("nullif(paid_day, 0)"))
+    return _assemble(months, players)
 
 
 def session_ledger(played: DataFrame, players: DataFrame) -> DataFrame:
@@ -77,18 +99,21 @@ def _assemble(months: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def present_days(ledger: DataFrame) -> DataFrame:
-    """One row per day on which an account is present: the given columns plus those of the panel."""
-    return each_day(ledger, "present_days").selectExpr(
-        "*",
-        f"{money('payments[day_in_month].revenue')} AS daily_revenue",
-        "coalesce(payments[day_in_month].transactions, 0L) AS daily_transactions",
-        *(f"{masks.holds(segment.days, 'day_in_month')} AS {segment.today}" for segment in SEGMENTS),
-    )
+    """One row per day on which an account is present."""
+    return each_day(ledger, "present_days")
 
 
 def account_day_state(ledger: DataFrame) -> DataFrame:
     """The sparse panel: each player's days with a session or counted checkout, with revenue and segments."""
-    return present_days(ledger).selectExpr(*PANEL_COLUMNS)
+    return present_days(ledger).selectExpr(
+        "metric_date",
+        "account_id",
+        "first_login_dt",
+        "first_purchase_date",
+        f"{money(DAY_REVENUE)} AS daily_revenue",
+        "coalesce(payments[day_in_month].transactions, 0L) AS daily_transactions",
+        *(f"{masks.holds(segment.days, 'day_in_month')} AS {segment.today}" for segment in (USER, PAYER, CUSTOMER)),
+    )
 
 
 def ledger_from_panel(panel: DataFrame, players: DataFrame) -> DataFrame:

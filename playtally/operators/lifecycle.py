@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import dates, masks
-from playtally.functions.dates import MONTH, PERIODS
+from playtally.functions.dates import DAY, MONTH, PERIODS
 from playtally.functions.expressions import count_sum, count_where, exprs, one_row_each, ratio
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import with_blank_periods
@@ -146,7 +146,7 @@ def regular_status(ledger: DataFrame, window: ReportingWindow, rules: RegularRul
     qualifies = is_rolling_regular(*min(rules.rolling), Basis.CALENDAR)
     return (
         tl.timeline(ledger)
-        .where(USER.today)
+        .where(tl.is_in_so_far(USER, DAY))
         .groupBy("account_id")
         .agg(
             *exprs(

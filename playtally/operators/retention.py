@@ -11,6 +11,7 @@ from playtally.functions.expressions import count_sum, count_where, exprs, money
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import with_blank_periods
 from playtally.operators.daily import Basis, prior_column, returning, returning_column
+from playtally.operators.ledger import DAY_REVENUE
 from playtally.operators.sessions import each_day
 from playtally.segments import SEGMENTS
 from playtally.settings import HORIZONS, ReportingWindow
@@ -38,42 +39,49 @@ def calendar_retention(ledger: DataFrame) -> DataFrame:
 def trailing_actives(ledger: DataFrame, window: ReportingWindow, frames: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Exact distinct accounts per segment over trailing frames, for every day of the window.
 
-    In any frame an account is represented by its latest day. A day therefore stands for its account until the
-    account's next day in the segment. Days are counted by that reach before they are spread over the calendar,
-    so the cost does not grow with the frames. stickiness is the shortest frame over the longest.
+    stickiness is the audience of the shortest frame over that of the longest.
     """
-    longest = max(frames)
-    months = (
-        ledger.selectExpr(
-            "account_id", "month", one_row_each({"segment": f"'{s.name}'", "days": s.days} for s in SEGMENTS)
-        )
-        .where("days != 0")
-        .selectExpr(
-            "*", f"lead({masks.first_date('days')}) OVER (PARTITION BY account_id, segment ORDER BY month) AS resumed"
-        )
-    )
-    later_days = masks.onward("days", "day_in_month + 1")
-    until_next = f"coalesce({masks.first(later_days)} + 1, datediff(resumed, metric_date))"
-    standing = (
-        each_day(months, "days")
-        .groupBy("segment", "metric_date", F.expr(f"least({until_next}, {longest}) AS reach"))
-        .agg(F.expr("count(*) AS accounts"))
-        .selectExpr("*", "explode(sequence(0, reach - 1)) AS age")
-        .selectExpr("segment", "date_add(metric_date, age) AS metric_date", "age", "accounts")
-    )
+    segments = one_row_each({"segment": f"'{segment.name}'", "days": segment.days} for segment in SEGMENTS)
+    months = ledger.selectExpr("account_id", "month", segments).where("days != 0")
     by_segment = one_row_each(
         {
             "segment": f"'{segment.name}'",
-            **{f"actives_{n}d": count_sum("accounts", f"segment = '{segment.name}' AND age < {n}") for n in frames},
+            **{f"actives_{n}d": count_sum("accounts", f"segment = '{segment.name}' AND idle < {n}") for n in frames},
         }
         for segment in SEGMENTS
     )
     return (
-        with_blank_periods(standing.where(dates.within("metric_date", window)), window)
+        _accounts_by_idle_days(months, window, max(frames), "segment")
         .groupBy("metric_date")
         .agg(F.expr(by_segment))
-        .selectExpr("*", f"{ratio(f'actives_{min(frames)}d', f'actives_{longest}d')} AS stickiness")
+        .selectExpr("*", f"{ratio(f'actives_{min(frames)}d', f'actives_{max(frames)}d')} AS stickiness")
+    )
+
+
+def trailing_users(played: DataFrame, window: ReportingWindow, frames: Sequence[int] = (7, 30, 60, 90)) -> DataFrame:
+    """(metric_date, frame_days, active_users): exact trailing audiences of `played_months` rows, in long form."""
+    by_frame = one_row_each({"frame_days": n, "active_users": count_sum("accounts", f"idle < {n}")} for n in frames)
+    months = played.withColumnRenamed("user_days", "days")
+    return _accounts_by_idle_days(months, window, max(frames)).groupBy("metric_date").agg(F.expr(by_frame))
+
+
+def _accounts_by_idle_days(months: DataFrame, window: ReportingWindow, longest: int, *keys: str) -> DataFrame:
+    """For each day of the window: partial counts of the `accounts` whose latest day in `days` is `idle` days ago.
+
+    A day is its account's latest until the next one. Days are counted by that reach before they are spread over
+    the calendar, so a long frame costs no more work per account than a short one.
+    """
+    resumed = f"lead({masks.first_date('days')}) OVER (PARTITION BY {', '.join(['account_id', *keys])} ORDER BY month)"
+    later_days = masks.onward("days", "day_in_month + 1")
+    until_next = f"coalesce({masks.first(later_days)} + 1, datediff(resumed, metric_date))"
+    spread = (
+        each_day(months.selectExpr("*", f"{resumed} AS resumed"), "days")
+        .groupBy(*keys, "metric_date", F.expr(f"least({until_next}, {longest}) AS reach"))
+        .agg(F.expr("count(*) AS accounts"))
+        .selectExpr("*", "explode(sequence(0, reach - 1)) AS idle")
+        .selectExpr(*keys, "date_add(metric_date, idle) AS metric_date", "idle", "accounts")
     )
+    return with_blank_periods(spread.where(dates.within("metric_date", window)), window)
 
 
 def cohort_day_retention(
@@ -134,7 +142,7 @@ def cohort_retention_matrix(members: DataFrame, ledger: DataFrame, window: Repor
             *exprs(
                 f"{count_where(tl.enters('user', WEEK))} AS active_users",
                 f"{count_where(tl.enters('payer', WEEK))} AS payers",
-                "sum(daily_revenue) FILTER (WHERE daily_transactions > 0) AS revenue",
+                f"sum({DAY_REVENUE}) AS revenue",
             )
         )
     )

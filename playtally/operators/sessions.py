@@ -1,11 +1,15 @@
 """From the session log, by far the largest input, to the days on which each account played."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from playtally.functions import dates, masks
 from playtally.functions.expressions import exprs
 from playtally.settings import ReportingWindow
 
+_MONTH = "trunc(metric_date, 'month') AS month"
+
 
 def dated_sessions(sessions: DataFrame, window: ReportingWindow) -> DataFrame:
     """The sessions that have an account and start within the window, with their UTC day as metric_date."""
@@ -20,9 +24,20 @@ def played_months(dated: DataFrame) -> DataFrame:
     Every map task folds its sessions into masks before the shuffle. An account that floods the log
     therefore sends one row per task and month, like any other account.
     """
-    return dated.groupBy("account_id", *exprs("trunc(metric_date, 'month') AS month")).agg(
-        *exprs(f"bit_or({masks.of_day('metric_date')}) AS user_days")
+    day = masks.of_day("metric_date")
+    return dated.groupBy(*exprs("account_id", _MONTH)).agg(*exprs(f"bit_or({day}) AS user_days"))
+
+
+def played_months_then_and_now(dated: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """`played_months` as a run on an earlier date saw them, and as they are now, from a single scan of the log."""
+    day, then = masks.of_day("metric_date"), dates.literal(run_date)
+    both = dated.groupBy(*exprs("account_id", _MONTH)).agg(
+        *exprs(f"bit_or(IF(load_date <= {then} AND metric_date <= {then}, {day}, 0L)) AS seen", f"bit_or({day}) AS known")
     )
+    # Always true, but it keeps both masks in both branches, and identical branches share their shuffle.
+    both = both.where("seen <= known")
+    earlier = both.where("seen != 0").selectExpr("account_id", "month", "seen AS user_days")
+    return earlier, both.selectExpr("account_id", "month", "known AS user_days")
 
 
 def each_day(months: DataFrame, mask: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import estimates
+from playtally.operators import estimates, retention
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import publishing, scratch_folder, stored
 from playtally.telemetry import Telemetry
@@ -18,8 +18,8 @@ def actives_rollup_approx(
 
 
 def trailing_actives_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Estimated active players over the trailing 7, 30, 60 and 90 days."""
-    return estimates.trailing_actives(Telemetry.read(spark, data_dir, window).active_months, window)
+    """Active players over the trailing 7, 30, 60 and 90 days. An estimate would do, but exact is cheaper here."""
+    return retention.trailing_users(Telemetry.read(spark, data_dir, window).active_months, window)
 
 
 def month_overlap_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -7,7 +7,7 @@ SELECT segment, grain, date_trunc(grain, metric_date)::DATE AS period_start, cou
 FROM (SELECT *, unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain FROM ({MEMBERSHIPS})) GROUP BY ALL
 """
 
-EXACT_TRAILING_USERS = f"""
+TRAILING_USERS = f"""
 SELECT d.metric_date, frame_days, count(DISTINCT account_id) AS active_users
 FROM (SELECT metric_date, unnest([7, 30, 60, 90]) AS frame_days FROM ({WINDOW_DAYS})) d
 LEFT JOIN ({ACTIVE_DAYS}) a ON a.metric_date <= d.metric_date AND a.metric_date > d.metric_date - frame_days

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.jobs.account_days import AccountDayTable, landed
+from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
@@ -34,7 +34,7 @@ def account_days_upsert(
     table = AccountDayTable(spark, output_dir or scratch_folder(spark, "account-days"))
     edges = [None, *cuts, None]
     for batch in deliveries:
-        table.merge(landed(game.events, after=edges[batch - 1], through=edges[batch]), game.lifetime_dates, batch)
+        table.add(game.landed(after=edges[batch - 1], through=edges[batch]).ledger, batch)
     return table.read()
 
 

@@ -10,14 +10,13 @@ from playtally.sources import exports
 from playtally.sources.storage import publishing, scratch_folder
 from playtally.telemetry import Telemetry
 
-# Relative standard error of the sketches in `daily_kpis_approx`.
-RELATIVE_ERROR = 0.05
+# Counts in `daily_kpis_approx` are exact up to 1,024, with a relative standard error of 3.1% beyond.
+APPROX_SKETCH_BITS = 10
 
 
 def daily_table(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """One row per day with all 46 measures, as a lazy plan that publishes nothing."""
-    game = Telemetry.read(spark, data_dir, window)
-    return daily.daily_kpis(game.ledger, game.cohorts)
+    return Telemetry.read(spark, data_dir, window).daily_kpis()
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -29,14 +28,12 @@ def daily_kpis(spark: SparkSession, data_dir: str, window: ReportingWindow = DEF
 
 def daily_kpis_calendar(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """`daily_table` with real yesterdays, whole prior periods and rolling frames of calendar days."""
-    game = Telemetry.read(spark, data_dir, window)
-    return daily.daily_kpis(game.ledger, game.cohorts, Basis.CALENDAR)
+    return Telemetry.read(spark, data_dir, window).daily_kpis(Basis.CALENDAR)
 
 
 def daily_kpis_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """`daily_table` with accounts counted by sketches. Money, transactions and cohorts stay exact."""
-    game = Telemetry.read(spark, data_dir, window)
-    return daily.daily_kpis(game.ledger, game.cohorts, relative_error=RELATIVE_ERROR)
+    return Telemetry.read(spark, data_dir, window).daily_kpis(sketch_bits=APPROX_SKETCH_BITS)
 
 
 def reporting_calendar(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -51,7 +48,7 @@ def new_users(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFA
 
 def daily_totals(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each day's new customers, revenue, transactions, users, customers and payers."""
-    return daily.daily_totals(Telemetry.read(spark, data_dir, window).ledger)
+    return Telemetry.read(spark, data_dir, window).daily_totals()
 
 
 def new_customers(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:

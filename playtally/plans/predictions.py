@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
 from playtally.models import churn, clusters, first_week, forecasts, intervals, lifetime_curves, staff
-from playtally.operators import daily, lifecycle
+from playtally.operators import lifecycle
 from playtally.operators.ledger import build_ledger
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder, stored
@@ -58,7 +58,7 @@ def cohort_value_prediction(
     model_dir = output_dir or scratch_folder(spark, "value-model")
     first_week.LATER_REVENUE.fit(examples, model_dir)
     return first_week.LATER_REVENUE.score(held_out, model_dir, "later_revenue").selectExpr(
-        "account_id", "cohort_date", "d7_rev", "d90_rev", "d7_rev + later_revenue AS predicted_d90_rev"
+        "account_id", "cohort_date", "d7_rev", "d90_rev", "d7_rev + greatest(later_revenue, 0) AS predicted_d90_rev"
     )
 
 
@@ -104,7 +104,7 @@ def segment_forecast(spark: SparkSession, data_dir: str, window: ReportingWindow
 
 def kpi_forecast(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Users, customers and revenue of the window's last four weeks, as forecast from the days before."""
-    totals = daily.daily_totals(Telemetry.read(spark, data_dir, window).ledger)
+    totals = Telemetry.read(spark, data_dir, window).daily_totals()
     return forecasts.kpi_forecast(totals, window, origin=window.days_before_end(forecasts.FORECAST_DAYS))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.jobs import quarantine
-from playtally.operators import audits, daily, monitoring
+from playtally.operators import audits, monitoring, sessions
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder
 from playtally.sources.tables import Tables
@@ -51,10 +51,11 @@ def kpi_restatement(
     """The figures published by the run of `days_ago` that late rows and filling periods have changed since."""
     now = Telemetry.read(spark, data_dir, window)
     then = now.as_of(window.days_before_end(days_ago))
-    early, final = (daily.daily_kpis(game.ledger, game.cohorts) for game in (then, now))
+    digests = sessions.played_months_then_and_now(now.sessions, then.window.end)
+    early, final = (game.with_session_digest(played).daily_kpis() for game, played in zip((then, now), digests))
     return monitoring.kpi_restatement(early, final, then.window.end)
 
 
 def kpi_anomalies(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each day's users, payers and revenue against recent weeks, flagging spikes and missing logs."""
-    return monitoring.kpi_anomalies(daily.daily_totals(Telemetry.read(spark, data_dir, window).ledger), window)
+    return monitoring.kpi_anomalies(Telemetry.read(spark, data_dir, window).daily_totals(), window)

@@ -25,6 +25,9 @@ SCHEMAS = {
     "lifetime_revenue": _schema(account_id=T.LongType(), first_spend_dt=T.DateType()),
 }
 
+# The two logs, each with the column that holds the day on which a row landed.
+LANDING_COLUMNS = {"sessions": "load_date", "checkouts": "event_date"}
+
 # The logs have no key. In these tables a repeated key would multiply every row joined to it.
 UNIQUE_KEYS = {"accounts": "account_id", "credit_prices": "premium_credit", "lifetime_revenue": "account_id"}
 

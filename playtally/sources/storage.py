@@ -11,12 +11,17 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -41,6 +46,13 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, write: Callable[[str, DataFrame], T], outputs: Mapping[str, DataFrame]) -> dict[str, T]:
+    """Call `write(name, rows)` for all outputs at once, so that jobs of a few tasks do not wait in line."""
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(write), name, outputs[name]) for name in outputs}
+    return {name: job.result() for name, job in jobs.items()}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. The lineage stays, so a lost executor's share is recomputed."""

@@ -71,16 +71,17 @@ class StoredTable:
         layers = self._state()[1]["layers"]
         wanted = layers.keys() if months is None else layers.keys() & {month.isoformat() for month in months}
         paths = [[self._path(layer, month) for layer in layers[month]] for month in sorted(wanted)]
-        updates = [path for month in paths for path in month[1:]]
-        if not (self._keys and updates):
-            return self._scan([path for month in paths for path in month]).drop("commit")
+        revised = [month for month in paths if self._keys and len(month) > 1]
+        as_written = self._scan([path for month in paths if month not in revised for path in month])
+        if not revised:
+            return as_written.drop("commit")
 
         # The first layer is usually the bulk of a month, so it is filtered by the updates, not ranked with them.
-        newest = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit DESC) = 1 AS is_newest"
-        updated = self._scan(updates)
-        untouched = self._scan([month[0] for month in paths]).join(updated, self._keys, "left_anti")
-        columns = self._schema.names
-        return untouched.selectExpr(*columns).union(updated.selectExpr("*", newest).where("is_newest").selectExpr(*columns))
+        updates = self._scan([path for month in revised for path in month[1:]])
+        untouched = self._scan([month[0] for month in revised]).join(updates, self._keys, "left_anti")
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit DESC) AS update_age"
+        newest = updates.selectExpr("*", age).where("update_age = 1").drop("update_age")
+        return as_written.unionByName(untouched).unionByName(newest).drop("commit")
 
     def write(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
         """Insert or replace `rows`, which must not repeat a key. A batch that was written before is skipped."""

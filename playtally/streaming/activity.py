@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.jobs.account_days import AccountDayTable, PlayedMonthTable
 from playtally.operators.daily import period_actives
-from playtally.operators.ledger import session_ledger
+from playtally.operators.ledger import ledger_from_events, session_ledger
 from playtally.operators.lifecycle import regular_status
 from playtally.operators.sessions import played_months
 from playtally.sources.stored_table import StoredTable
@@ -25,10 +25,10 @@ class AccountDays(StreamJob):
         self.panel = AccountDayTable(feed.spark, f"{folder}/panel")
 
     def stream(self) -> DataFrame:
-        return self.feed.live().events.drop("landed_on")
+        return self.feed.live().events
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.panel.merge(rows, self.feed.snapshot().lifetime_dates, batch)
+        self.panel.add(ledger_from_events(rows, self.feed.snapshot().lifetime_dates), batch)
 
     def read(self) -> DataFrame:
         return self.panel.read().drop("last_batch")

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
-from playtally.sources.schemas import SCHEMAS
+from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
 from playtally.sources.tables import Tables, table_path
 from playtally.telemetry import Telemetry
 
-LOGS = ("sessions", "checkouts")
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,7 +33,7 @@ class Feed:
     def live(self) -> Telemetry:
         """Telemetry whose row-level attributes, such as `sessions` and `purchases`, are streams."""
         static = self.snapshot().tables
-        tables = Tables(lambda table: self._stream(table) if table in LOGS else static[table])
+        tables = Tables(lambda table: self._stream(table) if table in LANDING_COLUMNS else static[table])
         return Telemetry(tables, self.window, self.rules)
 
     def _stream(self, table: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.expressions import exprs, money_sum
 from playtally.operators.accounts import only_players
 from playtally.operators.audits import checkout_outcomes
-from playtally.operators.checkouts import distinct_payments, payment_days
-from playtally.operators.cohorts import cohort_accounts, cohort_rollup
+from playtally.operators.checkouts import distinct_payments, payment_days, revenue_by_day
+from playtally.operators.cohorts import cohort_rollup
 from playtally.settings import HORIZONS
 from playtally.sources.schemas import SCHEMAS
 from playtally.sources.storage import cached
@@ -44,7 +43,8 @@ class CheckoutIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         game = self.feed.snapshot()
         judged = checkout_outcomes(rows, game.players, game.tables["credit_prices"], game.window, game.rules)
-        with cached(judged) as messages:
+        # Only the quarantine needs the headers, which are most of a message's size.
+        with cached(judged.withColumn("headers", F.expr("IF(outcome = 'counted', NULL, headers)"))) as messages:
             rejected = messages.where("outcome != 'counted'")
             self.quarantine.write(rejected.selectExpr("*", "outcome AS reason", "current_date() AS rejected_on"), batch)
 
@@ -71,11 +71,8 @@ class DailyRevenue(StreamJob):
 
     def stream(self) -> DataFrame:
         game = self.feed.live()
-        return (
-            only_players(game.purchases, game.players)
-            .groupBy("metric_date")
-            .agg(*exprs(f"{money_sum('amount')} AS daily_revenue", "count(*) AS daily_transactions"))
-        )
+        counted = only_players(game.purchases, game.players)
+        return revenue_by_day(counted.selectExpr("metric_date", "amount AS revenue", "1L AS transactions"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # These are running totals, so writing them again is harmless. Skipping a replayed batch is not:
@@ -102,7 +99,7 @@ class CohortRollup(StreamJob):
             ["account_id", "metric_date", "joined_on"],
             dated_by="joined_on",
         )
-        self._unpaid = self._rollup(feed.snapshot().members, self.payments.read([]))
+        self._unpaid = cohort_rollup(feed.snapshot().members, self.payments.read([]))
         self.cohorts = StoredTable(feed.spark, f"{folder}/cohorts", self._unpaid.schema, ["cohort_date"])
 
     def stream(self) -> DataFrame:
@@ -119,11 +116,7 @@ class CohortRollup(StreamJob):
         months = self.payments.last_written_months
         if self.cohorts.months:
             members = members.where(F.trunc("cohort_date", "month").isin(months))
-        self.cohorts.write_changes(self._rollup(members, self.payments.read(months)), batch)
+        self.cohorts.write_changes(cohort_rollup(members, self.payments.read(months)), batch)
 
     def read(self) -> DataFrame:
         return self.cohorts.read() if self.cohorts.months else self._unpaid
-
-    @staticmethod
-    def _rollup(members: DataFrame, payments: DataFrame) -> DataFrame:
-        return cohort_rollup(cohort_accounts(members, payments))

@@ -5,20 +5,20 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from playtally.functions import dates
-from playtally.functions.expressions import count_sum, count_where, exprs, money_sum
+from playtally.functions.expressions import count_where, exprs, money_sum
 from playtally.operators.accounts import only_players
+from playtally.operators.ledger import fold_events
+from playtally.operators.sessions import each_day
 from playtally.sources.storage import cached
 from playtally.sources.stored_table import StoredTable
 from playtally.streaming.base import Feed, StreamJob
 
 ALLOWED_LATENESS_DAYS = 2
 
-_AMOUNTS = "sessions BIGINT, revenue DECIMAL(18, 2), transactions BIGINT"
-_ADDED_UP = ("sum(sessions) AS sessions", "sum(revenue) AS revenue", "sum(transactions) AS transactions")
-_DAY_SCHEMA = (
-    "metric_date DATE, active_users BIGINT, revenue DECIMAL(18, 2), transactions BIGINT,"
-    " late_users BIGINT, late_revenue DECIMAL(18, 2), late_transactions BIGINT"
-)
+_AMOUNTS = "revenue DECIMAL(18, 2), transactions BIGINT"
+_LATE_AMOUNTS = "late_revenue DECIMAL(18, 2), late_transactions BIGINT"
+_COMBINED = ("bit_or(days) AS days", "sum(revenue) AS revenue", "sum(transactions) AS transactions")
+_CLOCKS = {"session_clock": "paid_day = 0", "checkout_clock": "paid_day > 0"}
 
 
 class ProvisionalKpis(StreamJob):
@@ -35,25 +35,30 @@ class ProvisionalKpis(StreamJob):
     def __init__(self, feed: Feed, folder: str, lateness_days: int = ALLOWED_LATENESS_DAYS):
         super().__init__(feed, folder)
         self.lateness_days = lateness_days
-        self.accounts = StoredTable(
+        self.activity = StoredTable(
             feed.spark,
-            f"{folder}/account_days",
-            f"metric_date DATE, account_id BIGINT, is_late BOOLEAN, {_AMOUNTS}",
-            ["metric_date", "account_id", "is_late"],
-            dated_by="metric_date",
+            f"{folder}/activity",
+            f"account_id BIGINT, month DATE, paid_day INT, is_late BOOLEAN, days BIGINT, {_AMOUNTS}",
+            ["account_id", "month", "paid_day", "is_late"],
+            dated_by="month",
         )
         self.corrections = StoredTable(
             feed.spark,
             f"{folder}/corrections",
-            f"metric_date DATE, account_id BIGINT, landed_on DATE, {_AMOUNTS}",
+            f"metric_date DATE, account_id BIGINT, is_session BOOLEAN, {_AMOUNTS}, batch BIGINT",
             dated_by="metric_date",
         )
-        self.days = StoredTable(feed.spark, f"{folder}/days", _DAY_SCHEMA, ["metric_date"])
+        self.days = StoredTable(
+            feed.spark,
+            f"{folder}/days",
+            f"metric_date DATE, active_users BIGINT, {_AMOUNTS}, late_users BIGINT, {_LATE_AMOUNTS}",
+            ["metric_date"],
+        )
 
     @property
     def first_open_day(self) -> date:
         """The earliest day that is still provisional."""
-        clocks = [self.days.notes.get(log) for log in ("session_clock", "checkout_clock")]
+        clocks = list(map(self.days.notes.get, _CLOCKS))
         return date.fromisoformat(min(clocks)) - timedelta(days=self.lateness_days) if all(clocks) else date.min
 
     def stream(self) -> DataFrame:
@@ -65,46 +70,34 @@ class ProvisionalKpis(StreamJob):
             f"metric_date < {dates.literal(self.first_open_day)}"
             f" OR coalesce(datediff(landed_on, metric_date) > {self.lateness_days}, false) AS is_late"
         )
-        totals = rows.groupBy(*exprs("metric_date", "account_id", is_late)).agg(
-            *exprs(
-                f"{count_where('is_session')} AS sessions",
-                f"{money_sum('amount', 'NOT is_session')} AS revenue",
-                f"{count_where('NOT is_session')} AS transactions",
-                "max(landed_on) FILTER (WHERE is_session) AS session_clock",
-                "max(landed_on) FILTER (WHERE NOT is_session) AS checkout_clock",
-            )
-        )
-        with cached(only_players(totals, self.feed.snapshot().players)) as arrivals:
-            late = arrivals.where("is_late").selectExpr("*", "greatest(session_clock, checkout_clock) AS landed_on")
-            self.corrections.write(late, batch)
-            self.accounts.merge(arrivals, _ADDED_UP, batch)
+        with cached(only_players(fold_events(rows, is_late), self.feed.snapshot().players)) as arrivals:
+            late_days = each_day(arrivals.where("is_late"), "days")
+            self.corrections.write(late_days.selectExpr("*", "paid_day = 0 AS is_session", f"{batch} AS batch"), batch)
+            self.activity.merge(arrivals, _COMBINED, batch)
             clocks = self._advanced_clocks(arrivals)
-        self.days.write_changes(_day_totals(self.accounts.read(self.accounts.last_written_months)), batch, clocks)
+        self.days.write_changes(_day_totals(self.activity.read(self.activity.last_written_months)), batch, clocks)
 
     def read(self) -> DataFrame:
         status = f"IF(metric_date < {dates.literal(self.first_open_day)}, 'closed', 'provisional') AS status"
         return self.days.read().selectExpr("metric_date", status, "* EXCEPT (metric_date)")
 
     def _advanced_clocks(self, arrivals: DataFrame) -> dict[str, str]:
-        latest = arrivals.selectExpr(*(f"string(max({log})) AS {log}" for log in ("session_clock", "checkout_clock")))
+        latest = arrivals.selectExpr(*(f"string(max(landed_on) FILTER (WHERE {log}))" for log in _CLOCKS.values()))
         before = self.days.notes
-        return {log: max(day, before.get(log, day)) for log, day in latest.first().asDict().items() if day}
+        return {clock: max(day, before.get(clock, day)) for clock, day in zip(_CLOCKS, latest.first()) if day}
 
 
-def _day_totals(account_days: DataFrame) -> DataFrame:
-    kinds = {"": "NOT is_late", "late_": "is_late"}
-    amounts = [f"{prefix}{amount}" for prefix in kinds for amount in ("revenue", "transactions")]
-    per_account = account_days.groupBy("metric_date", "account_id").agg(
-        *exprs(
-            *(f"bool_or({kind} AND sessions > 0) AS {prefix}played" for prefix, kind in kinds.items()),
-            *(f"{money_sum('revenue', f'{kind} AND transactions > 0')} AS {prefix}revenue" for prefix, kind in kinds.items()),
-            *(f"{count_sum('transactions', kind)} AS {prefix}transactions" for prefix, kind in kinds.items()),
-        )
-    )
-    return per_account.groupBy("metric_date").agg(
-        *exprs(
-            f"{count_where('played')} AS active_users",
-            f"{count_where('late_played AND NOT played')} AS late_users",
-            *(f"sum({amount}) AS {amount}" for amount in amounts),
+def _day_totals(activity: DataFrame) -> DataFrame:
+    """Add up stored activity by day. A late session adds a user only if none came in time that day."""
+    played_in_time = "bit_or(IF(paid_day = 0 AND NOT is_late, days, 0L)) OVER (PARTITION BY account_id, month)"
+    added = activity.selectExpr("*", f"IF(paid_day = 0 AND is_late, days & ~{played_in_time}, days) AS added_days")
+
+    def totals(rows: str, users: str, prefix: str) -> tuple[str, ...]:
+        return (
+            f"{count_where(f'{rows} AND paid_day = 0')} AS {users}",
+            f"{money_sum('revenue', f'{rows} AND paid_day > 0')} AS {prefix}revenue",
+            f"sum(IF({rows}, transactions, 0)) AS {prefix}transactions",
         )
-    )
+
+    in_time, late = totals("NOT is_late", "active_users", ""), totals("is_late", "late_users", "late_")
+    return each_day(added, "added_days").groupBy("metric_date").agg(*exprs(*in_time, *late))

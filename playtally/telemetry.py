@@ -9,8 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
-from playtally.operators import accounts, checkouts, cohorts, ledger, sessions
+from playtally.operators import accounts, checkouts, cohorts, daily, ledger, sessions
+from playtally.operators.daily import Basis
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
+from playtally.sources.schemas import LANDING_COLUMNS
 from playtally.sources.tables import Tables
 
 
@@ -25,6 +27,7 @@ class Telemetry:
     tables: Tables
     window: ReportingWindow
     rules: CheckoutRules = CHECKOUT_RULES
+    session_digest: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, window: ReportingWindow) -> Telemetry:
@@ -33,11 +36,34 @@ class Telemetry:
     def with_tables(self, **tables: DataFrame) -> Telemetry:
         return replace(self, tables=self.tables.replace(**tables))
 
+    def with_session_digest(self, played_months: DataFrame) -> Telemetry:
+        """Take `played_months` as given, say from a stored table, instead of reading the session log for it."""
+        return replace(self, session_digest=played_months)
+
+    def landed(self, after: date | None = None, through: date | None = None) -> Telemetry:
+        """Only the log rows that landed in a span of days. Rows without a landing date go with an open-ended span."""
+        logs = {}
+        for log, landed_on in LANDING_COLUMNS.items():
+            logs[log] = self.tables[log]
+            if through:
+                logs[log] = logs[log].where(f"{landed_on} <= {dates.literal(through)}")
+            if after:
+                logs[log] = logs[log].where(f"{landed_on} > {dates.literal(after)} OR {landed_on} IS NULL")
+        return self.with_tables(**logs)
+
     def as_of(self, run_date: date) -> Telemetry:
         """What a run on an earlier date saw: its window ended then, and later sessions had not landed."""
         landed = self.tables["sessions"].where(f"load_date <= {dates.literal(run_date)}")
         return replace(self.with_tables(sessions=landed), window=self.window.ending(run_date))
 
+    def daily_kpis(self, basis: Basis = Basis.OBSERVED, **options) -> DataFrame:
+        """The daily KPI table; see `playtally.operators.daily.daily_kpis` for the options."""
+        return daily.daily_kpis(self.ledger, self.revenue_by_day, self.cohorts, basis, **options)
+
+    def daily_totals(self) -> DataFrame:
+        """The columns of `daily_kpis` that need no history: revenue, new customers and the day's segments."""
+        return daily.daily_totals(self.ledger, self.revenue_by_day)
+
     @cached_property
     def players(self) -> DataFrame:
         """(account_id, first_login_dt) of every player."""
@@ -61,7 +87,7 @@ class Telemetry:
     @cached_property
     def played_months(self) -> DataFrame:
         """(account_id, month, user_days) of any account."""
-        return sessions.played_months(self.sessions)
+        return sessions.played_months(self.sessions) if self.session_digest is None else self.session_digest
 
     @cached_property
     def active_months(self) -> DataFrame:
@@ -93,6 +119,11 @@ class Telemetry:
         """`payment_days` of players."""
         return accounts.only_players(self.payment_days, self.players)
 
+    @cached_property
+    def revenue_by_day(self) -> DataFrame:
+        """`daily_payments` added up per day."""
+        return checkouts.revenue_by_day(self.daily_payments)
+
     @cached_property
     def monthly_spend(self) -> DataFrame:
         """(month, account_id, revenue, transactions) of players who spent more than zero in the month."""
@@ -111,7 +142,7 @@ class Telemetry:
     @cached_property
     def cohorts(self) -> DataFrame:
         """`cohort_accounts` added up per daily cohort."""
-        return cohorts.cohort_rollup(self.cohort_accounts)
+        return cohorts.cohort_rollup(self.members, self.payment_days)
 
     @cached_property
     def events(self) -> DataFrame:

@@ -46,3 +46,20 @@ def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-12)
     return got == wanted
+
+
+def duck_by_key(data_dir: str, sql: str, key_columns: int) -> dict[tuple, tuple]:
+    """The rows of a DuckDB query, split into their leading key columns and the rest."""
+    return by_key(duck(data_dir, sql)[1], key_columns)
+
+
+def by_key(rows: DataFrame | Iterable[tuple], key_columns: int) -> dict[tuple, tuple]:
+    rows = _in_order(rows)
+    keyed = {row[:key_columns]: row[key_columns:] for row in rows}
+    assert len(keyed) == len(rows), "a key is repeated"
+    return keyed
+
+
+def data_files(folder) -> dict[Path, int]:
+    """The Parquet files under a folder, each with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}

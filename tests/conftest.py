@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from playtally.sources.storage import CommitLog
 from tests.datasets import awkward_rows, write_tables
 
 
@@ -55,3 +56,17 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """`stop_before_commit(n)` makes the n-th commit from now fail once, after its data has been written."""
+    add, countdown = CommitLog.add, []
+
+    def add_unless_stopped(log, number, entry):
+        if countdown and countdown.pop():
+            raise InterruptedError("stopped for the test")
+        add(log, number, entry)
+
+    monkeypatch.setattr(CommitLog, "add", add_unless_stopped)
+    return lambda n: countdown.extend([True] + [False] * (n - 1))

@@ -47,7 +47,10 @@ def add_file(folder, table: str, rows) -> None:
     target.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(SCHEMAS[table])
     records = [dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"part-{len(list(target.iterdir())):03}.parquet")
+    name = f"part-{len(list(target.iterdir())):03}.parquet"
+    # A stream must never see half a file, and ignores names that start with an underscore.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / f"_{name}")
+    (target / f"_{name}").rename(target / name)
 
 
 def write_tables(folder, **rows) -> str:

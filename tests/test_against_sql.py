@@ -115,6 +115,7 @@ STATEMENTS = {
     streams.stream_regular_status: streams_sql.REGULAR_STATUS,
     streams.stream_account_days: preparation_sql.ACCOUNT_DAY_STATE,
     streams.stream_provisional_kpis: streams_sql.PROVISIONAL_KPIS,
+    approximate.trailing_actives_approx: approximate_sql.TRAILING_USERS,
     approximate.heavy_accounts_approx: approximate_sql.HEAVY_ACCOUNTS,
     predictions.segment_forecast: predictions_sql.SEGMENT_FORECAST,
 }
