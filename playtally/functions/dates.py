@@ -1,7 +1,7 @@
 """UTC days and calendar periods. Nothing here depends on the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, time
 
 from playtally.settings import ReportingWindow
 
@@ -21,7 +21,7 @@ def within(day: str, window: ReportingWindow) -> str:
 
 def clock_within(clock: str, window: ReportingWindow) -> str:
     """Whether a UTC clock time is in the window. The column stays bare, so the test reaches the scan."""
-    return f"{clock} >= TIMESTAMP_NTZ '{window.start}' AND {clock} < TIMESTAMP_NTZ '{window.end + timedelta(days=1)}'"
+    return f"{clock} BETWEEN TIMESTAMP_NTZ '{window.start}' AND TIMESTAMP_NTZ '{window.end} {time.max}'"
 
 
 def epoch_day(millis: str) -> str:

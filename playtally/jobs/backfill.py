@@ -28,7 +28,7 @@ class KpiBackfill:
             "cohorts": game.cohorts,
         }
         self._staged = {
-            name: StoredTable(self._spark, f"{folder}/{name}", rows.schema, dated_by="month" if name == "ledger" else None)
+            name: StoredTable(self._spark, f"{folder}/{name}", rows.schema, dated_by={"ledger": "month"}.get(name))
             for name, rows in self._inputs.items()
         }
         schema = game.daily_kpis().selectExpr("*", "0 AS run_number").schema

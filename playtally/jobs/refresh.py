@@ -60,7 +60,7 @@ class DailyKpiTable:
 def _merged(stored: DataFrame, fresh: DataFrame, run_date: str) -> DataFrame:
     values = f"struct({', '.join(column for column in fresh.columns if column != 'metric_date')})"
     before = stored.selectExpr("metric_date", f"{values} AS stored_values", "run_date AS stored_on")
-    action = f"CASE WHEN stored_on IS NULL THEN 'inserted' WHEN stored_values <=> {values} THEN 'unchanged' ELSE 'updated' END"
+    action = f"IF(stored_on IS NULL, 'inserted', IF(stored_values <=> {values}, 'unchanged', 'updated'))"
     return (
         fresh.join(before, "metric_date", "left")
         .selectExpr(*fresh.columns, f"{action} AS merge_action", "stored_on")

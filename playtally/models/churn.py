@@ -48,6 +48,7 @@ def snapshots(ledger: DataFrame, as_of: Sequence[date]) -> DataFrame:
     def later(mask: str) -> str:
         return masks.since(mask, "date_add(as_of, 1)")
 
+    next_played = f"min({masks.first_date('user_days ^ played')})"
     return (
         ledger.repartition("account_id")
         .selectExpr("*", f"{each_of(map(dates.literal, as_of))} AS as_of")
@@ -62,7 +63,7 @@ def snapshots(ledger: DataFrame, as_of: Sequence[date]) -> DataFrame:
                 f"sum({masks.size('played')}) AS days_ever",
                 f"{days_in_last('paid', 30)} AS paid_last_30",
                 f"sum({masks.size('paid')}) AS paid_ever",
-                f"IF(datediff(min({masks.first_date('user_days ^ played')}), as_of) <= {HORIZON_DAYS}, 0, 1) AS churned",
+                f"IF(datediff({next_played}, as_of) <= {HORIZON_DAYS}, 0, 1) AS churned",
             )
         )
         .where(f"idle_days < {HORIZON_DAYS}")

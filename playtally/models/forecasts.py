@@ -1,12 +1,12 @@
 """Forecasts of the daily KPIs and of the mix of players."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from playtally.functions import dates
-from playtally.functions.expressions import count_sum, one_row_each, ratio
+from playtally.functions.expressions import count_sum, quoted, ratio
 from playtally.operators.lifecycle import STATES
 from playtally.operators.monitoring import daily_series
 from playtally.settings import ReportingWindow
@@ -80,7 +80,7 @@ def segment_forecast(transitions: DataFrame, from_month: date, months: int = 12)
     No new players join, and a state that nobody has been seen in keeps its players.
     """
 
-    def array(items) -> str:
+    def array(items: Iterable[str]) -> str:
         return f"array({', '.join(items)})"
 
     def chance(source: str, target: str) -> str:
@@ -90,6 +90,7 @@ def segment_forecast(transitions: DataFrame, from_month: date, months: int = 12)
 
     start = dates.literal(from_month)
     opening = array(f"double({count_sum('players', f'month = {start} AND to_state = {state!r}')})" for state in STATES)
+    states = array(map(quoted, STATES))
     inflows = array(array(chance(source, target) for source in STATES) for target in STATES)
     inflow = " + ".join(f"players[{index}] * chances[{index}]" for index in range(len(STATES)))
     return (
@@ -101,8 +102,5 @@ def segment_forecast(transitions: DataFrame, from_month: date, months: int = 12)
             "aggregate(array_repeat(0, months_ahead), opening,"
             f" (players, step) -> transform(inflows, chances -> {inflow})) AS projected",
         )
-        .selectExpr(
-            "months_ahead",
-            one_row_each({"state": repr(state), "expected_players": f"projected[{i}]"} for i, state in enumerate(STATES)),
-        )
+        .selectExpr("months_ahead", f"explode(map_from_arrays({states}, projected)) AS (state, expected_players)")
     )

@@ -24,7 +24,7 @@ def arpmac_interval(ledger: DataFrame, resamples: int = 2000, confidence: float
     must add up to it. Draws are seeded by month and batch, so a rerun or a retried task repeats them.
     """
     batches = -(-resamples // RESAMPLES_PER_TASK)
-    tail = (1 - confidence) / 2
+    bounds = {"arpmac_low": (1 - confidence) / 2, "arpmac_high": (1 + confidence) / 2}
     return (
         ledger.groupBy(*exprs("month", "bigint(revenue * 100) AS cents", "int(customer_days != 0) AS is_customer"))
         .agg(F.expr("count(*) AS accounts"))
@@ -33,9 +33,7 @@ def arpmac_interval(ledger: DataFrame, resamples: int = 2000, confidence: float
         .applyInPandas(_resample, "month DATE, mac BIGINT, arpmac DOUBLE, resampled DOUBLE")
         .where("mac > 0")
         .groupBy("month", "mac", "arpmac")
-        .agg(
-            *exprs(f"percentile(resampled, {tail}D) AS arpmac_low", f"percentile(resampled, {1 - tail}D) AS arpmac_high")
-        )
+        .agg(*exprs(*(f"percentile(resampled, {share}D) AS {name}" for name, share in bounds.items())))
     )
 
 

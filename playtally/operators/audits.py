@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions import dates
-from playtally.functions.expressions import count_sum, count_where, each_of, exprs, money, money_sum, ratio
+from playtally.functions.expressions import count_sum, count_where, each_of, exprs, money, money_sum, quoted, ratio
 from playtally.operators.accounts import only_players
 from playtally.operators.checkouts import PAYMENT_DAY, distinct_payments, message_tests, priced_checkouts
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
@@ -53,7 +53,7 @@ def exclusion_totals(excluded: DataFrame, daily_payments: DataFrame) -> DataFram
     The counted line comes from the reported payments themselves, so the lines add up to the size of the
     log only if the reports and the exclusions agree.
     """
-    blanks = excluded.sparkSession.sql(f"SELECT {each_of(map(repr, OUTCOMES))} AS outcome")
+    blanks = excluded.sparkSession.sql(f"SELECT {each_of(map(quoted, OUTCOMES))} AS outcome")
     return (
         excluded.selectExpr("outcome", "1 AS messages", "amount")
         .unionByName(daily_payments.selectExpr("'counted' AS outcome", "transactions AS messages", "revenue AS amount"))

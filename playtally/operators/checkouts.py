@@ -13,7 +13,8 @@ PAYMENT_DAY = dates.epoch_day("event_timestamp")
 # A checkout without credits buys the bundle of size 0.
 BUNDLE = "coalesce(premium_credit, 0)"
 
-_TOTALS = (f"{money_sum('amount')} AS revenue", "count(*) AS transactions")
+# Headers whose values, but not keys, compare without regard to case.
+_CASELESS = "ARRAY<STRUCT<key: STRING, value: STRING COLLATE UTF8_LCASE>>"
 
 
 def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, str]:
@@ -24,17 +25,13 @@ def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, str]:
     take the filter out of generated code.
     """
     markers = [quoted(marker.lower()) for marker in rules.test_markers]
-    suspect = (f"({key}, {value})" for key in (quoted(rules.environment_header), "NULL") for value in (*markers, "NULL"))
-
-    def ignoring_case_of_values(headers: str) -> str:
-        return f"CAST({headers} AS ARRAY<STRUCT<key: STRING, value: STRING COLLATE UTF8_LCASE>>)"
-
-    any_suspect = ", ".join(map(ignoring_case_of_values, ("headers", f"array({', '.join(suspect)})")))
+    suspect_keys, suspect_values = (quoted(rules.environment_header), "NULL"), (*markers, "NULL")
+    suspect = ", ".join(f"({key}, {value})" for key in suspect_keys for value in suspect_values)
     from_player = f"struct({quoted(rules.producer_header)} AS key, {quoted(rules.producer)} AS value)"
     return {
         "not_successful": f"request_state IN ({', '.join(map(quoted, rules.paid_states))})",
         "wrong_producer": f"array_contains(headers, {from_player})",
-        "test_environment": f"NOT arrays_overlap({any_suspect})",
+        "test_environment": f"NOT arrays_overlap(headers::{_CASELESS}, array({suspect})::{_CASELESS})",
         "test_provider": f"array_contains(array({', '.join(markers)}), lower(provider)) IS NOT TRUE",
     }
 
@@ -66,10 +63,21 @@ def attributed(priced: DataFrame) -> DataFrame:
 
 def payment_days(purchases: DataFrame) -> DataFrame:
     """(metric_date, account_id, revenue, transactions) from attributed checkouts, summed before the shuffle."""
-    days = purchases.groupBy("metric_date", "account_id").agg(*exprs(*_TOTALS))
-    # Always true, but it stops the count being pruned from some readers of these rows and not from
-    # others. Identical branches share one scan and one shuffle of the log.
-    return days.where("transactions > 0")
+    return _account_totals(purchases, "metric_date")
+
+
+def payment_months(purchases: DataFrame) -> DataFrame:
+    """(month, account_id, revenue, transactions) of the months in which an account spent more than zero."""
+    months = purchases.selectExpr("*", f"{dates.MONTH.start('metric_date')} AS month")
+    return _account_totals(months, "month").where("revenue > 0")
+
+
+def _account_totals(purchases: DataFrame, period: str) -> DataFrame:
+    totals = exprs(f"{money_sum('amount')} AS revenue", "count(*) AS transactions")
+    # The filter is always true. It stops the optimizer from pruning or filtering these rows differently for each
+    # of their readers, and identical branches share one scan and one shuffle of the log.
+    shared = f"{period} IS NOT NULL AND (transactions > 0 OR revenue != 0)"
+    return purchases.groupBy(period, "account_id").agg(*totals).where(shared)
 
 
 def revenue_by_day(daily_payments: DataFrame) -> DataFrame:
@@ -78,13 +86,6 @@ def revenue_by_day(daily_payments: DataFrame) -> DataFrame:
     return daily_payments.groupBy("metric_date").agg(*totals)
 
 
-def payment_months(purchases: DataFrame) -> DataFrame:
-    """(month, account_id, revenue, transactions) of the months in which an account spent more than zero."""
-    months = purchases.groupBy(F.expr("trunc(metric_date, 'month') AS month"), "account_id").agg(*exprs(*_TOTALS))
-    # As in `payment_days`, the second filter only keeps the branches that read these rows identical.
-    return months.where("revenue > 0").where("transactions > 0 AND month IS NOT NULL")
-
-
 def distinct_payments(purchases: DataFrame) -> DataFrame:
     """One row per payment, with the number of messages that reported it as `deliveries`.
 

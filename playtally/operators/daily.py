@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from playtally.functions import masks
 from playtally.functions.dates import DAY, GRAINS, MONTH, PERIODS, WEEK, Grain, literal, within
-from playtally.functions.expressions import count_where, exprs, money, one_row_each
+from playtally.functions.expressions import count_where, exprs, money, one_row_each, quoted
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import PERIOD_KEYS, accumulated, prior_period_totals, running_totals
 from playtally.operators.ledger import present_days
@@ -143,7 +143,7 @@ def period_actives(ledger: DataFrame) -> DataFrame:
     """Distinct users and customers of every day, week and month that has any, by grain and period_start."""
     periods = one_row_each(
         {
-            "grain": f"'{grain.name}'",
+            "grain": quoted(grain.name),
             "period_start": grain.start("metric_date"),
             **{segment.counted: entrant_column(segment, grain) for segment in (USER, CUSTOMER)},
         }
@@ -167,9 +167,8 @@ def returning(ledger: DataFrame, *grains: Grain, basis: Basis = Basis.OBSERVED)
     if basis is Basis.CALENDAR:
         for grain in grains:
             daily = _on_calendar_basis(daily, grain)
-    return daily.selectExpr(
-        "metric_date", *(name(s, grain) for grain in grains for s in SEGMENTS for name in (prior_column, returning_column))
-    )
+    pair = (prior_column, returning_column)
+    return daily.selectExpr("metric_date", *(name(s, grain) for grain in grains for s in SEGMENTS for name in pair))
 
 
 def rolling_regulars(

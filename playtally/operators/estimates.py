@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import dates, masks
 from playtally.functions.dates import MONTH
-from playtally.functions.expressions import exprs, one_row_each, ratio
+from playtally.functions.expressions import exprs, one_row_each, quoted, ratio
 from playtally.operators.sessions import each_day
 from playtally.segments import SEGMENTS
 from playtally.settings import ReportingWindow
@@ -31,7 +31,7 @@ def daily_sketches(ledger: DataFrame) -> DataFrame:
     Rows are grouped by month, with one sketch for each of its days: a task that holds sketches for more than
     128 groups falls back to sorting its input.
     """
-    segments = one_row_each({"segment": f"'{segment.name}'", "days": segment.days} for segment in SEGMENTS)
+    segments = one_row_each({"segment": quoted(segment.name), "days": segment.days} for segment in SEGMENTS)
     by_day = ", ".join(f"{_SKETCH} FILTER (WHERE {masks.holds('days', day)})" for day in range(31))
     months = (
         ledger.selectExpr("account_id", "month", segments)
@@ -45,7 +45,7 @@ def daily_sketches(ledger: DataFrame) -> DataFrame:
 def actives_rollup(sketches: DataFrame, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:
     """Estimated distinct accounts per segment and calendar period, from `daily_sketches` alone."""
     periods = one_row_each(
-        {"grain": f"'{grain}'", "period_start": "metric_date" if grain == "day" else f"trunc(metric_date, '{grain}')"}
+        {"grain": quoted(grain), "period_start": "metric_date" if grain == "day" else f"trunc(metric_date, '{grain}')"}
         for grain in grains
     )
     return (

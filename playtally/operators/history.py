@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from playtally.functions import masks
 from playtally.functions.dates import PERIODS
-from playtally.functions.expressions import one_row_each
+from playtally.functions.expressions import one_row_each, quoted
 from playtally.operators import timeline as tl
 from playtally.segments import CUSTOMER, PAYER, SEGMENTS, USER
 
@@ -22,7 +22,7 @@ def period_flags(ledger: DataFrame) -> DataFrame:
     """Whether an account was in each segment at any time of each week and month in which it is present."""
     periods = one_row_each(
         {
-            "grain": f"'{grain.name}'",
+            "grain": quoted(grain.name),
             "period_start": tl.period_start(grain),
             **{segment.was_in: f"int({tl.whole_period(segment, grain)} != 0)" for segment in _FLAG_ORDER},
             "first_appearance": tl.enters("present", grain),

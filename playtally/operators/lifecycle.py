@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import dates, masks
 from playtally.functions.dates import DAY, MONTH, PERIODS
-from playtally.functions.expressions import count_sum, count_where, exprs, one_row_each, ratio
+from playtally.functions.expressions import count_sum, count_where, exprs, one_row_each, quoted, ratio
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import with_blank_periods
 from playtally.operators.daily import Basis, count_by_day, is_rolling_regular
@@ -41,8 +41,8 @@ def growth_accounting(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
             start = grain.start("metric_date")
             contributions.append(
                 {
-                    "segment": f"'{segment.name}'",
-                    "grain": f"'{grain.name}'",
+                    "segment": quoted(segment.name),
+                    "grain": quoted(grain.name),
                     "starts": f"array({start}, {grain.shift(start, 1)})",
                     "first_start": grain.start(dates.literal(window.start)),
                     "entered": entered,

@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.functions import dates
-from playtally.functions.expressions import exprs, money, money_sum, one_row_each
+from playtally.functions.expressions import exprs, money, money_sum, one_row_each, quoted
 from playtally.operators.calendars import with_blank_periods
 from playtally.settings import ReportingWindow
 
@@ -23,9 +22,15 @@ RESTATED_MEASURES = (
 
 def daily_series(daily: DataFrame, window: ReportingWindow, measures: Sequence[str]) -> DataFrame:
     """(metric_date, measure, observed) for every day of the window; a day without a row reads as zero."""
-    series = one_row_each({"measure": f"'{measure}'", "observed": money_sum(measure)} for measure in measures)
-    days = with_blank_periods(daily.where(dates.within("metric_date", window)), window)
-    return days.groupBy("metric_date").agg(F.expr(series))
+    # The calendar decides which days stay. A filter on the date would be pushed into only some of the branches
+    # that `daily` is built from, and they would no longer share their scans.
+    days = (
+        with_blank_periods(daily.selectExpr("*", "true AS is_reported"), window)
+        .groupBy("metric_date")
+        .agg(*exprs("bool_or(is_reported IS NULL) AS in_calendar", *(f"{money_sum(m)} AS {m}" for m in measures)))
+    )
+    series = one_row_each({"measure": quoted(measure), "observed": measure} for measure in measures)
+    return days.where("in_calendar").selectExpr("metric_date", series)
 
 
 def kpi_anomalies(
@@ -45,12 +50,11 @@ def kpi_anomalies(
         middle = " + ".join(f"sort_array({values})[{position}]" for position in ((weeks - 1) // 2, weeks // 2))
         return f"CAST(({middle}) / 2 AS DECIMAL(20, 4))"
 
-    same_weekday = (
-        f"PARTITION BY measure, weekday(metric_date) ORDER BY metric_date ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
-    )
+    same_weekday = "PARTITION BY measure, weekday(metric_date) ORDER BY metric_date"
+    earlier_weeks = f"{same_weekday} ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
     return (
         daily_series(daily, window, measures)
-        .selectExpr("*", f"collect_list(observed) OVER ({same_weekday}) AS earlier")
+        .selectExpr("*", f"collect_list(observed) OVER ({earlier_weeks}) AS earlier")
         .where(f"metric_date >= {dates.literal(window.start + timedelta(weeks=weeks))}")
         .selectExpr("*", f"{median('earlier')} AS baseline")
         .selectExpr("*", f"{median('transform(earlier, value -> abs(value - baseline))')} AS deviation")
@@ -72,13 +76,13 @@ def kpi_restatement(
 
     A null or a missing day counts as zero.
     """
-    values = one_row_each({"measure": f"'{measure}'", "value": money(measure)} for measure in measures)
+    was_published = f"metric_date <= {dates.literal(published_through)}"
+    values = one_row_each({"measure": quoted(m), "value": money(f"IF({was_published}, {m}, 0)")} for m in measures)
     runs = early.selectExpr("metric_date", values, "false AS is_final").unionByName(
         final.selectExpr("metric_date", values, "true AS is_final")
     )
     return (
-        runs.where(f"metric_date <= {dates.literal(published_through)}")
-        .groupBy("metric_date", "measure")
+        runs.groupBy("metric_date", "measure")
         .agg(
             *exprs(
                 f"{money_sum('value', 'NOT is_final')} AS early_value",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import GRAINS, MONTH
-from playtally.functions.expressions import count_where, each_of, exprs, money, one_row_each, ratio
+from playtally.functions.expressions import count_where, each_of, exprs, money, one_row_each, quoted, ratio
 from playtally.operators.daily import active_column
 from playtally.operators.summary import rate_column
 from playtally.segments import CUSTOMER, PAYER, SEGMENTS
@@ -25,7 +25,7 @@ MONTHLY_MEASURES = (
 def retention_series(summary: DataFrame) -> DataFrame:
     """Customer and payer retention by day, week and month, in long form. Null rates stay."""
     series = one_row_each(
-        {"segment": f"'{segment.name}'", "grain": f"'{grain.name}'", "retention": rate_column(segment, grain)}
+        {"segment": quoted(segment.name), "grain": quoted(grain.name), "retention": rate_column(segment, grain)}
         for segment in (CUSTOMER, PAYER)
         for grain in GRAINS
     )

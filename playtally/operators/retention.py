@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import dates, masks
 from playtally.functions.dates import GRAINS, WEEK
-from playtally.functions.expressions import count_sum, count_where, exprs, money, one_row_each, ratio
+from playtally.functions.expressions import count_sum, count_where, exprs, money, one_row_each, quoted, ratio
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import with_blank_periods
 from playtally.operators.daily import Basis, prior_column, returning, returning_column
@@ -21,8 +21,8 @@ def calendar_retention(ledger: DataFrame) -> DataFrame:
     """Per day, segment and grain: all accounts of the previous period, and those back so far in this one."""
     series = one_row_each(
         {
-            "segment": f"'{segment.name}'",
-            "grain": f"'{grain.name}'",
+            "segment": quoted(segment.name),
+            "grain": quoted(grain.name),
             "prior_accounts": prior_column(segment, grain),
             "returning_accounts": returning_column(segment, grain),
         }
@@ -41,11 +41,11 @@ def trailing_actives(ledger: DataFrame, window: ReportingWindow, frames: Sequenc
 
     stickiness is the audience of the shortest frame over that of the longest.
     """
-    segments = one_row_each({"segment": f"'{segment.name}'", "days": segment.days} for segment in SEGMENTS)
+    segments = one_row_each({"segment": quoted(segment.name), "days": segment.days} for segment in SEGMENTS)
     months = ledger.selectExpr("account_id", "month", segments).where("days != 0")
     by_segment = one_row_each(
         {
-            "segment": f"'{segment.name}'",
+            "segment": quoted(segment.name),
             **{f"actives_{n}d": count_sum("accounts", f"segment = '{segment.name}' AND idle < {n}") for n in frames},
         }
         for segment in SEGMENTS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import dates
 from playtally.functions.dates import MONTH
-from playtally.functions.expressions import count_where, exprs, money_sum, one_row_each, ratio
+from playtally.functions.expressions import count_where, exprs, money_sum, one_row_each, quoted, ratio
 from playtally.operators.accounts import only_players
 from playtally.operators.calendars import with_blank_periods
 from playtally.operators.checkouts import BUNDLE
@@ -36,7 +36,7 @@ def revenue_mix(purchases: DataFrame, players: DataFrame) -> DataFrame:
         )
     )
     members = one_row_each(
-        {"dimension": f"'{dimension}'", "member": member}
+        {"dimension": quoted(dimension), "member": member}
         for dimension, member in (("total", "'all'"), ("provider", "provider"), ("bundle", "string(bundle)"))
     )
     totals = ("sum(transactions) AS transactions", "sum(unpriced) AS unpriced", f"{money_sum('revenue')} AS revenue")

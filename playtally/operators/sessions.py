@@ -31,9 +31,8 @@ def played_months(dated: DataFrame) -> DataFrame:
 def played_months_then_and_now(dated: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """`played_months` as a run on an earlier date saw them, and as they are now, from a single scan of the log."""
     day, then = masks.of_day("metric_date"), dates.literal(run_date)
-    both = dated.groupBy(*exprs("account_id", _MONTH)).agg(
-        *exprs(f"bit_or(IF(load_date <= {then} AND metric_date <= {then}, {day}, 0L)) AS seen", f"bit_or({day}) AS known")
-    )
+    seen = f"bit_or(IF(load_date <= {then} AND metric_date <= {then}, {day}, 0L)) AS seen"
+    both = dated.groupBy(*exprs("account_id", _MONTH)).agg(*exprs(seen, f"bit_or({day}) AS known"))
     # Always true, but it keeps both masks in both branches, and identical branches share their shuffle.
     both = both.where("seen <= known")
     earlier = both.where("seen != 0").selectExpr("account_id", "month", "seen AS user_days")

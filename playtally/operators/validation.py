@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.expressions import each_of, one_row_each
+from playtally.functions.expressions import each_of, one_row_each, quoted
 from playtally.sources.schemas import UNIQUE_KEYS
 from playtally.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def _table_violations(table: str, tables: Tables) -> DataFrame:
     return (
         distinct.where(" OR ".join(f"{bad_rows} > 0" for bad_rows in counts.values()))
         .withColumn("record", F.to_json(F.struct(*rows.columns), _LOSSLESS_JSON))
-        .selectExpr("record", one_row_each({"rule": f"'{rule}'", "bad_rows": bad} for rule, bad in counts.items()))
+        .selectExpr("record", one_row_each({"rule": quoted(rule), "bad_rows": bad} for rule, bad in counts.items()))
         .where("bad_rows > 0")
         .selectExpr(f"'{table}' AS table_name", "rule", "record", "bad_rows")
     )
@@ -73,7 +73,7 @@ def validation_report(tables: Tables, found: DataFrame) -> DataFrame:
     sizes = (
         tables[table]
         .selectExpr("count(*) AS total_rows")
-        .selectExpr(f"'{table}' AS table_name", f"{each_of(map(repr, rules))} AS rule", "total_rows")
+        .selectExpr(f"'{table}' AS table_name", f"{each_of(map(quoted, rules))} AS rule", "total_rows")
         for table, rules in RULES.items()
     )
     broken = found.groupBy("table_name", "rule").agg(F.expr("sum(bad_rows) AS bad_rows"))

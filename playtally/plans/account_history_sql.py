@@ -5,7 +5,9 @@ from playtally.segments import CUSTOMER, PAYER, SEGMENTS, USER
 
 _FLAGGED = (USER, PAYER, CUSTOMER)
 _PERIODS = ("week", "month")
-_NUMBERED = f"SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY metric_date) AS n FROM ({ACCOUNT_DAY_STATE})"
+_NUMBERED = f"""
+SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY metric_date) AS n FROM ({ACCOUNT_DAY_STATE})
+"""
 
 
 def _over_other_days(*columns: str) -> str:
@@ -52,7 +54,10 @@ PERIOD_TO_DATE_FLAGS = _over_other_days(
 )
 
 ROLLING_ACTIVE_DAYS = _over_other_days(
-    *(f"count(*) FILTER (o.is_active_today AND d.n - o.n BETWEEN 0 AND {n - 1}) AS active_days_last_{n}" for n in (7, 30)),
+    *(
+        f"count(*) FILTER (o.is_active_today AND d.n - o.n BETWEEN 0 AND {n - 1}) AS active_days_last_{n}"
+        for n in (7, 30)
+    ),
     *(
         f"count(*) FILTER (o.is_active_today AND d.metric_date - o.metric_date BETWEEN 0 AND {n - 1})"
         f" AS calendar_days_last_{n}"
@@ -61,7 +66,7 @@ ROLLING_ACTIVE_DAYS = _over_other_days(
 )
 
 PERIOD_ACTIVE_DAYS = _over_other_days(
-    *(f"count(*) FILTER (o.is_active_today AND {_in_period(period)}) AS active_days_in_{period}" for period in _PERIODS),
+    *(f"count(*) FILTER (o.is_active_today AND {_in_period(p)}) AS active_days_in_{p}" for p in _PERIODS),
     "day(last_day(d.metric_date))::INT AS days_in_month",
 )
 

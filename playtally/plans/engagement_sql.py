@@ -138,7 +138,10 @@ GROUP BY account_id, cohort_date, cohort_month
 """
 
 PLAYER_SURVIVAL = with_tables(
-    "SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY cohort_month ORDER BY lifetime_days) AS survival FROM ends",
+    """
+    SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY cohort_month ORDER BY lifetime_days) AS survival
+    FROM ends
+    """,
     ends=f"""
     SELECT cohort_month, lifetime_days,
         (sum(count(*)) OVER (PARTITION BY cohort_month ORDER BY lifetime_days DESC))::BIGINT AS at_risk,

@@ -12,7 +12,8 @@ MERGED_ACCOUNT_DAYS = with_tables(
     """,
     batches="""
     SELECT metric_date, account_id,
-        max(CASE WHEN landed <= DATE '2024-12-31' THEN 1 WHEN landed <= DATE '2025-01-08' THEN 2 ELSE 3 END) AS last_batch
+        max(CASE WHEN landed <= DATE '2024-12-31' THEN 1 WHEN landed <= DATE '2025-01-08' THEN 2 ELSE 3 END)
+            AS last_batch
     FROM landings GROUP BY ALL
     """,
 )

@@ -95,7 +95,7 @@ PERIOD_REGULARS = _per_day(
     history.PERIOD_ACTIVE_DAYS,
 )
 
-_EARLY = "FROM payments p WHERE p.account_id = m.account_id AND metric_date >= cohort_date AND metric_date < cohort_date +"
+_EARLY = "FROM payments p WHERE p.account_id = m.account_id AND metric_date - cohort_date + 1 BETWEEN 1 AND"
 COHORT_ACCOUNTS = with_tables(
     f"""
     SELECT cohort_date, account_id,

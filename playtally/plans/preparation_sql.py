@@ -33,7 +33,7 @@ SELECT account_id, first_login_dt AS cohort_date, date_trunc('month', first_logi
 FROM ({FIRST_LOGINS}) WHERE first_login_dt {IN_WINDOW}
 """
 
-ACTIVE_DAYS = f"SELECT session_start::DATE AS metric_date, account_id FROM ({DATE_WINDOW}) WHERE {IS_PLAYER} GROUP BY ALL"
+ACTIVE_DAYS = f"SELECT DISTINCT session_start::DATE AS metric_date, account_id FROM ({DATE_WINDOW}) WHERE {IS_PLAYER}"
 
 # Every message with its day, its price, and the first test of a real purchase that it fails.
 JUDGED_CHECKOUTS = f"""

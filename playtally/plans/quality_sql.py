@@ -92,7 +92,7 @@ FIRST_DATE_RECONCILIATION = with_tables(
     WHERE is_player IS NOT FALSE AND (play_status, spend_status) != ('ok', 'ok')
     """,
     plays=f"SELECT account_id, min(metric_date) AS logged_play FROM ({ACTIVE_DAYS}) GROUP BY ALL",
-    spends=f"SELECT account_id, min(metric_date) AS logged_spend FROM ({DAILY_PAYMENTS}) WHERE revenue > 0 GROUP BY ALL",
+    spends=f"SELECT account_id, min(metric_date) AS logged_spend FROM ({DAILY_PAYMENTS}) WHERE revenue > 0 GROUP BY 1",
 )
 
 LATE_ARRIVAL_PROFILE = with_tables(
@@ -142,6 +142,7 @@ KPI_ANOMALIES = with_tables(
     pairs="""
     SELECT d.metric_date, d.measure, d.value::DECIMAL(20, 4) AS observed, o.value::DECIMAL(20, 4) AS earlier,
         median(earlier) OVER (PARTITION BY d.metric_date, d.measure) AS baseline
-    FROM series d JOIN series o ON o.measure = d.measure AND d.metric_date - o.metric_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+    FROM series d JOIN series o
+        ON o.measure = d.measure AND d.metric_date - o.metric_date IN (7, 14, 21, 28, 35, 42, 49, 56)
     """,
 )

@@ -39,7 +39,8 @@ REGULAR_STATUS = with_tables(
     """,
     judged=f"""
     SELECT *, firstplay_date + 6 <= metric_date
-        AND count(*) OVER (PARTITION BY account_id ORDER BY metric_date RANGE INTERVAL 6 DAYS PRECEDING) >= 6 AS qualifies
+        AND count(*) OVER (PARTITION BY account_id ORDER BY metric_date RANGE INTERVAL 6 DAYS PRECEDING) >= 6
+        AS qualifies
     FROM ({ACTIVE_DAYS}) JOIN accounts USING (account_id)
     """,
 )
@@ -48,7 +49,8 @@ REGULAR_STATUS = with_tables(
 PROVISIONAL_KPIS = with_tables(
     """
     SELECT metric_date,
-        IF(metric_date + 2 < (SELECT min(clock) FROM clocks HAVING count(clock) = 2), 'closed', 'provisional') AS status,
+        IF(metric_date + 2 < (SELECT min(clock) FROM clocks HAVING count(clock) = 2), 'closed', 'provisional')
+            AS status,
         count(DISTINCT account_id) FILTER (amount IS NULL AND on_time) AS active_users,
         coalesce(sum(amount) FILTER (on_time), 0)::DECIMAL(18, 2) AS revenue,
         count(amount) FILTER (on_time) AS transactions,

@@ -46,7 +46,9 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, write: Callable[[str, DataFrame], T], outputs: Mapping[str, DataFrame]) -> dict[str, T]:
+def side_by_side(
+    spark: SparkSession, write: Callable[[str, DataFrame], T], outputs: Mapping[str, DataFrame]
+) -> dict[str, T]:
     """Call `write(name, rows)` for all outputs at once, so that jobs of a few tasks do not wait in line."""
     with ThreadPoolExecutor(len(outputs)) as pool:
         jobs = {name: pool.submit(inheritable_thread_target(spark)(write), name, outputs[name]) for name in outputs}

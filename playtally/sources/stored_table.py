@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.functions import dates
@@ -36,6 +35,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._month = f"trunc({dated_by}, 'month')" if dated_by else dates.literal(date(1970, 1, 1))
+        self._spread_by = ["stored_month"] if dated_by else []
         self._most_layers = most_layers
         self._log = CommitLog(spark, folder)
 
@@ -141,7 +141,7 @@ class StoredTable:
         (
             rows.selectExpr(*typed, f"{commit}L AS commit", f"{self._month} AS stored_month")
             # Rebalancing gives a small month one file and splits a large one over many tasks.
-            .hint("rebalance", "stored_month")
+            .hint("rebalance", *self._spread_by)
             .write.partitionBy("stored_month")
             .parquet(f"{self._folder}/layers/{layer}")
         )

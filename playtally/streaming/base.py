@@ -17,6 +17,7 @@ class Feed:
     """The tables under `data_dir`, with the two logs as streams of their Parquet files.
 
     A micro-batch takes `files_per_batch` files from each log if that is given, else `bytes_per_batch`.
+    A file is read only once, so a job that is to run on needs a window that ends in the future.
     """
 
     spark: SparkSession
@@ -55,8 +56,6 @@ class StreamJob(ABC):
     an unfinished batch under the same number, and a table skips a number it has, so every row counts once.
     """
 
-    output_mode = "append"
-
     def __init__(self, feed: Feed, folder: str):
         self.feed = feed
         self.folder = folder
@@ -78,8 +77,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
             .trigger(**trigger)
             .start()

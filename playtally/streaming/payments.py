@@ -60,9 +60,7 @@ class CheckoutIngest(StreamJob):
 
 
 class DailyRevenue(StreamJob):
-    """Revenue and transactions per day. One row a day is small enough to keep in Spark's state store for good."""
-
-    output_mode = "update"
+    """Revenue and transactions per day. A late message is added to its own day, however old."""
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
@@ -70,14 +68,11 @@ class DailyRevenue(StreamJob):
         self.days = StoredTable(feed.spark, f"{folder}/days", schema, ["metric_date"])
 
     def stream(self) -> DataFrame:
-        game = self.feed.live()
-        counted = only_players(game.purchases, game.players)
-        return revenue_by_day(counted.selectExpr("metric_date", "amount AS revenue", "1L AS transactions"))
+        return self.feed.live().purchases.selectExpr("account_id", "metric_date", "amount")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # These are running totals, so writing them again is harmless. Skipping a replayed batch is not:
-        # the state store commits a batch only when its rows are read.
-        self.days.write(rows)
+        added = revenue_by_day(only_players(payment_days(rows), self.feed.snapshot().players))
+        self.days.merge(added, [f"sum({total}) AS {total}" for total in ("daily_revenue", "daily_transactions")], batch)
 
     def read(self) -> DataFrame:
         return self.days.read()

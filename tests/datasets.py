@@ -60,6 +60,7 @@ def write_tables(folder, **rows) -> str:
     return str(folder)
 
 
+_CREDITS = [500, 500, 1000, 1500, None, 0, 50, 70, 777, -500]
 _ODD_HEADERS = [
     None,
     [],
@@ -116,7 +117,7 @@ def awkward_rows(seed: int, accounts: int = 60, first: date = date(2023, 7, 20),
             while rng.random() < buys:
                 changes = {"event_date": landed, "event_timestamp": millis(day, rng.choice([0, 23]))}
                 changes |= rng.choice(_ODD_MESSAGES) if rng.random() < 0.25 else {}
-                message = checkout(account, day, rng.choice([500, 500, 1000, 1500, None, 0, 50, 70, 777, -500]), **changes)
+                message = checkout(account, day, rng.choice(_CREDITS), **changes)
                 tables["checkouts"] += [message] * rng.choice([1, 1, 1, 1, 2])
     tables["sessions"] += [(None, datetime(2024, 1, 1), None), (1, None, first), (None, None, None)] * 2
     tables["sessions"] += [(2, datetime(2030, 1, 1), first), (3, datetime(2000, 1, 1), first)]

@@ -104,7 +104,8 @@ def test_only_the_adjacent_period_is_prior(game_of):
 def test_thirty_days_before_march_reach_across_a_short_february(game_of):
     march = date(2023, 3, 1)
     played = [date(2023, 1, 30), date(2023, 1, 31), march]
-    game = game_of(sessions=[session(account, day) for account in (1, 2) for day in played] + [session(2, date(2023, 2, 9))])
+    in_february = session(2, date(2023, 2, 9))
+    game = game_of(sessions=[in_february, *(session(account, day) for account in (1, 2) for day in played)])
     counts = history.rolling_active_days(game.ledger).where(f"metric_date = '{march}'")
     assert_same_rows(counts, [(march, 1, 3, 3, 1, 2), (march, 2, 4, 4, 1, 3)])
 
@@ -124,9 +125,9 @@ def test_appearances_are_counted_back_through_any_number_of_months(game_of):
 
 def test_a_thirty_day_regular_needs_23_active_days_and_an_age_of_29(game_of):
     played = days_from(DAY, 23)
-    ages = {1: 29, 2: 28, 3: 29}
+    aged = [(account, True, played[-1] - timedelta(days=age)) for account, age in ((1, 29), (2, 28), (3, 29))]
     game = game_of(
-        accounts=[(account, True, played[-1] - timedelta(days=age)) for account, age in ages.items()] + [(4, True, None)],
+        accounts=[*aged, (4, True, None)],
         sessions=[session(account, day) for account in (1, 2, 3, 4) for day in played if (account, day) != (3, DAY)],
     )
     regulars = daily.rolling_regulars(game.ledger).where("d30_regulars > 0").select("metric_date", "d30_regulars")
@@ -137,7 +138,7 @@ def test_a_monthly_regular_needs_three_quarters_of_the_month_and_an_earlier_firs
     first = date(2024, 2, 1)
     game = game_of(
         accounts=[(1, True, LONG_AGO), (2, True, LONG_AGO), (3, True, first)],
-        sessions=[session(account, day) for account, days in ((1, 22), (2, 21), (3, 29)) for day in days_from(first, days)],
+        sessions=[session(account, day) for account, n in ((1, 22), (2, 21), (3, 29)) for day in days_from(first, n)],
     )
     assert by_key(daily.period_regulars(game.ledger), 1)[first,] == (0, 1)
     lenient = RegularRules(week_days=4, month_percent=70)
@@ -145,7 +146,8 @@ def test_a_monthly_regular_needs_three_quarters_of_the_month_and_an_earlier_firs
 
 
 def test_a_first_purchase_on_a_day_of_absence_makes_no_new_customer(game_of):
-    game = game_of(sessions=[session(1, DAY), session(2, DAY + timedelta(days=1))], lifetime_revenue=[(1, DAY), (2, DAY)])
+    day_after = DAY + timedelta(days=1)
+    game = game_of(sessions=[session(1, DAY), session(2, day_after)], lifetime_revenue=[(1, DAY), (2, DAY)])
     assert_same_rows(game.daily_totals().selectExpr("sum(new_customers)", "sum(daily_active_customers)"), [(1, 2)])
 
 

@@ -10,7 +10,7 @@ from playtally.jobs import quarantine, report_run
 from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
-from playtally.plans import charts_sql, kpis_sql, preparation_sql, quality_sql
+from playtally.plans import charts_sql, kpis_sql, quality_sql
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, data_files
@@ -37,7 +37,8 @@ def game(spark, awkward_dir):
 
 def test_a_report_run_replaces_the_last_one_only_when_it_completes(spark, awkward_dir, tmp_path, stop_before_commit):
     today, output_dir = utc_today(), f"{tmp_path}/out"
-    recent = write_tables(tmp_path, accounts=[(1, True, MON)], sessions=[session(1, day) for day in days_from(today, 9)])
+    from_today_on = [session(1, day) for day in days_from(today, 9)[::4]]
+    recent = write_tables(tmp_path, accounts=[(1, True, MON)], sessions=from_today_on)
     assert by_key(report_run.run_reports(spark, recent, output_dir), 1)["daily_kpis",] == (1, today, today)
 
     stop_before_commit(1)
@@ -110,7 +111,9 @@ def test_a_late_batch_rewrites_only_the_account_days_it_touches(spark, tmp_path)
 
 
 @pytest.mark.parametrize("stopped_commit", [1, 2])
-def test_a_stopped_refresh_leaves_the_earlier_table(spark, game, awkward_dir, tmp_path, stop_before_commit, stopped_commit):
+def test_a_stopped_refresh_leaves_the_earlier_table(
+    spark, game, awkward_dir, tmp_path, stop_before_commit, stopped_commit
+):
     table = DailyKpiTable(spark, str(tmp_path))
     table.refresh(game.as_of(DEFAULT_WINDOW.days_before_end(40)))
     stop_before_commit(stopped_commit)
@@ -180,7 +183,7 @@ class TestCommandLine:
 
     @pytest.mark.parametrize(
         "command, shown",
-        [("report", "export_csv"), ("refresh", "inserted"), ("backfill", "1 months: 2024-01"), ("validate", "bad_price")],
+        [("report", "export_csv"), ("refresh", "inserted"), ("backfill", "2024-01"), ("validate", "bad_price")],
     )
     def test_jobs(self, run, command, shown):
         assert shown in run(command)

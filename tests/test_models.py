@@ -50,7 +50,8 @@ OBSERVED_COLUMNS = {
         "non_player_probability",
         "non_player_probability BETWEEN 0 AND 1",
         """
-        SELECT account_id, is_player, (SELECT count(*) FROM sessions s WHERE s.account_id = a.account_id) AS session_count
+        SELECT account_id, is_player,
+            (SELECT count(*) FROM sessions s WHERE s.account_id = a.account_id) AS session_count
         FROM accounts a WHERE is_player IS NULL OR firstplay_date IS NULL OR firstplay_date >= '2024-06-01'
         """,
     ),

@@ -134,7 +134,8 @@ def test_a_late_session_can_make_a_player_a_regular_earlier(after_landing):
 def test_a_batch_in_one_month_recounts_the_week_it_shares_with_another(after_landing):
     after_landing(PeriodActives, sessions=[session(1, DAYS[0]), session(1, date(2023, 12, 31))])
     job = after_landing(PeriodActives, sessions=[session(2, DAYS[3])])
-    assert_same_rows(job.periods.last_written(), [("day", DAYS[3], 1, 0), ("week", DAYS[0], 2, 0), ("month", DAYS[3], 1, 0)])
+    changed = [("day", DAYS[3], 1, 0), ("week", DAYS[0], 2, 0), ("month", DAYS[3], 1, 0)]
+    assert_same_rows(job.periods.last_written(), changed)
 
 
 def test_a_running_stream_sees_accounts_that_were_added_after_it_started(spark, tmp_path):
