@@ -54,9 +54,9 @@ class KpiBackfill:
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def _stage(self, name: str) -> DataFrame:
         table = self._staged[name]
         if table.notes.get("window", self._window) != self._window:
             raise ValueError(f"this folder holds a backfill of {table.notes['window']}, not of {self._window}")
-        table.write(rows, batch=0, notes={"window": self._window})
+        table.write(self._inputs[name], batch=0, notes={"window": self._window})
         return table.read()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
 from playtally.jobs.account_days import PlayedMonthTable
-from playtally.operators.sessions import played_months
+from playtally.operators.sessions import dated_sessions, played_months, played_through
+from playtally.settings import ReportingWindow, utc_today
 from playtally.sources.exports import in_order
 from playtally.sources.storage import published, publishing, require_published
 from playtally.telemetry import Telemetry
@@ -26,12 +27,12 @@ class DailyKpiTable:
     def refresh(self, game: Telemetry) -> None:
         """Bring the table up to the end of `game`'s window, which is the run date.
 
-        Only the sessions that the last run could not see are added to a stored digest of the log. The KPIs of
-        all days are then worked out from that digest, because a late row or a corrected account or price can
+        Only the sessions that have landed since the last run are added to a stored digest of the log. The KPIs
+        of all days are then worked out from that digest, because a late row or a corrected account or price can
         change a day of any age. The earlier table stays current until the merged one is complete.
         """
         self._digest_new_sessions(game)
-        fresh = game.with_session_digest(self._played.read()).daily_kpis()
+        fresh = game.with_session_digest(played_through(self._played.read(), game.window.end)).daily_kpis()
         run_date = dates.literal(game.window.end)
         if published(self._spark, self._days):
             merged = _merged(self.read(), fresh, run_date)
@@ -44,17 +45,15 @@ class DailyKpiTable:
         return self._spark.read.parquet(require_published(self._spark, self._days))
 
     def _digest_new_sessions(self, game: Telemetry) -> None:
-        sessions, window, notes = game.sessions, game.window, self._played.notes
+        """Sessions dated after the run are digested too, so the landing date alone says what is new."""
+        log, start, notes = game.tables["sessions"], game.window.start, self._played.notes
         if notes:
-            start, last_run = date.fromisoformat(notes["start"]), date.fromisoformat(notes["run_date"])
-            if window.start != start or window.end < last_run:
-                raise ValueError(f"the table covers {start} to {last_run}; a refresh can only move its end forward")
-            # The last run date itself is read again: more rows may have landed after that run.
-            sessions = sessions.where(
-                f"load_date IS NULL OR load_date >= {dates.literal(last_run)}"
-                f" OR session_start >= TIMESTAMP_NTZ '{last_run}'"
-            )
-        self._played.add(played_months(sessions), notes={"start": str(window.start), "run_date": str(window.end)})
+            if notes["start"] != str(start):
+                raise ValueError(f"the stored table starts on {notes['start']}, not on {start}")
+            # That day itself is read again, because more rows may have landed on it after the last run.
+            log = log.where(f"load_date >= DATE '{notes['landed_through']}' OR load_date IS NULL")
+        played = played_months(dated_sessions(log, ReportingWindow(start, date.max)))
+        self._played.add(played, notes={"start": str(start), "landed_through": str(min(game.window.end, utc_today()))})
 
 
 def _merged(stored: DataFrame, fresh: DataFrame, run_date: str) -> DataFrame:

@@ -59,7 +59,8 @@ def store_reports(game: Telemetry, output_dir: str, basis: Basis = Basis.OBSERVE
             "run_rate_grid": reports.run_rate_grid(monthly),
             CSV_OUTPUT: summary,
         }
-        outputs = {"daily_kpis": daily, "summary_kpis": summary, **side_by_side(spark, store, derived)}
+        outputs = {"daily_kpis": daily, "summary_kpis": summary}
+        outputs |= side_by_side(spark, lambda name: store(name, derived[name]), derived)
     return reduce(DataFrame.union, (_describe(name, rows) for name, rows in outputs.items()))
 
 

@@ -1,5 +1,7 @@
 """What the reports leave out or get wrong because of the state of the raw data."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,14 +132,16 @@ def first_date_reconciliation(
 
 def late_arrival_profile(sessions: DataFrame, checkouts: DataFrame) -> DataFrame:
     """For each raw log: how many rows landed how many days after they happened, with cumulative shares."""
-    lags = sessions.selectExpr(
+    session_lags = sessions.where(dates.clock_within("session_start", ReportingWindow(date.min, date.max))).selectExpr(
         "'sessions' AS source", "datediff(load_date, CAST(session_start AS DATE)) AS lag_days"
-    ).unionByName(checkouts.selectExpr("'checkouts' AS source", f"datediff(event_date, {PAYMENT_DAY}) AS lag_days"))
+    )
+    checkout_lags = checkouts.selectExpr("'checkouts' AS source", f"datediff(event_date, {PAYMENT_DAY}) AS lag_days")
     share = ratio(
         "sum(row_count) OVER (PARTITION BY source ORDER BY lag_days)", "sum(row_count) OVER (PARTITION BY source)"
     )
     return (
-        lags.where("lag_days IS NOT NULL")
+        session_lags.unionByName(checkout_lags)
+        .where("lag_days IS NOT NULL")
         .groupBy("source", "lag_days")
         .agg(F.expr("count(*) AS row_count"))
         .selectExpr("*", f"{share} AS cumulative_share")

@@ -1,5 +1,7 @@
 """From raw payment messages to revenue per account and day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,17 @@ PAYMENT_DAY = dates.epoch_day("event_timestamp")
 # A checkout without credits buys the bundle of size 0.
 BUNDLE = "coalesce(premium_credit, 0)"
 
+# The provider as reports name it; null if it is blank.
+PROVIDER = "nullif(lower(trim(provider)), '')"
+
 # Headers whose values, but not keys, compare without regard to case.
 _CASELESS = "ARRAY<STRUCT<key: STRING, value: STRING COLLATE UTF8_LCASE>>"
 
 
+def state_in(states: Sequence[str]) -> str:
+    return f"request_state IN ({', '.join(map(quoted, states))})" if states else "false"
+
+
 def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, str]:
     """What a message must satisfy to be a real purchase, in order, keyed by what its failure is called.
 
@@ -29,7 +38,7 @@ def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, str]:
     suspect = ", ".join(f"({key}, {value})" for key in suspect_keys for value in suspect_values)
     from_player = f"struct({quoted(rules.producer_header)} AS key, {quoted(rules.producer)} AS value)"
     return {
-        "not_successful": f"request_state IN ({', '.join(map(quoted, rules.paid_states))})",
+        "not_successful": state_in(rules.paid_states),
         "wrong_producer": f"array_contains(headers, {from_player})",
         "test_environment": f"NOT arrays_overlap(headers::{_CASELESS}, array({suspect})::{_CASELESS})",
         "test_provider": f"array_contains(array({', '.join(markers)}), lower(provider)) IS NOT TRUE",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions import dates, masks
-from playtally.functions.dates import DAY, MONTH, PERIODS
+from playtally.functions.dates import DAY, MONTH, PERIODS, WEEK
 from playtally.functions.expressions import count_sum, count_where, exprs, one_row_each, quoted, ratio
 from playtally.operators import timeline as tl
 from playtally.operators.calendars import with_blank_periods
@@ -138,6 +138,30 @@ def activity_streaks(played: DataFrame, window: ReportingWindow) -> DataFrame:
     )
 
 
+def comebacks(ledger: DataFrame, window: ReportingWindow, quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """Per week: the players who play again after `quiet_days` or more without a trace, and whether it lasts.
+
+    `stayed` counts those who play on another of the seven days from their return, and `paid` those who pay in
+    them. Returns whose seven days reach beyond the window are left out.
+    """
+    return (
+        tl.timeline(ledger)
+        .selectExpr("*", f"datediff(metric_date, {tl.last_seen()}) - 1 AS days_away")
+        .where(f"days_away >= {quiet_days} AND {tl.is_in_so_far(USER, DAY)}")
+        .where(f"metric_date <= {dates.literal(window.days_before_end(6))}")
+        .groupBy(F.expr(f"{tl.period_start(WEEK)} AS week_start"))
+        .agg(
+            *exprs(
+                "count(*) AS comebacks",
+                "percentile(days_away, 0.5) AS median_days_away",
+                f"{count_where(f'{masks.size(tl.seven_days(USER))} > 1')} AS stayed",
+                f"{count_where(f'{tl.seven_days(PAYER)} != 0')} AS paid",
+            )
+        )
+        .selectExpr("*", f"{ratio('stayed', 'comebacks')} AS stay_rate")
+    )
+
+
 def regular_status(ledger: DataFrame, window: ReportingWindow, rules: RegularRules = REGULAR_RULES) -> DataFrame:
     """Per player with an active day: when they first were a regular, and whether they are one at the window's end.
 

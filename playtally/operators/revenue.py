@@ -11,10 +11,10 @@ from playtally.functions.dates import MONTH
 from playtally.functions.expressions import count_where, exprs, money_sum, one_row_each, quoted, ratio
 from playtally.operators.accounts import only_players
 from playtally.operators.calendars import with_blank_periods
-from playtally.operators.checkouts import BUNDLE
+from playtally.operators.checkouts import BUNDLE, PROVIDER
 from playtally.settings import ReportingWindow
 
-# The leaders are broadcast, so their number per month has a ceiling.
+# The leaders are broadcast. With this ceiling per month, the calendar bounds their size at any number of players.
 MOST_PLACES = 100
 
 
@@ -24,7 +24,7 @@ def revenue_mix(purchases: DataFrame, players: DataFrame) -> DataFrame:
         *exprs(
             "account_id",
             f"{MONTH.start('metric_date')} AS month",
-            "coalesce(nullif(lower(trim(provider)), ''), 'unknown') AS provider",
+            f"coalesce({PROVIDER}, 'unknown') AS provider",
             f"{BUNDLE} AS bundle",
         )
     ).agg(

@@ -28,6 +28,12 @@ def played_months(dated: DataFrame) -> DataFrame:
     return dated.groupBy(*exprs("account_id", _MONTH)).agg(*exprs(f"bit_or({day}) AS user_days"))
 
 
+def played_through(played: DataFrame, last_day: date) -> DataFrame:
+    """`played_months` rows without the days after `last_day`."""
+    later = masks.since("user_days", f"date_add({dates.literal(last_day)}, 1)")
+    return played.selectExpr("account_id", "month", f"user_days ^ {later} AS user_days").where("user_days != 0")
+
+
 def played_months_then_and_now(dated: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """`played_months` as a run on an earlier date saw them, and as they are now, from a single scan of the log."""
     day, then = masks.of_day("metric_date"), dates.literal(run_date)

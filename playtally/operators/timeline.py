@@ -46,8 +46,13 @@ def whole_period(segment: Segment, grain: Grain) -> str:
     """Mask of the days in the segment during today's week or month, later days included."""
     if grain is MONTH:
         return segment.days
-    rest_of_week = f"{segment.name}_next_month << (days_in_month - day_in_month + day_in_week)"
-    return masks.before(f"{masks.onward(f'{segment.name}_strip', _MONDAY)} | ({rest_of_week})", 7)
+    return seven_days(segment, days_back="day_in_week")
+
+
+def seven_days(segment: Segment, days_back: masks.Sql = 0) -> str:
+    """Mask of the days in the segment among the seven that start today, or up to six days back."""
+    next_month = f"{segment.name}_next_month << (days_in_month - day_in_month + {days_back})"
+    return masks.before(f"{masks.onward(f'{segment.name}_strip', f'{_TODAY} - {days_back}')} | ({next_month})", 7)
 
 
 def is_in_so_far(segment: Segment, grain: Grain) -> str:

@@ -48,3 +48,8 @@ def player_survival(spark: SparkSession, data_dir: str, window: ReportingWindow
     """Survival curves of the monthly cohorts, allowing for players who have not quit yet."""
     game = Telemetry.read(spark, data_dir, window)
     return lifecycle.survival_curves(lifecycle.lifetimes(game.members, game.sessions, window))
+
+
+def player_comebacks(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per week, the players back after a month away and how many stay or pay, to judge updates and win-backs."""
+    return lifecycle.comebacks(Telemetry.read(spark, data_dir, window).log_ledger, window)

@@ -149,3 +149,20 @@ PLAYER_SURVIVAL = with_tables(
     FROM ({LIFETIMES}) GROUP BY cohort_month, lifetime_days
     """,
 )
+
+PLAYER_COMEBACKS = with_tables(
+    f"""
+    SELECT date_trunc('week', metric_date)::DATE AS week_start, count(*) AS comebacks,
+        median(days_away) AS median_days_away, count(*) FILTER (days_played > 1) AS stayed,
+        count(*) FILTER (has_paid) AS paid, stayed / comebacks AS stay_rate
+    FROM around WHERE is_active_today AND days_away >= 30 AND metric_date + 6 <= {END} GROUP BY week_start
+    """,
+    around=f"""
+    SELECT *, metric_date - lag(metric_date) OVER week_ahead - 1 AS days_away,
+        sum(is_active_today::INT) OVER week_ahead AS days_played, bool_or(paid_today) OVER week_ahead AS has_paid
+    FROM ({ACCOUNT_DAY_STATE})
+    WINDOW week_ahead AS (
+        PARTITION BY account_id ORDER BY metric_date RANGE BETWEEN CURRENT ROW AND INTERVAL 6 DAYS FOLLOWING
+    )
+    """,
+)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import purchasing, revenue
+from playtally.operators import attempts, purchasing, revenue
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.telemetry import Telemetry
 
@@ -53,3 +53,15 @@ def revenue_concentration(spark: SparkSession, data_dir: str, window: ReportingW
 def top_spenders(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's 25 biggest spenders, with their place the month before."""
     return revenue.top_spenders(Telemetry.read(spark, data_dir, window).monthly_spend)
+
+
+def purchase_attempt_outcomes(
+    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Per month and provider, how many tries at buying succeed, fail or are abandoned, and what that costs."""
+    return attempts.attempt_outcomes(Telemetry.read(spark, data_dir, window).attempts)
+
+
+def net_revenue(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Monthly revenue without the redeliveries and refunds that the daily table leaves in."""
+    return attempts.net_revenue(Telemetry.read(spark, data_dir, window).attempts)

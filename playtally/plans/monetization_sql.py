@@ -6,6 +6,9 @@ from playtally.plans.preparation_sql import (
     COUNTED_CHECKOUTS,
     DAILY_PAYMENTS,
     END,
+    IN_WINDOW,
+    IS_PLAYER,
+    JUDGED_CHECKOUTS,
     MEMBERS,
     WINDOW_DAYS,
     with_tables,
@@ -156,3 +159,31 @@ TOP_SPENDERS = with_tables(
     SELECT *, row_number() OVER (PARTITION BY month ORDER BY spend DESC, account_id) AS place FROM ({MONTHLY_SPEND})
     """,
 )
+
+_IS_PAID = "request_state IN ('SUCCESS', 'succeeded')"
+_ATTEMPTS = f"""
+SELECT min(metric_date) AS started_on, coalesce(min(nullif(lower(trim(provider, ' ')), '')), 'unknown') AS channel,
+    coalesce(max(amount) FILTER ({_IS_PAID}), max(amount)) AS price, min(metric_date) FILTER ({_IS_PAID}) AS paid_on,
+    bool_or(request_state IN ('FAILED', 'declined', 'canceled')) IS TRUE AS has_failed,
+    min(metric_date) FILTER (request_state = 'REFUNDED') AS refunded_on
+FROM (SELECT *, list_min([h.value FOR h IN headers IF h.key = 'trace_id']) AS trace FROM ({JUDGED_CHECKOUTS}))
+WHERE event_date {IN_WINDOW} AND failed_origin IS NULL AND metric_date IS NOT NULL AND {IS_PLAYER}
+GROUP BY account_id, trace, IF(trace IS NULL, [event_timestamp, coalesce(premium_credit, 0)], NULL)
+"""
+
+PURCHASE_ATTEMPT_OUTCOMES = f"""
+SELECT date_trunc('month', started_on)::DATE AS month, channel AS provider, count(*) AS attempts,
+    count(paid_on) AS paid, count(*) FILTER (has_failed AND paid_on IS NULL) AS failed,
+    attempts - paid - failed AS unfinished, paid / attempts AS success_rate,
+    sum(IF(paid_on IS NULL, price, 0))::DECIMAL(18, 2) AS unpaid_value
+FROM ({_ATTEMPTS}) WHERE NOT (paid_on IS NULL AND refunded_on IS NOT NULL) GROUP BY month, channel
+"""
+
+NET_REVENUE = f"""
+SELECT date_trunc('month', paid_on)::DATE AS month, count(*) AS purchases, count(refunded_on) AS refunds,
+    sum(price)::DECIMAL(18, 2) AS gross_revenue,
+    sum(IF(refunded_on IS NULL, 0, price))::DECIMAL(18, 2) AS refunded_revenue,
+    (gross_revenue - refunded_revenue)::DECIMAL(18, 2) AS net_revenue,
+    median(refunded_on - paid_on) AS median_days_to_refund
+FROM ({_ATTEMPTS}) WHERE paid_on IS NOT NULL GROUP BY month
+"""

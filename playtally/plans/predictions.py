@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.functions import dates
 from playtally.models import churn, clusters, first_week, forecasts, intervals, lifetime_curves, staff
 from playtally.operators import lifecycle
-from playtally.operators.ledger import build_ledger
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder, stored
 from playtally.sources.tables import Tables
@@ -23,8 +22,7 @@ def churn_prediction(
     """The chance that each player at risk 30 days before the window's end would not play again, and the outcome."""
     game = Telemetry.read(spark, data_dir, window)
     cut_off = window.days_before_end(churn.HORIZON_DAYS)
-    ledger = build_ledger(game.played_months, game.payment_days, game.players)
-    history = _features(churn.snapshots(ledger, [cut_off, *churn.training_dates(cut_off)]))
+    history = _features(churn.snapshots(game.log_ledger, [cut_off, *churn.training_dates(cut_off)]))
     model_dir = output_dir or scratch_folder(spark, "churn-model")
     churn.CHURN.fit(history.where(f"as_of < {dates.literal(cut_off)}"), model_dir)
     scored = churn.CHURN.score(history.where(f"as_of = {dates.literal(cut_off)}"), model_dir, "churn_probability")
@@ -80,8 +78,7 @@ def player_clusters(
 ) -> DataFrame:
     """Every active player in one of five segments by recency, frequency and spend; the centres are stored."""
     game = Telemetry.read(spark, data_dir, window)
-    ledger = build_ledger(game.played_months, game.payment_days, game.players)
-    profiles = _features(clusters.player_profiles(ledger, window))
+    profiles = _features(clusters.player_profiles(game.log_ledger, window))
     return clusters.cluster_players(profiles, output_dir or scratch_folder(spark, "clusters"))
 
 

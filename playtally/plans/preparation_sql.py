@@ -43,12 +43,15 @@ SELECT c.*,
     coalesce(dollar_amount, 0)::DECIMAL(18, 2) AS amount,
     dollar_amount IS NOT NULL AS is_priced,
     CASE
-        WHEN (event_date {IN_WINDOW}) IS NOT TRUE THEN 'outside_window'
-        WHEN (request_state IN ('SUCCESS', 'succeeded')) IS NOT TRUE THEN 'not_successful'
         WHEN list_contains(headers, {{'key': 'producer_type', 'value': 'Player'}}) IS NOT TRUE THEN 'wrong_producer'
         WHEN len([h FOR h IN headers IF coalesce(h.key, 'producer_env') = 'producer_env'
             AND lower(coalesce(h.value, 'test')) IN ('dev', 'staging', 'test')]) > 0 THEN 'test_environment'
         WHEN lower(provider) IN ('dev', 'staging', 'test') THEN 'test_provider'
+    END AS failed_origin,
+    CASE
+        WHEN (event_date {IN_WINDOW}) IS NOT TRUE THEN 'outside_window'
+        WHEN (request_state IN ('SUCCESS', 'succeeded')) IS NOT TRUE THEN 'not_successful'
+        ELSE failed_origin
     END AS failed_test
 FROM checkouts c LEFT JOIN credit_prices p ON p.premium_credit = coalesce(c.premium_credit, 0)
 """

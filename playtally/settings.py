@@ -50,6 +50,11 @@ class CheckoutRules:
     environment_header: str = "producer_env"
     test_markers: tuple[str, ...] = ("dev", "staging", "test")
 
+    # The rest plays no part in the KPIs; it is for following an attempt through its messages.
+    attempt_header: str = "trace_id"
+    failed_states: tuple[str, ...] = ("FAILED", "declined", "canceled")
+    refund_states: tuple[str, ...] = ("REFUNDED",)
+
 
 @dataclass(frozen=True)
 class RegularRules:

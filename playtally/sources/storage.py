@@ -11,7 +11,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -46,12 +46,10 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(
-    spark: SparkSession, write: Callable[[str, DataFrame], T], outputs: Mapping[str, DataFrame]
-) -> dict[str, T]:
-    """Call `write(name, rows)` for all outputs at once, so that jobs of a few tasks do not wait in line."""
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(write), name, outputs[name]) for name in outputs}
+def side_by_side(spark: SparkSession, action: Callable[[str], T], names: Collection[str]) -> dict[str, T]:
+    """Call `action` on all the names at once, so that Spark jobs of a few tasks do not wait in line."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
     return {name: job.result() for name, job in jobs.items()}
 
 
@@ -68,13 +66,16 @@ class Folder:
     """Names and small text files in a folder of any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether the path is a folder, as opposed to a file or nothing."""
+        return self._files.isDirectory(self._path)
+
     def names(self) -> list[str]:
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from playtally.sources.schemas import SCHEMAS, SchemaError, require_schema
+from playtally.sources.storage import side_by_side
 
 
 def table_path(data_dir: str, table: str, file_format: str = "parquet") -> str:
@@ -48,16 +49,19 @@ class Tables:
 
 
 def check_files(
-    spark: SparkSession, data_dir: str, tables: Iterable[str] = tuple(SCHEMAS), file_format: str = "parquet"
+    spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(SCHEMAS), file_format: str = "parquet"
 ) -> None:
     """Compare the schemas in Parquet or ORC files with the declared ones.
 
     Spark fills a declared column with nulls when the files lack it, so jobs that store or publish
     their results call this first.
     """
-    for table in tables:
+
+    def check(table: str) -> None:
         require_schema(table, spark.read.load(table_path(data_dir, table, file_format), file_format).schema)
 
+    side_by_side(spark, check, tables)
+
 
 def conform(table: str, rows: DataFrame) -> DataFrame:
     """Select a table's declared columns and convert them; a value that does not convert becomes null.

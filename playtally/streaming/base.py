@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
+from playtally.sources.storage import Folder
 from playtally.sources.tables import Tables, table_path
 from playtally.telemetry import Telemetry
 
@@ -44,8 +45,9 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
-        # A plain path has to be a folder. As a pattern it may also be a single file.
-        return reader.parquet(table_path(self.data_dir, "{" + table + "}"))
+        path = table_path(self.data_dir, table)
+        # Spark streams a table that is a single file only if its path is written as a pattern.
+        return reader.parquet(path if Folder(self.spark, path).exists() else f"{path[:-1]}[{path[-1]}]")
 
 
 class StreamJob(ABC):

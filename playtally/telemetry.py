@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
-from playtally.operators import accounts, checkouts, cohorts, daily, ledger, sessions
+from playtally.operators import accounts, attempts, checkouts, cohorts, daily, ledger, sessions
 from playtally.operators.daily import Basis
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 from playtally.sources.schemas import LANDING_COLUMNS
@@ -129,11 +129,23 @@ class Telemetry:
         """(month, account_id, revenue, transactions) of players who spent more than zero in the month."""
         return accounts.only_players(checkouts.payment_months(self.purchases), self.players)
 
+    @cached_property
+    def attempts(self) -> DataFrame:
+        """Players' tries at buying, paid or not; see `playtally.operators.attempts`."""
+        messages, prices = self.tables["checkouts"], self.tables["credit_prices"]
+        tries = attempts.purchase_attempts(messages, prices, self.window, self.rules)
+        return accounts.only_players(tries, self.players)
+
     @cached_property
     def ledger(self) -> DataFrame:
         """One row per player and month; see `playtally.operators.ledger`."""
         return ledger.build_ledger(self.played_months, self.payment_days, self.lifetime_dates)
 
+    @cached_property
+    def log_ledger(self) -> DataFrame:
+        """`ledger` without customers, for uses that need only users and payers and so no lifetime_revenue."""
+        return ledger.build_ledger(self.played_months, self.payment_days, self.players)
+
     @cached_property
     def cohort_accounts(self) -> DataFrame:
         """`members` with whether, and how much, they paid by each of the usual horizons."""

@@ -80,8 +80,7 @@ _ODD_MESSAGES = [
     *({"provider": provider} for provider in (None, "", "  ", "Dev", " test", " STORE ", "CAFÉ")),
     *({"event_timestamp": stamp} for stamp in (None, -1, 1_700_000_000, 2**63 - 1, -(2**63), millis(date(2025, 2, 1)))),
     *({"event_date": day} for day in (None, date(2023, 8, 10), date(2025, 1, 15), date(2025, 1, 16))),
-    {"event_timestamp": millis(date(2023, 7, 31))},
-    {"event_timestamp": millis(date(2023, 8, 9), 23)},
+    *({"event_timestamp": millis(day, 23)} for day in (date.min, date(2023, 7, 31), date(2023, 8, 9), date.max)),
     {"account_id": None},
 ]
 
@@ -116,6 +115,9 @@ def awkward_rows(seed: int, accounts: int = 60, first: date = date(2023, 7, 20),
                 tables["sessions"] += [row] * rng.choice([1, 1, 1, 2])
             while rng.random() < buys:
                 changes = {"event_date": landed, "event_timestamp": millis(day, rng.choice([0, 23]))}
+                if rng.random() < 0.2:
+                    changes["headers"] = [("trace_id", f"attempt-{day:%Y-%m}"), *GOOD_HEADERS]
+                    changes["request_state"] = rng.choice(["SUCCESS", "SUCCESS", "PENDING", "declined", "REFUNDED"])
                 changes |= rng.choice(_ODD_MESSAGES) if rng.random() < 0.25 else {}
                 message = checkout(account, day, rng.choice(_CREDITS), **changes)
                 tables["checkouts"] += [message] * rng.choice([1, 1, 1, 1, 2])

@@ -99,6 +99,7 @@ STATEMENTS = {
     engagement.segment_transitions: engagement_sql.SEGMENT_TRANSITIONS,
     engagement.activity_streaks: engagement_sql.ACTIVITY_STREAKS,
     engagement.player_survival: engagement_sql.PLAYER_SURVIVAL,
+    engagement.player_comebacks: engagement_sql.PLAYER_COMEBACKS,
     monetization.cohort_value_curve: monetization_sql.COHORT_VALUE_CURVE,
     monetization.purchase_funnel: monetization_sql.PURCHASE_FUNNEL,
     monetization.repeat_purchase_gaps: monetization_sql.REPEAT_PURCHASE_GAPS,
@@ -108,6 +109,8 @@ STATEMENTS = {
     monetization.revenue_bridge: monetization_sql.REVENUE_BRIDGE,
     monetization.revenue_concentration: monetization_sql.REVENUE_CONCENTRATION,
     monetization.top_spenders: monetization_sql.TOP_SPENDERS,
+    monetization.purchase_attempt_outcomes: monetization_sql.PURCHASE_ATTEMPT_OUTCOMES,
+    monetization.net_revenue: monetization_sql.NET_REVENUE,
     streams.stream_checkout_ingest: streams_sql.DISTINCT_PAYMENTS,
     streams.stream_daily_revenue: streams_sql.REVENUE_BY_PAYMENT_DAY,
     streams.stream_cohort_rollup: kpis_sql.COHORT_ROLLUP,

@@ -126,7 +126,8 @@ def test_a_stopped_refresh_leaves_the_earlier_table(
 
 
 def test_a_refresh_picks_up_late_rows_and_corrected_accounts(spark, tmp_path):
-    sessions = [session(1, MON), session(1, TUE), session(3, TUE)]
+    clock_runs_ahead = session(1, WED, landed=MON)
+    sessions = [session(1, MON), session(1, TUE), session(3, TUE), clock_runs_ahead]
     data_dir = write_tables(tmp_path / "in", accounts=[(1, True, None), (2, True, None)], sessions=sessions)
     table = DailyKpiTable(spark, f"{tmp_path}/out")
 
@@ -136,14 +137,13 @@ def test_a_refresh_picks_up_late_rows_and_corrected_accounts(spark, tmp_path):
 
     assert_same_rows(refreshed(MON, TUE), [(MON, 1, "inserted", TUE), (TUE, 1, "inserted", TUE)])
     assert_same_rows(refreshed(MON, TUE), [(MON, 1, "unchanged", TUE), (TUE, 1, "unchanged", TUE)])
-    add_file(data_dir, "sessions", [session(2, MON, landed=TUE), session(1, WED, landed=MON)])
+    add_file(data_dir, "sessions", [session(2, MON, landed=TUE)])
     add_file(data_dir, "accounts", [(3, True, None)])
     assert_same_rows(
         refreshed(MON, WED), [(MON, 2, "updated", WED), (TUE, 2, "updated", WED), (WED, 1, "inserted", WED)]
     )
-    for start, end in ((MON, TUE), (TUE, WED)):
-        with pytest.raises(ValueError, match="move its end forward"):
-            refreshed(start, end)
+    with pytest.raises(ValueError, match="starts on 2024-01-01"):
+        refreshed(TUE, WED)
 
 
 def test_a_backfill_resumes_without_the_logs_or_touching_finished_months(

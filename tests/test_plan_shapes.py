@@ -21,8 +21,8 @@ from tests.datasets import awkward_rows, checkout, millis, write_tables
 FLOOD = 60_000
 LARGEST_COMPILED_METHOD = 8000
 
-# These return a log's rows, or tell them apart by more than their account.
-ROW_LEVEL = {"duplicate_checkout_impact"}
+# These shuffle single payments, by a key that spreads one account's payments over all tasks.
+ROW_LEVEL = {"duplicate_checkout_impact", "purchase_attempt_outcomes", "net_revenue"}
 USES_PYTHON = {"retention_curve_fit", "arpmac_interval"}
 # The two runs that are compared have different checkout windows.
 CHECKOUT_SCANS = {"kpi_restatement": 2}

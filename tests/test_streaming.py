@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from playtally.plans import kpis_sql, preparation_sql, quality_sql, streams_sql
 from playtally.settings import DEFAULT_WINDOW
+from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
+from playtally.sources.tables import Tables, table_path
 from playtally.streaming.activity import AccountDays, PeriodActives, RegularStatus
 from playtally.streaming.base import Feed
 from playtally.streaming.payments import CheckoutIngest, CohortRollup, DailyRevenue
@@ -150,3 +152,13 @@ def test_a_running_stream_sees_accounts_that_were_added_after_it_started(spark,
     finally:
         query.stop()
     assert_same_rows(job.read().select("account_id", "amount"), [(1, PRICE)])
+
+
+def test_logs_may_be_partitioned_by_their_landing_date(spark, tmp_path):
+    plain_dir = write_tables(tmp_path / "plain", **awkward_rows(seed=4, first=DAYS[0], days=45))
+    tables = Tables.from_files(spark, plain_dir)
+    for table in SCHEMAS:
+        tables[table].write.parquet(table_path(f"{tmp_path}/in", table), partitionBy=LANDING_COLUMNS.get(table))
+    feed = Feed(spark, f"{tmp_path}/in", DEFAULT_WINDOW)
+    assert_matches_sql(ProvisionalKpis(feed, f"{tmp_path}/out").catch_up(), plain_dir, streams_sql.PROVISIONAL_KPIS)
+    assert_matches_sql(feed.snapshot().daily_totals(), plain_dir, kpis_sql.DAILY_TOTALS)
