@@ -1,12 +1,37 @@
-"""Join helpers."""
+"""Joins of log rows to lookups, for the few cases in which the rows cannot be aggregated first."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+# The busiest HOT_KEYS keys are each split SALTS ways. Any other key holds less than 1 / HOT_KEYS of the rows.
+HOT_KEYS = 500
+SALTS = 500
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if Spark's size estimate is within the limit; else leave it to a shuffle join."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= limit_bytes else lookup
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether Spark's size estimate, which for files comes from their length, allows a broadcast."""
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Left-join `lookup`, which has one row per `key`, however many of the `rows` share a key.
+
+    A small lookup is broadcast. Otherwise the rows of the busiest keys, and those without a key, are spread over
+    many tasks by the SQL expression `salt_by`, and only the lookup rows of those keys are repeated to meet them.
+    The salt comes from the data, so a retried task sends every row where it went before.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    if rows.isStreaming:
+        # The keys of a stream cannot be ranked ahead of time, but the size of a micro-batch bounds their share.
+        return rows.join(lookup, key, "left")
+
+    busiest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    hot = F.broadcast(busiest.selectExpr(key, "true AS is_hot"))
+    salt = f"IF(is_hot OR {key} IS NULL, pmod(hash({salt_by}), {SALTS}), 0) AS salt"
+    spread = rows.join(hot, key, "left").selectExpr(*rows.columns, salt)
+    salts = f"explode(sequence(0, IF(is_hot, {SALTS - 1}, 0))) AS salt"
+    repeated = lookup.join(hot, key, "left").selectExpr(*lookup.columns, salts)
+    return spread.join(repeated, [key, "salt"], "left").drop("salt")

@@ -25,7 +25,8 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str) -> Data
     check_files(spark, data_dir)
     tables = Tables.from_files(spark, data_dir)
     with publishing(spark, output_dir) as folder:
-        found = stored(validation.violations(tables), f"{folder}/quarantine")
+        unknown = stored(validation.unknown_accounts(tables), f"{folder}/unknown_accounts")
+        found = stored(validation.violations(tables, unknown), f"{folder}/quarantine")
         report = stored(in_order(validation.validation_report(tables, found)), f"{folder}/report")
     failed = report.where("rule = 'repeated_key' AND bad_rows > 0").collect()
     if failed:

@@ -39,7 +39,7 @@ def training_dates(cut_off: date, snapshots: int = 8) -> list[date]:
 def snapshots(ledger: DataFrame, as_of: Sequence[date]) -> DataFrame:
     """Per date in `as_of` and player at risk then: their history up to that date, and whether they churned.
 
-    Only `churned` looks past the date. Rows are brought together by account before they are repeated per date.
+    Only `churned` looks past the date. The ledger is partitioned by account, so the repeats are never shuffled.
     """
 
     def days_in_last(mask: str, days: int) -> str:
@@ -50,8 +50,7 @@ def snapshots(ledger: DataFrame, as_of: Sequence[date]) -> DataFrame:
 
     next_played = f"min({masks.first_date('user_days ^ played')})"
     return (
-        ledger.repartition("account_id")
-        .selectExpr("*", f"{each_of(map(dates.literal, as_of))} AS as_of")
+        ledger.selectExpr("*", f"{each_of(map(dates.literal, as_of))} AS as_of")
         .where(f"month <= date_add(as_of, {HORIZON_DAYS})")
         .selectExpr("*", f"user_days ^ {later('user_days')} AS played", f"payer_days ^ {later('payer_days')} AS paid")
         .groupBy("account_id", "as_of")

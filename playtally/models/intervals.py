@@ -29,6 +29,8 @@ def arpmac_interval(ledger: DataFrame, resamples: int = 2000, confidence: float
         ledger.groupBy(*exprs("month", "bigint(revenue * 100) AS cents", "int(customer_days != 0) AS is_customer"))
         .agg(F.expr("count(*) AS accounts"))
         .selectExpr("*", f"explode(sequence(1, {batches})) AS batch", f"{seed} AS seed")
+        # The draws cost far more than the size of their input suggests, so the number of tasks is not left to it.
+        .repartition(ledger.sparkSession.sparkContext.defaultParallelism, "month", "batch", "seed")
         .groupBy("month", "batch", "seed")
         .applyInPandas(_resample, "month DATE, mac BIGINT, arpmac DOUBLE, resampled DOUBLE")
         .where("mac > 0")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import dates
 from playtally.functions.expressions import count_sum, count_where, each_of, exprs, money, money_sum, quoted, ratio
+from playtally.functions.joins import look_up
 from playtally.operators.accounts import only_players
 from playtally.operators.checkouts import PAYMENT_DAY, distinct_payments, message_tests, priced_checkouts
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
@@ -31,11 +32,7 @@ def checkout_outcomes(
     window: ReportingWindow,
     rules: CheckoutRules = CHECKOUT_RULES,
 ) -> DataFrame:
-    """Every message, whole and priced, with its `outcome`.
-
-    Whole messages cannot be aggregated before they meet the accounts. The join is a plain left join with
-    nothing that needs its partitioning, which is the form in which adaptive execution splits a hot account.
-    """
+    """Every message, whole and priced, with its `outcome`."""
     tests = {
         "outside_window": dates.within("event_date", window),
         **message_tests(rules),
@@ -44,9 +41,8 @@ def checkout_outcomes(
     }
     failures = " ".join(f"WHEN ({passed}) IS NOT TRUE THEN '{outcome}'" for outcome, passed in tests.items())
     priced = priced_checkouts(checkouts, credit_prices)
-    return priced.join(players.selectExpr("account_id", "true AS is_player"), "account_id", "left").selectExpr(
-        *priced.columns, f"CASE {failures} ELSE 'counted' END AS outcome"
-    )
+    marked = look_up(priced, players.selectExpr("account_id", "true AS is_player"), "account_id", "event_timestamp")
+    return marked.selectExpr(*priced.columns, f"CASE {failures} ELSE 'counted' END AS outcome")
 
 
 def exclusion_totals(excluded: DataFrame, daily_payments: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import dates
 from playtally.functions.expressions import exprs, money, money_sum, quoted
-from playtally.functions.joins import broadcast_if_small
+from playtally.functions.joins import look_up
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 
 PAYMENT_DAY = dates.epoch_day("event_timestamp")
@@ -56,8 +56,9 @@ def priced_checkouts(checkouts: DataFrame, credit_prices: DataFrame) -> DataFram
 
     The timestamp dates a payment, so metric_date may lie outside the window that event_date is in.
     """
-    prices = broadcast_if_small(credit_prices.selectExpr("premium_credit AS listed_bundle", "dollar_amount"))
-    return checkouts.join(prices, F.expr(f"{BUNDLE} = listed_bundle"), "left").selectExpr(
+    prices = credit_prices.selectExpr("premium_credit AS bundle", "dollar_amount")
+    bundles = checkouts.selectExpr("*", f"{BUNDLE} AS bundle")
+    return look_up(bundles, prices, "bundle", salt_by="event_timestamp").selectExpr(
         *checkouts.columns,
         f"{PAYMENT_DAY} AS metric_date",
         f"{money('dollar_amount')} AS amount",

@@ -7,13 +7,13 @@ Columns:
     present_days                             mask of the days with a session or a counted checkout
     user_days, customer_days, payer_days     mask of the days spent in each segment
     revenue                                  the month's total
-    payments                                 map from position in the month to (revenue, transactions)
+    payments                                 map from day of the month to (revenue, transactions)
 
 An account has at most twelve rows a year, however many events it sends, so joins and windows
 by account cannot be skewed from here on.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from playtally.functions import masks
 from playtally.functions.expressions import exprs, from_cents, money, to_cents
@@ -21,38 +21,43 @@ from playtally.operators.sessions import each_day, played_months
 from playtally.segments import CUSTOMER, PAYER, USER
 
 # On a row of `present_days`: that day's revenue, or null without a checkout.
-DAY_REVENUE = "payments[day_in_month].revenue"
+DAY_REVENUE = "payments[day_in_month + 1].revenue"
 
-_NO_PAYMENTS = "CAST(NULL AS MAP<INT, STRUCT<revenue: DECIMAL(18, 2), transactions: BIGINT>>) AS payments"
 _MONTH = "trunc(metric_date, 'month') AS month"
 
 
-def _billing(day_of_month: str) -> list[Column]:
-    """Aggregates that fold an account's payment days into its month. Rows without a day are passed over."""
-    day = masks.only(f"{day_of_month} - 1")
-    entries = f"collect_list(({day_of_month} - 1, (revenue, transactions))) FILTER (WHERE {day_of_month} > 0)"
-    return exprs(
-        f"bit_or({day}) AS billed_days",
-        f"bit_or(IF(revenue > 0, {day}, 0L)) AS payer_days",
-        "sum(revenue) AS revenue",
-        f"map_from_entries({entries}) AS payments",
-    )
-
-
 def build_ledger(played: DataFrame, payments: DataFrame, players: DataFrame) -> DataFrame:
     """Combine `played_months` and `payment_days` rows, keeping the accounts in `players`.
 
     If `players` has no first_purchase_date, nobody is a customer.
-    Both sides of the outer join come out of aggregates on its keys, so it needs no shuffle of its own.
     """
-    billed = payments.groupBy(*exprs("account_id", _MONTH)).agg(*_billing("dayofmonth(metric_date)"))
-    return _assemble(played.join(billed, ["account_id", "month"], "full"), players)
+    day = ("dayofmonth(metric_date) AS paid_day", f"{masks.of_day('metric_date')} AS days")
+    paid = payments.selectExpr("account_id", _MONTH, *day, "revenue", "transactions")
+    return _from_entries(_session_entries(played).unionByName(paid), players)
+
+
+def session_ledger(played: DataFrame, players: DataFrame) -> DataFrame:
+    """A ledger without payments, for jobs that read only the session log."""
+    return _from_entries(_session_entries(played), players)
+
+
+def ledger_from_events(events: DataFrame, players: DataFrame) -> DataFrame:
+    """The ledger of `Telemetry.events` rows, for when the two logs cannot be read apart, as in a micro-batch."""
+    return _from_entries(ledger_entries(events), players)
+
+
+def ledger_from_panel(panel: DataFrame, players: DataFrame) -> DataFrame:
+    """Rebuild the ledger from a stored panel, so that measures need not go back to the raw logs."""
+    payments = panel.where("daily_transactions > 0").selectExpr(
+        "metric_date", "account_id", "daily_revenue AS revenue", "daily_transactions AS transactions"
+    )
+    return build_ledger(played_months(panel.where("is_active_today")), payments, players)
 
 
-def fold_events(events: DataFrame, *keys: str) -> DataFrame:
-    """Reduce `Telemetry.events` in one pass, for when the two logs cannot be read apart, as in a micro-batch.
+def ledger_entries(events: DataFrame, *keys: str) -> DataFrame:
+    """Reduce `Telemetry.events` to the entries that a ledger row is made of, kept apart by any further `keys`.
 
-    An account's month gets one row for its sessions, where paid_day is 0, and one for each day of the month with
+    An account's month has one entry for its sessions, where paid_day is 0, and one for each day of the month with
     a payment. Each has the mask of its `days`, its revenue and transactions, and the latest landed_on.
     """
     paid_day = "IF(is_session, 0, dayofmonth(metric_date)) AS paid_day"
@@ -67,34 +72,28 @@ def fold_events(events: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def ledger_from_events(events: DataFrame, players: DataFrame) -> DataFrame:
-    """The ledger of `Telemetry.events` rows, which are read only once."""
-    user_days = exprs("bit_or(IF(paid_day = 0, days, 0L)) AS user_days")
-    months = fold_events(events).groupBy("account_id", "month").agg(*user_days, *_billing("nullif(paid_day, 0)"))
-    return _assemble(months, players)
-
-
-def session_ledger(played: DataFrame, players: DataFrame) -> DataFrame:
-    """A ledger without payments, for jobs that read only the session log."""
-    unbilled = played.selectExpr("*", "0L AS billed_days", "0L AS payer_days", "0 AS revenue", _NO_PAYMENTS)
-    return _assemble(unbilled, players)
+def _session_entries(played: DataFrame) -> DataFrame:
+    no_payment = ("CAST(NULL AS DECIMAL(18, 2)) AS revenue", "0L AS transactions")
+    return played.selectExpr("account_id", "month", "0 AS paid_day", "user_days AS days", *no_payment)
 
 
-def _assemble(months: DataFrame, players: DataFrame) -> DataFrame:
-    user_days = "coalesce(user_days, 0L)"
+def _from_entries(entries: DataFrame, players: DataFrame) -> DataFrame:
+    """One shuffle by account serves this aggregate, the join to the players and every later window."""
     if "first_purchase_date" not in players.columns:
         players = players.selectExpr("*", "CAST(NULL AS DATE) AS first_purchase_date")
-    return months.join(players, "account_id").selectExpr(
-        "account_id",
-        "month",
-        "first_login_dt",
-        "first_purchase_date",
-        f"{user_days} | coalesce(billed_days, 0L) AS present_days",
-        f"{user_days} AS user_days",
-        f"{masks.since(user_days, 'first_purchase_date')} AS customer_days",
-        "coalesce(payer_days, 0L) AS payer_days",
-        f"{money('revenue')} AS revenue",
-        "payments",
+    month_totals = exprs(
+        "bit_or(days) AS present_days",
+        "bit_or(IF(paid_day = 0, days, 0L)) AS user_days",
+        "bit_or(IF(revenue > 0, days, 0L)) AS payer_days",
+        from_cents(f"sum({to_cents('revenue')})") + " AS revenue",
+        "map_from_entries(collect_list((paid_day, (revenue, transactions))) FILTER (WHERE paid_day > 0)) AS payments",
+    )
+    return (
+        entries.repartition("account_id")
+        .groupBy("account_id", "month")
+        .agg(*month_totals)
+        .join(players, "account_id")
+        .selectExpr("*", f"{masks.since('user_days', 'first_purchase_date')} AS customer_days")
     )
 
 
@@ -111,14 +110,6 @@ def account_day_state(ledger: DataFrame) -> DataFrame:
         "first_login_dt",
         "first_purchase_date",
         f"{money(DAY_REVENUE)} AS daily_revenue",
-        "coalesce(payments[day_in_month].transactions, 0L) AS daily_transactions",
+        "coalesce(payments[day_in_month + 1].transactions, 0L) AS daily_transactions",
         *(f"{masks.holds(segment.days, 'day_in_month')} AS {segment.today}" for segment in (USER, PAYER, CUSTOMER)),
     )
-
-
-def ledger_from_panel(panel: DataFrame, players: DataFrame) -> DataFrame:
-    """Rebuild the ledger from a stored panel, so that measures need not go back to the raw logs."""
-    payments = panel.where("daily_transactions > 0").selectExpr(
-        "metric_date", "account_id", "daily_revenue AS revenue", "daily_transactions AS transactions"
-    )
-    return build_ledger(played_months(panel.where("is_active_today")), payments, players)

@@ -111,25 +111,33 @@ def segment_transitions(ledger: DataFrame, window: ReportingWindow) -> DataFrame
 def activity_streaks(played: DataFrame, window: ReportingWindow) -> DataFrame:
     """Per account in `played_months` rows: its runs of consecutive active days and its longest break.
 
-    The masks yield one row per run within a month, not one per day; runs that touch are then joined up.
+    Windows over the months tell each what came before it. The masks then yield one row per run of days within
+    a month, and a run that follows no pause takes over the start of the streak it continues.
     """
-    by_start = "PARTITION BY account_id ORDER BY run_start"
-    until_first_idle_day = masks.first(masks.onward("~user_days", "day_in_month"))
+    by_month = "PARTITION BY account_id ORDER BY month"
+    earlier_months = f"{by_month} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    streak_starts = "run_starts & ~IF(played_before = date_sub(month, 1), 1L, 0L)"
+    earlier_streak = f"max({masks.last_date(streak_starts)}) OVER ({earlier_months})"
+    months = played.selectExpr(
+        "*",
+        "user_days & ~(user_days << 1) AS run_starts",
+        f"lag({masks.last_date('user_days')}) OVER ({by_month}) AS played_before",
+    ).selectExpr("*", f"{earlier_streak} AS earlier_streak_start")
+
+    run_length = masks.first(masks.onward("~user_days", "day_in_month"))
+    last_played = f"coalesce({masks.last_date(masks.before('user_days', 'day_in_month'))}, played_before)"
     runs = (
-        each_day(played.selectExpr("*", "user_days & ~(user_days << 1) AS run_starts"), "run_starts")
-        .selectExpr("account_id", "metric_date AS run_start", f"{until_first_idle_day} AS days")
-        .selectExpr("*", "date_add(run_start, days - 1) AS run_end")
-        .selectExpr("*", f"datediff(run_start, lag(run_end) OVER ({by_start})) - 1 AS pause")
-        .selectExpr(
-            "*", f"max(IF(pause = 0, NULL, run_start)) OVER ({by_start} ROWS UNBOUNDED PRECEDING) AS streak_start"
-        )
+        each_day(months, "run_starts")
+        .selectExpr("*", f"date_add(metric_date, {run_length} - 1) AS run_end")
+        .selectExpr("*", f"datediff(metric_date, {last_played}) - 1 AS pause")
+        .selectExpr("*", "IF(pause = 0, earlier_streak_start, metric_date) AS streak_start")
         .selectExpr("*", "bigint(datediff(run_end, streak_start) + 1) AS streak")
     )
     longest_then_earliest = "(streak << 32) - unix_date(streak_start)"
     return runs.groupBy("account_id").agg(
         *exprs(
-            "sum(days) AS active_days",
-            f"{count_where('run_start = streak_start')} AS streaks",
+            "sum(datediff(run_end, metric_date) + 1) AS active_days",
+            f"{count_where('metric_date = streak_start')} AS streaks",
             "max(streak) AS longest_streak",
             f"max_by(streak_start, {longest_then_earliest}) AS longest_start",
             f"max(IF(run_end = {dates.literal(window.end)}, streak, 0)) AS current_streak",

@@ -3,6 +3,11 @@
 Looking back and ahead is done with windows over the ledger's account-months, which are about ten
 times fewer than account-days. The days are unfolded afterwards and are never sorted or shuffled.
 Operators select what they need from the timeline, and Spark prunes the rest, windows included.
+
+To look across the start of a month, its mask is moved up by LEAD_IN positions and the days just before
+it fill the room below. That is a "strip". For an account that played on 28 and 31 May and on 2 June,
+June's user_days holds position 1, and its user_strip holds 28, 31 and 33. Any run of days that ends in
+June, such as last week or the last 30 days, is then one stretch of that strip.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +17,6 @@ from playtally.functions.dates import DAY, MONTH, Grain, month_length
 from playtally.operators.ledger import present_days
 from playtally.segments import SEGMENTS, Segment
 
-# A "strip" is a month's mask moved up to make room for the days just before the month.
 LEAD_IN = 32
 LONGEST_FRAME = 31
 
@@ -30,6 +34,7 @@ def timeline(ledger: DataFrame) -> DataFrame:
 
 
 def period_start(grain: Grain) -> str:
+    """The first day of today's period."""
     return "metric_date" if grain is DAY else f"date_sub(metric_date, day_in_{grain.name})"
 
 
@@ -56,6 +61,7 @@ def seven_days(segment: Segment, days_back: masks.Sql = 0) -> str:
 
 
 def is_in_so_far(segment: Segment, grain: Grain) -> str:
+    """Whether the account has been in the segment during today's period, up to and including today."""
     return f"({so_far(segment.name, grain)} != 0)"
 
 

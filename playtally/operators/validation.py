@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.expressions import each_of, one_row_each, quoted
+from playtally.functions.joins import look_up
 from playtally.sources.schemas import UNIQUE_KEYS
 from playtally.sources.tables import Tables
 
@@ -38,26 +39,32 @@ RULES = {
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def violations(tables: Tables) -> DataFrame:
+def unknown_accounts(tables: Tables) -> DataFrame:
+    """(account_id, referring_rows) of the accounts that other tables refer to but `accounts` does not list."""
+    referring = (tables[table].select("account_id") for table, rules in RULES.items() if "unknown_account" in rules)
+    ids = reduce(DataFrame.union, referring).where("account_id IS NOT NULL")
+    counted = ids.groupBy("account_id").agg(F.expr("count(*) AS referring_rows"))
+    return counted.join(tables["accounts"], "account_id", "left_anti")
+
+
+def violations(tables: Tables, unknown: DataFrame) -> DataFrame:
     """(table_name, rule, record, bad_rows): each distinct offending row as JSON, and how often it offends.
 
-    Copies are counted instead of listed, so a row delivered a billion times stays one record.
+    Copies are counted instead of listed, so a row delivered a billion times stays one record. `unknown` is the
+    result of `unknown_accounts`. Store it first: if it then proves small, no log is shuffled to meet it.
     """
-    return reduce(DataFrame.unionByName, (_table_violations(table, tables) for table in RULES))
+    marks = unknown.selectExpr("account_id", "true AS is_unknown")
+    return reduce(DataFrame.unionByName, (_table_violations(table, tables, marks) for table in RULES))
 
 
-def _table_violations(table: str, tables: Tables) -> DataFrame:
+def _table_violations(table: str, tables: Tables, unknown: DataFrame) -> DataFrame:
     rows = tables[table]
     distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
     if table in UNIQUE_KEYS:
         same_key = f"PARTITION BY {UNIQUE_KEYS[table]} ORDER BY {', '.join(rows.columns)}"
         distinct = distinct.selectExpr("*", f"row_number() OVER ({same_key}) = 1 AS is_first_of_key")
     if "unknown_account" in RULES[table]:
-        # The strangers are normally few enough for Spark to broadcast, which the accounts are not.
-        ids = rows.select("account_id").distinct()
-        strangers = ids.join(tables["accounts"].selectExpr("account_id", "true AS is_known"), "account_id", "left")
-        unknown = strangers.where("is_known IS NULL").selectExpr("account_id", "true AS is_unknown")
-        distinct = distinct.join(unknown, "account_id", "left")
+        distinct = look_up(distinct, unknown, "account_id", salt_by=", ".join(rows.columns))
     counts = RULES[table]
     return (
         distinct.where(" OR ".join(f"{bad_rows} > 0" for bad_rows in counts.values()))

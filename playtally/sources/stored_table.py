@@ -1,8 +1,12 @@
-"""A Parquet table that incremental and streaming jobs can update exactly once per batch."""
+"""A Parquet table that incremental and streaming jobs can update exactly once per batch.
+
+Plain Parquet has no MERGE. This module supplies that one thing with ordinary Spark reads, joins and writes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,30 @@ from playtally.functions.expressions import exprs
 from playtally.sources.storage import CommitLog, Folder, cached, unique_name
 
 
+@dataclass
+class _Commit:
+    """An entry of the commit log: everything there is to know about the table at that moment.
+
+    `layers` lists each month's layers, oldest first, and `written` has the layer that the latest write added
+    to each month. `batches` holds the applied batch numbers as [first, last] ranges.
+    """
+
+    number: int = 0
+    layers: dict[str, list[str]] = field(default_factory=dict)
+    written: dict[str, str] = field(default_factory=dict)
+    batches: list[list[int]] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and any(first <= batch <= last for first, last in self.batches)
+
+    def add_batch(self, batch: int) -> None:
+        if self.batches and batch == self.batches[-1][1] + 1:
+            self.batches[-1][1] = batch
+        else:
+            self.batches.append([batch, batch])
+
+
 class StoredTable:
     """Rows partitioned by the month of the column `dated_by`, in which a later row replaces one with its `keys`.
 
@@ -42,25 +70,25 @@ class StoredTable:
     @property
     def months(self) -> list[date]:
         """The months that hold committed rows."""
-        return sorted(map(date.fromisoformat, self._state()[1]["layers"]))
+        return sorted(map(date.fromisoformat, self._latest().layers))
 
     @property
     def notes(self) -> dict:
         """What the writers have recorded along with their commits."""
-        return self._state()[1]["notes"]
+        return self._latest().notes
 
     @property
     def last_written_months(self) -> list[date]:
         """The months that the latest write touched."""
-        return list(map(date.fromisoformat, self._state()[1]["written"]))
+        return list(map(date.fromisoformat, self._latest().written))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write, from which a job can tell what else to bring up to date."""
-        written = self._state()[1]["written"]
+        written = self._latest().written
         return self._scan([self._path(layer, month) for month, layer in written.items()]).drop("commit")
 
-    def has_batch(self, batch: int) -> bool:
-        return any(first <= batch <= last for first, last in self._state()[1]["batches"])
+    def has_batch(self, batch: int | None) -> bool:
+        return self._latest().has_batch(batch)
 
     def months_of(self, rows: DataFrame) -> list[date]:
         """The months that `rows` would be stored in."""
@@ -68,7 +96,7 @@ class StoredTable:
 
     def read(self, months: Iterable[date] | None = None) -> DataFrame:
         """The committed rows, of all months or of the given ones. Later commits do not change the result."""
-        layers = self._state()[1]["layers"]
+        layers = self._latest().layers
         wanted = layers.keys() if months is None else layers.keys() & {month.isoformat() for month in months}
         paths = [[self._path(layer, month) for layer in layers[month]] for month in sorted(wanted)]
         revised = [month for month in paths if self._keys and len(month) > 1]
@@ -85,18 +113,17 @@ class StoredTable:
 
     def write(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
         """Insert or replace `rows`, which must not repeat a key. A batch that was written before is skipped."""
-        if batch is not None and self.has_batch(batch):
+        commit = self._latest()
+        if commit.has_batch(batch):
             return
-        number, state = self._state()
-        state["written"] = self._write_layer(rows, number + 1)
-        for month, layer in state["written"].items():
-            state["layers"].setdefault(month, []).append(layer)
-        if state["batches"] and batch == state["batches"][-1][1] + 1:
-            state["batches"][-1][1] = batch
-        elif batch is not None:
-            state["batches"].append([batch, batch])
-        state["notes"].update(notes or {})
-        self._log.add(number + 1, state)
+        commit.number += 1
+        commit.written = self._write_layer(rows, commit.number)
+        for month, layer in commit.written.items():
+            commit.layers.setdefault(month, []).append(layer)
+        if batch is not None:
+            commit.add_batch(batch)
+        commit.notes.update(notes or {})
+        self._log.add(commit.number, asdict(commit))
         self._fold_crowded_months()
 
     def write_changes(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
@@ -107,7 +134,7 @@ class StoredTable:
         self, increments: DataFrame, combine: Sequence[str], batch: int | None = None, notes: Mapping | None = None
     ) -> None:
         """Like `write`, but a row is first combined with the stored one by the SQL aggregates in `combine`."""
-        if batch is not None and self.has_batch(batch):
+        if self.has_batch(batch):
             return
         if not self.months:
             self.write(increments, batch, notes)
@@ -118,26 +145,27 @@ class StoredTable:
 
     def unused_paths(self) -> list[str]:
         """Folded or half-written data, which the table's owner may remove once no job is running."""
-        _, state = self._state()
+        commit = self._latest()
         return [
             self._path(layer, month)
             for layer in Folder(self._spark, f"{self._folder}/layers").names()
             for month in self._months_in(layer)
-            if layer not in (state["written"].get(month), *state["layers"].get(month, []))
+            if layer not in (commit.written.get(month), *commit.layers.get(month, []))
         ]
 
     def _fold_crowded_months(self) -> None:
-        number, state = self._state()
-        crowded = [month for month, layers in state["layers"].items() if len(layers) > self._most_layers]
+        commit = self._latest()
+        crowded = [month for month, layers in commit.layers.items() if len(layers) > self._most_layers]
         if crowded:
-            folded = self._write_layer(self.read(map(date.fromisoformat, crowded)), number + 1)
-            state["layers"].update({month: [layer] for month, layer in folded.items()})
-            self._log.add(number + 1, state)
+            commit.number += 1
+            folded = self._write_layer(self.read(map(date.fromisoformat, crowded)), commit.number)
+            commit.layers.update({month: [layer] for month, layer in folded.items()})
+            self._log.add(commit.number, asdict(commit))
 
     def _write_layer(self, rows: DataFrame, commit: int) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new layer's name under each of its months."""
         layer = unique_name()
-        typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+        typed = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema)
         (
             rows.selectExpr(*typed, f"{commit}L AS commit", f"{self._month} AS stored_month")
             # Rebalancing gives a small month one file and splits a large one over many tasks.
@@ -147,10 +175,9 @@ class StoredTable:
         )
         return dict.fromkeys(self._months_in(layer), layer)
 
-    def _state(self) -> tuple[int, dict]:
-        """The latest commit's number and entry. Applied batches are kept as [first, last] ranges."""
-        number, state = self._log.latest()
-        return number, state or {"layers": {}, "written": {}, "batches": [], "notes": {}}
+    def _latest(self) -> _Commit:
+        _, entry = self._log.latest()
+        return _Commit(**entry)
 
     def _months_in(self, layer: str) -> list[str]:
         names = Folder(self._spark, f"{self._folder}/layers/{layer}").names()

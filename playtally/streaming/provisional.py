@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playtally.functions import dates
 from playtally.functions.expressions import count_where, exprs, money_sum
 from playtally.operators.accounts import only_players
-from playtally.operators.ledger import fold_events
+from playtally.operators.ledger import ledger_entries
 from playtally.operators.sessions import each_day
 from playtally.sources.storage import cached
 from playtally.sources.stored_table import StoredTable
@@ -70,7 +70,7 @@ class ProvisionalKpis(StreamJob):
             f"metric_date < {dates.literal(self.first_open_day)}"
             f" OR coalesce(datediff(landed_on, metric_date) > {self.lateness_days}, false) AS is_late"
         )
-        with cached(only_players(fold_events(rows, is_late), self.feed.snapshot().players)) as arrivals:
+        with cached(only_players(ledger_entries(rows, is_late), self.feed.snapshot().players)) as arrivals:
             late_days = each_day(arrivals.where("is_late"), "days")
             self.corrections.write(late_days.selectExpr("*", "paid_day = 0 AS is_session", f"{batch} AS batch"), batch)
             self.activity.merge(arrivals, _COMBINED, batch)

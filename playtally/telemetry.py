@@ -34,7 +34,9 @@ class Telemetry:
         return cls(Tables.from_files(spark, data_dir), window)
 
     def with_tables(self, **tables: DataFrame) -> Telemetry:
-        return replace(self, tables=self.tables.replace(**tables))
+        """The same view of the game with some of its tables swapped."""
+        digest = None if "sessions" in tables else self.session_digest
+        return replace(self, tables=self.tables.replace(**tables), session_digest=digest)
 
     def with_session_digest(self, played_months: DataFrame) -> Telemetry:
         """Take `played_months` as given, say from a stored table, instead of reading the session log for it."""

@@ -10,12 +10,14 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally import Telemetry
 from playtally.cli import ready_made_queries
-from playtally.functions.joins import broadcast_if_small
-from playtally.operators import audits
+from playtally.functions import joins
+from playtally.plans import preparation, quality, quality_sql, streams, streams_sql
 from playtally.settings import DEFAULT_WINDOW
+from tests.comparing import assert_matches_sql
 from tests.datasets import awkward_rows, checkout, millis, write_tables
 
 FLOOD = 60_000
@@ -84,19 +86,39 @@ def test_the_window_and_the_column_list_reach_the_scans(cluster, flooded_dir):
     assert "load_date" not in scans
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(cluster):
-    facts, lookup = cluster.range(100), cluster.range(1000)
-    assert "BroadcastHashJoin" in explained(facts.join(broadcast_if_small(lookup), "id"), "simple")
-    assert "Broadcast" not in explained(facts.join(broadcast_if_small(lookup, limit_bytes=100), "id"), "simple")
-
-
-def test_the_join_of_whole_messages_splits_a_flooding_account(cluster, flooded_dir):
-    session = cluster.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
-    game = Telemetry.read(session, flooded_dir, DEFAULT_WINDOW)
-    many_files = game.tables["checkouts"].repartition(8)
-    outcomes = audits.checkout_outcomes(many_files, game.players, game.tables["credit_prices"], game.window)
-    outcomes.collect()
-    assert "skew=true" in explained(outcomes, "simple")
+@pytest.mark.parametrize("name", ["top_spenders", "heavy_accounts_approx"])
+def test_each_task_passes_on_only_its_own_leaders(cluster, flooded_dir, name):
+    assert re.search("WindowGroupLimit.*Partial", explained(LAZY_QUERIES[name](cluster, flooded_dir), "simple"))
+
+
+def test_a_small_lookup_is_broadcast(cluster, flooded_dir):
+    plan = explained(preparation.priced_checkouts(cluster, flooded_dir), "simple")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+class TestLookupsTooLargeToBroadcast:
+    @pytest.fixture(autouse=True)
+    def _nothing_is_small(self, monkeypatch):
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+
+    def test_a_flooding_account_is_spread_over_the_tasks(self, spark, flooded_dir):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.enabled", "false")
+        game = Telemetry.read(session, flooded_dir, DEFAULT_WINDOW)
+        joined = joins.look_up(game.tables["checkouts"], game.players, "account_id", "event_timestamp")
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("first_login_dt"))
+        assert max(rows for _, rows in per_task.collect()) < FLOOD / 4
+
+    @pytest.mark.parametrize(
+        "query, sql",
+        [
+            (quality.checkout_exclusion_audit, quality_sql.CHECKOUT_EXCLUSIONS),
+            (quality.input_validation, quality_sql.INPUT_VALIDATION),
+            (streams.stream_checkout_ingest, streams_sql.DISTINCT_PAYMENTS),
+            (streams.stream_daily_revenue, streams_sql.REVENUE_BY_PAYMENT_DAY),
+        ],
+        ids=lambda value: getattr(value, "__name__", ""),
+    )
+    def test_results_are_the_same(self, cluster, flooded_dir, query, sql):
+        assert_matches_sql(query(cluster, flooded_dir), flooded_dir, sql)
