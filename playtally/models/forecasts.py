@@ -24,10 +24,10 @@ def kpi_forecast(
 ) -> DataFrame:
     """Forecast the `days` after `origin` from the days up to it, beside the actual and last week's value.
 
-    A game's figures jump with each content update and then sink back. The forecast is therefore the usual level
-    of the last eight weeks, plus the share of last week's excess over it that tends to be left that many days
-    later, times a weekday factor. Each share is fitted over all earlier origins by least absolute error, so
-    updates that nobody could foresee do not inflate it. `actual` is null beyond the window.
+    A game's figures jump with each content update and then sink back to a usual level, taken as the lower
+    quartile of the last eight weeks. The forecast is that level, plus the share of last week's excess over it that
+    tends to be left that many days later, times a weekday factor. Each share is fitted over all earlier origins by
+    least absolute error, so updates that nobody could foresee do not inflate it. `actual` is null beyond the window.
     """
     known = f"metric_date <= {dates.literal(origin)}"
     history = f"IF({known}, observed, NULL)"
@@ -38,7 +38,7 @@ def kpi_forecast(
         daily_series(daily, window.ending(origin + timedelta(days=days)), measures)
         .selectExpr("metric_date", "measure", "double(observed) AS observed")
         .selectExpr("*", f"avg(observed) OVER ({by_day} ROWS 6 PRECEDING) AS last_week")
-        .selectExpr("*", f"percentile(last_week, 0.5) OVER ({by_day} ROWS 55 PRECEDING) AS usual")
+        .selectExpr("*", f"percentile(last_week, 0.25) OVER ({by_day} ROWS 55 PRECEDING) AS usual")
         .selectExpr(
             "metric_date",
             "measure",

@@ -107,12 +107,11 @@ def first_date_reconciliation(
             " ELSE 'ok' END"
         )
 
-    def earliest(days: DataFrame, name: str) -> DataFrame:
-        return days.groupBy("account_id").agg(F.expr(f"min(metric_date) AS {name}"))
-
+    plays = sessions.groupBy("account_id").agg(F.expr("to_date(min(session_start)) AS logged_play"))
+    spends = payments.where("revenue > 0").groupBy("account_id").agg(F.expr("min(metric_date) AS logged_spend"))
     return (
-        lifetime_dates.join(earliest(sessions, "logged_play"), "account_id", "left")
-        .join(earliest(payments.where("revenue > 0"), "logged_spend"), "account_id", "left")
+        lifetime_dates.join(plays, "account_id", "left")
+        .join(spends, "account_id", "left")
         .selectExpr(
             "account_id",
             "first_login_dt AS firstplay_date",

@@ -199,7 +199,7 @@ def lifetimes(
     The cut-off lies `quiet_days` before the window's end. `sessions` holds `dated_sessions` rows.
     """
     cut_off = dates.literal(window.days_before_end(quiet_days))
-    last_days = sessions.groupBy("account_id").agg(F.expr("max(metric_date) AS last_active"))
+    last_days = sessions.groupBy("account_id").agg(F.expr("to_date(max(session_start)) AS last_active"))
     return (
         members.where(f"cohort_date <= {cut_off}")
         .join(last_days, "account_id")

@@ -46,7 +46,11 @@ class _SessionJob(StreamJob):
 
 
 class PeriodActives(_SessionJob):
-    """Exact distinct users and customers of every day, week and month."""
+    """Exact distinct users and customers of every day, week and month.
+
+    The months that a batch touches are recounted from the digest, not added to. That also takes in a new player
+    whose account row arrived after their first sessions.
+    """
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)

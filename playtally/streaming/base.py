@@ -77,13 +77,8 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and run a batch `every` interval, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream()
-            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.apply)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.stream().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process every file that has landed since the last run, and return the result."""

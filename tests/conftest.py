@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -6,6 +7,8 @@ from pyspark.sql import SparkSession
 from playtally.sources.storage import CommitLog
 from tests.datasets import awkward_rows, write_tables
 
+OVERLAP = 4
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
@@ -70,3 +75,27 @@ def stop_before_commit(monkeypatch):
 
     monkeypatch.setattr(CommitLog, "add", add_unless_stopped)
     return lambda n: countdown.extend([True] + [False] * (n - 1))
+
+
+@pytest.fixture(scope="session")
+def _started_checks(spark):
+    with ThreadPoolExecutor(OVERLAP) as pool:
+        yield pool, {}
+
+
+@pytest.fixture
+def overlapped(request, _started_checks):
+    """`overlapped(check)` calls `check` with the test's parameters, while the next few cases already run.
+
+    On small tables Spark spends most of its time planning on one core, so this makes long sweeps much shorter.
+    """
+    pool, started = _started_checks
+    cases = [case for case in request.session.items if case.function is request.function]
+
+    def run(check):
+        for case in cases[cases.index(request.node) :][: 3 * OVERLAP]:
+            if case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        return started[request.node].result()
+
+    return run

@@ -124,8 +124,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(spark, medium_dir, awkward_dir, empty_dir, overlapped, query, tables):
+    def check(query, tables):
+        data_dir = {"sample": medium_dir, "awkward": awkward_dir, "empty": empty_dir}[tables]
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, STATEMENTS[query])
+
+    overlapped(check)
+
+
+@pytest.mark.parametrize("setting", ["spark.sql.ansi.enabled", "spark.sql.adaptive.enabled"])
+@pytest.mark.parametrize(
+    "query",
+    [kpis.summary_kpis, quality.input_validation, quality.kpi_anomalies, streams.stream_account_days],
+    ids=lambda query: query.__name__,
+)
+def test_results_are_the_same_with_a_setting_off(spark, awkward_dir, overlapped, query, setting):
+    def check(query, setting):
+        session = spark.newSession()
+        session.conf.set(setting, "false")
+        assert_matches_sql(query(session, awkward_dir), awkward_dir, STATEMENTS[query])
+
+    overlapped(check)

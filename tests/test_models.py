@@ -91,14 +91,19 @@ def squared_error(predicted, actual: pd.Series) -> float:
     return ((predicted - actual) ** 2).mean()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("query", OBSERVED_COLUMNS, ids=lambda query: query.__name__)
-def test_rows_and_outcomes_are_exact_and_predictions_in_bounds(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    predicted, in_bounds, sql = OBSERVED_COLUMNS[query]
-    result = query(spark, data_dir).cache()
-    assert_matches_sql(result.drop(predicted), data_dir, sql)
-    assert result.where(f"({in_bounds}) IS NOT TRUE").isEmpty()
+def test_rows_and_outcomes_are_exact_and_predictions_in_bounds(
+    spark, medium_dir, awkward_dir, empty_dir, overlapped, query, tables
+):
+    def check(query, tables):
+        data_dir = {"sample": medium_dir, "awkward": awkward_dir, "empty": empty_dir}[tables]
+        predicted, in_bounds, sql = OBSERVED_COLUMNS[query]
+        result = query(spark, data_dir)
+        assert_matches_sql(result.drop(predicted), data_dir, sql)
+        assert result.where(f"({in_bounds}) IS NOT TRUE").isEmpty()
+
+    overlapped(check)
 
 
 def test_churn_ranks_better_than_idle_days(spark, large_dir):

@@ -22,6 +22,7 @@ from tests.datasets import awkward_rows, checkout, millis, write_tables
 
 FLOOD = 60_000
 LARGEST_COMPILED_METHOD = 8000
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS (FIRST|LAST))"
 
 # These shuffle single payments, by a key that spreads one account's payments over all tasks.
 ROW_LEVEL = {"duplicate_checkout_impact", "purchase_attempt_outcomes", "net_revenue"}
@@ -60,17 +61,20 @@ def explained(rows: DataFrame, mode: str) -> str:
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_plan(cluster, flooded_dir, name):
-    result = LAZY_QUERIES[name](cluster, flooded_dir)
-    result.collect()
+def test_plan(cluster, flooded_dir, overlapped, name):
+    def executed(name):
+        result = LAZY_QUERIES[name](cluster, flooded_dir)
+        result.collect()
+        return result
+
+    result = overlapped(executed)
     plan = explained(result, "simple")
 
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert ("Pandas" in plan) == (name in USES_PYTHON)
     assert len(re.findall(r"FileScan.*sessions\.parquet", plan)) <= 1
     assert len(re.findall(r"FileScan.*checkouts\.parquet", plan)) <= CHECKOUT_SCANS.get(name, 1)
-    assert all(re.match(r"[^,]*(?<!FIRST)(?<!LAST),", spec) for spec in plan.split("windowspecdefinition(")[1:])
-    assert "windowspecdefinition(specifiedwindowframe" not in plan
+    assert not re.search(UNPARTITIONED_WINDOW, plan)
 
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained(result, "formatted"))
     assert name in ROW_LEVEL or max(map(float, shuffled), default=0) < FLOOD / 4
