@@ -51,5 +51,5 @@ def player_survival(spark: SparkSession, data_dir: str, window: ReportingWindow
 
 
 def player_comebacks(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Per week, the players back after a month away and how many stay or pay, to judge updates and win-backs."""
+    """Per week, the players back after a month away and how many stay or pay, to assess updates and offers."""
     return lifecycle.comebacks(Telemetry.read(spark, data_dir, window).log_ledger, window)

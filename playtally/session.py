@@ -2,33 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# These can only be given before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One daily KPI plan generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A ledger row unfolds into about ten days, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing instead of sorting wherever every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let adaptive execution size and split the partitions of a cached micro-batch too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # One daily KPI plan generates more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` win over those of spark-submit, and those over the recommended ones."""
-    builder = SparkSession.builder.appName("playtally")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**_not_set_elsewhere(RECOMMENDED_SETTINGS), **(settings or {})}).getOrCreate()
-
-
-def _not_set_elsewhere(settings: dict[str, str]) -> dict[str, str]:
-    # Only a configuration made after the JVM is up holds what spark-submit and spark-defaults.conf have set.
-    SparkContext._ensure_initialized()
-    given = SparkConf()
-    return {name: value for name, value in settings.items() if not given.contains(name)}
+    """Start or join a session. A recommended setting gives way to `settings` and to those of spark-submit."""
+    given = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("playtally").config(map=given)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in given and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
