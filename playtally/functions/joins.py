@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
-# The busiest HOT_KEYS keys are each split SALTS ways. Any other key holds less than 1 / HOT_KEYS of the rows.
-HOT_KEYS = 500
-SALTS = 500
+# This many of the busiest keys are joined by broadcast. Any other key holds less than 1 / HOT_KEYS of the rows.
+HOT_KEYS = 10_000
 
 
 def is_small(lookup: DataFrame) -> bool:
@@ -15,23 +14,21 @@ def is_small(lookup: DataFrame) -> bool:
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join `lookup`, which has one row per `key`, however many of the `rows` share a key.
 
-    A small lookup is broadcast. Otherwise the rows of the busiest keys, and those without a key, are spread over
-    many tasks by the SQL expression `salt_by`, and only the lookup rows of those keys are repeated to meet them.
-    The salt comes from the data, so a retried task sends every row where it went before.
+    A small lookup is broadcast. Of a large one, only the entries of the busiest keys are, so that their rows
+    stay where they are; the other rows meet the lookup in a shuffle. A null key counts as a key.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
     if rows.isStreaming:
-        # The keys of a stream cannot be ranked ahead of time, but the size of a micro-batch bounds their share.
+        # The keys of a stream cannot be ranked ahead of time, but the size of a micro-batch bounds their rows.
         return rows.join(lookup, key, "left")
 
-    busiest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS)
-    hot = F.broadcast(busiest.selectExpr(key, "true AS is_hot"))
-    salt = f"IF(is_hot OR {key} IS NULL, pmod(hash({salt_by}), {SALTS}), 0) AS salt"
-    spread = rows.join(hot, key, "left").selectExpr(*rows.columns, salt)
-    salts = f"explode(sequence(0, IF(is_hot, {SALTS - 1}, 0))) AS salt"
-    repeated = lookup.join(hot, key, "left").selectExpr(*lookup.columns, salts)
-    return spread.join(repeated, [key, "salt"], "left").drop("salt")
+    ranked = rows.groupBy(F.col(key).alias("hot_key")).count().orderBy(F.desc("count"), "hot_key")
+    hot_keys, is_hot = F.broadcast(ranked.limit(HOT_KEYS).select("hot_key")), F.expr(f"{key} <=> hot_key")
+    hot_entries = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, key, "left")
+    others = rows.join(hot_keys, is_hot, "left_anti").join(lookup, key, "left")
+    return hot.unionByName(others)

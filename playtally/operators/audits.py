@@ -41,7 +41,7 @@ def checkout_outcomes(
     }
     failures = " ".join(f"WHEN ({passed}) IS NOT TRUE THEN '{outcome}'" for outcome, passed in tests.items())
     priced = priced_checkouts(checkouts, credit_prices)
-    marked = look_up(priced, players.selectExpr("account_id", "true AS is_player"), "account_id", "event_timestamp")
+    marked = look_up(priced, players.selectExpr("account_id", "true AS is_player"), "account_id")
     return marked.selectExpr(*priced.columns, f"CASE {failures} ELSE 'counted' END AS outcome")
 
 

@@ -58,7 +58,7 @@ def priced_checkouts(checkouts: DataFrame, credit_prices: DataFrame) -> DataFram
     """
     prices = credit_prices.selectExpr("premium_credit AS bundle", "dollar_amount")
     bundles = checkouts.selectExpr("*", f"{BUNDLE} AS bundle")
-    return look_up(bundles, prices, "bundle", salt_by="event_timestamp").selectExpr(
+    return look_up(bundles, prices, "bundle").selectExpr(
         *checkouts.columns,
         f"{PAYMENT_DAY} AS metric_date",
         f"{money('dollar_amount')} AS amount",

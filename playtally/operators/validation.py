@@ -64,7 +64,7 @@ def _table_violations(table: str, tables: Tables, unknown: DataFrame) -> DataFra
         same_key = f"PARTITION BY {UNIQUE_KEYS[table]} ORDER BY {', '.join(rows.columns)}"
         distinct = distinct.selectExpr("*", f"row_number() OVER ({same_key}) = 1 AS is_first_of_key")
     if "unknown_account" in RULES[table]:
-        distinct = look_up(distinct, unknown, "account_id", salt_by=", ".join(rows.columns))
+        distinct = look_up(distinct, unknown, "account_id")
     counts = RULES[table]
     return (
         distinct.where(" OR ".join(f"{bad_rows} > 0" for bad_rows in counts.values()))

@@ -47,6 +47,7 @@ class StoredTable:
     A commit writes only the rows it is given, as a new layer of the months they fall in, and records its batch
     number in the same atomic step. A month is folded into one layer once it has more than `most_layers`.
     Keys must not be null, and a row must never move to another month. Without keys the table only grows.
+    Turn `gather_months` off if every write falls in a single month; its rows are then spread evenly.
     """
 
     def __init__(
@@ -57,13 +58,14 @@ class StoredTable:
         keys: Sequence[str] = (),
         dated_by: str | None = None,
         most_layers: int = 24,
+        gather_months: bool = True,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._month = f"trunc({dated_by}, 'month')" if dated_by else dates.literal(date(1970, 1, 1))
-        self._spread_by = ["stored_month"] if dated_by else []
+        self._spread_by = ["stored_month"] if dated_by and gather_months else []
         self._most_layers = most_layers
         self._log = CommitLog(spark, folder)
 

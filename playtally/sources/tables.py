@@ -53,8 +53,8 @@ def check_files(
 ) -> None:
     """Compare the schemas in Parquet or ORC files with the declared ones.
 
-    Spark fills a declared column with nulls when the files lack it, so jobs that store or publish
-    their results call this first.
+    Spark fills a declared column with nulls when the files lack it, so the report run, validation and
+    the command line call this first.
     """
 
     def check(table: str) -> None:

@@ -35,6 +35,7 @@ class CheckoutIngest(StreamJob):
             f"{folder}/quarantine",
             f"{SCHEMAS['checkouts'].toDDL()}, reason STRING, rejected_on DATE",
             dated_by="rejected_on",
+            gather_months=False,
         )
 
     def stream(self) -> DataFrame:

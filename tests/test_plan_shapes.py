@@ -10,14 +10,13 @@ from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally import Telemetry
 from playtally.cli import ready_made_queries
 from playtally.functions import joins
 from playtally.plans import preparation, quality, quality_sql, streams, streams_sql
 from playtally.settings import DEFAULT_WINDOW
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import awkward_rows, checkout, millis, write_tables
 
 FLOOD = 60_000
@@ -60,6 +59,11 @@ def explained(rows: DataFrame, mode: str) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(executed: DataFrame) -> float:
+    row_counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained(executed, "formatted"))
+    return max(map(float, row_counts), default=0)
+
+
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_plan(cluster, flooded_dir, overlapped, name):
     def executed(name):
@@ -76,8 +80,7 @@ def test_plan(cluster, flooded_dir, overlapped, name):
     assert len(re.findall(r"FileScan.*checkouts\.parquet", plan)) <= CHECKOUT_SCANS.get(name, 1)
     assert not re.search(UNPARTITIONED_WINDOW, plan)
 
-    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained(result, "formatted"))
-    assert name in ROW_LEVEL or max(map(float, shuffled), default=0) < FLOOD / 4
+    assert (largest_shuffle(result) >= FLOOD / 4) == (name in ROW_LEVEL)
     methods = re.findall(r"maxMethodCodeSize:(\d+)", explained(result, "codegen"))
     assert max(map(int, methods), default=0) < LARGEST_COMPILED_METHOD
 
@@ -104,15 +107,15 @@ class TestLookupsTooLargeToBroadcast:
     @pytest.fixture(autouse=True)
     def _nothing_is_small(self, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-
-    def test_a_flooding_account_is_spread_over_the_tasks(self, spark, flooded_dir):
-        session = spark.newSession()
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        session.conf.set("spark.sql.adaptive.enabled", "false")
-        game = Telemetry.read(session, flooded_dir, DEFAULT_WINDOW)
-        joined = joins.look_up(game.tables["checkouts"], game.players, "account_id", "event_timestamp")
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("first_login_dt"))
-        assert max(rows for _, rows in per_task.collect()) < FLOOD / 4
+        monkeypatch.setattr(joins, "HOT_KEYS", 3)
+
+    @pytest.mark.parametrize("flooding_key", ["7", "NULL"])
+    def test_the_rows_of_a_flooding_key_are_never_shuffled(self, cluster, flooding_key):
+        rows = cluster.range(FLOOD).selectExpr(f"IF(id < 1000, id, {flooding_key}) AS key")
+        lookup = cluster.range(0, 1000, 7).selectExpr("id AS key", "-id AS value")
+        joined = joins.look_up(rows, lookup, "key")
+        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+        assert largest_shuffle(joined) < 2000
 
     @pytest.mark.parametrize(
         "query, sql",
