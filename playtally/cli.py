@@ -14,18 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import plans
 from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
-from playtally.jobs.quarantine import RepeatedKeyError, validate_inputs
+from playtally.jobs.quarantine import RepeatedKeyError, validate_rows
 from playtally.jobs.refresh import DailyKpiTable
-from playtally.jobs.report_run import run_reports
+from playtally.jobs.report_run import publish_to_sql, store_reports
 from playtally.operators.daily import Basis
-from playtally.session import build_session
+from playtally.session import build_session, size_shuffles
 from playtally.settings import LAUNCH_DATE, ReportingWindow, utc_today
-from playtally.sources.schemas import SchemaError
-from playtally.sources.tables import check_files
+from playtally.sources.schemas import SCHEMAS, SchemaError
+from playtally.sources.storage import SettingsChangedError
+from playtally.sources.tables import Tables, check_files
+from playtally.streaming.activity import AccountDays, PeriodActives, RegularStatus
+from playtally.streaming.base import Feed
+from playtally.streaming.payments import CheckoutIngest, CohortRollup, DailyRevenue
+from playtally.streaming.provisional import ProvisionalKpis
 from playtally.telemetry import Telemetry
 
 ROWS_SHOWN = 40
 
+STREAM_JOBS = {
+    "checkout_ingest": CheckoutIngest,
+    "daily_revenue": DailyRevenue,
+    "cohort_rollup": CohortRollup,
+    "period_actives": PeriodActives,
+    "regular_status": RegularStatus,
+    "account_days": AccountDays,
+    "provisional_kpis": ProvisionalKpis,
+}
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The functions of `playtally.plans`, by name."""
@@ -39,7 +56,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the inputs are unfit to report on."""
+    """Run one command. The exit status is 1 if the inputs are unfit to report on, or do not fit the output folder."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in ready_made_queries().items():
@@ -50,88 +67,147 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("playtally").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        result = options.run(spark, options)
-    except (SchemaError, RepeatedKeyError) as problem:
+        tables = _checked_tables(spark, options)
+        size_shuffles(spark, tables)
+        result = options.run(spark, Telemetry(tables, ReportingWindow(options.start, options.end)), options)
+    except (SchemaError, RepeatedKeyError, SettingsChangedError) as problem:
         print(f"playtally: {problem}", file=sys.stderr)
         return 1
-    if result is not None:
+    if options.save:
+        result.write.parquet(options.save)
+    elif result is not None:
         result.show(ROWS_SHOWN, truncate=False)
     return 0
 
 
-def _checked_telemetry(spark: SparkSession, options: argparse.Namespace) -> Telemetry:
+def _checked_tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    if options.data_dir is None:
+        return Tables.from_catalog(spark, dict(options.table))
     check_files(spark, options.data_dir)
-    return Telemetry.read(spark, options.data_dir, ReportingWindow(options.start, options.end))
+    return Tables.from_files(spark, options.data_dir)
 
 
-def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _validate(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
     """Check the five raw tables and set offending rows aside."""
-    return validate_inputs(spark, options.data_dir, options.output_dir)
+    return validate_rows(game.tables, options.output_dir)
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _report(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
     """Store the daily table, the summary, six reports and the CSV export."""
-    return run_reports(spark, options.data_dir, options.output_dir, options.start, options.end, Basis(options.basis))
+    return store_reports(game, options.output_dir, Basis(options.basis))
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _refresh(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
     """Advance the stored daily table to the end date."""
-    table = DailyKpiTable(spark, options.output_dir)
-    table.refresh(_checked_telemetry(spark, options))
+    table = DailyKpiTable(spark, options.output_dir, options.overlap_days)
+    table.refresh(game)
     return table.read().groupBy("merge_action").count()
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> None:
     """Store the months of the daily table that are still missing."""
-    months = KpiBackfill(_checked_telemetry(spark, options), options.output_dir).run(options.stop_after)
+    months = KpiBackfill(game, options.output_dir).run(options.stop_after)
     print(f"stored {len(months)} months:", *(f"{month:%Y-%m}" for month in months))
 
 
-def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+def _upsert(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> None:
     """Merge one batch of newly landed log rows into the stored account-day table."""
-    rows = _checked_telemetry(spark, options).landed(options.landed_after, options.landed_through)
-    AccountDayTable(spark, options.output_dir).add(rows.ledger, options.batch)
+    batch = game.landed(options.landed_after, options.landed_through)
+    AccountDayTable(spark, options.output_dir, game.tables.id_type).add(batch.ledger, options.batch)
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    """Run any ready-made query, streaming jobs and models included."""
-    check_files(spark, options.data_dir)
+def _stream(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
+    """Fold newly landed log files into a stored table, once or for as long as the job is left running."""
+    job = STREAM_JOBS[options.job](Feed(spark, options.data_dir, game.window), options.output_dir)
+    job.start(options.every).awaitTermination()
+    return job.read()
+
+
+def _sql(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
+    """Run a SQL statement over the views df_daily and summary_kpis."""
+    publish_to_sql(game.daily_kpis(Basis(options.basis)))
+    return spark.sql(options.statement)
+
+
+def _query(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
+    """Run any ready-made query, models included."""
     query = ready_made_queries()[options.name]
-    offered = {"window": ReportingWindow(options.start, options.end), "output_dir": options.output_dir}
+    offered = {"window": game.window, "output_dir": options.output_dir}
     accepted = inspect.signature(query).parameters
-    result = query(spark, options.data_dir, **{name: value for name, value in offered.items() if name in accepted})
-    if not options.save:
-        return result
-    result.write.parquet(options.save)
-    return None
+    return query(spark, options.data_dir, **{name: value for name, value in offered.items() if name in accepted})
+
+
+def _catalog_name(text: str) -> tuple[str, str]:
+    table, _, name = text.partition("=")
+    if table not in SCHEMAS or not name:
+        raise argparse.ArgumentTypeError(f"expected INPUT=NAME, where INPUT is one of {', '.join(SCHEMAS)}")
+    return table, name
+
+
+def _option(flag: str, **spec) -> argparse.ArgumentParser:
+    """An option that several commands share."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(flag, **spec)
+    return holder
+
+
+def _files_or_catalog() -> argparse.ArgumentParser:
+    holder = argparse.ArgumentParser(add_help=False)
+    source = holder.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="folder with the five Parquet tables")
+    source.add_argument(
+        "--table",
+        action="append",
+        type=_catalog_name,
+        metavar="INPUT=NAME",
+        help="read from the catalog instead; repeat for each input that has another name there",
+    )
+    return holder
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playtally", description="Engagement and revenue analytics for games.")
+    parser.set_defaults(start=LAUNCH_DATE, end=date.max, save=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    def command(run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+    inputs = _files_or_catalog()
+    files = _option("--data-dir", required=True, help="folder with the five Parquet tables")
+    output = _option("--output-dir", required=True, help="folder that the job keeps its tables in")
+    start = _option("--start", default=LAUNCH_DATE, help=f"first day (default {LAUNCH_DATE})", **_DAY)
+    end = _option("--end", default=utc_today(), help="last day (default today, in UTC)", **_DAY)
+    basis = _option("--basis", choices=[choice.value for choice in Basis], default=Basis.OBSERVED.value)
+    save = _option("--save", metavar="NEW_FOLDER", help="write all rows as Parquet instead of showing the first")
+    master = _option("--master", help="Spark master, if spark-submit does not set it")
+
+    def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=[*shared, master])
         added.set_defaults(run=run)
-        added.add_argument("--data-dir", required=True, help="folder with the five Parquet tables")
-        added.add_argument("--output-dir", required=run is not _query, help="folder that the job keeps its tables in")
-        added.add_argument("--master", help="Spark master, if spark-submit does not set it")
-        if run is not _validate:
-            added.add_argument("--start", default=LAUNCH_DATE, help=f"first day (default {LAUNCH_DATE})", **day)
-            added.add_argument("--end", default=utc_today(), help="last day (default today, in UTC)", **day)
         return added
 
-    command(_validate)
-    command(_report).add_argument("--basis", choices=[basis.value for basis in Basis], default=Basis.OBSERVED.value)
-    command(_refresh)
-    command(_backfill).add_argument("--stop-after", help="stop once this day's month is stored", **day)
-    upsert = command(_upsert)
+    command(_validate, inputs, output)
+    command(_report, inputs, output, start, end, basis)
+
+    refresh = command(_refresh, inputs, output, start, end)
+    refresh.add_argument("--overlap-days", type=int, default=1, help="landing days before the last run to read again")
+
+    backfill = command(_backfill, inputs, output, start, end)
+    backfill.add_argument("--stop-after", help="stop once this day's month is stored", **_DAY)
+
+    upsert = command(_upsert, inputs, output, start, end)
     upsert.add_argument("--batch", type=int, required=True, help="the batch's number; a repeated one is skipped")
-    upsert.add_argument("--landed-after", **day)
-    upsert.add_argument("--landed-through", **day)
-    query = command(_query)
+    upsert.add_argument("--landed-after", **_DAY)
+    upsert.add_argument("--landed-through", **_DAY)
+
+    stream = command(_stream, files, output, start)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+
+    sql = command(_sql, inputs, start, end, basis, save)
+    sql.add_argument("statement")
+
+    query = command(_query, files, start, end, save)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="a name shown by `list`")
-    query.add_argument("--save", metavar="NEW_FOLDER", help="write all rows as Parquet instead of showing the first")
+    query.add_argument("--output-dir", help="folder for what the query stores, if not a new one")
     return parser

@@ -9,9 +9,9 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 HOT_KEYS = 10_000
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether Spark's size estimate, which for files comes from their length, allows a broadcast."""
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, without running a job. It is measured for files and for a filled cache."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -20,7 +20,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     A small lookup is broadcast. Of a large one, only the entries of the busiest keys are, so that their rows
     stay where they are; the other rows meet the lookup in a shuffle. A null key counts as a key.
     """
-    if is_small(lookup):
+    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
     if rows.isStreaming:
         # The keys of a stream cannot be ranked ahead of time, but the size of a micro-batch bounds their rows.

@@ -80,10 +80,12 @@ def last_date(mask: str, start: str = "month") -> str:
 def squeezed(mask: str, kept: str) -> str:
     """A month's mask renumbered so that only the days in `kept`, a superset, take up a position.
 
-    Read in base 3 and added, the two give a digit per day: 0 if not kept, 1 if only kept, 2 if in the mask.
+    Each day moves to the position given by the number of kept days before it. Most months keep no other days,
+    and skip the loop.
     """
-    digits = f"conv(bigint(conv(bin({kept}), 3, 10)) + bigint(conv(bin({mask}), 3, 10)), 10, 3)"
-    return f"IF({mask} = {kept}, {only(size(kept))} - 1, bigint(conv(translate({digits}, '120', '01'), 2, 10)))"
+    moved = f"IF({holds(mask, 'day')}, {only(size(before(kept, 'day')))}, 0L)"
+    day_by_day = f"aggregate(sequence(0, 30), 0L, (so_far, day) -> so_far | {moved})"
+    return f"IF({mask} = {kept}, {only(size(kept))} - 1, {day_by_day})"
 
 
 def rotated(mask: str, places: Sql) -> str:

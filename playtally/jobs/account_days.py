@@ -6,7 +6,7 @@ from playtally.operators.ledger import account_day_state
 from playtally.sources.stored_table import StoredTable
 
 _PANEL_SCHEMA = (
-    "metric_date DATE, account_id BIGINT, first_login_dt DATE, first_purchase_date DATE,"
+    "metric_date DATE, account_id {id_type}, first_login_dt DATE, first_purchase_date DATE,"
     " daily_revenue DECIMAL(18, 2), daily_transactions BIGINT, is_active_today BOOLEAN, paid_today BOOLEAN,"
     " is_active_customer_today BOOLEAN, last_batch INT"
 )
@@ -27,8 +27,9 @@ _COMBINED_DAY = (
 class AccountDayTable(StoredTable):
     """The account-day panel, with the highest batch that contributed to each row as last_batch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _PANEL_SCHEMA, ["metric_date", "account_id"], "metric_date")
+    def __init__(self, spark: SparkSession, folder: str, id_type: str = "BIGINT"):
+        schema = _PANEL_SCHEMA.format(id_type=id_type)
+        super().__init__(spark, folder, schema, ["metric_date", "account_id"], dated_by="metric_date")
 
     def add(self, ledger: DataFrame, batch: int) -> None:
         """Merge in the ledger of one batch of log rows, however old they are. A batch number counts only once.
@@ -44,11 +45,19 @@ class PlayedMonthTable(StoredTable):
     It is kept for every account and joined to the players when read, so a corrected player flag needs no replay.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(
-            spark, folder, "account_id BIGINT, month DATE, user_days BIGINT", ["account_id", "month"], "month"
-        )
+    def __init__(self, spark: SparkSession, folder: str, id_type: str = "BIGINT"):
+        schema = f"account_id {id_type}, month DATE, user_days BIGINT"
+        super().__init__(spark, folder, schema, ["account_id", "month"], dated_by="month")
 
     def add(self, played: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Add days played. Adding a day again changes nothing, so batches may overlap."""
         self.merge(played, ["bit_or(user_days) AS user_days"], batch, notes)
+
+
+class BundleCountTable(StoredTable):
+    """`bundle_counts` rows: a digest of the payment log. Writing the counts of an event_date again replaces them."""
+
+    def __init__(self, spark: SparkSession, folder: str, id_type: str = "BIGINT"):
+        schema = f"event_date DATE, metric_date DATE, account_id {id_type}, premium_credit BIGINT, messages BIGINT"
+        keys = ["event_date", "metric_date", "account_id", "premium_credit"]
+        super().__init__(spark, folder, schema, keys, dated_by="event_date")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from playtally.operators.daily import daily_kpis
 from playtally.settings import ReportingWindow
-from playtally.sources.storage import side_by_side
+from playtally.sources.storage import pin_settings, side_by_side
 from playtally.sources.stored_table import StoredTable
 from playtally.telemetry import Telemetry
 
@@ -21,7 +21,8 @@ class KpiBackfill:
 
     def __init__(self, game: Telemetry, folder: str):
         self._spark = game.players.sparkSession
-        self._window = f"{game.window.start} to {game.window.end}"
+        self._game = game
+        self._folder = folder
         self._inputs = {
             "ledger": game.ledger.drop("revenue", "payments"),
             "revenue": game.revenue_by_day,
@@ -40,6 +41,7 @@ class KpiBackfill:
         A month is complete once it is in the table's commit log. Whatever a stopped run wrote without
         committing is ignored, and that month is written anew.
         """
+        pin_settings(self._spark, self._folder, window=self._game.window, rules=self._game.rules)
         staged = side_by_side(self._spark, self._stage, self._inputs)
         run_number = self._days.notes.get("run_number", 0) + 1
         wanted = [month for month in self._staged["ledger"].months if month <= (stop_after or month)]
@@ -56,7 +58,5 @@ class KpiBackfill:
 
     def _stage(self, name: str) -> DataFrame:
         table = self._staged[name]
-        if table.notes.get("window", self._window) != self._window:
-            raise ValueError(f"this folder holds a backfill of {table.notes['window']}, not of {self._window}")
-        table.write(self._inputs[name], batch=0, notes={"window": self._window})
+        table.write(self._inputs[name], batch=0)
         return table.read()

@@ -18,13 +18,17 @@ class RepeatedKeyError(ValueError):
 
 
 def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Check the five tables' schemas and rows, store the offending rows and return the report on them.
+    """Pass the tables under `data_dir` to `validate_rows`, or raise `SchemaError` before any row is read."""
+    check_files(spark, data_dir)
+    return validate_rows(Tables.from_files(spark, data_dir), output_dir)
+
 
-    Raises `SchemaError` before any row is read, and `RepeatedKeyError` once the findings are stored.
+def validate_rows(tables: Tables, output_dir: str) -> DataFrame:
+    """Store the rows of the five tables that break a rule, and return the report on them.
+
+    Raises `RepeatedKeyError` once the findings are stored.
     """
-    check_files(spark, data_dir)
-    tables = Tables.from_files(spark, data_dir)
-    with publishing(spark, output_dir) as folder:
+    with publishing(tables["accounts"].sparkSession, output_dir) as folder:
         unknown = stored(validation.unknown_accounts(tables), f"{folder}/unknown_accounts")
         found = stored(validation.violations(tables, unknown), f"{folder}/quarantine")
         report = stored(in_order(validation.validation_report(tables, found)), f"{folder}/report")
@@ -36,10 +40,10 @@ def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 
 def audit_checkouts(game: Telemetry, output_dir: str) -> DataFrame:
     """Store every payment message that the reports leave out, whole, and total all messages by outcome."""
-    outcomes = audits.checkout_outcomes(
-        game.tables["checkouts"], game.players, game.tables["credit_prices"], game.window, game.rules
-    )
-    with publishing(outcomes.sparkSession, output_dir) as folder:
+    messages, prices = game.tables["checkouts"], game.tables["credit_prices"]
+    with publishing(messages.sparkSession, output_dir) as folder:
+        outsiders = stored(audits.outside_senders(messages, game.players), f"{folder}/outside_senders")
+        outcomes = audits.checkout_outcomes(messages, outsiders, prices, game.window, game.rules)
         excluded = stored(outcomes.where("outcome != 'counted'"), f"{folder}/quarantine")
     return audits.exclusion_totals(excluded, game.daily_payments)
 

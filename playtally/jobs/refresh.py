@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
-from playtally.jobs.account_days import PlayedMonthTable
+from playtally.jobs.account_days import BundleCountTable, PlayedMonthTable
+from playtally.operators.checkouts import bundle_counts, payment_days_from_counts, valid_checkouts
 from playtally.operators.sessions import dated_sessions, played_months, played_through
-from playtally.settings import ReportingWindow, utc_today
+from playtally.settings import utc_today
 from playtally.sources.exports import in_order
-from playtally.sources.storage import published, publishing, require_published
+from playtally.sources.schemas import LANDING_COLUMNS
+from playtally.sources.storage import pin_settings, published, publishing, require_published, side_by_side
+from playtally.sources.stored_table import StoredTable
 from playtally.telemetry import Telemetry
 
 
@@ -17,22 +20,27 @@ class DailyKpiTable:
     """The daily KPIs, advanced from one run date to the next.
 
     Each row has the `merge_action` of the latest refresh, and the `run_date` on which its values last changed.
+    A refresh reads the logs from `overlap_days` before the last run date on: rows that land after a run may still
+    be filed under its day, or the day before. Raise it once to take in rows that were added under older dates.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, overlap_days: int = 1):
         self._spark = spark
+        self._folder = folder
         self._days = f"{folder}/days"
-        self._played = PlayedMonthTable(spark, f"{folder}/played_months")
+        self._overlap_days = overlap_days
 
     def refresh(self, game: Telemetry) -> None:
         """Bring the table up to the end of `game`'s window, which is the run date.
 
-        Only the sessions that have landed since the last run are added to a stored digest of the log. The KPIs
-        of all days are then worked out from that digest, because a late row or a corrected account or price can
-        change a day of any age. The earlier table stays current until the merged one is complete.
+        Only the rows that have landed since the last run are added to stored digests of the two logs. The KPIs
+        of all days are then worked out from those, because a late row or a corrected account or price can change
+        a day of any age. The earlier table stays current until the merged one is complete.
         """
-        self._digest_new_sessions(game)
-        fresh = game.with_session_digest(played_through(self._played.read(), game.window.end)).daily_kpis()
+        pin_settings(self._spark, self._folder, start=game.window.start, rules=game.rules)
+        updates = {"played_months": self._updated_played_months, "payment_days": self._updated_payment_days}
+        digests = side_by_side(self._spark, lambda name: updates[name](game), updates)
+        fresh = game.with_digests(**digests).daily_kpis()
         run_date = dates.literal(game.window.end)
         if published(self._spark, self._days):
             merged = _merged(self.read(), fresh, run_date)
@@ -44,16 +52,30 @@ class DailyKpiTable:
     def read(self) -> DataFrame:
         return self._spark.read.parquet(require_published(self._spark, self._days))
 
-    def _digest_new_sessions(self, game: Telemetry) -> None:
+    def _updated_played_months(self, game: Telemetry) -> DataFrame:
         """Sessions dated after the run are digested too, so the landing date alone says what is new."""
-        log, start, notes = game.tables["sessions"], game.window.start, self._played.notes
-        if notes:
-            if notes["start"] != str(start):
-                raise ValueError(f"the stored table starts on {notes['start']}, not on {start}")
-            # That day itself is read again, because more rows may have landed on it after the last run.
-            log = log.where(f"load_date >= DATE '{notes['landed_through']}' OR load_date IS NULL")
-        played = played_months(dated_sessions(log, ReportingWindow(start, date.max)))
-        self._played.add(played, notes={"start": str(start), "landed_through": str(min(game.window.end, utc_today()))})
+        digest = PlayedMonthTable(self._spark, f"{self._folder}/played_months", game.tables.id_type)
+        new = dated_sessions(self._newly_landed(game, "sessions", digest), game.window.ending(date.max))
+        digest.add(played_months(new), notes=_progress(game))
+        return played_through(digest.read(), game.window.end)
+
+    def _updated_payment_days(self, game: Telemetry) -> DataFrame:
+        digest = BundleCountTable(self._spark, f"{self._folder}/bundle_counts", game.tables.id_type)
+        new = valid_checkouts(self._newly_landed(game, "checkouts", digest), game.window, game.rules)
+        digest.write(bundle_counts(new), notes=_progress(game))
+        counts = digest.read().where(dates.within("event_date", game.window))
+        return payment_days_from_counts(counts, game.tables["credit_prices"])
+
+    def _newly_landed(self, game: Telemetry, log: str, digest: StoredTable) -> DataFrame:
+        last_run, landed_on = digest.notes.get("landed_through"), LANDING_COLUMNS[log]
+        if last_run is None:
+            return game.tables[log]
+        since = f"date_sub(DATE '{last_run}', {self._overlap_days})"
+        return game.tables[log].where(f"{landed_on} >= {since} OR {landed_on} IS NULL")
+
+
+def _progress(game: Telemetry) -> dict[str, str]:
+    return {"landed_through": str(min(game.window.end, utc_today()))}
 
 
 def _merged(stored: DataFrame, fresh: DataFrame, run_date: str) -> DataFrame:

@@ -9,7 +9,7 @@ from playtally.operators import reports
 from playtally.operators.daily import Basis
 from playtally.operators.summary import summary_kpis
 from playtally.settings import LAUNCH_DATE, ReportingWindow, utc_today
-from playtally.sources.exports import in_order, read_csv, write_csv
+from playtally.sources.exports import DAILY_VIEW, SUMMARY_VIEW, in_order, publish_view, read_csv, write_csv
 from playtally.sources.storage import publishing, require_published, side_by_side, stored
 from playtally.sources.tables import check_files
 from playtally.telemetry import Telemetry
@@ -72,6 +72,11 @@ def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")
 
 
+def publish_to_sql(daily: DataFrame) -> None:
+    """Expose the daily table and its summary as the views df_daily and summary_kpis, cached on their first read."""
+    publish_view(summary_kpis(publish_view(daily, DAILY_VIEW)), SUMMARY_VIEW)
+
+
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     day = next((column for column in _DATE_COLUMNS if column in rows.columns), "CAST(NULL AS DATE)")
     return rows.selectExpr(

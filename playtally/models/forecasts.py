@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from playtally.functions import dates
-from playtally.functions.expressions import count_sum, quoted, ratio
+from playtally.functions.expressions import count_sum, one_row_each, quoted, ratio
 from playtally.operators.lifecycle import STATES
 from playtally.operators.monitoring import daily_series
 from playtally.settings import ReportingWindow
 
 FORECAST_MEASURES = ("daily_active_users", "daily_active_customers", "daily_revenue")
 FORECAST_DAYS = 28
+PROJECTED_MEASURES = ("monthly_active_users", "monthly_active_customers", "monthly_payers", "monthly_revenue")
 
 
 def kpi_forecast(
@@ -69,6 +70,29 @@ def kpi_forecast(
     )
 
 
+def month_end_projection(
+    summary: DataFrame, window: ReportingWindow, measures: Sequence[str] = PROJECTED_MEASURES, months: int = 6
+) -> DataFrame:
+    """For each day and month-to-date measure: its value `so_far`, the `projected` month's total and the `actual` one.
+
+    The projection multiplies by the median growth from the same day to the month's end in the last `months` months,
+    and is null without any. A month that began before the window is left out; one that ends after it has no `actual`.
+    """
+    end = dates.literal(window.end)
+    series = one_row_each({"measure": quoted(measure), "so_far": f"double({measure})"} for measure in measures)
+    at_month_end = "max_by(so_far, metric_date) OVER (PARTITION BY measure, month_start)"
+    same_day = "PARTITION BY measure, dayofmonth(metric_date) ORDER BY metric_date"
+    earlier_months = f"{same_day} ROWS BETWEEN {months} PRECEDING AND 1 PRECEDING"
+    growth = f"percentile({ratio('actual', 'so_far')}, 0.5) OVER ({earlier_months})"
+    projected = f"so_far * IF(metric_date = last_day(metric_date), 1D, {growth}) AS projected"
+    return (
+        summary.where(f"month_start >= {dates.literal(window.start)} AND metric_date <= {end}")
+        .selectExpr("metric_date", "month_start", series)
+        .selectExpr("*", f"IF(last_day(metric_date) <= {end}, {at_month_end}, NULL) AS actual")
+        .selectExpr("metric_date", "measure", "so_far", projected, "actual")
+    )
+
+
 def last_complete_month(window: ReportingWindow) -> date:
     following_month = (window.end + timedelta(days=1)).replace(day=1)
     return (following_month - timedelta(days=1)).replace(day=1)

@@ -25,23 +25,33 @@ OUTCOMES = (
 )
 
 
+def outside_senders(checkouts: DataFrame, players: DataFrame) -> DataFrame:
+    """The account_id of everyone who sent a payment message but is staff or unknown."""
+    senders = checkouts.select("account_id").where("account_id IS NOT NULL").distinct()
+    return senders.join(players, "account_id", "left_anti")
+
+
 def checkout_outcomes(
     checkouts: DataFrame,
-    players: DataFrame,
+    outsiders: DataFrame,
     credit_prices: DataFrame,
     window: ReportingWindow,
     rules: CheckoutRules = CHECKOUT_RULES,
 ) -> DataFrame:
-    """Every message, whole and priced, with its `outcome`."""
+    """Every message, whole and priced, with its `outcome`.
+
+    `outsiders` is the result of `outside_senders`, which is far smaller than the players. Store or cache it first:
+    if it then proves small, no message is shuffled to meet it.
+    """
     tests = {
         "outside_window": dates.within("event_date", window),
         **message_tests(rules),
-        "not_a_player": "is_player",
+        "not_a_player": "account_id IS NOT NULL AND is_outsider IS NULL",
         "undated": "metric_date IS NOT NULL",
     }
     failures = " ".join(f"WHEN ({passed}) IS NOT TRUE THEN '{outcome}'" for outcome, passed in tests.items())
     priced = priced_checkouts(checkouts, credit_prices)
-    marked = look_up(priced, players.selectExpr("account_id", "true AS is_player"), "account_id")
+    marked = look_up(priced, outsiders.selectExpr("account_id", "true AS is_outsider"), "account_id")
     return marked.selectExpr(*priced.columns, f"CASE {failures} ELSE 'counted' END AS outcome")
 
 

@@ -56,9 +56,7 @@ def priced_checkouts(checkouts: DataFrame, credit_prices: DataFrame) -> DataFram
 
     The timestamp dates a payment, so metric_date may lie outside the window that event_date is in.
     """
-    prices = credit_prices.selectExpr("premium_credit AS bundle", "dollar_amount")
-    bundles = checkouts.selectExpr("*", f"{BUNDLE} AS bundle")
-    return look_up(bundles, prices, "bundle").selectExpr(
+    return _with_dollar_amount(checkouts, credit_prices).selectExpr(
         *checkouts.columns,
         f"{PAYMENT_DAY} AS metric_date",
         f"{money('dollar_amount')} AS amount",
@@ -66,9 +64,14 @@ def priced_checkouts(checkouts: DataFrame, credit_prices: DataFrame) -> DataFram
     )
 
 
-def attributed(priced: DataFrame) -> DataFrame:
-    """The priced checkouts that can be put down to an account and a day."""
-    return priced.where("account_id IS NOT NULL AND metric_date IS NOT NULL")
+def _with_dollar_amount(rows: DataFrame, credit_prices: DataFrame) -> DataFrame:
+    prices = credit_prices.selectExpr("premium_credit AS bundle", "dollar_amount")
+    return look_up(rows.selectExpr("*", f"{BUNDLE} AS bundle"), prices, "bundle")
+
+
+def attributed(dated: DataFrame) -> DataFrame:
+    """The checkouts that can be put down to an account and a day."""
+    return dated.where("account_id IS NOT NULL AND metric_date IS NOT NULL")
 
 
 def payment_days(purchases: DataFrame) -> DataFrame:
@@ -82,11 +85,27 @@ def payment_months(purchases: DataFrame) -> DataFrame:
     return _account_totals(months, "month").where("revenue > 0")
 
 
-def _account_totals(purchases: DataFrame, period: str) -> DataFrame:
-    totals = exprs(f"{money_sum('amount')} AS revenue", "count(*) AS transactions")
+def bundle_counts(valid: DataFrame) -> DataFrame:
+    """The number of valid `messages` per event_date, metric_date, account_id and premium_credit.
+
+    This is all that the KPIs need of the payment log. It is not priced, so it stays true when a price is corrected.
+    """
+    keys = valid.selectExpr("event_date", f"{PAYMENT_DAY} AS metric_date", "account_id", f"{BUNDLE} AS premium_credit")
+    return attributed(keys).groupBy(*keys.columns).agg(F.expr("count(*) AS messages"))
+
+
+def payment_days_from_counts(counts: DataFrame, credit_prices: DataFrame) -> DataFrame:
+    """The `payment_days` of `bundle_counts` rows."""
+    priced = _with_dollar_amount(counts, credit_prices)
+    worth = priced.selectExpr("*", f"{money('dollar_amount * messages')} AS amount")
+    return _account_totals(worth, "metric_date", transactions="sum(messages)")
+
+
+def _account_totals(purchases: DataFrame, period: str, transactions: str = "count(*)") -> DataFrame:
+    totals = exprs(f"{money_sum('amount')} AS revenue", f"{transactions} AS transactions")
     # The filter is always true. It stops the optimizer from pruning or filtering these rows differently for each
     # of their readers, and identical branches share one scan and one shuffle of the log.
-    shared = f"{period} IS NOT NULL AND (transactions > 0 OR revenue != 0)"
+    shared = f"account_id IS NOT NULL AND {period} IS NOT NULL AND (transactions > 0 OR revenue != 0)"
     return purchases.groupBy(period, "account_id").agg(*totals).where(shared)
 
 

@@ -112,6 +112,16 @@ def _on_calendar_basis(daily: DataFrame, grain: Grain) -> DataFrame:
     return accumulated(daily, grain, (returning_column(segment, grain) for segment in SEGMENTS))
 
 
+def _timeline_around(ledger: DataFrame, days: ReportingWindow) -> DataFrame:
+    """The timeline of the months of `days` and of the one before, which holds their first week and prior periods.
+
+    A measure can look back any distance, but ahead only to the end of its week.
+    """
+    first, last = literal(days.start), literal(days.end)
+    history = ledger.where(f"month <= date_add({last}, 6)")
+    return tl.timeline(history).where(f"month BETWEEN {MONTH.shift(MONTH.start(first), -1)} AND {last}")
+
+
 def reporting_calendar(ledger: DataFrame) -> DataFrame:
     """The days that get a row in the daily tables, with the first day of their week and month."""
     months = ledger.groupBy("month").agg(*exprs("bit_or(present_days) AS present_days"))
@@ -204,10 +214,7 @@ def daily_kpis(
     conditions = _NEW_CUSTOMERS | _entrants(*GRAINS) | regulars
     for grain in GRAINS:
         conditions |= _returning(grain, basis)
-    days = tl.timeline(ledger)
-    if only:
-        # The month before holds the start of the first week, and the prior periods.
-        days = days.where(f"month BETWEEN {MONTH.shift(MONTH.start(literal(only.start)), -1)} AND {literal(only.end)}")
+    days = _timeline_around(ledger, only) if only else tl.timeline(ledger)
     daily = count_by_day(days, conditions, sketch_bits)
     for grain in GRAINS:
         if basis is Basis.CALENDAR:

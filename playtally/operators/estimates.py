@@ -19,6 +19,9 @@ from playtally.settings import ReportingWindow
 # A sketch of about 32 KB at most, with a relative standard error of 1.6%.
 SKETCH_BITS = 12
 
+# No task merges the daily sketches of more than this many others.
+MERGE_FAN_IN = 256
+
 ROLLUP_GRAINS = ("day", "week", "month", "quarter", "year")
 
 _SKETCH = f"theta_sketch_agg(account_id, {SKETCH_BITS})"
@@ -29,17 +32,20 @@ def daily_sketches(ledger: DataFrame) -> DataFrame:
     """(segment, metric_date, sketch) for every day on which the segment has an account.
 
     Rows are grouped by month, with one sketch for each of its days: a task that holds sketches for more than
-    128 groups falls back to sorting its input.
+    128 groups falls back to sorting its input. Months are few, so the sketches are merged in two steps: first among
+    neighbouring tasks, then by day. Which tasks are neighbours has no effect on the result.
     """
     segments = one_row_each({"segment": quoted(segment.name), "days": segment.days} for segment in SEGMENTS)
     by_day = ", ".join(f"{_SKETCH} FILTER (WHERE {masks.holds('days', day)})" for day in range(31))
     months = (
         ledger.selectExpr("account_id", "month", segments)
         .where("days != 0")
-        .groupBy("segment", "month")
+        .selectExpr("*", f"spark_partition_id() DIV {MERGE_FAN_IN} AS neighbourhood")
+        .groupBy("segment", "month", "neighbourhood")
         .agg(*exprs("bit_or(days) AS days", f"array({by_day}) AS sketches"))
     )
-    return each_day(months, "days").selectExpr("segment", "metric_date", "sketches[day_in_month] AS sketch")
+    parts = each_day(months, "days").selectExpr("segment", "metric_date", "sketches[day_in_month] AS sketch")
+    return parts.groupBy("segment", "metric_date").agg(F.expr(f"{_UNION} AS sketch"))
 
 
 def actives_rollup(sketches: DataFrame, grains: Sequence[str] = ROLLUP_GRAINS) -> DataFrame:

@@ -170,8 +170,8 @@ def comebacks(ledger: DataFrame, window: ReportingWindow, quiet_days: int = QUIE
     )
 
 
-def regular_status(ledger: DataFrame, window: ReportingWindow, rules: RegularRules = REGULAR_RULES) -> DataFrame:
-    """Per player with an active day: when they first were a regular, and whether they are one at the window's end.
+def regular_status(ledger: DataFrame, rules: RegularRules = REGULAR_RULES) -> DataFrame:
+    """Per player with an active day: how many they have, the latest, and the first and last as a regular.
 
     The shortest rolling rule is applied to calendar days.
     """
@@ -185,7 +185,7 @@ def regular_status(ledger: DataFrame, window: ReportingWindow, rules: RegularRul
                 "count(*) AS active_days",
                 "max(metric_date) AS last_active",
                 f"min(metric_date) FILTER (WHERE {qualifies}) AS first_regular",
-                f"max(metric_date) FILTER (WHERE {qualifies}) <=> {dates.literal(window.end)} AS is_regular",
+                f"max(metric_date) FILTER (WHERE {qualifies}) AS last_regular",
             )
         )
     )

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from playtally.functions import dates, masks
 from playtally.functions.dates import MONTH
 from playtally.functions.expressions import count_where, exprs, money, money_sum, ratio
+from playtally.operators.accounts import only_players
+from playtally.operators.checkouts import BUNDLE
 from playtally.settings import REGULAR_RULES, RegularRules, ReportingWindow
 
 _COHORT_MONTH = f"{MONTH.start('cohort_date')} AS cohort_month"
+_PAYERS_AND_REVENUE = (f"{count_where('payer_days != 0')} AS payers", f"{money_sum('revenue')} AS revenue")
 
 
 def cohort_value_curve(members: DataFrame, payments: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -138,14 +141,64 @@ def regulars_monetization(ledger: DataFrame, rules: RegularRules = REGULAR_RULES
     )
     return (
         ledger.groupBy("month", F.expr(tier))
-        .agg(
-            *exprs(
-                "count(*) AS players",
-                f"{count_where('payer_days != 0')} AS payers",
-                f"{money_sum('revenue')} AS revenue",
-            )
-        )
+        .agg(*exprs("count(*) AS players", *_PAYERS_AND_REVENUE))
         .selectExpr(
             "*", f"{ratio('payers', 'players')} AS conversion", f"{ratio('revenue', 'players')} AS revenue_per_player"
         )
     )
+
+
+def engagement_histogram(ledger: DataFrame) -> DataFrame:
+    """Each month's users by their number of active days, with what they paid.
+
+    share_at_least is the share of the month's users who played that often or more.
+    """
+    as_often = "sum(players) OVER (PARTITION BY month ORDER BY active_days DESC)"
+    return (
+        ledger.where("user_days != 0")
+        .groupBy("month", F.expr(f"{masks.size('user_days')} AS active_days"))
+        .agg(*exprs("count(*) AS players", *_PAYERS_AND_REVENUE))
+        .selectExpr("*", f"{ratio(as_often, 'sum(players) OVER (PARTITION BY month)')} AS share_at_least")
+    )
+
+
+def vintage_mix(ledger: DataFrame) -> DataFrame:
+    """Each month's users, payers and revenue by the quarter of their first login, which is null if unknown."""
+    return (
+        ledger.groupBy("month", F.expr("trunc(first_login_dt, 'quarter') AS vintage"))
+        .agg(*exprs(f"{count_where('user_days != 0')} AS active_users", *_PAYERS_AND_REVENUE))
+        .selectExpr("*", f"{ratio('revenue', 'sum(revenue) OVER (PARTITION BY month)')} AS revenue_share")
+    )
+
+
+def starter_bundles(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """By the bundle that cohort members first paid for: how many buy again, buy a dearer one, and spend in all.
+
+    Of several bundles bought in the same millisecond the smallest is the first. A redelivery is no second
+    purchase, but adds revenue as it does in the daily table.
+    """
+    per_bundle = (
+        purchases.where("amount > 0")
+        .groupBy("account_id", F.expr(f"{BUNDLE} AS bundle"), F.expr("amount AS price"))
+        .agg(*exprs("min(event_timestamp) AS first_at", "max(event_timestamp) AS last_at", "sum(amount) AS revenue"))
+    )
+    per_buyer = exprs(
+        "min(struct(first_at, bundle, price)) AS starter",
+        "max(last_at) AS last_at",
+        "max(price) AS highest_price",
+        "sum(revenue) AS revenue",
+    )
+    per_starter = exprs(
+        "count(*) AS buyers",
+        f"{count_where('last_at > starter.first_at')} AS bought_again",
+        f"{count_where('highest_price > starter.price')} AS traded_up",
+        f"{money_sum('revenue')} AS revenue",
+    )
+    return (
+        only_players(per_bundle, members)
+        .groupBy("account_id")
+        .agg(*per_buyer)
+        .groupBy(*exprs("starter.bundle AS first_bundle", "starter.price AS first_price"))
+        .agg(*per_starter)
+        .selectExpr("*", f"{ratio('revenue', 'buyers')} AS revenue_per_buyer")
+    )

@@ -1,13 +1,27 @@
 """The tables behind the standard charts. They start from the summary or from its monthly rollup."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import GRAINS, MONTH
-from playtally.functions.expressions import count_where, each_of, exprs, money, one_row_each, quoted, ratio
+from playtally.functions.dates import GRAINS, MONTH, literal
+from playtally.functions.expressions import (
+    count_sum,
+    count_where,
+    each_of,
+    exprs,
+    money,
+    money_sum,
+    one_row_each,
+    quoted,
+    ratio,
+)
+from playtally.operators.calendars import running_totals
 from playtally.operators.daily import active_column
+from playtally.operators.ledger import session_ledger
+from playtally.operators.sessions import played_months
 from playtally.operators.summary import rate_column
 from playtally.segments import CUSTOMER, PAYER, SEGMENTS
 from playtally.settings import RUN_RATE_FACTORS
@@ -44,6 +58,28 @@ def monthly_audience(ledger: DataFrame) -> DataFrame:
     )
 
 
+def closing_months(sessions: DataFrame, revenue: DataFrame, players: DataFrame) -> DataFrame:
+    """Active customers and revenue as in `monthly_rollup`, from the month of the last payment on.
+
+    No earlier month can be the latest, so this is all that `latest_arpmac` and `run_rate_grid` need, and the scan
+    of the `dated_sessions` skips the rest of the log. `revenue` holds the rows of `revenue_by_day`.
+    """
+    last_paid = (
+        running_totals(revenue, MONTH, {"monthly_revenue": "daily_revenue"})
+        .selectExpr(f"{MONTH.start('metric_date')} AS month", "monthly_revenue")
+        .orderBy(F.desc("month"), F.desc("monthly_revenue"))
+        .limit(1)
+    )
+    since = revenue.selectExpr(f"coalesce({MONTH.start('max(metric_date)')}, {literal(date.min)})::TIMESTAMP_NTZ")
+    recent = sessions.where(F.col("session_start") >= since.scalar())
+    totals = exprs(
+        f"{count_sum('monthly_active_customers')} AS monthly_active_customers",
+        f"{money_sum('monthly_revenue')} AS monthly_revenue",
+    )
+    audience = monthly_audience(session_ledger(played_months(recent), players))
+    return audience.unionByName(last_paid, allowMissingColumns=True).groupBy("month").agg(*totals)
+
+
 def conversion_report(monthly: DataFrame) -> DataFrame:
     """New customers per new user, and payers per active user.
 

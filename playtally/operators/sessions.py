@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from playtally.functions import dates, masks
 from playtally.functions.expressions import exprs
 from playtally.settings import ReportingWindow
 
-_MONTH = "trunc(metric_date, 'month') AS month"
+_DAY = masks.only("day_in_month")
 
 
 def dated_sessions(sessions: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -24,8 +24,13 @@ def played_months(dated: DataFrame) -> DataFrame:
     Every map task folds its sessions into masks before the shuffle. An account that floods the log
     therefore sends one row per task and month, like any other account.
     """
-    day = masks.of_day("metric_date")
-    return dated.groupBy(*exprs("account_id", _MONTH)).agg(*exprs(f"bit_or({day}) AS user_days"))
+    return _by_account_month(dated).agg(*exprs(f"bit_or({_DAY}) AS user_days"))
+
+
+def _by_account_month(dated: DataFrame) -> GroupedData:
+    """Stepping back to the first of the month, unlike `trunc`, needs no second calendar lookup per session."""
+    placed = dated.selectExpr("*", "dayofmonth(metric_date) - 1 AS day_in_month")
+    return placed.groupBy(*exprs("account_id", "date_sub(metric_date, day_in_month) AS month"))
 
 
 def played_through(played: DataFrame, last_day: date) -> DataFrame:
@@ -36,9 +41,9 @@ def played_through(played: DataFrame, last_day: date) -> DataFrame:
 
 def played_months_then_and_now(dated: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     """`played_months` as a run on an earlier date saw them, and as they are now, from a single scan of the log."""
-    day, then = masks.of_day("metric_date"), dates.literal(run_date)
-    seen = f"bit_or(IF(load_date <= {then} AND metric_date <= {then}, {day}, 0L)) AS seen"
-    both = dated.groupBy(*exprs("account_id", _MONTH)).agg(*exprs(seen, f"bit_or({day}) AS known"))
+    then = dates.literal(run_date)
+    seen = f"bit_or(IF(load_date <= {then} AND metric_date <= {then}, {_DAY}, 0L)) AS seen"
+    both = _by_account_month(dated).agg(*exprs(seen, f"bit_or({_DAY}) AS known"))
     # Always true, but it keeps both masks in both branches, and identical branches share their shuffle.
     both = both.where("seen <= known")
     earlier = both.where("seen != 0").selectExpr("account_id", "month", "seen AS user_days")

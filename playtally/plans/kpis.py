@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.dates import DAY, MONTH, WEEK
+from playtally.jobs.report_run import publish_to_sql
 from playtally.operators import cohorts, daily, summary
 from playtally.operators.daily import Basis
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
@@ -129,8 +130,7 @@ def summary_kpis(spark: SparkSession, data_dir: str, window: ReportingWindow = D
 
 def publish_views(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Publish the SQL views df_daily and summary_kpis, cached on first read, and return their row counts."""
-    table = exports.publish_view(daily_table(spark, data_dir, window), exports.DAILY_VIEW)
-    exports.publish_view(summary.summary_kpis(table), exports.SUMMARY_VIEW)
+    publish_to_sql(daily_table(spark, data_dir, window))
     return exports.row_counts(spark.table(exports.DAILY_VIEW), spark.table(exports.SUMMARY_VIEW))
 
 

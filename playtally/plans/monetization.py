@@ -34,6 +34,22 @@ def regulars_monetization(spark: SparkSession, data_dir: str, window: ReportingW
     return purchasing.regulars_monetization(Telemetry.read(spark, data_dir, window).ledger)
 
 
+def engagement_histogram(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each month's users, payers and revenue by days played, to see where the line for a regular belongs."""
+    return purchasing.engagement_histogram(Telemetry.read(spark, data_dir, window).log_ledger)
+
+
+def vintage_mix(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each month's users, payers and revenue by the quarter they joined in, to see if old or new players carry it."""
+    return purchasing.vintage_mix(Telemetry.read(spark, data_dir, window).log_ledger)
+
+
+def starter_bundles(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Which first bundle leads new players to buy again, trade up and spend the most, to choose a starter offer."""
+    game = Telemetry.read(spark, data_dir, window)
+    return purchasing.starter_bundles(game.purchases, game.members)
+
+
 def revenue_mix(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly revenue and payers in total, by provider and by bundle, showing bundles without a price."""
     game = Telemetry.read(spark, data_dir, window)

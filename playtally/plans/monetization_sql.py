@@ -187,3 +187,50 @@ SELECT date_trunc('month', paid_on)::DATE AS month, count(*) AS purchases, count
     median(refunded_on - paid_on) AS median_days_to_refund
 FROM ({_ATTEMPTS}) WHERE paid_on IS NOT NULL GROUP BY month
 """
+
+_PLAYER_MONTHS = f"""
+SELECT date_trunc('month', metric_date)::DATE AS month, account_id, first_login_dt,
+    sum(is_active_today::INT)::INT AS active_days, bool_or(paid_today) AS paid, sum(daily_revenue) AS spend
+FROM ({ACCOUNT_DAY_STATE}) GROUP BY ALL
+"""
+
+ENGAGEMENT_HISTOGRAM = with_tables(
+    """
+    SELECT *, (
+        SELECT avg((other.active_days >= bar.active_days)::INT) FROM users other WHERE other.month = bar.month
+    ) AS share_at_least
+    FROM bars bar
+    """,
+    users=f"SELECT * FROM ({_PLAYER_MONTHS}) WHERE active_days > 0",
+    bars="""
+    SELECT month, active_days, count(*) AS players, count(*) FILTER (paid) AS payers,
+        sum(spend)::DECIMAL(18, 2) AS revenue
+    FROM users GROUP BY ALL
+    """,
+)
+
+VINTAGE_MIX = with_tables(
+    "SELECT *, revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY month), 0) AS revenue_share FROM vintages",
+    vintages=f"""
+    SELECT month, date_trunc('quarter', first_login_dt)::DATE AS vintage,
+        count(*) FILTER (active_days > 0) AS active_users, count(*) FILTER (paid) AS payers,
+        sum(spend)::DECIMAL(18, 2) AS revenue
+    FROM ({_PLAYER_MONTHS}) GROUP BY ALL
+    """,
+)
+
+STARTER_BUNDLES = with_tables(
+    """
+    SELECT first_bundle, first_price, count(DISTINCT account_id) AS buyers,
+        count(DISTINCT account_id) FILTER (event_timestamp > first_at) AS bought_again,
+        count(DISTINCT account_id) FILTER (amount > first_price) AS traded_up,
+        sum(amount)::DECIMAL(18, 2) AS revenue, revenue::DOUBLE / buyers AS revenue_per_buyer
+    FROM purchases GROUP BY first_bundle, first_price
+    """,
+    purchases=f"""
+    SELECT *, first_value(coalesce(premium_credit, 0)) OVER in_order AS first_bundle,
+        first_value(amount) OVER in_order AS first_price, first_value(event_timestamp) OVER in_order AS first_at
+    FROM ({COUNTED_CHECKOUTS}) JOIN ({MEMBERS}) USING (account_id) WHERE amount > 0
+    WINDOW in_order AS (PARTITION BY account_id ORDER BY event_timestamp, coalesce(premium_credit, 0))
+    """,
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.functions import dates
 from playtally.models import churn, clusters, first_week, forecasts, intervals, lifetime_curves, staff
 from playtally.operators import lifecycle
+from playtally.operators.summary import summary_kpis
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder, stored
 from playtally.sources.tables import Tables
@@ -105,6 +106,11 @@ def kpi_forecast(spark: SparkSession, data_dir: str, window: ReportingWindow = D
     return forecasts.kpi_forecast(totals, window, origin=window.days_before_end(forecasts.FORECAST_DAYS))
 
 
+def month_end_projection(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Where each month's audience and revenue were heading on each of its days; a part month understates a run rate."""
+    return forecasts.month_end_projection(summary_kpis(Telemetry.read(spark, data_dir, window).daily_kpis()), window)
+
+
 def _features(rows: DataFrame) -> DataFrame:
     """Store features, so that neither fitting nor scoring goes back to the logs."""
     return stored(rows, scratch_folder(rows.sparkSession, "features"))

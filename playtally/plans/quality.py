@@ -52,7 +52,7 @@ def kpi_restatement(
     now = Telemetry.read(spark, data_dir, window)
     then = now.as_of(window.days_before_end(days_ago))
     digests = sessions.played_months_then_and_now(now.sessions, then.window.end)
-    early, final = (game.with_session_digest(played).daily_kpis() for game, played in zip((then, now), digests))
+    early, final = (game.with_digests(played).daily_kpis() for game, played in zip((then, now), digests))
     return monitoring.kpi_restatement(early, final, then.window.end)
 
 

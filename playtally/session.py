@@ -4,11 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from playtally.functions.joins import estimated_bytes
+from playtally.sources.schemas import LANDING_COLUMNS
+from playtally.sources.tables import Tables
+
 # These can only be given before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # One daily KPI plan generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams and cached plans run in copies of the session, which share that cache only without isolation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 RECOMMENDED_SETTINGS = {
@@ -23,6 +29,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Compressed log rows take up to six times their size in an aggregate, which leaves a task well under 1 GB.
+LOG_BYTES_PER_PARTITION = 128 * 1024**2
+MOST_PARTITIONS = 50_000
+
+# Spark puts a table without statistics at several exabytes.
+_UNKNOWN_SIZE = 2**60
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. A recommended setting gives way to `settings` and to those of spark-submit."""
@@ -34,3 +48,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if name not in given and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, tables: Tables) -> None:
+    """Start shuffles with enough partitions for the larger log, unless the session names a number itself.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an aggregate.
+    """
+    log_bytes = max(estimated_bytes(tables[log]) for log in LANDING_COLUMNS)
+    if log_bytes >= _UNKNOWN_SIZE or spark.conf.get(_INITIAL_PARTITIONS, None):
+        return
+    partitions = min(log_bytes // LOG_BYTES_PER_PARTITION, MOST_PARTITIONS)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, str(partitions))

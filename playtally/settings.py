@@ -29,6 +29,9 @@ class ReportingWindow:
         if self.end < self.start:
             raise ValueError(f"the window ends on {self.end}, before it starts on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
     def days_before_end(self, days: int) -> date:
         return self.end - timedelta(days=days)
 

@@ -8,7 +8,6 @@ stopped job only leaves behind a folder that nothing points to.
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
@@ -22,7 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_SETTINGS_FILE = "_settings.json"
+
+
+class SettingsChangedError(ValueError):
+    """A job was asked to continue tables that were begun with other settings."""
 
 
 def unique_name() -> str:
@@ -31,10 +34,10 @@ def unique_name() -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
+    """A new folder under `spark.checkpoint.dir`. Only a session on a single machine may leave that setting out."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not _LOCAL_MASTER.fullmatch(spark.sparkContext.master):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="playtally-")
     return f"{shared.rstrip('/')}/{purpose}-{unique_name()}"
@@ -149,3 +152,17 @@ def require_published(spark: SparkSession, folder: str) -> str:
     if path is None:
         raise FileNotFoundError(f"nothing has been published under {folder}")
     return path
+
+
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record a job's settings on its first run in `folder`, and raise `SettingsChangedError` if they change later.
+
+    Rows that an earlier run left out are never read again, so going on would give a table that fits neither.
+    """
+    files, wanted = Folder(spark, folder), {name: str(value) for name, value in settings.items()}
+    if not files.has(_SETTINGS_FILE):
+        files.create(_SETTINGS_FILE, json.dumps(wanted, indent=1))
+    pinned = json.loads(files.read(_SETTINGS_FILE))
+    for name, value in wanted.items():
+        if pinned.get(name) != value:
+            raise SettingsChangedError(f"{folder} was begun with {name} {pinned.get(name)}, not {value}")

@@ -26,6 +26,11 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    @property
+    def id_type(self) -> str:
+        """The SQL type of account_id, which catalog tables may hold as text."""
+        return self["accounts"].schema["account_id"].dataType.simpleString()
+
     def replace(self, **tables: DataFrame) -> Tables:
         """The same inputs with some tables swapped, such as one batch in place of a whole log."""
         return Tables(lambda table: tables[table] if table in tables else self[table])

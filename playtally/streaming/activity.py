@@ -5,11 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions import dates
 from playtally.jobs.account_days import AccountDayTable, PlayedMonthTable
 from playtally.operators.daily import period_actives
 from playtally.operators.ledger import ledger_from_events, session_ledger
 from playtally.operators.lifecycle import regular_status
 from playtally.operators.sessions import played_months
+from playtally.settings import utc_today
 from playtally.sources.stored_table import StoredTable
 from playtally.streaming.base import Feed, StreamJob
 
@@ -74,24 +76,27 @@ class PeriodActives(_SessionJob):
 
 
 class RegularStatus(_SessionJob):
-    """When each player first became a regular, and whether they are one at the window's end.
+    """When each player first became a regular, and whether they are one today, or on the last day of a past window.
 
     A late session can close a gap of any age, so the players of a batch are judged again on all their days.
     """
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
-        schema = "account_id BIGINT, active_days BIGINT, last_active DATE, first_regular DATE, is_regular BOOLEAN"
+        schema = "account_id BIGINT, active_days BIGINT, last_active DATE, first_regular DATE, last_regular DATE"
         self.statuses = StoredTable(feed.spark, f"{folder}/statuses", schema, ["account_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.played.add(played_months(rows), batch)
         histories = self.played.read().join(self.played.last_written(), "account_id", "left_semi")
         ledger = session_ledger(histories, self.feed.snapshot().players)
-        self.statuses.write(regular_status(ledger, self.feed.window), batch)
+        self.statuses.write(regular_status(ledger), batch)
 
     def read(self) -> DataFrame:
-        return self.statuses.read()
+        """A player who stops playing is in no further batch, so is_regular is decided here and not stored."""
+        day = dates.literal(min(self.feed.window.end, utc_today()))
+        is_regular = f"coalesce(last_regular >= {day}, false) AS is_regular"
+        return self.statuses.read().selectExpr("* EXCEPT (last_regular)", is_regular)
 
 
 def _month_of(day: date) -> date:

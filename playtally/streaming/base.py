@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
-from playtally.sources.storage import Folder
+from playtally.sources.storage import Folder, pin_settings
 from playtally.sources.tables import Tables, table_path
 from playtally.telemetry import Telemetry
 
@@ -18,7 +18,7 @@ class Feed:
     """The tables under `data_dir`, with the two logs as streams of their Parquet files.
 
     A micro-batch takes `files_per_batch` files from each log if that is given, else `bytes_per_batch`.
-    A file is read only once, so a job that is to run on needs a window that ends in the future.
+    A file is read only once, so a job keeps its window for good. One that is to run on may end it on `date.max`.
     """
 
     spark: SparkSession
@@ -76,6 +76,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint and run a batch `every` interval, or else stop once caught up."""
+        pin_settings(self.feed.spark, self.folder, window=self.feed.window, rules=self.feed.rules)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream().writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")

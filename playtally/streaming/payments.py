@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.accounts import only_players
-from playtally.operators.audits import checkout_outcomes
+from playtally.operators.audits import checkout_outcomes, outside_senders
 from playtally.operators.checkouts import distinct_payments, payment_days, revenue_by_day
 from playtally.operators.cohorts import cohort_rollup
 from playtally.settings import HORIZONS
@@ -43,22 +43,28 @@ class CheckoutIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         game = self.feed.snapshot()
-        judged = checkout_outcomes(rows, game.players, game.tables["credit_prices"], game.window, game.rules)
-        # Only the quarantine needs the headers, which are most of a message's size.
-        with cached(judged.withColumn("headers", F.expr("IF(outcome = 'counted', NULL, headers)"))) as messages:
-            rejected = messages.where("outcome != 'counted'")
-            self.quarantine.write(rejected.selectExpr("*", "outcome AS reason", "current_date() AS rejected_on"), batch)
-
-            counted = messages.where("outcome = 'counted'")
-            new = distinct_payments(counted)
-            if self.payments.months:
-                # A redelivery has the timestamp of the original, so only its own month can hold it.
-                new = new.join(self.payments.read(self.payments.months_of(counted)), self._PAYMENT, "left_anti")
-            self.payments.write(new, batch)
+        with cached(outside_senders(rows, game.players)) as outsiders:
+            # Counting fills the cache, after which Spark knows whether these are few enough to broadcast.
+            outsiders.count()
+            judged = checkout_outcomes(rows, outsiders, game.tables["credit_prices"], game.window, game.rules)
+            # Only the quarantine needs the headers, which are most of a message's size.
+            with cached(judged.withColumn("headers", F.expr("IF(outcome = 'counted', NULL, headers)"))) as messages:
+                self._set_aside(messages.where("outcome != 'counted'"), batch)
+                self._append_new_payments(messages.where("outcome = 'counted'"), batch)
 
     def read(self) -> DataFrame:
         return self.payments.read()
 
+    def _set_aside(self, rejected: DataFrame, batch: int) -> None:
+        self.quarantine.write(rejected.selectExpr("*", "outcome AS reason", "current_date() AS rejected_on"), batch)
+
+    def _append_new_payments(self, counted: DataFrame, batch: int) -> None:
+        new = distinct_payments(counted)
+        if self.payments.months:
+            # A redelivery has the timestamp of the original, so only its own month can hold it.
+            new = new.join(self.payments.read(self.payments.months_of(counted)), self._PAYMENT, "left_anti")
+        self.payments.write(new, batch)
+
 
 class DailyRevenue(StreamJob):
     """Revenue and transactions per day. A late message is added to its own day, however old."""

@@ -28,19 +28,19 @@ class Telemetry:
     window: ReportingWindow
     rules: CheckoutRules = CHECKOUT_RULES
     session_digest: DataFrame | None = None
+    payment_digest: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, window: ReportingWindow) -> Telemetry:
         return cls(Tables.from_files(spark, data_dir), window)
 
     def with_tables(self, **tables: DataFrame) -> Telemetry:
-        """The same view of the game with some of its tables swapped."""
-        digest = None if "sessions" in tables else self.session_digest
-        return replace(self, tables=self.tables.replace(**tables), session_digest=digest)
+        """The same view of the game with some of its tables swapped. Any digests of the old ones are dropped."""
+        return Telemetry(self.tables.replace(**tables), self.window, self.rules)
 
-    def with_session_digest(self, played_months: DataFrame) -> Telemetry:
-        """Take `played_months` as given, say from a stored table, instead of reading the session log for it."""
-        return replace(self, session_digest=played_months)
+    def with_digests(self, played_months: DataFrame | None = None, payment_days: DataFrame | None = None) -> Telemetry:
+        """Take these attributes as given, say from stored tables, instead of reading the logs for them."""
+        return replace(self, session_digest=played_months, payment_digest=payment_days)
 
     def landed(self, after: date | None = None, through: date | None = None) -> Telemetry:
         """Only the log rows that landed in a span of days. Rows without a landing date go with an open-ended span."""
@@ -114,7 +114,7 @@ class Telemetry:
     @cached_property
     def payment_days(self) -> DataFrame:
         """(metric_date, account_id, revenue, transactions) of any account."""
-        return checkouts.payment_days(self.purchases)
+        return checkouts.payment_days(self.purchases) if self.payment_digest is None else self.payment_digest
 
     @cached_property
     def daily_payments(self) -> DataFrame:

@@ -12,9 +12,12 @@ OVERLAP = 4
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone far from UTC, so that any dependence on the zone shows up as a wrong day."""
+    """A session in a time zone far from UTC, so that any dependence on the zone shows up as a wrong day.
+
+    Like a cluster, it tries a failed task again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -105,6 +105,9 @@ STATEMENTS = {
     monetization.repeat_purchase_gaps: monetization_sql.REPEAT_PURCHASE_GAPS,
     monetization.dormant_customers: monetization_sql.DORMANT_CUSTOMERS,
     monetization.regulars_monetization: monetization_sql.REGULARS_MONETIZATION,
+    monetization.engagement_histogram: monetization_sql.ENGAGEMENT_HISTOGRAM,
+    monetization.vintage_mix: monetization_sql.VINTAGE_MIX,
+    monetization.starter_bundles: monetization_sql.STARTER_BUNDLES,
     monetization.revenue_mix: monetization_sql.REVENUE_MIX,
     monetization.revenue_bridge: monetization_sql.REVENUE_BRIDGE,
     monetization.revenue_concentration: monetization_sql.REVENUE_CONCENTRATION,
@@ -121,6 +124,7 @@ STATEMENTS = {
     approximate.trailing_actives_approx: approximate_sql.TRAILING_USERS,
     approximate.heavy_accounts_approx: approximate_sql.HEAVY_ACCOUNTS,
     predictions.segment_forecast: predictions_sql.SEGMENT_FORECAST,
+    predictions.month_end_projection: predictions_sql.MONTH_END_PROJECTION,
 }
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from playtally import CheckoutRules, RegularRules, ReportingWindow, Tables, Telemetry
-from playtally.operators import calendars, cohorts, daily, history, ledger, reports, revenue, sessions
+from playtally.operators import calendars, cohorts, daily, history, ledger, purchasing, reports, revenue, sessions
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from tests.comparing import assert_same_rows, by_key
 from tests.datasets import PRICES, checkout, days_from, millis, session, write_tables
@@ -168,6 +168,38 @@ def test_the_run_rate_grid_rounds_halves_to_even(spark, customers, revenue_of_mo
     assert_same_rows(reports.run_rate_grid(monthly), expected)
 
 
+@pytest.mark.parametrize(
+    "paid_on, latest",
+    [
+        (None, (date(2024, 5, 1), 2, 0.0)),
+        (date(2024, 4, 30), (date(2024, 5, 1), 2, 0.0)),
+        (date(2024, 5, 31), (date(2024, 5, 1), 2, 2.495)),
+        (date(2024, 6, 1), (date(2024, 6, 1), 0, 4.99)),
+    ],
+)
+def test_the_latest_month_is_that_of_a_players_last_session_or_payment(game_of, paid_on, latest):
+    stranger, later = 9, date(2024, 9, 1)
+    at_midnight = (1, datetime(2024, 5, 1), DAY)
+    game = game_of(
+        sessions=[session(3, date(2024, 4, 2)), at_midnight, session(2, DAY), session(stranger, later)],
+        checkouts=[checkout(stranger, later), *([checkout(4, paid_on)] if paid_on else [])],
+        lifetime_revenue=[(account, LONG_AGO) for account in (1, 2, 3)],
+    )
+    months = reports.closing_months(game.sessions, game.revenue_by_day, game.lifetime_dates)
+    assert_same_rows(reports.latest_arpmac(months), [latest])
+
+
+def test_a_redelivery_is_no_second_purchase_of_a_starter_bundle(game_of):
+    bought = [checkout(1, DAY), checkout(1, DAY), checkout(2, DAY, 1000), checkout(2, DAY), checkout(3, DAY, 1000)]
+    game = game_of(
+        accounts=[(account, True, DAY) for account in (1, 2, 3)],
+        checkouts=[*bought, checkout(3, DAY + timedelta(days=1))],
+    )
+    starters = purchasing.starter_bundles(game.purchases, game.members)
+    counts = starters.select("first_bundle", "buyers", "bought_again", "traded_up")
+    assert_same_rows(counts, [(500, 2, 0, 1), (1000, 1, 1, 0)])
+
+
 def test_a_previous_place_may_lie_beyond_the_leaders_and_ties_go_to_the_smaller_id(game_of):
     june = date(2024, 6, 1)
     game = game_of(checkouts=[*(checkout(account, DAY) for account in (1, 2, 3, 4)), checkout(3, june)])

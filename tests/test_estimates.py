@@ -41,7 +41,7 @@ def test_overlap_of_months(spark, data_dir):
         assert retention == shared / base
 
 
-def test_sketches_far_beyond_their_size_ignore_order_and_repeats(spark):
+def test_sketches_far_beyond_their_size_ignore_order_and_repeats(spark, monkeypatch):
     window = ReportingWindow(date(2024, 1, 1), date(2024, 2, 29))
     played = spark.range(600_000).selectExpr(
         "IF(id < 300000, id, id - 200000) AS account_id",
@@ -62,6 +62,8 @@ def test_sketches_far_beyond_their_size_ignore_order_and_repeats(spark):
     assert is_close(*estimated["user", "quarter", date(2024, 1, 1)], 400_000)
     assert is_close(*estimated["user", "day", date(2024, 2, 3)], 100_000)
     assert audiences(shuffled_and_repeated) == estimated
+    monkeypatch.setattr(estimates, "MERGE_FAN_IN", 2)
+    assert audiences(shuffled_and_repeated) == estimated
 
 
 def test_spend_quantiles_are_actual_spends_of_nearly_the_right_rank(spark, data_dir):

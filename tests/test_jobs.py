@@ -2,17 +2,20 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
-from playtally import ReportingWindow, Telemetry, cli
+from playtally import ReportingWindow, Tables, Telemetry, cli
 from playtally.jobs import quarantine, report_run
 from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
-from playtally.plans import charts_sql, kpis_sql, quality_sql
+from playtally.plans import charts_sql, kpis_sql, preparation_sql, quality_sql
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
+from playtally.sources.storage import SettingsChangedError
 from tests.comparing import assert_matches_sql, assert_same_rows, by_key, data_files
 from tests.datasets import PRICES, add_file, checkout, days_from, session, write_tables
 
@@ -110,7 +113,7 @@ def test_a_late_batch_rewrites_only_the_account_days_it_touches(spark, tmp_path)
     assert table.read().count() == 3
 
 
-@pytest.mark.parametrize("stopped_commit", [1, 2])
+@pytest.mark.parametrize("stopped_commit", [1, 2, 3])
 def test_a_stopped_refresh_leaves_the_earlier_table(
     spark, game, awkward_dir, tmp_path, stop_before_commit, stopped_commit
 ):
@@ -142,10 +145,39 @@ def test_a_refresh_picks_up_late_rows_and_corrected_accounts(spark, tmp_path):
     assert_same_rows(
         refreshed(MON, WED), [(MON, 2, "updated", WED), (TUE, 2, "updated", WED), (WED, 1, "inserted", WED)]
     )
-    with pytest.raises(ValueError, match="starts on 2024-01-01"):
+    with pytest.raises(SettingsChangedError, match="start 2024-01-01, not 2024-01-02"):
         refreshed(TUE, WED)
 
 
+def test_a_refresh_reprices_old_payments_without_reading_them_again(spark, tmp_path):
+    week_later = date(2024, 1, 10)
+    old, recent = checkout(1, MON), checkout(1, WED)
+    table = DailyKpiTable(spark, f"{tmp_path}/out")
+
+    def revenue_after_refresh(end, checkouts, price):
+        rows = {"accounts": [(1, True, MON)], "checkouts": checkouts, "credit_prices": [(500, Decimal(price))]}
+        table.refresh(Telemetry.read(spark, write_tables(tmp_path / str(end), **rows), ReportingWindow(MON, end)))
+        return table.read().select("metric_date", "daily_revenue", "daily_transactions")
+
+    assert_same_rows(revenue_after_refresh(WED, [old, old, recent], 5), [(MON, 10, 2), (WED, 5, 1)])
+    since_then = [recent, recent, checkout(1, WED, event_date=TUE), checkout(1, MON, event_date=week_later)]
+    assert_same_rows(revenue_after_refresh(week_later, since_then, 7), [(MON, 21, 3), (WED, 21, 3)])
+
+
+def test_tasks_that_fail_and_are_retried_count_their_rows_once(spark, game, awkward_dir, tmp_path):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost for the test")
+
+    messages = game.tables["checkouts"]
+    shaky = game.with_tables(checkouts=messages.mapInArrow(failing_at_first, messages.schema))
+    table = AccountDayTable(spark, str(tmp_path))
+    table.add(shaky.landed(through=MON).ledger, 1)
+    table.add(shaky.landed(after=MON).ledger, 2)
+    assert_matches_sql(table.read().drop("last_batch"), awkward_dir, preparation_sql.ACCOUNT_DAY_STATE)
+
+
 def test_a_backfill_resumes_without_the_logs_or_touching_finished_months(
     spark, game, awkward_dir, empty_dir, tmp_path, stop_before_commit
 ):
@@ -162,7 +194,7 @@ def test_a_backfill_resumes_without_the_logs_or_touching_finished_months(
     assert_matches_sql(resumed.read().drop("run_number"), awkward_dir, kpis_sql.DAILY_KPIS)
     first_days = resumed.read().where("run_number > 1").groupBy("run_number").agg({"metric_date": "min"})
     assert_same_rows(first_days, [(2, date(2023, 11, 1)), (3, date(2024, 2, 1))])
-    with pytest.raises(ValueError, match="holds a backfill of"):
+    with pytest.raises(SettingsChangedError, match="window 2023-08-10 to 2025-01-15, not"):
         KpiBackfill(game.as_of(MON), str(tmp_path)).run()
 
 
@@ -171,8 +203,8 @@ class TestCommandLine:
     def run(self, tmp_path, capsys):
         data_dir = write_tables(tmp_path / "in", accounts=[(1, True, MON)], sessions=[session(1, MON), session(1, WED)])
 
-        def run_command(*arguments, status=0):
-            assert cli.main([*arguments, "--data-dir", data_dir, "--output-dir", f"{tmp_path}/out"]) == status
+        def run_command(*arguments, status=0, into="--output-dir"):
+            assert cli.main([*arguments, "--data-dir", data_dir, into, f"{tmp_path}/out"]) == status
             return "".join(capsys.readouterr())
 
         return run_command
@@ -197,6 +229,33 @@ class TestCommandLine:
         run("query", "active_days", "--end", str(TUE), "--save", f"{tmp_path}/days")
         assert_same_rows(spark.read.parquet(f"{tmp_path}/days"), [(MON, 1)])
 
+    def test_sql(self, spark, run, tmp_path):
+        statement = "SELECT metric_date, s.monthly_new_users FROM df_daily JOIN summary_kpis s USING (metric_date)"
+        run("sql", statement, into="--save")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(MON, 1), (WED, 1)])
+
+    def test_a_stream_resumes_but_not_with_another_window(self, run, tmp_path):
+        assert str(WED) in run("stream", "regular_status")
+        add_file(tmp_path / "in", "sessions", [session(1, utc_today())])
+        assert str(utc_today()) in run("stream", "regular_status")
+        assert "was begun with window" in run("stream", "regular_status", "--start", str(TUE), status=1)
+
+    def test_catalog_tables_with_text_ids(self, spark, tmp_path):
+        rows = {"accounts": [(1, True, MON)], "sessions": [session(1, MON)], "checkouts": [checkout(1, TUE)]}
+        tables, names = Tables.from_files(spark, write_tables(tmp_path / "in", credit_prices=PRICES, **rows)), []
+        for table in SCHEMAS:
+            as_text = ("concat('a-', account_id) AS account_id", "* EXCEPT (account_id)")
+            view = tables[table] if table == "credit_prices" else tables[table].selectExpr(*as_text)
+            view.createOrReplaceTempView(f"game_{table}")
+            names += ["--table", f"{table}=game_{table}"]
+
+        assert cli.main(["refresh", *names, "--output-dir", f"{tmp_path}/kpis"]) == 0
+        days = DailyKpiTable(spark, f"{tmp_path}/kpis").read()
+        assert_same_rows(days.select("metric_date", "daily_active_users", "daily_payers"), [(MON, 1, 0), (TUE, 0, 1)])
+        assert cli.main(["upsert", *names, "--batch", "1", "--output-dir", f"{tmp_path}/panel"]) == 0
+        panel = AccountDayTable(spark, f"{tmp_path}/panel", "STRING").read()
+        assert_same_rows(panel.select("metric_date", "account_id"), [(MON, "a-1"), (TUE, "a-1")])
+
     def test_unfit_inputs_give_a_failing_status(self, run, tmp_path):
         add_file(tmp_path / "in", "accounts", [(1, True, TUE)])
         assert "repeated keys in accounts" in run("validate", status=1)

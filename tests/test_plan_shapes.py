@@ -3,6 +3,7 @@
 Automatic broadcasts are off, as they would be with real account tables, and one account floods both logs.
 """
 
+import math
 import re
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
@@ -11,10 +12,11 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
-from playtally import Telemetry
+from playtally import Tables, Telemetry
 from playtally.cli import ready_made_queries
 from playtally.functions import joins
 from playtally.plans import preparation, quality, quality_sql, streams, streams_sql
+from playtally.session import size_shuffles
 from playtally.settings import DEFAULT_WINDOW
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import awkward_rows, checkout, millis, write_tables
@@ -54,9 +56,17 @@ def flooded_dir(tmp_path_factory):
 
 
 def explained(rows: DataFrame, mode: str) -> str:
+    """The plan as text, without the first drafts that adaptive execution keeps of it and of its subqueries."""
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)
-    return text.getvalue().split("== Initial Plan ==")[0]
+    kept, draft_depth = [], math.inf
+    for line in text.getvalue().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth >= draft_depth:
+            continue
+        draft_depth = depth if line.endswith("== Initial Plan ==") else math.inf
+        kept.append(line)
+    return "\n".join(kept)
 
 
 def largest_shuffle(executed: DataFrame) -> float:
@@ -93,6 +103,25 @@ def test_the_window_and_the_column_list_reach_the_scans(cluster, flooded_dir):
     assert "load_date" not in scans
 
 
+@pytest.mark.parametrize("name", ["latest_arpmac", "run_rate_grid"])
+def test_the_month_of_the_last_payment_reaches_the_session_scan(cluster, flooded_dir, name):
+    plan = explained(LAZY_QUERIES[name](cluster, flooded_dir), "simple")
+    assert re.search(r"FileScan.*DataFilters: .*session_start#\d+ >= \w*Subquery.*sessions\.parquet", plan)
+
+
+@pytest.mark.parametrize("bytes_per_partition, given, expected", [(2**30, None, None), (1, None, "500"), (1, "9", "9")])
+def test_shuffles_start_with_enough_partitions_for_the_logs(
+    spark, flooded_dir, monkeypatch, bytes_per_partition, given, expected
+):
+    monkeypatch.setattr("playtally.session.LOG_BYTES_PER_PARTITION", bytes_per_partition)
+    monkeypatch.setattr("playtally.session.MOST_PARTITIONS", 500)
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if given:
+        session.conf.set(setting, given)
+    size_shuffles(session, Tables.from_files(session, flooded_dir))
+    assert session.conf.get(setting, None) == expected
+
+
 @pytest.mark.parametrize("name", ["top_spenders", "heavy_accounts_approx"])
 def test_each_task_passes_on_only_its_own_leaders(cluster, flooded_dir, name):
     assert re.search("WindowGroupLimit.*Partial", explained(LAZY_QUERIES[name](cluster, flooded_dir), "simple"))

@@ -133,6 +133,16 @@ def test_a_late_session_can_make_a_player_a_regular_earlier(after_landing):
     assert after_landing(RegularStatus, sessions=[session(1, DAYS[2])]).read().first().first_regular == DAYS[6]
 
 
+def test_a_regular_who_stops_playing_loses_the_status_without_any_new_row(spark, tmp_path, monkeypatch):
+    rows = {"accounts": [(1, True, DAYS[0])], "sessions": [session(1, day) for day in DAYS[:7]]}
+    open_ended = Feed(spark, write_tables(tmp_path / "in", **rows), DEFAULT_WINDOW.ending(date.max))
+    job = RegularStatus(open_ended, f"{tmp_path}/out")
+    job.catch_up()
+    for today, is_regular in ((DAYS[6], True), (DAYS[7], False)):
+        monkeypatch.setattr("playtally.streaming.activity.utc_today", lambda today=today: today)
+        assert_same_rows(job.read(), [(1, 7, DAYS[6], DAYS[6], is_regular)])
+
+
 def test_a_batch_in_one_month_recounts_the_week_it_shares_with_another(after_landing):
     after_landing(PeriodActives, sessions=[session(1, DAYS[0]), session(1, date(2023, 12, 31))])
     job = after_landing(PeriodActives, sessions=[session(2, DAYS[3])])
