@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+# A lookup holds a key and one small value. It is broadcast up to this many rows, and below this size without a count.
+BROADCAST_LIMIT_ROWS = 1_000_000
+BROADCAST_LIMIT_BYTES = 1024**2
 
 # This many of the busiest keys are joined by broadcast. Any other key holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 10_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own size estimate, without running a job. It is measured for files and for a filled cache."""
+    """Spark's own size estimate, without running a job. For files it comes from their length."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -20,7 +22,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     A small lookup is broadcast. Of a large one, only the entries of the busiest keys are, so that their rows
     stay where they are; the other rows meet the lookup in a shuffle. A null key counts as a key.
     """
-    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES or lookup.count() <= BROADCAST_LIMIT_ROWS:
         return rows.join(F.broadcast(lookup), key, "left")
     if rows.isStreaming:
         # The keys of a stream cannot be ranked ahead of time, but the size of a micro-batch bounds their rows.

@@ -30,46 +30,57 @@ def kpi_forecast(
     tends to be left that many days later, times a weekday factor. Each share is fitted over all earlier origins by
     least absolute error, so updates that nobody could foresee do not inflate it. `actual` is null beyond the window.
     """
-    known = f"metric_date <= {dates.literal(origin)}"
-    history = f"IF({known}, observed, NULL)"
-    by_day = "PARTITION BY measure ORDER BY metric_date"
-    same_weekday = "PARTITION BY measure, weekday(metric_date)"
-    weekday_factor = ratio(f"avg({history}) OVER ({same_weekday})", f"avg({history}) OVER (PARTITION BY measure)")
-    pairs = (
-        daily_series(daily, window.ending(origin + timedelta(days=days)), measures)
-        .selectExpr("metric_date", "measure", "double(observed) AS observed")
-        .selectExpr("*", f"avg(observed) OVER ({by_day} ROWS 6 PRECEDING) AS last_week")
-        .selectExpr("*", f"percentile(last_week, 0.25) OVER ({by_day} ROWS 55 PRECEDING) AS usual")
-        .selectExpr(
-            "metric_date",
-            "measure",
-            "observed",
-            f"collect_list((metric_date AS origin, usual, last_week - usual AS excess))"
-            f" OVER ({by_day} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING) AS origins",
-            f"coalesce({weekday_factor}, 1D) AS weekday_factor",
-            f"coalesce(last({history}, true) OVER ({same_weekday} ORDER BY metric_date), 0D) AS naive",
-        )
-        .selectExpr("* EXCEPT (origins)", "inline(origins)")
-    )
-    # The slope of least absolute error through the origin is the median ratio, weighted by the denominators.
-    share_left = f"IF({known}, {ratio(ratio('observed', 'weekday_factor') + ' - usual', 'excess')}, NULL)"
-    fitted_share = (
-        f"percentile({share_left}, 0.5, bigint(abs(excess) * 100))"
-        " OVER (PARTITION BY measure, datediff(metric_date, origin))"
+    series = daily_series(daily, window.ending(origin + timedelta(days=days)), measures).selectExpr(
+        "metric_date",
+        "measure",
+        f"IF(metric_date <= {dates.literal(window.end)}, double(observed), NULL) AS actual",
+        f"IF(metric_date <= {dates.literal(origin)}, double(observed), NULL) AS known",
     )
+    forecast = "greatest((usual + share_left * excess) * weekday_factor, 0D) AS forecast"
     return (
-        pairs.selectExpr("*", f"least(greatest(coalesce({fitted_share}, 1D), 0D), 1D) AS share")
+        series.transform(_with_weekday_pattern)
+        .transform(_paired_with_origins, days)
+        .transform(_with_share_left)
         .where(f"origin = {dates.literal(origin)}")
-        .selectExpr(
-            "metric_date",
-            "measure",
-            f"IF(metric_date <= {dates.literal(window.end)}, observed, NULL) AS actual",
-            "naive",
-            "greatest((usual + share * excess) * weekday_factor, 0D) AS forecast",
-        )
+        .selectExpr("metric_date", "measure", "actual", "naive", forecast)
+    )
+
+
+def _with_weekday_pattern(series: DataFrame) -> DataFrame:
+    """Add weekday_factor, the weekday's known mean over that of all days, and its latest known value as naive."""
+    same_weekday = "PARTITION BY measure, weekday(metric_date)"
+    factor = ratio(f"avg(known) OVER ({same_weekday})", "avg(known) OVER (PARTITION BY measure)")
+    return series.selectExpr(
+        "*",
+        f"coalesce({factor}, 1D) AS weekday_factor",
+        f"coalesce(last(known, true) OVER ({same_weekday} ORDER BY metric_date), 0D) AS naive",
     )
 
 
+def _paired_with_origins(series: DataFrame, days: int) -> DataFrame:
+    """Repeat each day for each `origin` up to `days` before it, with the `usual` level and the `excess` back then."""
+    by_day = "PARTITION BY measure ORDER BY metric_date"
+    earlier = f"{by_day} ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
+    origins = f"collect_list((metric_date AS origin, usual, last_week - usual AS excess)) OVER ({earlier})"
+    return (
+        series.selectExpr("*", f"avg(known) OVER ({by_day} ROWS 6 PRECEDING) AS last_week")
+        .selectExpr("*", f"percentile(last_week, 0.25) OVER ({by_day} ROWS 55 PRECEDING) AS usual")
+        .selectExpr(*series.columns, f"{origins} AS origins")
+        .selectExpr(*series.columns, "inline(origins)")
+    )
+
+
+def _with_share_left(pairs: DataFrame) -> DataFrame:
+    """Add the share of an excess, from 0 to 1, that is typically left as many days after an origin.
+
+    The slope of least absolute error through zero is the median of the ratios, weighted by their denominators.
+    """
+    above_usual = f"{ratio('known', 'weekday_factor')} - usual"
+    same_distance = "PARTITION BY measure, datediff(metric_date, origin)"
+    fitted = f"percentile({ratio(above_usual, 'excess')}, 0.5, bigint(abs(excess) * 100)) OVER ({same_distance})"
+    return pairs.selectExpr("*", f"least(greatest(coalesce({fitted}, 1D), 0D), 1D) AS share_left")
+
+
 def month_end_projection(
     summary: DataFrame, window: ReportingWindow, measures: Sequence[str] = PROJECTED_MEASURES, months: int = 6
 ) -> DataFrame:

@@ -26,51 +26,53 @@ def growth_accounting(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
 
     "First seen" is judged by the ledger alone, not by lifetime dates. Empty periods are reported.
     """
-    history = "PARTITION BY account_id ORDER BY month ROWS UNBOUNDED PRECEDING"
-    with_debuts = ledger.selectExpr(
-        "*", *(f"min({masks.first_date(s.days)}) OVER ({history}) AS {s.name}_debut" for s in SEGMENTS)
+    flows = one_row_each(
+        {
+            "segment": quoted(segment.name),
+            "grain": quoted(grain.name),
+            "first_period": grain.start(dates.literal(window.start)),
+            "this_period": grain.start("metric_date"),
+            "next_period": grain.shift(grain.start("metric_date"), 1),
+            "debuts": f"{segment.name}_debuts",
+            "entered": f"{segment.name}_{grain.name}_entered",
+            "kept": f"{segment.name}_{grain.name}_kept",
+        }
+        for segment in SEGMENTS
+        for grain in PERIODS
     )
-    conditions, contributions = {}, []
-    for segment in SEGMENTS:
-        debuts = f"{segment.name}_debuts"
-        conditions[debuts] = f"metric_date = {segment.name}_debut"
-        for grain in PERIODS:
-            entered, kept = f"{segment.name}_{grain.name}_entered", f"{segment.name}_{grain.name}_kept"
-            conditions[entered] = tl.enters(segment.name, grain)
-            conditions[kept] = f"{conditions[entered]} AND {tl.was_in_prior_period(segment, grain)}"
-            start = grain.start("metric_date")
-            contributions.append(
-                {
-                    "segment": quoted(segment.name),
-                    "grain": quoted(grain.name),
-                    "starts": f"array({start}, {grain.shift(start, 1)})",
-                    "first_start": grain.start(dates.literal(window.start)),
-                    "entered": entered,
-                    "debuts": debuts,
-                    "kept": kept,
-                }
-            )
-
-    # A day's entrants count in their own period, and once more as the opening balance of the next.
     actives, first_seen, retained = (count_sum(column, "ahead = 0") for column in ("entered", "debuts", "kept"))
+    balance = exprs(
+        f"{actives} AS actives",
+        f"{first_seen} AS first_seen",
+        f"{retained} AS retained",
+        f"{actives} - {first_seen} - {retained} AS resurrected",
+        f"{count_sum('entered', 'ahead = 1')} - {retained} AS churned",
+    )
     return (
-        with_blank_periods(count_by_day(tl.timeline(with_debuts), conditions), window)
-        .selectExpr(one_row_each(contributions))
-        .selectExpr("*", "posexplode(starts) AS (ahead, period_start)")
-        .where(f"period_start BETWEEN first_start AND {dates.literal(window.end)}")
+        with_blank_periods(_entrants_by_history(ledger), window)
+        .selectExpr(flows)
+        # A day's entrants count in their own period, and once more as the opening balance of the next.
+        .selectExpr("*", "posexplode(array(this_period, next_period)) AS (ahead, period_start)")
+        .where(f"period_start BETWEEN first_period AND {dates.literal(window.end)}")
         .groupBy("segment", "grain", "period_start")
-        .agg(
-            *exprs(
-                f"{actives} AS actives",
-                f"{first_seen} AS first_seen",
-                f"{retained} AS retained",
-                f"{actives} - {first_seen} - {retained} AS resurrected",
-                f"{count_sum('entered', 'ahead = 1')} - {retained} AS churned",
-            )
-        )
+        .agg(*balance)
     )
 
 
+def _entrants_by_history(ledger: DataFrame) -> DataFrame:
+    """Per day and segment: the debuts, and the week's and month's entrants with those kept from the one before."""
+    history = "PARTITION BY account_id ORDER BY month ROWS UNBOUNDED PRECEDING"
+    debuts = (f"min({masks.first_date(s.days)}) OVER ({history}) AS {s.name}_debut" for s in SEGMENTS)
+    conditions = {}
+    for segment in SEGMENTS:
+        conditions[f"{segment.name}_debuts"] = f"metric_date = {segment.name}_debut"
+        for grain in PERIODS:
+            enters = tl.enters(segment.name, grain)
+            conditions[f"{segment.name}_{grain.name}_entered"] = enters
+            conditions[f"{segment.name}_{grain.name}_kept"] = f"{enters} AND {tl.was_in_prior_period(segment, grain)}"
+    return count_by_day(tl.timeline(ledger.selectExpr("*", *debuts)), conditions)
+
+
 def segment_transitions(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
     """Month-to-month flows between the `STATES`, from each player's first month that is not lapsed.
 
@@ -109,39 +111,45 @@ def segment_transitions(ledger: DataFrame, window: ReportingWindow) -> DataFrame
 
 
 def activity_streaks(played: DataFrame, window: ReportingWindow) -> DataFrame:
-    """Per account in `played_months` rows: its runs of consecutive active days and its longest break.
+    """Per account in `played_months` rows: its streaks of consecutive active days and its longest break."""
+    longest_then_earliest = "(streak << 32) - unix_date(streak_start)"
+    totals = exprs(
+        "sum(datediff(run_end, run_start) + 1) AS active_days",
+        f"{count_where('run_start = streak_start')} AS streaks",
+        "max(streak) AS longest_streak",
+        f"max_by(streak_start, {longest_then_earliest}) AS longest_start",
+        f"max(IF(run_end = {dates.literal(window.end)}, streak, 0)) AS current_streak",
+        "bigint(coalesce(max(pause), 0)) AS longest_break",
+    )
+    runs = _runs(played).selectExpr("*", "bigint(datediff(run_end, streak_start) + 1) AS streak")
+    return runs.groupBy("account_id").agg(*totals)
+
 
-    Windows over the months tell each what came before it. The masks then yield one row per run of days within
-    a month, and a run that follows no pause takes over the start of the streak it continues.
+def _runs(played: DataFrame) -> DataFrame:
+    """(account_id, run_start, run_end, pause, streak_start) for each run of active days within a month.
+
+    `pause` counts the idle days before the run. A run without any continues a streak of an earlier month.
     """
     by_month = "PARTITION BY account_id ORDER BY month"
     earlier_months = f"{by_month} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     streak_starts = "run_starts & ~IF(played_before = date_sub(month, 1), 1L, 0L)"
-    earlier_streak = f"max({masks.last_date(streak_starts)}) OVER ({earlier_months})"
     months = played.selectExpr(
         "*",
         "user_days & ~(user_days << 1) AS run_starts",
         f"lag({masks.last_date('user_days')}) OVER ({by_month}) AS played_before",
-    ).selectExpr("*", f"{earlier_streak} AS earlier_streak_start")
+    ).selectExpr("*", f"max({masks.last_date(streak_starts)}) OVER ({earlier_months}) AS earlier_streak_start")
 
     run_length = masks.first(masks.onward("~user_days", "day_in_month"))
     last_played = f"coalesce({masks.last_date(masks.before('user_days', 'day_in_month'))}, played_before)"
-    runs = (
+    return (
         each_day(months, "run_starts")
-        .selectExpr("*", f"date_add(metric_date, {run_length} - 1) AS run_end")
         .selectExpr("*", f"datediff(metric_date, {last_played}) - 1 AS pause")
-        .selectExpr("*", "IF(pause = 0, earlier_streak_start, metric_date) AS streak_start")
-        .selectExpr("*", "bigint(datediff(run_end, streak_start) + 1) AS streak")
-    )
-    longest_then_earliest = "(streak << 32) - unix_date(streak_start)"
-    return runs.groupBy("account_id").agg(
-        *exprs(
-            "sum(datediff(run_end, metric_date) + 1) AS active_days",
-            f"{count_where('metric_date = streak_start')} AS streaks",
-            "max(streak) AS longest_streak",
-            f"max_by(streak_start, {longest_then_earliest}) AS longest_start",
-            f"max(IF(run_end = {dates.literal(window.end)}, streak, 0)) AS current_streak",
-            "bigint(coalesce(max(pause), 0)) AS longest_break",
+        .selectExpr(
+            "account_id",
+            "metric_date AS run_start",
+            f"date_add(metric_date, {run_length} - 1) AS run_end",
+            "pause",
+            "IF(pause = 0, earlier_streak_start, metric_date) AS streak_start",
         )
     )
 

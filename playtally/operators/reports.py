@@ -6,19 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions import masks
 from playtally.functions.dates import GRAINS, MONTH, literal
-from playtally.functions.expressions import (
-    count_sum,
-    count_where,
-    each_of,
-    exprs,
-    money,
-    money_sum,
-    one_row_each,
-    quoted,
-    ratio,
-)
-from playtally.operators.calendars import running_totals
+from playtally.functions.expressions import count_sum, count_where, each_of, exprs, money, one_row_each, quoted, ratio
 from playtally.operators.daily import active_column
 from playtally.operators.ledger import session_ledger
 from playtally.operators.sessions import played_months
@@ -35,6 +25,8 @@ MONTHLY_MEASURES = (
     "monthly_revenue",
 )
 
+_AT_LEAST_ONE_CUSTOMER = "greatest(monthly_active_customers, 1)"
+
 
 def retention_series(summary: DataFrame) -> DataFrame:
     """Customer and payer retention by day, week and month, in long form. Null rates stay."""
@@ -58,26 +50,26 @@ def monthly_audience(ledger: DataFrame) -> DataFrame:
     )
 
 
-def closing_months(sessions: DataFrame, revenue: DataFrame, players: DataFrame) -> DataFrame:
-    """Active customers and revenue as in `monthly_rollup`, from the month of the last payment on.
+def latest_month(sessions: DataFrame, revenue: DataFrame, players: DataFrame) -> DataFrame:
+    """The active customers and revenue of `monthly_rollup`'s last row, for `latest_arpmac` and `run_rate_grid`.
 
-    No earlier month can be the latest, so this is all that `latest_arpmac` and `run_rate_grid` need, and the scan
-    of the `dated_sessions` skips the rest of the log. `revenue` holds the rows of `revenue_by_day`.
+    No month before that of the last day in `revenue_by_day` can be the latest, so older `dated_sessions` are
+    dropped before they are aggregated or shuffled.
     """
-    last_paid = (
-        running_totals(revenue, MONTH, {"monthly_revenue": "daily_revenue"})
-        .selectExpr(f"{MONTH.start('metric_date')} AS month", "monthly_revenue")
-        .orderBy(F.desc("month"), F.desc("monthly_revenue"))
-        .limit(1)
-    )
     since = revenue.selectExpr(f"coalesce({MONTH.start('max(metric_date)')}, {literal(date.min)})::TIMESTAMP_NTZ")
-    recent = sessions.where(F.col("session_start") >= since.scalar())
-    totals = exprs(
-        f"{count_sum('monthly_active_customers')} AS monthly_active_customers",
-        f"{money_sum('monthly_revenue')} AS monthly_revenue",
+    recent = session_ledger(played_months(sessions.where(F.col("session_start") >= since.scalar())), players)
+    # The first day played takes part in the running total: if payments begin with a loss, its zero is the peak.
+    first_played = f"min({masks.first_date('user_days')}) AS metric_date"
+    audience = recent.groupBy("month").agg(*exprs(first_played, f"{count_where('customer_days != 0')} AS customers"))
+    earned = "sum(coalesce(daily_revenue, 0)) OVER (PARTITION BY month ORDER BY metric_date) AS earned"
+    peaks = (f"{count_sum('customers')} AS monthly_active_customers", f"{money('max(earned)')} AS monthly_revenue")
+    return _last_row(
+        audience.unionByName(revenue, allowMissingColumns=True)
+        .withColumn("month", F.trunc("metric_date", "month"))
+        .selectExpr("*", earned)
+        .groupBy("month")
+        .agg(*exprs(*peaks))
     )
-    audience = monthly_audience(session_ledger(played_months(recent), players))
-    return audience.unionByName(last_paid, allowMissingColumns=True).groupBy("month").agg(*totals)
 
 
 def conversion_report(monthly: DataFrame) -> DataFrame:
@@ -127,15 +119,14 @@ def purchase_rate(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _latest_month(monthly: DataFrame) -> DataFrame:
-    latest = monthly.orderBy(F.desc("month")).limit(1)
-    return latest.selectExpr("*", "greatest(monthly_active_customers, 1) AS divisor")
+def _last_row(monthly: DataFrame) -> DataFrame:
+    return monthly.orderBy(F.desc("month")).limit(1)
 
 
 def latest_arpmac(monthly: DataFrame) -> DataFrame:
     """Average revenue per monthly active customer (arpmac) in the latest month, complete or not."""
-    return _latest_month(monthly).selectExpr(
-        "month", "monthly_active_customers AS mac", f"{ratio('monthly_revenue', 'divisor')} AS arpmac"
+    return _last_row(monthly).selectExpr(
+        "month", "monthly_active_customers AS mac", f"{ratio('monthly_revenue', _AT_LEAST_ONE_CUSTOMER)} AS arpmac"
     )
 
 
@@ -147,10 +138,10 @@ def run_rate_grid(monthly: DataFrame, factors: Sequence[float] = RUN_RATE_FACTOR
     """
     exact = [f"{factor}BD" for factor in factors]
     customers = ", ".join(f"bigint(bround(monthly_active_customers * {factor}))" for factor in exact)
-    per_customer = each_of(money(f"bround(monthly_revenue * {factor} / divisor, 2)") for factor in exact)
+    per_customer = (money(f"bround(monthly_revenue * {factor} / {_AT_LEAST_ONE_CUSTOMER}, 2)") for factor in exact)
     return (
-        _latest_month(monthly)
+        _last_row(monthly)
         .selectExpr("*", f"explode(array_distinct(array({customers}))) AS mac")
-        .selectExpr("mac", f"{per_customer} AS arpmac")
+        .selectExpr("mac", f"{each_of(per_customer)} AS arpmac")
         .selectExpr("*", f"{money('mac * arpmac * 12')} AS annual_run_rate")
     )

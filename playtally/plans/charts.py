@@ -59,13 +59,13 @@ def purchase_rate(spark: SparkSession, data_dir: str, window: ReportingWindow =
 
 def latest_arpmac(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The latest month's revenue per active customer."""
-    return reports.latest_arpmac(_closing_months(Telemetry.read(spark, data_dir, window)))
+    return reports.latest_arpmac(_latest_month(Telemetry.read(spark, data_dir, window)))
 
 
 def run_rate_grid(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Annual revenue under scenarios for the number of active customers and the revenue per customer."""
-    return reports.run_rate_grid(_closing_months(Telemetry.read(spark, data_dir, window)))
+    return reports.run_rate_grid(_latest_month(Telemetry.read(spark, data_dir, window)))
 
 
-def _closing_months(game: Telemetry) -> DataFrame:
-    return reports.closing_months(game.sessions, game.revenue_by_day, game.lifetime_dates)
+def _latest_month(game: Telemetry) -> DataFrame:
+    return reports.latest_month(game.sessions, game.revenue_by_day, game.lifetime_dates)

@@ -5,7 +5,11 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Segment:
-    """An audience, and the words from which its output columns are named."""
+    """An audience, and the words from which its output columns are named.
+
+    For users, `counted` gives weekly_active_users, `is_in` is_active_today, `was_in` was_active_last_week,
+    `first_in` first_user_active_in_month, and `initials` mau_incr.
+    """
 
     name: str
     counted: str

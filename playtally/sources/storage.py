@@ -8,6 +8,7 @@ stopped job only leaves behind a folder that nothing points to.
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
@@ -23,6 +24,8 @@ T = TypeVar("T")
 
 _SETTINGS_FILE = "_settings.json"
 
+log = logging.getLogger(__name__)
+
 
 class SettingsChangedError(ValueError):
     """A job was asked to continue tables that were begun with other settings."""
@@ -134,11 +137,12 @@ class CommitLog:
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield an empty path under `folder`. If the block completes, that path replaces the one published before."""
-    log = CommitLog(spark, folder)
-    number, _ = log.latest()
+    commits = CommitLog(spark, folder)
+    number, _ = commits.latest()
     name = unique_name()
     yield f"{folder}/{name}"
-    log.add(number + 1, {"current": name})
+    commits.add(number + 1, {"current": name})
+    log.info("published %s/%s", folder, name)
 
 
 def published(spark: SparkSession, folder: str) -> str | None:

@@ -5,6 +5,7 @@ Plain Parquet has no MERGE. This module supplies that one thing with ordinary Sp
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -16,6 +17,8 @@ from playtally.functions import dates
 from playtally.functions.expressions import exprs
 from playtally.sources.storage import CommitLog, Folder, cached, unique_name
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class _Commit:
@@ -67,7 +70,7 @@ class StoredTable:
         self._month = f"trunc({dated_by}, 'month')" if dated_by else dates.literal(date(1970, 1, 1))
         self._spread_by = ["stored_month"] if dated_by and gather_months else []
         self._most_layers = most_layers
-        self._log = CommitLog(spark, folder)
+        self._commits = CommitLog(spark, folder)
 
     @property
     def months(self) -> list[date]:
@@ -125,7 +128,8 @@ class StoredTable:
         if batch is not None:
             commit.add_batch(batch)
         commit.notes.update(notes or {})
-        self._log.add(commit.number, asdict(commit))
+        self._commits.add(commit.number, asdict(commit))
+        log.info("%s: commit %d wrote to %d months", self._folder, commit.number, len(commit.written))
         self._fold_crowded_months()
 
     def write_changes(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
@@ -162,7 +166,7 @@ class StoredTable:
             commit.number += 1
             folded = self._write_layer(self.read(map(date.fromisoformat, crowded)), commit.number)
             commit.layers.update({month: [layer] for month, layer in folded.items()})
-            self._log.add(commit.number, asdict(commit))
+            self._commits.add(commit.number, asdict(commit))
 
     def _write_layer(self, rows: DataFrame, commit: int) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new layer's name under each of its months."""
@@ -178,7 +182,7 @@ class StoredTable:
         return dict.fromkeys(self._months_in(layer), layer)
 
     def _latest(self) -> _Commit:
-        _, entry = self._log.latest()
+        _, entry = self._commits.latest()
         return _Commit(**entry)
 
     def _months_in(self, layer: str) -> list[str]:

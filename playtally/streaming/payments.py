@@ -44,8 +44,6 @@ class CheckoutIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         game = self.feed.snapshot()
         with cached(outside_senders(rows, game.players)) as outsiders:
-            # Counting fills the cache, after which Spark knows whether these are few enough to broadcast.
-            outsiders.count()
             judged = checkout_outcomes(rows, outsiders, game.tables["credit_prices"], game.window, game.rules)
             # Only the quarantine needs the headers, which are most of a message's size.
             with cached(judged.withColumn("headers", F.expr("IF(outcome = 'counted', NULL, headers)"))) as messages:

@@ -7,6 +7,7 @@ import pytest
 
 from playtally import CheckoutRules, RegularRules, ReportingWindow, Tables, Telemetry
 from playtally.operators import calendars, cohorts, daily, history, ledger, purchasing, reports, revenue, sessions
+from playtally.operators.summary import summary_kpis
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from tests.comparing import assert_same_rows, by_key
 from tests.datasets import PRICES, checkout, days_from, millis, session, write_tables
@@ -185,8 +186,16 @@ def test_the_latest_month_is_that_of_a_players_last_session_or_payment(game_of,
         checkouts=[checkout(stranger, later), *([checkout(4, paid_on)] if paid_on else [])],
         lifetime_revenue=[(account, LONG_AGO) for account in (1, 2, 3)],
     )
-    months = reports.closing_months(game.sessions, game.revenue_by_day, game.lifetime_dates)
-    assert_same_rows(reports.latest_arpmac(months), [latest])
+    month = reports.latest_month(game.sessions, game.revenue_by_day, game.lifetime_dates)
+    assert_same_rows(reports.latest_arpmac(month), [latest])
+
+
+@pytest.mark.parametrize("days_before_payment, peak", [(1, 0), (0, -5), (-1, -5)])
+def test_a_month_of_losses_peaks_at_zero_only_if_someone_played_before_them(game_of, days_before_payment, peak):
+    played = [session(1, DAY - timedelta(days=days_before_payment))]
+    game = game_of(sessions=played, checkouts=[checkout(2, DAY)], credit_prices=[(500, Decimal(-5))])
+    assert reports.latest_month(game.sessions, game.revenue_by_day, game.lifetime_dates).first().monthly_revenue == peak
+    assert reports.monthly_rollup(summary_kpis(game.daily_kpis())).first().monthly_revenue == peak
 
 
 def test_a_redelivery_is_no_second_purchase_of_a_starter_bundle(game_of):

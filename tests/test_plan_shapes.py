@@ -104,7 +104,7 @@ def test_the_window_and_the_column_list_reach_the_scans(cluster, flooded_dir):
 
 
 @pytest.mark.parametrize("name", ["latest_arpmac", "run_rate_grid"])
-def test_the_month_of_the_last_payment_reaches_the_session_scan(cluster, flooded_dir, name):
+def test_sessions_before_the_month_of_the_last_payment_are_dropped_first(cluster, flooded_dir, name):
     plan = explained(LAZY_QUERIES[name](cluster, flooded_dir), "simple")
     assert re.search(r"FileScan.*DataFilters: .*session_start#\d+ >= \w*Subquery.*sessions\.parquet", plan)
 
@@ -127,7 +127,9 @@ def test_each_task_passes_on_only_its_own_leaders(cluster, flooded_dir, name):
     assert re.search("WindowGroupLimit.*Partial", explained(LAZY_QUERIES[name](cluster, flooded_dir), "simple"))
 
 
-def test_a_small_lookup_is_broadcast(cluster, flooded_dir):
+@pytest.mark.parametrize("limit_bytes", [joins.BROADCAST_LIMIT_BYTES, -1], ids=["by size", "by count"])
+def test_a_small_lookup_is_broadcast(cluster, flooded_dir, monkeypatch, limit_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit_bytes)
     plan = explained(preparation.priced_checkouts(cluster, flooded_dir), "simple")
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
@@ -136,6 +138,7 @@ class TestLookupsTooLargeToBroadcast:
     @pytest.fixture(autouse=True)
     def _nothing_is_small(self, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_ROWS", -1)
         monkeypatch.setattr(joins, "HOT_KEYS", 3)
 
     @pytest.mark.parametrize("flooding_key", ["7", "NULL"])
