@@ -29,14 +29,17 @@ class AccountDayTable(StoredTable):
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "BIGINT"):
         schema = _PANEL_SCHEMA.format(id_type=id_type)
-        super().__init__(spark, folder, schema, ["metric_date", "account_id"], dated_by="metric_date")
+        keys = ["metric_date", "account_id"]
+        super().__init__(spark, folder, schema, keys, dated_by="metric_date", gather_months=False)
 
     def add(self, ledger: DataFrame, batch: int) -> None:
         """Merge in the ledger of one batch of log rows, however old they are. A batch number counts only once.
 
-        Only the months that the batch touches are read, and only its account-days are written.
+        Only the months that the batch touches are read, and only its account-days are written. The months are
+        gathered before they are unfolded into days, which is a far smaller shuffle.
         """
-        self.merge(account_day_state(ledger).selectExpr("*", f"{batch} AS last_batch"), _COMBINED_DAY, batch)
+        days = account_day_state(ledger.hint("rebalance", "month"))
+        self.merge(days.selectExpr("*", f"{batch} AS last_batch"), _COMBINED_DAY, batch)
 
 
 class PlayedMonthTable(StoredTable):

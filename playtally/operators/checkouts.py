@@ -18,9 +18,6 @@ BUNDLE = "coalesce(premium_credit, 0)"
 # The provider as reports name it; null if it is blank.
 PROVIDER = "nullif(lower(trim(provider)), '')"
 
-# Headers whose values, but not keys, compare without regard to case.
-_CASELESS = "ARRAY<STRUCT<key: STRING, value: STRING COLLATE UTF8_LCASE>>"
-
 
 def state_in(states: Sequence[str]) -> str:
     return f"request_state IN ({', '.join(map(quoted, states))})" if states else "false"
@@ -30,18 +27,16 @@ def message_tests(rules: CheckoutRules = CHECKOUT_RULES) -> dict[str, str]:
     """What a message must satisfy to be a real purchase, in order, keyed by what its failure is called.
 
     A test that comes out null has failed. A header that cannot be ruled out as a test marker, because it or its
-    key or value is null, rejects the message. Headers are compared as whole structs: a lambda over them would
-    take the filter out of generated code.
+    key or value is null, therefore rejects the message.
     """
-    markers = [quoted(marker.lower()) for marker in rules.test_markers]
-    suspect_keys, suspect_values = (quoted(rules.environment_header), "NULL"), (*markers, "NULL")
-    suspect = ", ".join(f"({key}, {value})" for key in suspect_keys for value in suspect_values)
+    markers = f"array({', '.join(quoted(marker.lower()) for marker in rules.test_markers)})"
     from_player = f"struct({quoted(rules.producer_header)} AS key, {quoted(rules.producer)} AS value)"
+    harmless = f"header.key != {quoted(rules.environment_header)} OR NOT array_contains({markers}, lower(header.value))"
     return {
         "not_successful": state_in(rules.paid_states),
         "wrong_producer": f"array_contains(headers, {from_player})",
-        "test_environment": f"NOT arrays_overlap(headers::{_CASELESS}, array({suspect})::{_CASELESS})",
-        "test_provider": f"array_contains(array({', '.join(markers)}), lower(provider)) IS NOT TRUE",
+        "test_environment": f"forall(headers, header -> {harmless})",
+        "test_provider": f"array_contains({markers}, lower(provider)) IS NOT TRUE",
     }
 
 

@@ -50,7 +50,7 @@ class StoredTable:
     A commit writes only the rows it is given, as a new layer of the months they fall in, and records its batch
     number in the same atomic step. A month is folded into one layer once it has more than `most_layers`.
     Keys must not be null, and a row must never move to another month. Without keys the table only grows.
-    Turn `gather_months` off if every write falls in a single month; its rows are then spread evenly.
+    Rows are shuffled by month to give few files; with `gather_months` off they are written as they are partitioned.
     """
 
     def __init__(
@@ -68,7 +68,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._month = f"trunc({dated_by}, 'month')" if dated_by else dates.literal(date(1970, 1, 1))
-        self._spread_by = ["stored_month"] if dated_by and gather_months else []
+        self._gather_months = gather_months and dated_by is not None
         self._most_layers = most_layers
         self._commits = CommitLog(spark, folder)
 
@@ -172,13 +172,11 @@ class StoredTable:
         """Write rows where no reader looks yet, and return the new layer's name under each of its months."""
         layer = unique_name()
         typed = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema)
-        (
-            rows.selectExpr(*typed, f"{commit}L AS commit", f"{self._month} AS stored_month")
+        rows = rows.selectExpr(*typed, f"{commit}L AS commit", f"{self._month} AS stored_month")
+        if self._gather_months:
             # Rebalancing gives a small month one file and splits a large one over many tasks.
-            .hint("rebalance", *self._spread_by)
-            .write.partitionBy("stored_month")
-            .parquet(f"{self._folder}/layers/{layer}")
-        )
+            rows = rows.hint("rebalance", "stored_month")
+        rows.write.partitionBy("stored_month").parquet(f"{self._folder}/layers/{layer}")
         return dict.fromkeys(self._months_in(layer), layer)
 
     def _latest(self) -> _Commit:
