@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import plans
@@ -21,7 +22,7 @@ from playtally.operators.daily import Basis
 from playtally.session import build_session, size_shuffles
 from playtally.settings import LAUNCH_DATE, ReportingWindow, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
-from playtally.sources.storage import SettingsChangedError
+from playtally.sources.storage import SettingsChangedError, pin_settings
 from playtally.sources.tables import Tables, check_files
 from playtally.streaming.activity import AccountDays, PeriodActives, RegularStatus
 from playtally.streaming.base import Feed
@@ -56,8 +57,11 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the inputs are unfit to report on, or do not fit the output folder."""
-    options = _parser().parse_args(arguments)
+    """Run one command. The exit status is 1 if the inputs are missing or unfit, or do not fit the output folder."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.end < options.start:
+        parser.error(f"--end {options.end} is before --start {options.start}")
     if options.command == "list":
         for name, query in ready_made_queries().items():
             print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
@@ -70,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         tables = _checked_tables(spark, options)
         size_shuffles(spark, tables)
         result = options.run(spark, Telemetry(tables, ReportingWindow(options.start, options.end)), options)
-    except (SchemaError, RepeatedKeyError, SettingsChangedError) as problem:
+    except (AnalysisException, SchemaError, RepeatedKeyError, SettingsChangedError) as problem:
         print(f"playtally: {problem}", file=sys.stderr)
         return 1
     if options.save:
@@ -112,6 +116,7 @@ def _backfill(spark: SparkSession, game: Telemetry, options: argparse.Namespace)
 
 def _upsert(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> None:
     """Merge one batch of newly landed log rows into the stored account-day table."""
+    pin_settings(spark, options.output_dir, window=game.window, rules=game.rules)
     batch = game.landed(options.landed_after, options.landed_through)
     AccountDayTable(spark, options.output_dir, game.tables.id_type).add(batch.ledger, options.batch)
 
@@ -195,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command(_backfill, inputs, output, start, end)
     backfill.add_argument("--stop-after", help="stop once this day's month is stored", **_DAY)
 
-    upsert = command(_upsert, inputs, output, start, end)
+    # The next two see each row only once, so their window has no end that could cut one off.
+    upsert = command(_upsert, inputs, output, start)
     upsert.add_argument("--batch", type=int, required=True, help="the batch's number; a repeated one is skipped")
     upsert.add_argument("--landed-after", **_DAY)
     upsert.add_argument("--landed-through", **_DAY)

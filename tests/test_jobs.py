@@ -259,3 +259,11 @@ class TestCommandLine:
     def test_unfit_inputs_give_a_failing_status(self, run, tmp_path):
         add_file(tmp_path / "in", "accounts", [(1, True, TUE)])
         assert "repeated keys in accounts" in run("validate", status=1)
+
+    def test_a_missing_table_is_named(self, tmp_path, capsys):
+        assert cli.main(["report", "--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"]) == 1
+        assert "accounts.parquet" in capsys.readouterr().err
+
+    def test_a_reversed_window_is_a_usage_error(self, run):
+        with pytest.raises(SystemExit, match="2"):
+            run("report", "--start", str(WED), "--end", str(MON))
