@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.functions.dates import GRAINS
 from playtally.jobs.report_run import run_reports
-from playtally.operators import reports
+from playtally.operators import daily, reports
+from playtally.operators.summary import retention_rates
 from playtally.plans.kpis import summary_kpis
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder
@@ -19,7 +21,8 @@ def kpi_report_run(
 
 def retention_series(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Customer and payer retention by day, week and month, in long form."""
-    return reports.retention_series(summary_kpis(spark, data_dir, window))
+    counts = daily.returning(Telemetry.read(spark, data_dir, window).ledger, *GRAINS)
+    return reports.retention_series(retention_rates(counts))
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -44,7 +47,9 @@ def payer_conversion(spark: SparkSession, data_dir: str, window: ReportingWindow
 
 def cohort_conversion(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The share of each daily cohort that paid in its first week."""
-    return reports.cohort_conversion(summary_kpis(spark, data_dir, window))
+    game = Telemetry.read(spark, data_dir, window)
+    cohorts = game.cohorts.withColumnRenamed("cohort_date", "metric_date")
+    return reports.cohort_conversion(cohorts.join(daily.reporting_calendar(game.log_ledger), "metric_date"))
 
 
 def customer_share(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
