@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -36,13 +35,14 @@ def unique_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir`. Only a session on a single machine may leave that setting out."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="playtally-")
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new folder that every executor can reach: under `parent`, else `spark.checkpoint.dir`, else the warehouse."""
+    shared = (
+        parent
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{shared.rstrip('/')}/{purpose}-{unique_name()}"
 
 
@@ -76,6 +76,11 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same to a reader that has none of Spark's settings."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the path is a folder, as opposed to a file or nothing."""
         return self._files.isDirectory(self._path)
