@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _TRAINING_TOKENS = 64
-_BLOCK_TOKENS = 48
+_BLOCK_TOKENS = 192
 
 
 @dataclass(frozen=True)

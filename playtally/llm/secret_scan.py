@@ -14,6 +14,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,9 @@ from playtally.llm.secret_features import FEATURE_COUNT, tokenize
 
 # Each kind's pattern, whose group is the secret, and the least length of that group.
 PATTERNS = {
-    "assign": (
-        re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""),
-        12,
-    ),
-    "access": (re.compile("(AKIA[A-Z0-9]+)"), 18),
-    "hex": (re.compile("([0-9a-f]{16,})"), 16),
+    "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12),
+    "access": ("(AKIA[A-Z0-9]+)", 18),
+    "hex": ("([0-9a-f]{16,})", 16),
 }
 TAGGED = "tagged"
 
@@ -86,21 +84,21 @@ def redact_secrets(docs: DataFrame, tagger: Crf, placeholder: str = "[SECRET]")
     return docs.withColumn("text", without_secrets("text"))
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost, non-overlapping matches of each kind that are long enough."""
-    return [
-        (kind, *found.span(1))
-        for kind, (pattern, least) in PATTERNS.items()
-        for found in pattern.finditer(text)
-        if len(found[1]) >= least
-    ]
+def pattern_spans(texts: list[str]) -> list[list[Span]]:
+    """Each text's leftmost, non-overlapping matches of each kind that are long enough, in order."""
+    spans, column = [[] for _ in texts], pa.array(texts, pa.large_string())
+    for kind, (pattern, least) in PATTERNS.items():
+        # Arrow's automaton cannot give positions, but rules out a text many times faster than `re`.
+        for number in np.flatnonzero(pc.match_substring_regex(column, pattern)):
+            matches = re.finditer(pattern, texts[number], re.ASCII)
+            spans[number] += [(kind, *found.span(1)) for found in matches if len(found[1]) >= least]
+    return [sorted(found, key=_start) for found in spans]
 
 
 def scan(texts: list[str], tagger: Crf) -> list[list[Span]]:
     """Each text's pattern matches, and the tagged spans that no single match contains."""
     results = []
-    for text, tagged in zip(texts, _tagged_spans(texts, tagger)):
-        matches = sorted(pattern_spans(text), key=_start)
+    for matches, tagged in zip(pattern_spans(texts), _tagged_spans(texts, tagger)):
         reach = [0, *accumulate((end for _, _, end in matches), max)]
         added = [span for span in tagged if span[2] > reach[bisect_right(matches, span[1], key=_start)]]
         results.append(sorted(matches + added, key=_start))
@@ -108,11 +106,11 @@ def scan(texts: list[str], tagger: Crf) -> list[list[Span]]:
 
 
 def _train(excerpts: list[str], random: Random) -> Crf:
-    texts, inserted = zip(*(with_insertion(excerpt, random) for excerpt in excerpts))
-    tokens = tokenize(list(texts))
+    texts, inserted = map(list, zip(*(with_insertion(excerpt, random) for excerpt in excerpts)))
+    tokens = tokenize(texts)
     tags = np.full(len(tokens.starts), OUTSIDE)
-    for text, spans, origin in zip(texts, inserted, tokens.origins):
-        for start, end in _united([*spans, *(span[1:] for span in pattern_spans(text))]):
+    for matches, spans, origin in zip(pattern_spans(texts), inserted, tokens.origins):
+        for start, end in _united([*spans, *(span[1:] for span in matches)]):
             first, last = tokens.ends.searchsorted(origin + start, "right"), tokens.starts.searchsorted(origin + end)
             tags[first], tags[first + 1 : last] = BEGIN, INSIDE
     return fit_crf(tokens.features, tags, (FEATURE_COUNT, 3))

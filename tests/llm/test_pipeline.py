@@ -58,7 +58,7 @@ def test_the_whole_run_leaves_a_clean_mix(spark, medium_dir):
     assert len({simhash.fingerprint(text.encode(), 3) for text in texts.values()}) == len(texts)
     items = sample_rows(medium_dir, "benchmark", "item_id", "text")
     assert not any(hit for _, _, hit, _ in plain_contamination(texts.items(), items))
-    assert not any(map(secret_scan.pattern_spans, texts.values()))
+    assert not any(secret_scan.pattern_spans(list(texts.values())))
 
     mixed_from = max(Path(spark.conf.get("spark.checkpoint.dir")).glob("secret_scan-*"))
     words = sum(len(row.text.split()) for row in spark.read.parquet(str(mixed_from)).collect())

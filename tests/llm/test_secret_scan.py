@@ -32,7 +32,7 @@ def path_score(scores, transitions, path):
     return sum(emitted[tag] + transitions[before, tag] for emitted, before, tag in zip(scores, [0, *path], path))
 
 
-@pytest.mark.parametrize("tokens", [1, 47, 48, 49, 500])
+@pytest.mark.parametrize("tokens", [1, 191, 192, 193, 2000])
 def test_blocked_viterbi_finds_the_best_path(tokens):
     random = np.random.default_rng(tokens)
     scores, transitions = random.normal(size=(tokens, 3)), 2 * random.normal(size=(3, 3))
