@@ -3,22 +3,20 @@
 import argparse
 import inspect
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally import plans
 from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.quarantine import RepeatedKeyError, validate_rows
 from playtally.jobs.refresh import DailyKpiTable
 from playtally.jobs.report_run import publish_to_sql, store_reports
 from playtally.operators.daily import Basis
+from playtally.queries import ready_made_queries, run_query
 from playtally.session import build_session, size_shuffles
 from playtally.settings import LAUNCH_DATE, ReportingWindow, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
@@ -45,23 +43,14 @@ STREAM_JOBS = {
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of `playtally.plans`, by name."""
-    names = (module.name for module in pkgutil.iter_modules(plans.__path__) if not module.name.endswith("_sql"))
-    return {
-        name: function
-        for module in (import_module(f"{plans.__name__}.{name}") for name in names)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the inputs are missing or unfit, or do not fit the output folder."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.end < options.start:
         parser.error(f"--end {options.end} is before --start {options.start}")
+    if options.command == "query" and options.table and options.name.startswith("stream_"):
+        parser.error(f"{options.name} follows log files, so it needs --data-dir")
     if options.command == "list":
         for name, query in ready_made_queries().items():
             print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
@@ -136,10 +125,7 @@ def _sql(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> D
 
 def _query(spark: SparkSession, game: Telemetry, options: argparse.Namespace) -> DataFrame:
     """Run any ready-made query, models included."""
-    query = ready_made_queries()[options.name]
-    offered = {"window": game.window, "output_dir": options.output_dir}
-    accepted = inspect.signature(query).parameters
-    return query(spark, options.data_dir, **{name: value for name, value in offered.items() if name in accepted})
+    return run_query(spark, options.name, options.data_dir or dict(options.table), game.window, options.output_dir)
 
 
 def _catalog_name(text: str) -> tuple[str, str]:
@@ -213,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(_sql, inputs, start, end, basis, save)
     sql.add_argument("statement")
 
-    query = command(_query, files, start, end, save)
+    query = command(_query, inputs, start, end, save)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="a name shown by `list`")
     query.add_argument("--output-dir", help="folder for what the query stores, if not a new one")
     return parser

@@ -24,9 +24,6 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """
     if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES or lookup.count() <= BROADCAST_LIMIT_ROWS:
         return rows.join(F.broadcast(lookup), key, "left")
-    if rows.isStreaming:
-        # The keys of a stream cannot be ranked ahead of time, but the size of a micro-batch bounds their rows.
-        return rows.join(lookup, key, "left")
 
     ranked = rows.groupBy(F.col(key).alias("hot_key")).count().orderBy(F.desc("count"), "hot_key")
     hot_keys, is_hot = F.broadcast(ranked.limit(HOT_KEYS).select("hot_key")), F.expr(f"{key} <=> hot_key")

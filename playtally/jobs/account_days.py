@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.functions.dates import DAY
 from playtally.operators.ledger import account_day_state
 from playtally.sources.stored_table import StoredTable
 
@@ -30,12 +31,12 @@ class AccountDayTable(StoredTable):
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "BIGINT"):
         schema = _PANEL_SCHEMA.format(id_type=id_type)
         keys = ["metric_date", "account_id"]
-        super().__init__(spark, folder, schema, keys, dated_by="metric_date", gather_months=False)
+        super().__init__(spark, folder, schema, keys, dated_by="metric_date", grain=DAY, gather=False)
 
     def add(self, ledger: DataFrame, batch: int) -> None:
         """Merge in the ledger of one batch of log rows, however old they are. A batch number counts only once.
 
-        Only the months that the batch touches are read, and only its account-days are written. The months are
+        Only the days that the batch touches are read, and only its account-days are written. The months are
         gathered before they are unfolded into days, which is a far smaller shuffle.
         """
         days = account_day_state(ledger.hint("rebalance", "month"))

@@ -44,8 +44,8 @@ class KpiBackfill:
         pin_settings(self._spark, self._folder, window=self._game.window, rules=self._game.rules)
         staged = side_by_side(self._spark, self._stage, self._inputs)
         run_number = self._days.notes.get("run_number", 0) + 1
-        wanted = [month for month in self._staged["ledger"].months if month <= (stop_after or month)]
-        missing = sorted(set(wanted) - set(self._days.months))
+        wanted = [month for month in self._staged["ledger"].periods if month <= (stop_after or month)]
+        missing = sorted(set(wanted) - set(self._days.periods))
         for first in range(0, len(missing), months_per_commit):
             months = missing[first : first + months_per_commit]
             last_day = months[-1].replace(day=calendar.monthrange(months[-1].year, months[-1].month)[1])

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import audits, validation
 from playtally.sources.exports import in_order
+from playtally.sources.schemas import LANDING_COLUMNS
 from playtally.sources.storage import publishing, require_published, stored
-from playtally.sources.tables import Tables, check_files
+from playtally.sources.tables import Source, Tables, check_files
 from playtally.telemetry import Telemetry
 
 
@@ -17,10 +18,11 @@ class RepeatedKeyError(ValueError):
         self.report = report
 
 
-def validate_inputs(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Pass the tables under `data_dir` to `validate_rows`, or raise `SchemaError` before any row is read."""
-    check_files(spark, data_dir)
-    return validate_rows(Tables.from_files(spark, data_dir), output_dir)
+def validate_inputs(spark: SparkSession, data: Source, output_dir: str) -> DataFrame:
+    """Pass the tables in `data` to `validate_rows`. Files of another schema raise `SchemaError` before any is read."""
+    if isinstance(data, str):
+        check_files(spark, data)
+    return validate_rows(Tables.open(spark, data), output_dir)
 
 
 def validate_rows(tables: Tables, output_dir: str) -> DataFrame:
@@ -29,9 +31,14 @@ def validate_rows(tables: Tables, output_dir: str) -> DataFrame:
     Raises `RepeatedKeyError` once the findings are stored.
     """
     with publishing(tables["accounts"].sparkSession, output_dir) as folder:
-        unknown = stored(validation.unknown_accounts(tables), f"{folder}/unknown_accounts")
-        found = stored(validation.violations(tables, unknown), f"{folder}/quarantine")
-        report = stored(in_order(validation.validation_report(tables, found)), f"{folder}/report")
+        census = stored(validation.log_census(tables), f"{folder}/census")
+        unknown = stored(validation.unknown_accounts(tables, census), f"{folder}/unknown_accounts")
+        suspects = {
+            log: stored(validation.suspect_rows(log, tables, census, unknown), f"{folder}/suspect_{log}")
+            for log in LANDING_COLUMNS
+        }
+        found = stored(validation.violations(tables, suspects, unknown), f"{folder}/quarantine")
+        report = stored(in_order(validation.validation_report(tables, census, found)), f"{folder}/report")
     failed = report.where("rule = 'repeated_key' AND bad_rows > 0").collect()
     if failed:
         raise RepeatedKeyError([row.table_name for row in failed], report)

@@ -1,20 +1,67 @@
 """The scheduled refresh of the stored daily KPI table."""
 
+import json
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions import dates
 from playtally.jobs.account_days import BundleCountTable, PlayedMonthTable
-from playtally.operators.checkouts import bundle_counts, payment_days_from_counts, valid_checkouts
+from playtally.operators.accounts import cohort_members, only_players
+from playtally.operators.changes import accounts_that_differ, net_totals
+from playtally.operators.checkouts import bundle_counts, payment_days_from_counts, revenue_by_day, valid_checkouts
+from playtally.operators.cohorts import cohort_rollup
+from playtally.operators.daily import kpi_counts, kpis_from_counts
+from playtally.operators.ledger import build_ledger
 from playtally.operators.sessions import dated_sessions, played_months, played_through
-from playtally.settings import utc_today
+from playtally.settings import ReportingWindow, utc_today
 from playtally.sources.exports import in_order
 from playtally.sources.schemas import LANDING_COLUMNS
-from playtally.sources.storage import pin_settings, published, publishing, require_published, side_by_side
+from playtally.sources.storage import (
+    Folder,
+    pin_settings,
+    published,
+    publishing,
+    require_published,
+    side_by_side,
+    stored,
+)
 from playtally.sources.stored_table import StoredTable
 from playtally.telemetry import Telemetry
 
+_RUN_FILE = "_run.json"
+
+
+@dataclass(frozen=True)
+class _Run:
+    """What a refresh worked from: its window, its copies of players and prices, and the version of each digest."""
+
+    window: ReportingWindow
+    players: DataFrame
+    prices: DataFrame
+    digests: dict[str, StoredTable]
+    versions: dict[str, int]
+
+    def rows(self, log: str, months: list[date] | None = None) -> DataFrame:
+        """The part of a log's digest that lay in the window."""
+        rows = self.digests[log].read(months, self.versions[log])
+        if log == "sessions":
+            return played_through(rows, self.window.end)
+        return rows.where(dates.within("event_date", self.window))
+
+    def tallies(self, accounts: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The three tables by day that the KPIs follow from, over all accounts or the given ones."""
+        inputs = (self.rows("sessions"), self.rows("checkouts"), self.players)
+        played, bundles, players = (rows if accounts is None else only_players(rows, accounts) for rows in inputs)
+        payments = payment_days_from_counts(bundles, self.prices)
+        return {
+            "counts": kpi_counts(build_ledger(played, payments, players)),
+            "revenue": revenue_by_day(only_players(payments, players)),
+            "cohorts": cohort_rollup(cohort_members(players, self.window), payments),
+        }
+
 
 class DailyKpiTable:
     """The daily KPIs, advanced from one run date to the next.
@@ -27,44 +74,70 @@ class DailyKpiTable:
     def __init__(self, spark: SparkSession, folder: str, overlap_days: int = 1):
         self._spark = spark
         self._folder = folder
-        self._days = f"{folder}/days"
+        self._runs = f"{folder}/runs"
         self._overlap_days = overlap_days
 
     def refresh(self, game: Telemetry) -> None:
         """Bring the table up to the end of `game`'s window, which is the run date.
 
-        Only the rows that have landed since the last run are added to stored digests of the two logs. The KPIs
-        of all days are then worked out from those, because a late row or a corrected account or price can change
-        a day of any age. The earlier table stays current until the merged one is complete.
+        The rows that have landed since the last run are added to stored digests of the two logs. Every figure is
+        a sum over accounts, so only the accounts with new rows or corrected dates or flags are worked out, as they
+        were and as they are, and the difference is applied. After a change of prices all accounts are.
+        The earlier table stays current until the merged one is complete.
         """
         pin_settings(self._spark, self._folder, start=game.window.start, rules=game.rules)
-        updates = {"played_months": self._updated_played_months, "payment_days": self._updated_payment_days}
-        digests = side_by_side(self._spark, lambda name: updates[name](game), updates)
-        fresh = game.with_digests(**digests).daily_kpis()
-        run_date = dates.literal(game.window.end)
-        if published(self._spark, self._days):
-            merged = _merged(self.read(), fresh, run_date)
-        else:
-            merged = fresh.selectExpr("*", "'inserted' AS merge_action", f"{run_date} AS run_date")
-        with publishing(self._spark, self._days) as path:
-            in_order(merged).write.parquet(path)
+        digests = side_by_side(self._spark, lambda log: self._updated_digest(game, log), LANDING_COLUMNS)
+        versions = {log: digest.version for log, digest in digests.items()}
+        earlier, run_date = published(self._spark, self._runs), dates.literal(game.window.end)
+        with publishing(self._spark, self._runs) as folder:
+            Folder(self._spark, folder).create(_RUN_FILE, json.dumps({"end": str(game.window.end), **versions}))
+            players = stored(game.lifetime_dates, f"{folder}/players")
+            prices = stored(game.tables["credit_prices"], f"{folder}/prices")
+            tallies = self._tallies(_Run(game.window, players, prices, digests, versions), folder, earlier)
+            tallies = side_by_side(self._spark, lambda name: stored(tallies[name], f"{folder}/{name}"), tallies)
+            fresh = kpis_from_counts(**tallies)
+            if earlier:
+                merged = _merged(self.read(), fresh, run_date)
+            else:
+                merged = fresh.selectExpr("*", "'inserted' AS merge_action", f"{run_date} AS run_date")
+            in_order(merged).write.parquet(f"{folder}/days")
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(require_published(self._spark, self._days))
-
-    def _updated_played_months(self, game: Telemetry) -> DataFrame:
+        return self._spark.read.parquet(f"{require_published(self._spark, self._runs)}/days")
+
+    def recomputed_accounts(self) -> DataFrame:
+        """The account_id of those whom the latest refresh worked out again."""
+        folder = require_published(self._spark, self._runs)
+        table = "changed" if Folder(self._spark, folder).has("changed") else "players"
+        return self._spark.read.parquet(f"{folder}/{table}").select("account_id")
+
+    def _tallies(self, now: _Run, folder: str, earlier: str | None) -> dict[str, DataFrame]:
+        if earlier is None:
+            return now.tallies()
+
+        def kept(table: str) -> DataFrame:
+            return self._spark.read.parquet(f"{earlier}/{table}")
+
+        versions = json.loads(Folder(self._spark, earlier).read(_RUN_FILE))
+        window = now.window.ending(date.fromisoformat(versions.pop("end")))
+        then = replace(now, window=window, players=kept("players"), prices=kept("prices"), versions=versions)
+        if not then.prices.subtract(now.prices).union(now.prices.subtract(then.prices)).isEmpty():
+            return now.tallies()
+        changed = stored(_changed_accounts(then, now), f"{folder}/changed")
+        old, new = then.tallies(changed), now.tallies(changed)
+        return {name: net_totals([kept(name), new[name]], [old[name]], new[name].columns[:1]) for name in new}
+
+    def _updated_digest(self, game: Telemetry, log: str) -> StoredTable:
         """Sessions dated after the run are digested too, so the landing date alone says what is new."""
-        digest = PlayedMonthTable(self._spark, f"{self._folder}/played_months", game.tables.id_type)
-        new = dated_sessions(self._newly_landed(game, "sessions", digest), game.window.ending(date.max))
-        digest.add(played_months(new), notes=_progress(game))
-        return played_through(digest.read(), game.window.end)
-
-    def _updated_payment_days(self, game: Telemetry) -> DataFrame:
-        digest = BundleCountTable(self._spark, f"{self._folder}/bundle_counts", game.tables.id_type)
-        new = valid_checkouts(self._newly_landed(game, "checkouts", digest), game.window, game.rules)
-        digest.write(bundle_counts(new), notes=_progress(game))
-        counts = digest.read().where(dates.within("event_date", game.window))
-        return payment_days_from_counts(counts, game.tables["credit_prices"])
+        if log == "sessions":
+            digest = PlayedMonthTable(self._spark, f"{self._folder}/played_months", game.tables.id_type)
+            new = dated_sessions(self._newly_landed(game, log, digest), game.window.ending(date.max))
+            digest.add(played_months(new), notes=_progress(game))
+        else:
+            digest = BundleCountTable(self._spark, f"{self._folder}/bundle_counts", game.tables.id_type)
+            new = valid_checkouts(self._newly_landed(game, log, digest), game.window, game.rules)
+            digest.write(bundle_counts(new), notes=_progress(game))
+        return digest
 
     def _newly_landed(self, game: Telemetry, log: str, digest: StoredTable) -> DataFrame:
         last_run, landed_on = digest.notes.get("landed_through"), LANDING_COLUMNS[log]
@@ -74,6 +147,16 @@ class DailyKpiTable:
         return game.tables[log].where(f"{landed_on} >= {since} OR {landed_on} IS NULL")
 
 
+def _changed_accounts(then: _Run, now: _Run) -> DataFrame:
+    """Only the months that were written since, or that the window's end has moved through, are compared."""
+    first, last = sorted((then.window.end, now.window.end))
+    pairs = [[run.players.selectExpr("*", f"first_login_dt <= DATE '{run.window.end}' AS due") for run in (then, now)]]
+    for log, digest in now.digests.items():
+        passed = [month for month in digest.periods if first.replace(day=1) <= month <= last]
+        pairs.append([run.rows(log, passed + digest.periods_changed_since(then.versions[log])) for run in (then, now)])
+    return reduce(DataFrame.union, (accounts_that_differ(*pair) for pair in pairs)).distinct()
+
+
 def _progress(game: Telemetry) -> dict[str, str]:
     return {"landed_through": str(min(game.window.end, utc_today()))}
 

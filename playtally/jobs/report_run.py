@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators import reports
 from playtally.operators.daily import Basis
 from playtally.operators.summary import summary_kpis
+from playtally.session import size_shuffles
 from playtally.settings import LAUNCH_DATE, ReportingWindow, utc_today
-from playtally.sources.exports import DAILY_VIEW, SUMMARY_VIEW, in_order, publish_view, read_csv, write_csv
+from playtally.sources.exports import (
+    DAILY_VIEW,
+    EXPORT_FILE,
+    SUMMARY_VIEW,
+    in_order,
+    publish_view,
+    read_csv,
+    update_latest,
+    write_csv,
+)
 from playtally.sources.storage import publishing, require_published, side_by_side, stored
-from playtally.sources.tables import check_files
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 CSV_OUTPUT = "export_csv"
@@ -20,15 +30,16 @@ _DATE_COLUMNS = ("metric_date", "cohort_date", "month")
 
 def run_reports(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     output_dir: str,
     start: date = LAUNCH_DATE,
     end: date | None = None,
     basis: Basis = Basis.OBSERVED,
 ) -> DataFrame:
-    """Check the tables under `data_dir` and pass them to `store_reports`. The window ends today by default."""
-    check_files(spark, data_dir)
-    return store_reports(Telemetry.read(spark, data_dir, ReportingWindow(start, end or utc_today())), output_dir, basis)
+    """Size the shuffles for the tables in `data` and pass them to `store_reports`. The window ends today by default."""
+    game = Telemetry.read(spark, data, ReportingWindow(start, end or utc_today()))
+    size_shuffles(spark, game.tables)
+    return store_reports(game, output_dir, basis)
 
 
 def store_reports(game: Telemetry, output_dir: str, basis: Basis = Basis.OBSERVED) -> DataFrame:
@@ -36,6 +47,7 @@ def store_reports(game: Telemetry, output_dir: str, basis: Basis = Basis.OBSERVE
 
     Only the daily table is computed from the logs; the summary comes from its stored copy and the rest from
     the stored summary. The nine replace those of an earlier run together, once all of them are written.
+    They are then copied to fixed files, `latest/<name>.parquet` and `latest/summary_kpis.csv`.
     """
     spark = game.players.sparkSession
     with publishing(spark, output_dir) as folder:
@@ -61,6 +73,8 @@ def store_reports(game: Telemetry, output_dir: str, basis: Basis = Basis.OBSERVE
         }
         outputs = {"daily_kpis": daily, "summary_kpis": summary}
         outputs |= side_by_side(spark, lambda name: store(name, derived[name]), derived)
+    for name in outputs:
+        update_latest(spark, f"{folder}/{name}", output_dir, EXPORT_FILE if name == CSV_OUTPUT else f"{name}.parquet")
     return reduce(DataFrame.union, (_describe(name, rows) for name, rows in outputs.items()))
 
 

@@ -31,9 +31,9 @@ CHURN = Regression(
 )
 
 
-def training_dates(cut_off: date, snapshots: int = 8) -> list[date]:
-    """Earlier dates, one horizon apart, whose outcomes are all known on `cut_off`."""
-    return [cut_off - timedelta(days=HORIZON_DAYS * back) for back in range(1, snapshots + 1)]
+def training_dates(start: date, cut_off: date) -> list[date]:
+    """All dates from `start` on that lie whole horizons before `cut_off`, so every day before it is in one outcome."""
+    return [cut_off - timedelta(days=back) for back in range(HORIZON_DAYS, (cut_off - start).days + 1, HORIZON_DAYS)]
 
 
 def snapshots(ledger: DataFrame, as_of: Sequence[date]) -> DataFrame:

@@ -4,11 +4,20 @@ The KPIs count paid messages alone. These operators show what is lost before and
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions import dates
 from playtally.functions.dates import MONTH
 from playtally.functions.expressions import count_where, exprs, money_sum, quoted, ratio
-from playtally.operators.checkouts import BUNDLE, PROVIDER, attributed, message_tests, priced_checkouts, state_in
+from playtally.operators.checkouts import (
+    BUNDLE,
+    LIKELY_TIME,
+    PROVIDER,
+    attributed,
+    message_tests,
+    priced_checkouts,
+    state_in,
+)
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 
 
@@ -18,14 +27,17 @@ def purchase_attempts(
     """One row per account and attempt, from the window's messages that pass every test but that of their state.
 
     The attempt header ties messages together; without it, timestamp and bundle must agree. `amount` is what was
-    paid, or else the list price.
+    paid, or else the list price. Messages are dated by `LIKELY_TIME`, so a wrong clock puts none into 1970.
     """
     tests = [passed for failure, passed in message_tests(rules).items() if failure != "not_successful"]
     messages = checkouts.where(" AND ".join([dates.within("event_date", window), *tests]))
     header = f"array_min(filter(headers, header -> header.key = {quoted(rules.attempt_header)}).value)"
     is_paid = state_in(rules.paid_states)
+    is_known = state_in(rules.paid_states + rules.pending_states + rules.failed_states + rules.refund_states)
     return (
         attributed(priced_checkouts(messages, credit_prices))
+        .withColumn("happened_at", F.expr(LIKELY_TIME))
+        .withColumn("metric_date", F.expr(dates.epoch_day("happened_at")))
         .groupBy(*exprs("account_id", f"coalesce({header}, concat_ws('/', event_timestamp, {BUNDLE})) AS attempt"))
         .agg(
             *exprs(
@@ -35,16 +47,21 @@ def purchase_attempts(
                 f"min(IF({is_paid}, metric_date, NULL)) AS paid_on",
                 f"min(IF({state_in(rules.failed_states)}, metric_date, NULL)) AS failed_on",
                 f"min(IF({state_in(rules.refund_states)}, metric_date, NULL)) AS refunded_on",
+                f"bool_or(({is_known}) IS NOT TRUE) AS has_unknown_state",
             )
         )
     )
 
 
 def attempt_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per month and provider: how many attempts were paid, failed or never finished, and the unpaid list value.
+    """Per month and provider: how many attempts were paid, failed or left pending, and the unpaid list value.
 
+    An attempt that is neither paid nor failed is `unrecognised` if a message of it has a null or unlisted state,
+    such as a misspelt success. Nobody can say that its money was lost, so its value is shown apart.
     An attempt that is known only by its refund was made before the window or lost, and is left out.
     """
+    is_open = "paid_on IS NULL AND failed_on IS NULL"
+    is_unrecognised = f"({is_open} AND has_unknown_state)"
     return (
         attempts.where("paid_on IS NOT NULL OR refunded_on IS NULL")
         .groupBy(*exprs(f"{MONTH.start('started_on')} AS month", "provider"))
@@ -53,9 +70,11 @@ def attempt_outcomes(attempts: DataFrame) -> DataFrame:
                 "count(*) AS attempts",
                 "count(paid_on) AS paid",
                 f"{count_where('paid_on IS NULL AND failed_on IS NOT NULL')} AS failed",
-                f"{count_where('paid_on IS NULL AND failed_on IS NULL')} AS unfinished",
+                f"{count_where(f'{is_open} AND NOT has_unknown_state')} AS unfinished",
+                f"{count_where(is_unrecognised)} AS unrecognised",
                 f"{ratio('count(paid_on)', 'count(*)')} AS success_rate",
-                f"{money_sum('amount', 'paid_on IS NULL')} AS unpaid_value",
+                f"{money_sum('amount', f'paid_on IS NULL AND NOT {is_unrecognised}')} AS unpaid_value",
+                f"{money_sum('amount', is_unrecognised)} AS unrecognised_value",
             )
         )
     )

@@ -19,6 +19,18 @@ BUNDLE = "coalesce(premium_credit, 0)"
 PROVIDER = "nullif(lower(trim(provider)), '')"
 
 
+def _if_plausible(millis: str) -> str:
+    return f"IF(datediff(event_date, {dates.epoch_day(millis)}) BETWEEN -7 AND 366, {millis}, NULL)"
+
+
+# When a checkout most likely happened, in epoch milliseconds. A message is filed within a year after that, or a few
+# days before. A timestamp that does not fit is tried as seconds, and failing that gives way to the filing date.
+LIKELY_TIME = (
+    f"coalesce({_if_plausible('event_timestamp')}, {_if_plausible('try_multiply(event_timestamp, 1000)')}, "
+    f"unix_date(event_date) * {dates.MILLIS_PER_DAY}L)"
+)
+
+
 def state_in(states: Sequence[str]) -> str:
     return f"request_state IN ({', '.join(map(quoted, states))})" if states else "false"
 
@@ -59,6 +71,11 @@ def priced_checkouts(checkouts: DataFrame, credit_prices: DataFrame) -> DataFram
     )
 
 
+def priced_events(events: DataFrame, credit_prices: DataFrame) -> DataFrame:
+    amount = f"IF(is_session, NULL, {money('dollar_amount')}) AS amount"
+    return _with_dollar_amount(events, credit_prices).selectExpr(*events.columns, amount)
+
+
 def _with_dollar_amount(rows: DataFrame, credit_prices: DataFrame) -> DataFrame:
     prices = credit_prices.selectExpr("premium_credit AS bundle", "dollar_amount")
     return look_up(rows.selectExpr("*", f"{BUNDLE} AS bundle"), prices, "bundle")

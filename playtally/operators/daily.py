@@ -90,15 +90,9 @@ def _period_regulars(rules: RegularRules) -> dict[str, str]:
     }
 
 
-def count_by_day(days: DataFrame, conditions: Mapping[str, str], sketch_bits: int | None = None) -> DataFrame:
+def count_by_day(days: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     """Per metric_date of the account-days in `days`: the accounts that meet each condition."""
-
-    def accounts(condition: str) -> str:
-        if sketch_bits is None:
-            return count_where(condition)
-        return f"theta_sketch_estimate(theta_sketch_agg(account_id, {sketch_bits}) FILTER (WHERE {condition}))"
-
-    counts = (f"{accounts(condition)} AS {name}" for name, condition in conditions.items())
+    counts = (f"{count_where(condition)} AS {name}" for name, condition in conditions.items())
     return days.groupBy("metric_date").agg(*exprs(*counts))
 
 
@@ -202,27 +196,43 @@ def daily_kpis(
     cohorts: DataFrame,
     basis: Basis = Basis.OBSERVED,
     rules: RegularRules = REGULAR_RULES,
-    sketch_bits: int | None = None,
     only: ReportingWindow | None = None,
 ) -> DataFrame:
     """Every measure of this module in one pass, with the day's rows of `revenue_by_day` and `cohort_rollup`.
 
-    With `sketch_bits`, accounts are counted by Theta sketches, to a relative standard error of 2 ** (-bits / 2).
     With `only`, just those days are worked out, each still against the whole history in the ledger.
     """
-    regulars = _rolling_regulars(rules, basis) | _period_regulars(rules)
-    conditions = _NEW_CUSTOMERS | _entrants(*GRAINS) | regulars
+    days = _timeline_around(ledger, only) if only else tl.timeline(ledger)
+    table = kpis_from_counts(count_by_day(days, _kpi_conditions(basis, rules)), revenue, cohorts, basis, rules)
+    return table.where(within("metric_date", only)) if only else table
+
+
+def kpi_counts(ledger: DataFrame, basis: Basis = Basis.OBSERVED, rules: RegularRules = REGULAR_RULES) -> DataFrame:
+    """Each day's accounts, and the counts behind its KPIs. Those of separate sets of accounts add up."""
+    return count_by_day(tl.timeline(ledger), {"accounts": "true", **_kpi_conditions(basis, rules)})
+
+
+def _kpi_conditions(basis: Basis, rules: RegularRules) -> dict[str, str]:
+    conditions = _NEW_CUSTOMERS | _entrants(*GRAINS) | _rolling_regulars(rules, basis) | _period_regulars(rules)
     for grain in GRAINS:
         conditions |= _returning(grain, basis)
-    days = _timeline_around(ledger, only) if only else tl.timeline(ledger)
-    daily = count_by_day(days, conditions, sketch_bits)
+    return conditions
+
+
+def kpis_from_counts(
+    counts: DataFrame,
+    revenue: DataFrame,
+    cohorts: DataFrame,
+    basis: Basis = Basis.OBSERVED,
+    rules: RegularRules = REGULAR_RULES,
+) -> DataFrame:
+    """The daily KPI table from `kpi_counts`, `revenue_by_day` and `cohort_rollup`, which all have a row per day."""
+    daily, regulars = counts, _rolling_regulars(rules, basis) | _period_regulars(rules)
     for grain in GRAINS:
         if basis is Basis.CALENDAR:
             daily = _on_calendar_basis(daily, grain)
         if grain is not DAY:
             daily = _with_actives_to_date(daily, grain)
-    if only:
-        daily = daily.where(within("metric_date", only))
 
     triple = (active_column, prior_column, returning_column)
     daily = daily.join(revenue, "metric_date", "left")

@@ -42,7 +42,7 @@ def session_ledger(played: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def ledger_from_events(events: DataFrame, players: DataFrame) -> DataFrame:
-    """The ledger of `Telemetry.events` rows, for when the two logs cannot be read apart, as in a micro-batch."""
+    """The ledger of priced `Telemetry.events`, for when the two logs cannot be read apart, as in a micro-batch."""
     return _from_entries(ledger_entries(events), players)
 
 
@@ -55,7 +55,7 @@ def ledger_from_panel(panel: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def ledger_entries(events: DataFrame, *keys: str) -> DataFrame:
-    """Reduce `Telemetry.events` to the entries that a ledger row is made of, kept apart by any further `keys`.
+    """Reduce priced `Telemetry.events` to the entries that a ledger row is made of, kept apart by further `keys`.
 
     An account's month has one entry for its sessions, where paid_day is 0, and one for each day of the month with
     a payment. Each has the mask of its `days`, its revenue and transactions, and the latest landed_on.

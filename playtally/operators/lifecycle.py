@@ -20,6 +20,11 @@ STATES = (*(segment.name for segment in _RANKED_SEGMENTS), "lapsed")
 # A player who has been away for this many days at the window's end is taken to have quit.
 QUIET_DAYS = 30
 
+_BY_MONTH = "PARTITION BY account_id ORDER BY month"
+_EARLIER_MONTHS = f"{_BY_MONTH} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# On an account-day that knows the last active day of earlier months as played_before: the active day before it.
+_LAST_PLAYED = f"coalesce({masks.last_date(masks.before('user_days', 'day_in_month'))}, played_before)"
+
 
 def growth_accounting(ledger: DataFrame, window: ReportingWindow) -> DataFrame:
     """Split each week's and month's audience into first seen, retained and resurrected, and count who left.
@@ -130,20 +135,17 @@ def _runs(played: DataFrame) -> DataFrame:
 
     `pause` counts the idle days before the run. A run without any continues a streak of an earlier month.
     """
-    by_month = "PARTITION BY account_id ORDER BY month"
-    earlier_months = f"{by_month} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     streak_starts = "run_starts & ~IF(played_before = date_sub(month, 1), 1L, 0L)"
     months = played.selectExpr(
         "*",
         "user_days & ~(user_days << 1) AS run_starts",
-        f"lag({masks.last_date('user_days')}) OVER ({by_month}) AS played_before",
-    ).selectExpr("*", f"max({masks.last_date(streak_starts)}) OVER ({earlier_months}) AS earlier_streak_start")
+        f"lag({masks.last_date('user_days')}) OVER ({_BY_MONTH}) AS played_before",
+    ).selectExpr("*", f"max({masks.last_date(streak_starts)}) OVER ({_EARLIER_MONTHS}) AS earlier_streak_start")
 
     run_length = masks.first(masks.onward("~user_days", "day_in_month"))
-    last_played = f"coalesce({masks.last_date(masks.before('user_days', 'day_in_month'))}, played_before)"
     return (
         each_day(months, "run_starts")
-        .selectExpr("*", f"datediff(metric_date, {last_played}) - 1 AS pause")
+        .selectExpr("*", f"datediff(metric_date, {_LAST_PLAYED}) - 1 AS pause")
         .selectExpr(
             "account_id",
             "metric_date AS run_start",
@@ -155,14 +157,15 @@ def _runs(played: DataFrame) -> DataFrame:
 
 
 def comebacks(ledger: DataFrame, window: ReportingWindow, quiet_days: int = QUIET_DAYS) -> DataFrame:
-    """Per week: the players who play again after `quiet_days` or more without a trace, and whether it lasts.
+    """Per week: the players who play again after `quiet_days` or more without a session, and whether it lasts.
 
     `stayed` counts those who play on another of the seven days from their return, and `paid` those who pay in
     them. Returns whose seven days reach beyond the window are left out.
     """
+    played_before = f"max({masks.last_date('user_days')}) OVER ({_EARLIER_MONTHS}) AS played_before"
     return (
-        tl.timeline(ledger)
-        .selectExpr("*", f"datediff(metric_date, {tl.last_seen()}) - 1 AS days_away")
+        tl.timeline(ledger.selectExpr("*", played_before))
+        .selectExpr("*", f"datediff(metric_date, {_LAST_PLAYED}) - 1 AS days_away")
         .where(f"days_away >= {quiet_days} AND {tl.is_in_so_far(USER, DAY)}")
         .where(f"metric_date <= {dates.literal(window.days_before_end(6))}")
         .groupBy(F.expr(f"{tl.period_start(WEEK)} AS week_start"))

@@ -7,7 +7,7 @@ from playtally.functions import dates, masks
 from playtally.functions.dates import MONTH
 from playtally.functions.expressions import count_where, exprs, money, money_sum, ratio
 from playtally.operators.accounts import only_players
-from playtally.operators.checkouts import BUNDLE
+from playtally.operators.checkouts import BUNDLE, LIKELY_TIME
 from playtally.settings import REGULAR_RULES, RegularRules, ReportingWindow
 
 _COHORT_MONTH = f"{MONTH.start('cohort_date')} AS cohort_month"
@@ -174,23 +174,24 @@ def vintage_mix(ledger: DataFrame) -> DataFrame:
 def starter_bundles(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """By the bundle that cohort members first paid for: how many buy again, buy a dearer one, and spend in all.
 
-    Of several bundles bought in the same millisecond the smallest is the first. A redelivery is no second
-    purchase, but adds revenue as it does in the daily table.
+    Purchases are ordered by `LIKELY_TIME`, and of several in the same millisecond the smallest bundle is the first.
+    A redelivery is no second purchase, but adds revenue as it does in the daily table.
     """
+    stamps = ("min(event_timestamp) AS least_stamp", "max(event_timestamp) AS greatest_stamp")
     per_bundle = (
         purchases.where("amount > 0")
         .groupBy("account_id", F.expr(f"{BUNDLE} AS bundle"), F.expr("amount AS price"))
-        .agg(*exprs("min(event_timestamp) AS first_at", "max(event_timestamp) AS last_at", "sum(amount) AS revenue"))
+        .agg(*exprs(f"min({LIKELY_TIME}) AS first_at", *stamps, "sum(amount) AS revenue"))
     )
     per_buyer = exprs(
         "min(struct(first_at, bundle, price)) AS starter",
-        "max(last_at) AS last_at",
+        "min(least_stamp) < max(greatest_stamp) AS has_bought_again",
         "max(price) AS highest_price",
         "sum(revenue) AS revenue",
     )
     per_starter = exprs(
         "count(*) AS buyers",
-        f"{count_where('last_at > starter.first_at')} AS bought_again",
+        f"{count_where('has_bought_again')} AS bought_again",
         f"{count_where('highest_price > starter.price')} AS traded_up",
         f"{money_sum('revenue')} AS revenue",
     )

@@ -50,6 +50,27 @@ def monthly_audience(ledger: DataFrame) -> DataFrame:
     )
 
 
+def monthly_funnel(ledger: DataFrame, new_users: DataFrame) -> DataFrame:
+    """The four counts of `monthly_rollup` that `conversion_report` needs, without unfolding the ledger into days.
+
+    As in the daily table, the `new_users` of a day on which nobody is present are left out.
+    """
+    first_purchase = f"IF({MONTH.start('first_purchase_date')} = month, {masks.of_day('first_purchase_date')}, 0L)"
+    counts = {
+        "monthly_new_customers": f"present_days & {first_purchase}",
+        "monthly_payers": "payer_days",
+        "monthly_active_users": "user_days",
+    }
+    totals = (f"{count_where(f'({days}) != 0')} AS {name}" for name, days in counts.items())
+    months = ledger.groupBy("month").agg(*exprs("bit_or(present_days) AS reported", *totals))
+    is_reported = masks.holds("reported", "dayofmonth(metric_date) - 1")
+    return (
+        months.join(new_users.selectExpr("*", f"{MONTH.start('metric_date')} AS month"), "month", "left")
+        .groupBy("month", *counts)
+        .agg(F.expr(f"sum(new_users) FILTER (WHERE {is_reported}) AS monthly_new_users"))
+    )
+
+
 def latest_month(sessions: DataFrame, revenue: DataFrame, players: DataFrame) -> DataFrame:
     """The active customers and revenue of `monthly_rollup`'s last row, for `latest_arpmac` and `run_rate_grid`.
 

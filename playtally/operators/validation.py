@@ -1,13 +1,15 @@
 """Row-level rules for the five raw tables."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.expressions import each_of, one_row_each, quoted
+from playtally.functions import masks
+from playtally.functions.expressions import count_sum, each_of, one_row_each, quoted
 from playtally.functions.joins import look_up
-from playtally.sources.schemas import UNIQUE_KEYS
+from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS, UNIQUE_KEYS
 from playtally.sources.tables import Tables
 
 
@@ -36,52 +38,103 @@ RULES = {
     "lifetime_revenue": {**_REPEATED_KEY, **_UNKNOWN_ACCOUNT, "undated": _all_copies_if("first_spend_dt IS NULL")},
 }
 
+# The bitmap of repeated hashes has this many rows of 64 bits, which bounds its broadcast.
+REPEAT_SLOTS = 2**22
+
 _LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def unknown_accounts(tables: Tables) -> DataFrame:
+def log_census(tables: Tables) -> DataFrame:
+    """From one scan of each log: its `rows` per account_id, and per row_hash where several rows have that hash."""
+
+    def census(log: str) -> DataFrame:
+        keys = [{"account_id": "account_id", "row_hash": "NULL"}, {"account_id": "NULL", "row_hash": _row_hash(log)}]
+        counted = tables[log].selectExpr(one_row_each(keys)).groupBy("account_id", "row_hash").count()
+        return counted.where("row_hash IS NULL OR count > 1").selectExpr(f"'{log}' AS table_name", "*")
+
+    return reduce(DataFrame.union, map(census, LANDING_COLUMNS)).withColumnRenamed("count", "rows")
+
+
+def unknown_accounts(tables: Tables, census: DataFrame) -> DataFrame:
     """(account_id, referring_rows) of the accounts that other tables refer to but `accounts` does not list."""
-    referring = (tables[table].select("account_id") for table, rules in RULES.items() if "unknown_account" in rules)
-    ids = reduce(DataFrame.union, referring).where("account_id IS NOT NULL")
-    counted = ids.groupBy("account_id").agg(F.expr("count(*) AS referring_rows"))
+    referring = census.select("account_id", "rows").union(tables["lifetime_revenue"].selectExpr("account_id", "1L"))
+    counted = referring.where("account_id IS NOT NULL").groupBy("account_id").agg(F.expr("sum(rows) AS referring_rows"))
     return counted.join(tables["accounts"], "account_id", "left_anti")
 
 
-def violations(tables: Tables, unknown: DataFrame) -> DataFrame:
-    """(table_name, rule, record, bad_rows): each distinct offending row as JSON, and how often it offends.
+def suspect_rows(log: str, tables: Tables, census: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The rows of a log that break a rule on their own or `may_repeat`, picked out in the scan.
 
-    Copies are counted instead of listed, so a row delivered a billion times stays one record. `unknown` is the
-    result of `unknown_accounts`. Store it first: if it then proves small, no log is shuffled to meet it.
+    Repeated hashes are marked in a bitmap of fixed size. The fuller it is, the more rows are compared in vain.
     """
-    marks = unknown.selectExpr("account_id", "true AS is_unknown")
-    return reduce(DataFrame.unionByName, (_table_violations(table, tables, marks) for table in RULES))
+    slot, bit = f"pmod(row_hash, {REPEAT_SLOTS}) AS slot", masks.only("int(shiftright(row_hash, 58))")
+    hashes = census.where(f"table_name = '{log}' AND row_hash IS NOT NULL")
+    bitmap = hashes.groupBy(F.expr(slot)).agg(F.expr(f"bit_or({bit}) AS marks"))
+    hashed = tables[log].selectExpr("*", f"{_row_hash(log)} AS row_hash").selectExpr("*", slot)
+    marked = hashed.join(F.broadcast(bitmap), "slot", "left").selectExpr(
+        *SCHEMAS[log].names, f"coalesce(marks & {bit} != 0, false) AS may_repeat", "1L AS copies"
+    )
+    return _with_unknown(marked, unknown).where(f"may_repeat OR {_breaks_a_rule(log)}")
 
 
-def _table_violations(table: str, tables: Tables, unknown: DataFrame) -> DataFrame:
-    rows = tables[table]
-    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    if table in UNIQUE_KEYS:
-        same_key = f"PARTITION BY {UNIQUE_KEYS[table]} ORDER BY {', '.join(rows.columns)}"
-        distinct = distinct.selectExpr("*", f"row_number() OVER ({same_key}) = 1 AS is_first_of_key")
-    if "unknown_account" in RULES[table]:
-        distinct = look_up(distinct, unknown, "account_id")
-    counts = RULES[table]
-    return (
-        distinct.where(" OR ".join(f"{bad_rows} > 0" for bad_rows in counts.values()))
-        .withColumn("record", F.to_json(F.struct(*rows.columns), _LOSSLESS_JSON))
-        .selectExpr("record", one_row_each({"rule": quoted(rule), "bad_rows": bad} for rule, bad in counts.items()))
-        .where("bad_rows > 0")
-        .selectExpr(f"'{table}' AS table_name", "rule", "record", "bad_rows")
-    )
+def violations(tables: Tables, suspects: Mapping[str, DataFrame], unknown: DataFrame) -> DataFrame:
+    """(table_name, rule, record, bad_rows): each distinct offending row as JSON, and how often it offends.
+
+    Copies are counted instead of listed, so a row delivered a billion times stays one record. `suspects` has the
+    stored `suspect_rows` of each log, of which only those that may repeat are shuffled.
+    """
+    distinct = {log: _distinct_log_rows(rows) for log, rows in suspects.items()}
+    distinct |= {table: _distinct_keyed_rows(table, tables[table], unknown) for table in UNIQUE_KEYS}
+    return reduce(DataFrame.unionByName, (_table_violations(table, rows) for table, rows in distinct.items()))
 
 
-def validation_report(tables: Tables, found: DataFrame) -> DataFrame:
+def validation_report(tables: Tables, census: DataFrame, found: DataFrame) -> DataFrame:
     """One row per table and rule, with the table's size and the bad rows among the `violations` found."""
+
+    def size(table: str) -> DataFrame:
+        if table in UNIQUE_KEYS:
+            return tables[table].selectExpr("count(*) AS total_rows")
+        by_account = census.where(f"table_name = '{table}' AND row_hash IS NULL")
+        return by_account.selectExpr(f"{count_sum('rows')} AS total_rows")
+
     sizes = (
-        tables[table]
-        .selectExpr("count(*) AS total_rows")
-        .selectExpr(f"'{table}' AS table_name", f"{each_of(map(quoted, rules))} AS rule", "total_rows")
+        size(table).selectExpr(f"'{table}' AS table_name", f"{each_of(map(quoted, rules))} AS rule", "total_rows")
         for table, rules in RULES.items()
     )
     broken = found.groupBy("table_name", "rule").agg(F.expr("sum(bad_rows) AS bad_rows"))
     return reduce(DataFrame.unionByName, sizes).join(broken, ["table_name", "rule"], "left").fillna(0, ["bad_rows"])
+
+
+def _row_hash(log: str) -> str:
+    return f"xxhash64({', '.join(SCHEMAS[log].names)})"
+
+
+def _breaks_a_rule(table: str) -> str:
+    return " OR ".join(f"{bad_rows} > 0" for bad_rows in RULES[table].values())
+
+
+def _with_unknown(rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    return look_up(rows, unknown.selectExpr("account_id", "true AS is_unknown"), "account_id")
+
+
+def _distinct_log_rows(suspects: DataFrame) -> DataFrame:
+    alike = suspects.where("may_repeat").groupBy(suspects.drop("copies").columns).agg(F.expr("count(*) AS copies"))
+    return suspects.where("NOT may_repeat").unionByName(alike)
+
+
+def _distinct_keyed_rows(table: str, rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    same_key = f"PARTITION BY {UNIQUE_KEYS[table]} ORDER BY {', '.join(rows.columns)}"
+    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    ranked = distinct.selectExpr("*", f"row_number() OVER ({same_key}) = 1 AS is_first_of_key")
+    return _with_unknown(ranked, unknown) if "unknown_account" in RULES[table] else ranked
+
+
+def _table_violations(table: str, distinct: DataFrame) -> DataFrame:
+    each_rule = one_row_each({"rule": quoted(rule), "bad_rows": bad} for rule, bad in RULES[table].items())
+    return (
+        distinct.where(_breaks_a_rule(table))
+        .withColumn("record", F.to_json(F.struct(*SCHEMAS[table].names), _LOSSLESS_JSON))
+        .selectExpr("record", each_rule)
+        .where("bad_rows > 0")
+        .selectExpr(f"'{table}' AS table_name", "rule", "record", "bad_rows")
+    )

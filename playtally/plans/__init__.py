@@ -1,6 +1,6 @@
-"""Ready-made queries. Each is `f(spark, data_dir, window)` and returns a DataFrame.
+"""Ready-made queries. Each is `f(spark, data, window)` and returns a DataFrame.
 
-`data_dir` holds the five input tables as Parquet. Queries that store something take an `output_dir`, and use
-a new folder under `spark.checkpoint.dir` without one. Beside each module, `<module>_sql` states the same
-results in plain DuckDB SQL, which the tests compare them with.
+`data` is a folder with the five input tables as Parquet or, except for the streams, `Tables` from a catalog.
+Queries that store something take an `output_dir`, and use a new folder under `spark.checkpoint.dir` without one.
+Beside each module, `<module>_sql` states the same results in plain DuckDB SQL, which the tests compare them with.
 """

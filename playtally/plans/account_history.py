@@ -4,39 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import history
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
-def period_flags(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def period_flags(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Whether each player was a user, payer or customer in each week and month."""
-    return history.period_flags(Telemetry.read(spark, data_dir, window).ledger)
+    return history.period_flags(Telemetry.read(spark, data, window).ledger)
 
 
-def previous_day_flags(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def previous_day_flags(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each account-day with the segments of the account's previous appearance, and the gap since."""
-    return history.previous_day_flags(Telemetry.read(spark, data_dir, window).ledger)
+    return history.previous_day_flags(Telemetry.read(spark, data, window).ledger)
 
 
-def period_to_date_flags(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def period_to_date_flags(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each account-day with whether, and when, the account entered each segment that week and month."""
-    return history.period_to_date_flags(Telemetry.read(spark, data_dir, window).ledger)
+    return history.period_to_date_flags(Telemetry.read(spark, data, window).ledger)
 
 
-def first_seen_in_period(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def first_seen_in_period(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each account-day with the account's first day in each segment that week and month."""
-    return history.first_seen_in_period(Telemetry.read(spark, data_dir, window).ledger)
+    return history.first_seen_in_period(Telemetry.read(spark, data, window).ledger)
 
 
-def rolling_active_days(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def rolling_active_days(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each account-day with the active days among the last 7 and 30 appearances and calendar days."""
-    return history.rolling_active_days(Telemetry.read(spark, data_dir, window).ledger)
+    return history.rolling_active_days(Telemetry.read(spark, data, window).ledger)
 
 
-def period_active_days(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def period_active_days(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each account-day with the account's active days in the whole week and month."""
-    return history.period_active_days(Telemetry.read(spark, data_dir, window).ledger)
+    return history.period_active_days(Telemetry.read(spark, data, window).ledger)
 
 
-def prior_period_flags(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def prior_period_flags(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each account-day with the account's segments in the previous week and month."""
-    return history.prior_period_flags(Telemetry.read(spark, data_dir, window).ledger)
+    return history.prior_period_flags(Telemetry.read(spark, data, window).ledger)

@@ -5,33 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators import estimates, retention
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import publishing, scratch_folder, stored
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
 def actives_rollup_approx(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one small sketch per day and segment, and estimate every period's audience from those alone."""
     with publishing(spark, output_dir or scratch_folder(spark, "sketches")) as path:
-        sketches = stored(estimates.daily_sketches(Telemetry.read(spark, data_dir, window).ledger), path)
+        sketches = stored(estimates.daily_sketches(Telemetry.read(spark, data, window).ledger), path)
     return estimates.actives_rollup(sketches)
 
 
-def trailing_actives_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def trailing_actives_approx(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Active players over the trailing 7, 30, 60 and 90 days. An estimate would do, but exact is cheaper here."""
-    return retention.trailing_users(Telemetry.read(spark, data_dir, window).active_months, window)
+    return retention.trailing_users(Telemetry.read(spark, data, window).active_months, window)
 
 
-def month_overlap_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def month_overlap_approx(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The estimated number of each month's players who also play in each later month."""
-    return estimates.month_overlap(Telemetry.read(spark, data_dir, window).active_months, window)
+    return estimates.month_overlap(Telemetry.read(spark, data, window).active_months, window)
 
 
-def spend_quantiles_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def spend_quantiles_approx(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Quantiles of monthly spend per payer, which an average hides."""
-    return estimates.spend_quantiles(Telemetry.read(spark, data_dir, window).monthly_spend)
+    return estimates.spend_quantiles(Telemetry.read(spark, data, window).monthly_spend)
 
 
-def heavy_accounts_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def heavy_accounts_approx(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's ten accounts with the most sessions, to find shared or looping clients."""
-    return estimates.heavy_accounts(Telemetry.read(spark, data_dir, window).sessions)
+    return estimates.heavy_accounts(Telemetry.read(spark, data, window).sessions)

@@ -5,71 +5,74 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.functions.dates import GRAINS
 from playtally.jobs.report_run import run_reports
 from playtally.operators import daily, reports
+from playtally.operators.cohorts import new_users
 from playtally.operators.summary import retention_rates
 from playtally.plans.kpis import summary_kpis
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
 def kpi_report_run(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """Store the daily table, the summary, six reports and the CSV export; return each one's size and dates."""
-    return run_reports(spark, data_dir, output_dir or scratch_folder(spark, "reports"), window.start, window.end)
+    return run_reports(spark, data, output_dir or scratch_folder(spark, "reports"), window.start, window.end)
 
 
-def retention_series(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def retention_series(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Customer and payer retention by day, week and month, in long form."""
-    counts = daily.returning(Telemetry.read(spark, data_dir, window).ledger, *GRAINS)
+    counts = daily.returning(Telemetry.read(spark, data, window).ledger, *GRAINS)
     return reports.retention_series(retention_rates(counts))
 
 
-def monthly_rollup(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def monthly_rollup(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's new users, new customers, payers, users, customers and revenue."""
-    return reports.monthly_rollup(summary_kpis(spark, data_dir, window))
+    return reports.monthly_rollup(summary_kpis(spark, data, window))
 
 
-def conversion_report(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def conversion_report(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Both monthly conversion rates, with the counts they come from."""
-    return reports.conversion_report(monthly_rollup(spark, data_dir, window))
+    game = Telemetry.read(spark, data, window)
+    return reports.conversion_report(reports.monthly_funnel(game.ledger, new_users(game.members)))
 
 
-def first_time_conversion(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def first_time_conversion(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's new customers per new user."""
-    return conversion_report(spark, data_dir, window).select("month", "period_first_time_conversion")
+    return conversion_report(spark, data, window).select("month", "period_first_time_conversion")
 
 
-def payer_conversion(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def payer_conversion(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's payers per active user."""
-    return conversion_report(spark, data_dir, window).select("month", "monthly_conversion")
+    return conversion_report(spark, data, window).select("month", "monthly_conversion")
 
 
-def cohort_conversion(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def cohort_conversion(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The share of each daily cohort that paid in its first week."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     cohorts = game.cohorts.withColumnRenamed("cohort_date", "metric_date")
     return reports.cohort_conversion(cohorts.join(daily.reporting_calendar(game.log_ledger), "metric_date"))
 
 
-def customer_share(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def customer_share(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The share of each month's active players who have ever bought."""
-    return reports.customer_share(reports.monthly_audience(Telemetry.read(spark, data_dir, window).ledger))
+    return reports.customer_share(reports.monthly_audience(Telemetry.read(spark, data, window).ledger))
 
 
-def purchase_rate(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def purchase_rate(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's payers per active customer."""
-    return reports.purchase_rate(reports.monthly_audience(Telemetry.read(spark, data_dir, window).ledger))
+    return reports.purchase_rate(reports.monthly_audience(Telemetry.read(spark, data, window).ledger))
 
 
-def latest_arpmac(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def latest_arpmac(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The latest month's revenue per active customer."""
-    return reports.latest_arpmac(_latest_month(Telemetry.read(spark, data_dir, window)))
+    return reports.latest_arpmac(_latest_month(Telemetry.read(spark, data, window)))
 
 
-def run_rate_grid(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def run_rate_grid(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Annual revenue under scenarios for the number of active customers and the revenue per customer."""
-    return reports.run_rate_grid(_latest_month(Telemetry.read(spark, data_dir, window)))
+    return reports.run_rate_grid(_latest_month(Telemetry.read(spark, data, window)))
 
 
 def _latest_month(game: Telemetry) -> DataFrame:

@@ -2,54 +2,68 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import lifecycle, retention
+from playtally.operators import lifecycle, releases, retention, visits
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
-def calendar_retention(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def calendar_retention(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """True day, week and month retention of each segment, with lost players in the denominator."""
-    return retention.calendar_retention(Telemetry.read(spark, data_dir, window).ledger)
+    return retention.calendar_retention(Telemetry.read(spark, data, window).ledger)
 
 
-def trailing_actives(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def trailing_actives(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each segment's distinct accounts over the trailing 1, 7 and 30 days, and its stickiness."""
-    return retention.trailing_actives(Telemetry.read(spark, data_dir, window).ledger, window)
+    return retention.trailing_actives(Telemetry.read(spark, data, window).ledger, window)
 
 
-def cohort_day_retention(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def cohort_day_retention(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The share of each daily cohort that plays on, and on or after, days 1, 7, 30, 60 and 90."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return retention.cohort_day_retention(game.members, game.played_months, window)
 
 
-def cohort_retention_matrix(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def cohort_retention_matrix(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The weekly cohort triangle of users, payers and revenue."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return retention.cohort_retention_matrix(game.members, game.ledger, window)
 
 
-def growth_accounting(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def growth_accounting(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each week's and month's segments, explained as first seen, retained, resurrected and churned."""
-    return lifecycle.growth_accounting(Telemetry.read(spark, data_dir, window).ledger, window)
+    return lifecycle.growth_accounting(Telemetry.read(spark, data, window).ledger, window)
 
 
-def segment_transitions(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def segment_transitions(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Month-to-month flows of players between paying, active customer, free and lapsed."""
-    return lifecycle.segment_transitions(Telemetry.read(spark, data_dir, window).ledger, window)
+    return lifecycle.segment_transitions(Telemetry.read(spark, data, window).ledger, window)
 
 
-def activity_streaks(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def activity_streaks(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each player's runs of consecutive active days and longest break."""
-    return lifecycle.activity_streaks(Telemetry.read(spark, data_dir, window).active_months, window)
+    return lifecycle.activity_streaks(Telemetry.read(spark, data, window).active_months, window)
 
 
-def player_survival(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def player_survival(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Survival curves of the monthly cohorts, allowing for players who have not quit yet."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return lifecycle.survival_curves(lifecycle.lifetimes(game.members, game.sessions, window))
 
 
-def player_comebacks(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def player_comebacks(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per week, the players back after a month away and how many stay or pay, to assess updates and offers."""
-    return lifecycle.comebacks(Telemetry.read(spark, data_dir, window).log_ledger, window)
+    return lifecycle.comebacks(Telemetry.read(spark, data, window).log_ledger, window)
+
+
+def daily_visits(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """How often players really come to play each day, once their reconnects are merged into visits."""
+    game = Telemetry.read(spark, data, window)
+    return visits.daily_visits(game.sessions, game.players)
+
+
+def release_impact(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Audience and revenue in the two weeks before and after each release, as dated by the payment log."""
+    game = Telemetry.read(spark, data, window)
+    dated = releases.release_dates(game.tables["checkouts"], game.players, window, game.rules)
+    return releases.release_impact(dated, game.ledger, game.revenue_by_day, game.players, window)

@@ -4,7 +4,12 @@ from playtally.plans.kpis_sql import calendar_returning, over_one_panel
 from playtally.plans.preparation_sql import (
     ACCOUNT_DAY_STATE,
     ACTIVE_DAYS,
+    COUNTED_CHECKOUTS,
+    DATE_WINDOW,
     END,
+    FIRST_LOGINS,
+    IN_WINDOW,
+    IS_PLAYER,
     MEMBERS,
     MEMBERSHIPS,
     START,
@@ -158,7 +163,7 @@ PLAYER_COMEBACKS = with_tables(
     FROM around WHERE is_active_today AND days_away >= 30 AND metric_date + 6 <= {END} GROUP BY week_start
     """,
     around=f"""
-    SELECT *, metric_date - lag(metric_date) OVER week_ahead - 1 AS days_away,
+    SELECT *, metric_date - lag(IF(is_active_today, metric_date, NULL) IGNORE NULLS) OVER week_ahead - 1 AS days_away,
         sum(is_active_today::INT) OVER week_ahead AS days_played, bool_or(paid_today) OVER week_ahead AS has_paid
     FROM ({ACCOUNT_DAY_STATE})
     WINDOW week_ahead AS (
@@ -166,3 +171,56 @@ PLAYER_COMEBACKS = with_tables(
     )
     """,
 )
+
+DAILY_VISITS = with_tables(
+    """
+    SELECT metric_date, active_users, starts, count(size) AS visits, count(*) FILTER (size > 1) AS reconnected_visits,
+        coalesce(max(size), 0) AS most_starts, count(size) / active_users AS visits_per_user
+    FROM days LEFT JOIN runs USING (metric_date) GROUP BY metric_date, active_users, starts
+    """,
+    ticks=f"""
+    SELECT *, (session_start <= lag(session_start) OVER in_order + INTERVAL 30 MINUTES) IS NOT TRUE AS is_first
+    FROM (SELECT DISTINCT account_id, session_start FROM ({DATE_WINDOW}) WHERE {IS_PLAYER})
+    WINDOW in_order AS (PARTITION BY account_id ORDER BY session_start)
+    """,
+    days="""
+    SELECT session_start::DATE AS metric_date, count(DISTINCT account_id) AS active_users, count(*) AS starts
+    FROM ticks GROUP BY ALL
+    """,
+    runs="""
+    SELECT min(session_start)::DATE AS metric_date, count(*) AS size
+    FROM (SELECT *, sum(is_first::INT) OVER (PARTITION BY account_id ORDER BY session_start) AS visit FROM ticks)
+    GROUP BY account_id, visit
+    """,
+)
+
+RELEASE_IMPACT = with_tables(
+    f"""
+    SELECT release, measure, release_date,
+        coalesce(sum(value) FILTER (NOT is_after), 0)::DECIMAL(18, 2) AS before_value,
+        coalesce(sum(value) FILTER (is_after), 0)::DECIMAL(18, 2) AS after_value,
+        after_value::DOUBLE / nullif(before_value, 0) AS ratio,
+        release_date - 14 {IN_WINDOW} AND release_date + 13 {IN_WINDOW} AS is_complete
+    FROM (SELECT *, unnest(['users', 'customers', 'payers', 'revenue', 'new_users']) AS measure FROM releases)
+    LEFT JOIN figures USING (release, measure) GROUP BY release, measure, release_date
+    """,
+    releases=f"""
+    SELECT split_part(h.value, '.', 1) || '.' || split_part(h.value, '.', 2) AS release,
+        min(metric_date) AS release_date
+    FROM (SELECT metric_date, unnest(headers) AS h FROM ({COUNTED_CHECKOUTS}) WHERE metric_date {IN_WINDOW})
+    WHERE h.key = 'client_version' AND regexp_full_match(h.value, '[0-9]+[.][0-9]+[.][0-9]+') GROUP BY ALL
+    """,
+    figures=f"""
+    SELECT release, metric_date >= release_date AS is_after,
+        unnest(['users', 'customers', 'payers', 'revenue']) AS measure,
+        unnest([
+            count(DISTINCT account_id) FILTER (is_active_today),
+            count(DISTINCT account_id) FILTER (is_active_customer_today),
+            count(DISTINCT account_id) FILTER (paid_today),
+            sum(daily_revenue)
+        ]) AS value
+    FROM releases JOIN ({ACCOUNT_DAY_STATE}) ON metric_date - release_date BETWEEN -14 AND 13 GROUP BY release, is_after
+    UNION ALL SELECT release, first_login_dt >= release_date, 'new_users', count(*)
+    FROM releases JOIN ({FIRST_LOGINS}) ON first_login_dt - release_date BETWEEN -14 AND 13 GROUP BY ALL
+    """,
+)

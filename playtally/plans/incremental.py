@@ -14,12 +14,13 @@ from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
 def account_days_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     window: ReportingWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
     cuts: Sequence[date] = (date(2024, 12, 31), date(2025, 1, 8)),
@@ -30,7 +31,7 @@ def account_days_upsert(
     Batch n holds the rows that landed through the n-th of `cuts`, and one more batch holds the rest.
     `deliveries` is the order in which batches are submitted; one that is submitted again counts once.
     """
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     table = AccountDayTable(spark, output_dir or scratch_folder(spark, "account-days"))
     edges = [None, *cuts, None]
     for batch in deliveries:
@@ -40,13 +41,13 @@ def account_days_upsert(
 
 def daily_kpis_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     window: ReportingWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
     days_ago: int = 7,
 ) -> DataFrame:
     """Store the daily table as of `days_ago`, refresh it to the window's end, and return it with each day's fate."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     table = DailyKpiTable(spark, output_dir or scratch_folder(spark, "daily-kpis"))
     table.refresh(game.as_of(window.days_before_end(days_ago)))
     table.refresh(game)
@@ -55,13 +56,13 @@ def daily_kpis_refresh(
 
 def daily_kpis_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     window: ReportingWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
     pause_after: date = date(2024, 3, 31),
 ) -> DataFrame:
     """Backfill the daily table through the month of `pause_after`, resume for the rest, and return it."""
-    backfill = KpiBackfill(Telemetry.read(spark, data_dir, window), output_dir or scratch_folder(spark, "backfill"))
+    backfill = KpiBackfill(Telemetry.read(spark, data, window), output_dir or scratch_folder(spark, "backfill"))
     backfill.run(stop_after=pause_after)
     backfill.run()
     return backfill.read()

@@ -9,142 +9,145 @@ from playtally.operators.daily import Basis
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources import exports
 from playtally.sources.storage import publishing, scratch_folder
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
-# Counts in `daily_kpis_approx` are exact up to 1,024, with a relative standard error of 3.1% beyond.
-APPROX_SKETCH_BITS = 10
 
-
-def daily_table(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_table(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """One row per day with all 46 measures, as a lazy plan that publishes nothing."""
-    return Telemetry.read(spark, data_dir, window).daily_kpis()
+    return Telemetry.read(spark, data, window).daily_kpis()
 
 
-def daily_kpis(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_kpis(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The main job: compute `daily_table`, publish it to SQL as df_daily, and log its row count."""
-    table = exports.publish_view(daily_table(spark, data_dir, window), exports.DAILY_VIEW)
+    table = exports.publish_view(daily_table(spark, data, window), exports.DAILY_VIEW)
     exports.report_row_count(spark, exports.DAILY_VIEW)
     return table
 
 
-def daily_kpis_calendar(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_kpis_calendar(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """`daily_table` with real yesterdays, whole prior periods and rolling frames of calendar days."""
-    return Telemetry.read(spark, data_dir, window).daily_kpis(Basis.CALENDAR)
+    return Telemetry.read(spark, data, window).daily_kpis(Basis.CALENDAR)
+
 
+def daily_kpis_approx(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+    """`daily_table` for very large player bases, where an error in the distinct counts would be acceptable.
 
-def daily_kpis_approx(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
-    """`daily_table` with accounts counted by sketches. Money, transactions and cohorts stay exact."""
-    return Telemetry.read(spark, data_dir, window).daily_kpis(sketch_bits=APPROX_SKETCH_BITS)
+    None is made. An account has one row a day before anything is counted, and adding up rows is cheaper than any
+    sketch: a day's sketches are too large for a hash aggregate, which then falls back to sorting its input.
+    """
+    return daily_table(spark, data, window)
 
 
-def reporting_calendar(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def reporting_calendar(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The days that have a row in the daily table, with their week and month."""
-    return daily.reporting_calendar(Telemetry.read(spark, data_dir, window).ledger)
+    return daily.reporting_calendar(Telemetry.read(spark, data, window).ledger)
 
 
-def new_users(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def new_users(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Players by the day of their first login, including days on which nothing else happened."""
-    return cohorts.new_users(Telemetry.read(spark, data_dir, window).members)
+    return cohorts.new_users(Telemetry.read(spark, data, window).members)
 
 
-def daily_totals(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_totals(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each day's new customers, revenue, transactions, users, customers and payers."""
-    return Telemetry.read(spark, data_dir, window).daily_totals()
+    return Telemetry.read(spark, data, window).daily_totals()
 
 
-def new_customers(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def new_customers(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per day, the players who are present on the date of their first purchase."""
-    return daily_totals(spark, data_dir, window).select("metric_date", "new_customers")
+    return daily_totals(spark, data, window).select("metric_date", "new_customers")
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_revenue(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Revenue and transactions of every reported day."""
-    return daily_totals(spark, data_dir, window).select("metric_date", "daily_revenue", "daily_transactions")
+    return daily_totals(spark, data, window).select("metric_date", "daily_revenue", "daily_transactions")
 
 
-def daily_actives(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_actives(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Users, customers and payers of every reported day."""
-    return daily_totals(spark, data_dir, window).drop("new_customers", "daily_revenue", "daily_transactions")
+    return daily_totals(spark, data, window).drop("new_customers", "daily_revenue", "daily_transactions")
 
 
-def period_entrants(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def period_entrants(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per day, the accounts that enter each segment for the first time that week and month."""
-    return daily.period_entrants(Telemetry.read(spark, data_dir, window).ledger)
+    return daily.period_entrants(Telemetry.read(spark, data, window).ledger)
 
 
-def period_to_date_actives(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def period_to_date_actives(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Week-to-date and month-to-date distinct users, customers and payers, with each day's entrants."""
-    return daily.period_to_date_actives(Telemetry.read(spark, data_dir, window).ledger)
+    return daily.period_to_date_actives(Telemetry.read(spark, data, window).ledger)
 
 
-def returning_dod(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def returning_dod(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Of the accounts present each day: who was in a segment when last seen, and who is in it again."""
-    return daily.returning(Telemetry.read(spark, data_dir, window).ledger, DAY)
+    return daily.returning(Telemetry.read(spark, data, window).ledger, DAY)
 
 
-def returning_wow(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def returning_wow(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Of the accounts present each day: who was in a segment last week, and who has been this week too."""
-    return daily.returning(Telemetry.read(spark, data_dir, window).ledger, WEEK)
+    return daily.returning(Telemetry.read(spark, data, window).ledger, WEEK)
 
 
-def returning_mom(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def returning_mom(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Of the accounts present each day: who was in a segment last month, and who has been this month too."""
-    return daily.returning(Telemetry.read(spark, data_dir, window).ledger, MONTH)
+    return daily.returning(Telemetry.read(spark, data, window).ledger, MONTH)
 
 
-def rolling_regulars(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def rolling_regulars(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily counts of regulars, judged by their last 7 and 30 appearances."""
-    return daily.rolling_regulars(Telemetry.read(spark, data_dir, window).ledger)
+    return daily.rolling_regulars(Telemetry.read(spark, data, window).ledger)
 
 
-def period_regulars(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def period_regulars(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Daily counts of players who are regulars over the whole week or month."""
-    return daily.period_regulars(Telemetry.read(spark, data_dir, window).ledger)
+    return daily.period_regulars(Telemetry.read(spark, data, window).ledger)
 
 
-def cohort_accounts(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def cohort_accounts(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Whether and how much each new player paid within 1, 7, 30, 60 and 90 days."""
-    return Telemetry.read(spark, data_dir, window).cohort_accounts
+    return Telemetry.read(spark, data, window).cohort_accounts
 
 
-def cohort_rollup(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def cohort_rollup(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each daily cohort's size, with its converters and revenue at those five horizons."""
-    return Telemetry.read(spark, data_dir, window).cohorts
+    return Telemetry.read(spark, data, window).cohorts
 
 
-def retention_rates(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def retention_rates(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each day's nine retention rates: three segments by day, week and month."""
-    return summary.retention_rates(daily_table(spark, data_dir, window)).select("metric_date", *summary.RATES)
+    return summary.retention_rates(daily_table(spark, data, window)).select("metric_date", *summary.RATES)
 
 
-def month_to_date_totals(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def month_to_date_totals(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """New users, new customers and revenue from the first of the month to each day."""
-    totals = summary.month_to_date_totals(daily_table(spark, data_dir, window))
+    totals = summary.month_to_date_totals(daily_table(spark, data, window))
     return totals.select("metric_date", *summary.MONTH_TO_DATE)
 
 
-def summary_kpis(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def summary_kpis(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The 62-column dashboard table: `daily_table` with period keys, rates and month-to-date totals."""
-    return summary.summary_kpis(daily_table(spark, data_dir, window))
+    return summary.summary_kpis(daily_table(spark, data, window))
 
 
-def publish_views(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def publish_views(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Publish the SQL views df_daily and summary_kpis, cached on first read, and return their row counts."""
-    publish_to_sql(daily_table(spark, data_dir, window))
+    publish_to_sql(daily_table(spark, data, window))
     return exports.row_counts(spark.table(exports.DAILY_VIEW), spark.table(exports.SUMMARY_VIEW))
 
 
-def row_counts(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def row_counts(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The row counts that `publish_views` would give, without working out any measure."""
-    table = daily_table(spark, data_dir, window)
+    table = daily_table(spark, data, window)
     return exports.row_counts(table, summary.summary_kpis(table))
 
 
 def export_csv(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the summary as one CSV file for spreadsheets and BI tools, and return it as read back."""
-    table = summary_kpis(spark, data_dir, window)
-    with publishing(spark, output_dir or scratch_folder(spark, "export")) as path:
+    """Publish the summary as `latest/summary_kpis.csv` for spreadsheets and BI tools, and return it as read back."""
+    table, output_dir = summary_kpis(spark, data, window), output_dir or scratch_folder(spark, "export")
+    with publishing(spark, output_dir) as path:
         exports.write_csv(table, path)
+    exports.update_latest(spark, path, output_dir, exports.EXPORT_FILE)
     return exports.read_csv(spark, path, table.schema)

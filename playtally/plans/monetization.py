@@ -4,80 +4,81 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import attempts, purchasing, revenue
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
-def cohort_value_curve(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def cohort_value_curve(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Cumulative conversion and revenue per player at every account age, by monthly cohort."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return purchasing.cohort_value_curve(game.members, game.payment_days, window)
 
 
-def purchase_funnel(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def purchase_funnel(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """How many of each monthly cohort play, buy and buy again, and how long the first purchase takes."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return purchasing.purchase_funnel(game.members, game.played_months, game.payment_days)
 
 
-def repeat_purchase_gaps(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def repeat_purchase_gaps(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """How often, and how soon, a first, second or later purchase leads to another."""
-    return purchasing.repeat_purchase_gaps(Telemetry.read(spark, data_dir, window).daily_payments)
+    return purchasing.repeat_purchase_gaps(Telemetry.read(spark, data, window).daily_payments)
 
 
-def dormant_customers(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def dormant_customers(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's active customers who did not pay, with their last purchase, for win-back offers."""
-    return purchasing.dormant_customers(Telemetry.read(spark, data_dir, window).ledger)
+    return purchasing.dormant_customers(Telemetry.read(spark, data, window).ledger)
 
 
-def regulars_monetization(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def regulars_monetization(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly conversion and revenue of regulars, occasional players and newcomers."""
-    return purchasing.regulars_monetization(Telemetry.read(spark, data_dir, window).ledger)
+    return purchasing.regulars_monetization(Telemetry.read(spark, data, window).ledger)
 
 
-def engagement_histogram(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def engagement_histogram(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's users, payers and revenue by days played, to see where the line for a regular belongs."""
-    return purchasing.engagement_histogram(Telemetry.read(spark, data_dir, window).log_ledger)
+    return purchasing.engagement_histogram(Telemetry.read(spark, data, window).log_ledger)
 
 
-def vintage_mix(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def vintage_mix(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's users, payers and revenue by the quarter they joined in, to see if old or new players carry it."""
-    return purchasing.vintage_mix(Telemetry.read(spark, data_dir, window).log_ledger)
+    return purchasing.vintage_mix(Telemetry.read(spark, data, window).log_ledger)
 
 
-def starter_bundles(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def starter_bundles(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Which first bundle leads new players to buy again, trade up and spend the most, to choose a starter offer."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return purchasing.starter_bundles(game.purchases, game.members)
 
 
-def revenue_mix(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def revenue_mix(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly revenue and payers in total, by provider and by bundle, showing bundles without a price."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return revenue.revenue_mix(game.purchases, game.players)
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def revenue_bridge(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's change in revenue, by new, returning, growing, shrinking and lost payers."""
-    return revenue.revenue_bridge(Telemetry.read(spark, data_dir, window).monthly_spend, window)
+    return revenue.revenue_bridge(Telemetry.read(spark, data, window).monthly_spend, window)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def revenue_concentration(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """How much of each month's revenue depends on its biggest spenders."""
-    return revenue.revenue_concentration(Telemetry.read(spark, data_dir, window).monthly_spend)
+    return revenue.revenue_concentration(Telemetry.read(spark, data, window).monthly_spend)
 
 
-def top_spenders(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def top_spenders(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's 25 biggest spenders, with their place the month before."""
-    return revenue.top_spenders(Telemetry.read(spark, data_dir, window).monthly_spend)
+    return revenue.top_spenders(Telemetry.read(spark, data, window).monthly_spend)
 
 
 def purchase_attempt_outcomes(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Per month and provider, how many tries at buying succeed, fail or are abandoned, and what that costs."""
-    return attempts.attempt_outcomes(Telemetry.read(spark, data_dir, window).attempts)
+    return attempts.attempt_outcomes(Telemetry.read(spark, data, window).attempts)
 
 
-def net_revenue(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def net_revenue(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly revenue without the redeliveries and refunds that the daily table leaves in."""
-    return attempts.net_revenue(Telemetry.read(spark, data_dir, window).attempts)
+    return attempts.net_revenue(Telemetry.read(spark, data, window).attempts)

@@ -161,21 +161,33 @@ TOP_SPENDERS = with_tables(
 )
 
 _IS_PAID = "request_state IN ('SUCCESS', 'succeeded')"
+_HAPPENED_AT = """[
+    guess FOR guess IN [event_timestamp::HUGEINT, event_timestamp::HUGEINT * 1000, epoch_ms(event_date)]
+    IF guess >= epoch_ms(event_date - 366) AND guess < epoch_ms(event_date + 8)
+][1]::BIGINT"""
 _ATTEMPTS = f"""
-SELECT min(metric_date) AS started_on, coalesce(min(nullif(lower(trim(provider, ' ')), '')), 'unknown') AS channel,
-    coalesce(max(amount) FILTER ({_IS_PAID}), max(amount)) AS price, min(metric_date) FILTER ({_IS_PAID}) AS paid_on,
-    bool_or(request_state IN ('FAILED', 'declined', 'canceled')) IS TRUE AS has_failed,
-    min(metric_date) FILTER (request_state = 'REFUNDED') AS refunded_on
-FROM (SELECT *, list_min([h.value FOR h IN headers IF h.key = 'trace_id']) AS trace FROM ({JUDGED_CHECKOUTS}))
+SELECT min(day) AS started_on, coalesce(min(nullif(lower(trim(provider, ' ')), '')), 'unknown') AS channel,
+    coalesce(max(amount) FILTER ({_IS_PAID}), max(amount)) AS price, min(day) FILTER ({_IS_PAID}) AS paid_on,
+    CASE WHEN paid_on IS NOT NULL THEN 'paid'
+        WHEN bool_or(request_state IN ('FAILED', 'declined', 'canceled')) THEN 'failed'
+        WHEN bool_and(request_state IS NOT DISTINCT FROM 'PENDING') THEN 'unfinished'
+        ELSE 'unrecognised' END AS outcome,
+    min(day) FILTER (request_state = 'REFUNDED') AS refunded_on
+FROM (
+    SELECT *, list_min([h.value FOR h IN headers IF h.key = 'trace_id']) AS trace, epoch_ms({_HAPPENED_AT})::DATE AS day
+    FROM ({JUDGED_CHECKOUTS})
+)
 WHERE event_date {IN_WINDOW} AND failed_origin IS NULL AND metric_date IS NOT NULL AND {IS_PLAYER}
 GROUP BY account_id, trace, IF(trace IS NULL, [event_timestamp, coalesce(premium_credit, 0)], NULL)
 """
 
 PURCHASE_ATTEMPT_OUTCOMES = f"""
 SELECT date_trunc('month', started_on)::DATE AS month, channel AS provider, count(*) AS attempts,
-    count(paid_on) AS paid, count(*) FILTER (has_failed AND paid_on IS NULL) AS failed,
-    attempts - paid - failed AS unfinished, paid / attempts AS success_rate,
-    sum(IF(paid_on IS NULL, price, 0))::DECIMAL(18, 2) AS unpaid_value
+    count(paid_on) AS paid, count(*) FILTER (outcome = 'failed') AS failed,
+    count(*) FILTER (outcome = 'unfinished') AS unfinished, attempts - paid - failed - unfinished AS unrecognised,
+    paid / attempts AS success_rate,
+    sum(IF(outcome IN ('failed', 'unfinished'), price, 0))::DECIMAL(18, 2) AS unpaid_value,
+    sum(IF(outcome = 'unrecognised', price, 0))::DECIMAL(18, 2) AS unrecognised_value
 FROM ({_ATTEMPTS}) WHERE NOT (paid_on IS NULL AND refunded_on IS NOT NULL) GROUP BY month, channel
 """
 
@@ -222,7 +234,7 @@ VINTAGE_MIX = with_tables(
 STARTER_BUNDLES = with_tables(
     """
     SELECT first_bundle, first_price, count(DISTINCT account_id) AS buyers,
-        count(DISTINCT account_id) FILTER (event_timestamp > first_at) AS bought_again,
+        count(DISTINCT account_id) FILTER (event_timestamp != first_at) AS bought_again,
         count(DISTINCT account_id) FILTER (amount > first_price) AS traded_up,
         sum(amount)::DECIMAL(18, 2) AS revenue, revenue::DOUBLE / buyers AS revenue_per_buyer
     FROM purchases GROUP BY first_bundle, first_price
@@ -231,6 +243,6 @@ STARTER_BUNDLES = with_tables(
     SELECT *, first_value(coalesce(premium_credit, 0)) OVER in_order AS first_bundle,
         first_value(amount) OVER in_order AS first_price, first_value(event_timestamp) OVER in_order AS first_at
     FROM ({COUNTED_CHECKOUTS}) JOIN ({MEMBERS}) USING (account_id) WHERE amount > 0
-    WINDOW in_order AS (PARTITION BY account_id ORDER BY event_timestamp, coalesce(premium_credit, 0))
+    WINDOW in_order AS (PARTITION BY account_id ORDER BY {_HAPPENED_AT}, coalesce(premium_credit, 0))
     """,
 )

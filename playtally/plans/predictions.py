@@ -10,7 +10,7 @@ from playtally.operators import lifecycle
 from playtally.operators.summary import summary_kpis
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder, stored
-from playtally.sources.tables import Tables
+from playtally.sources.tables import Source, Tables
 from playtally.telemetry import Telemetry
 
 # Accounts that joined before this day train the per-account models; the later ones test them.
@@ -18,12 +18,13 @@ TRAIN_BEFORE = date(2024, 6, 1)
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """The chance that each player at risk 30 days before the window's end would not play again, and the outcome."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     cut_off = window.days_before_end(churn.HORIZON_DAYS)
-    history = _features(churn.snapshots(game.log_ledger, [cut_off, *churn.training_dates(cut_off)]))
+    as_of = [cut_off, *churn.training_dates(window.start, cut_off)]
+    history = _features(churn.snapshots(game.log_ledger, as_of), output_dir)
     model_dir = output_dir or scratch_folder(spark, "churn-model")
     churn.CHURN.fit(history.where(f"as_of < {dates.literal(cut_off)}"), model_dir)
     scored = churn.CHURN.score(history.where(f"as_of = {dates.literal(cut_off)}"), model_dir, "churn_probability")
@@ -32,13 +33,13 @@ def churn_prediction(
 
 def conversion_prediction(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     window: ReportingWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """The chance that each new player who had not paid after a week would pay within 90 days, and the outcome."""
-    examples, held_out = _first_weeks(Telemetry.read(spark, data_dir, window), train_before)
+    examples, held_out = _first_weeks(Telemetry.read(spark, data, window), train_before, output_dir)
     model_dir = output_dir or scratch_folder(spark, "conversion-model")
     first_week.CONVERSION.fit(examples.where("d7_paid = 0"), model_dir)
     scored = first_week.CONVERSION.score(held_out.where("d7_paid = 0"), model_dir, "pay_probability")
@@ -47,13 +48,13 @@ def conversion_prediction(
 
 def cohort_value_prediction(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     window: ReportingWindow = DEFAULT_WINDOW,
     output_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Each new player's 90-day revenue as predicted from their first week, and as it turned out."""
-    examples, held_out = _first_weeks(Telemetry.read(spark, data_dir, window), train_before)
+    examples, held_out = _first_weeks(Telemetry.read(spark, data, window), train_before, output_dir)
     model_dir = output_dir or scratch_folder(spark, "value-model")
     first_week.LATER_REVENUE.fit(examples, model_dir)
     return first_week.LATER_REVENUE.score(held_out, model_dir, "later_revenue").selectExpr(
@@ -62,11 +63,11 @@ def cohort_value_prediction(
 
 
 def non_player_detection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date = TRAIN_BEFORE
+    spark: SparkSession, data: Source, output_dir: str | None = None, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """The chance of being a staff or test account, for every account that the model was not trained on."""
-    tables = Tables.from_files(spark, data_dir)
-    accounts = _features(staff.behaviour(tables["accounts"], tables["sessions"], tables["checkouts"]))
+    tables = Tables.open(spark, data)
+    accounts = _features(staff.behaviour(tables["accounts"], tables["sessions"], tables["checkouts"]), output_dir)
     is_example = f"(is_player IS NOT NULL AND firstplay_date < {dates.literal(train_before)})"
     model_dir = output_dir or scratch_folder(spark, "staff-model")
     staff.NON_PLAYER.fit(accounts.where(is_example), model_dir)
@@ -75,50 +76,50 @@ def non_player_detection(
 
 
 def player_clusters(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """Every active player in one of five segments by recency, frequency and spend; the centres are stored."""
-    game = Telemetry.read(spark, data_dir, window)
-    profiles = _features(clusters.player_profiles(game.log_ledger, window))
+    game = Telemetry.read(spark, data, window)
+    profiles = _features(clusters.player_profiles(game.log_ledger, window), output_dir)
     return clusters.cluster_players(profiles, output_dir or scratch_folder(spark, "clusters"))
 
 
-def retention_curve_fit(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def retention_curve_fit(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """A lifetime curve fitted to each monthly cohort and extended to one year."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return lifetime_curves.fit_lifetime_curves(lifecycle.lifetimes(game.members, game.sessions, window))
 
 
-def arpmac_interval(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def arpmac_interval(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly revenue per active customer with a 95% interval, to tell a real change from a few big spenders."""
-    return intervals.arpmac_interval(Telemetry.read(spark, data_dir, window).ledger)
+    return intervals.arpmac_interval(Telemetry.read(spark, data, window).ledger)
 
 
-def segment_forecast(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def segment_forecast(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The players of the last complete month, projected twelve months ahead through the observed flows."""
-    transitions = lifecycle.segment_transitions(Telemetry.read(spark, data_dir, window).ledger, window)
+    transitions = lifecycle.segment_transitions(Telemetry.read(spark, data, window).ledger, window)
     return forecasts.segment_forecast(transitions, forecasts.last_complete_month(window))
 
 
-def kpi_forecast(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def kpi_forecast(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Users, customers and revenue of the window's last four weeks, as forecast from the days before."""
-    totals = Telemetry.read(spark, data_dir, window).daily_totals()
+    totals = Telemetry.read(spark, data, window).daily_totals()
     return forecasts.kpi_forecast(totals, window, origin=window.days_before_end(forecasts.FORECAST_DAYS))
 
 
-def month_end_projection(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def month_end_projection(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Where each month's audience and revenue were heading on each of its days; a part month understates a run rate."""
-    return forecasts.month_end_projection(summary_kpis(Telemetry.read(spark, data_dir, window).daily_kpis()), window)
+    return forecasts.month_end_projection(summary_kpis(Telemetry.read(spark, data, window).daily_kpis()), window)
 
 
-def _features(rows: DataFrame) -> DataFrame:
+def _features(rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Store features, so that neither fitting nor scoring goes back to the logs."""
-    return stored(rows, scratch_folder(rows.sparkSession, "features"))
+    return stored(rows, scratch_folder(rows.sparkSession, "features", output_dir))
 
 
-def _first_weeks(game: Telemetry, train_before: date) -> tuple[DataFrame, DataFrame]:
+def _first_weeks(game: Telemetry, train_before: date, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """The first weeks of the accounts whose ninety days are over, split into training and held-out rows."""
     mature = game.cohort_accounts.where(f"cohort_date <= {dates.literal(first_week.last_mature_cohort(game.window))}")
-    weeks = _features(first_week.first_week_features(mature, game.played_months, game.tables["checkouts"]))
+    weeks = _features(first_week.first_week_features(mature, game.played_months, game.tables["checkouts"]), output_dir)
     is_example = f"cohort_date < {dates.literal(train_before)}"
     return weeks.where(is_example), weeks.where(f"NOT {is_example}")

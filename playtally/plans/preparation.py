@@ -4,60 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators import accounts, calendars, ledger, sessions
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
+from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
 
-def date_window(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def date_window(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The raw sessions that start within the window, both of its end days wholly included."""
-    return calendars.date_window(Telemetry.read(spark, data_dir, window).tables["sessions"], "session_start", window)
+    return calendars.date_window(Telemetry.read(spark, data, window).tables["sessions"], "session_start", window)
 
 
-def eligible_accounts(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def eligible_accounts(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The ids of the real players: every account that is not flagged as staff or test."""
-    return Telemetry.read(spark, data_dir, window).players.select("account_id")
+    return Telemetry.read(spark, data, window).players.select("account_id")
 
 
-def first_logins(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def first_logins(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each player's lifetime first login, whatever the window."""
-    return Telemetry.read(spark, data_dir, window).players
+    return Telemetry.read(spark, data, window).players
 
 
-def first_purchases(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def first_purchases(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The stored lifetime first purchase of each player who has spent."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return accounts.only_players(accounts.first_purchases(game.tables["lifetime_revenue"]), game.players)
 
 
-def player_lifetime_dates(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def player_lifetime_dates(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each player with the first login and first purchase as stored, even where they are implausible."""
-    return Telemetry.read(spark, data_dir, window).lifetime_dates
+    return Telemetry.read(spark, data, window).lifetime_dates
 
 
-def active_days(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def active_days(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The distinct days on which each player started a session."""
-    return sessions.active_days(Telemetry.read(spark, data_dir, window).active_months)
+    return sessions.active_days(Telemetry.read(spark, data, window).active_months)
 
 
-def valid_checkouts(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def valid_checkouts(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The successful checkouts that a player's client sent from production."""
-    return Telemetry.read(spark, data_dir, window).valid_checkouts
+    return Telemetry.read(spark, data, window).valid_checkouts
 
 
-def priced_checkouts(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def priced_checkouts(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each valid checkout with its payment day and dollar amount."""
-    return Telemetry.read(spark, data_dir, window).priced_checkouts.drop("event_date", "request_state", "provider")
+    return Telemetry.read(spark, data, window).priced_checkouts.drop("event_date", "request_state", "provider")
 
 
-def daily_payments(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_payments(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Revenue and transactions per player and day."""
-    return Telemetry.read(spark, data_dir, window).daily_payments
+    return Telemetry.read(spark, data, window).daily_payments
 
 
-def activity_spine(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def activity_spine(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """The days on which each player had a session or a counted checkout."""
-    return account_day_state(spark, data_dir, window).select("metric_date", "account_id")
+    return account_day_state(spark, data, window).select("metric_date", "account_id")
 
 
-def account_day_state(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def account_day_state(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """`activity_spine` with the day's revenue, the player's lifetime dates and the three segment flags."""
-    return ledger.account_day_state(Telemetry.read(spark, data_dir, window).ledger)
+    return ledger.account_day_state(Telemetry.read(spark, data, window).ledger)

@@ -6,56 +6,56 @@ from playtally.jobs import quarantine
 from playtally.operators import audits, monitoring, sessions
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
 from playtally.sources.storage import scratch_folder
-from playtally.sources.tables import Tables
+from playtally.sources.tables import Source, Tables
 from playtally.telemetry import Telemetry
 
 
-def input_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def input_validation(spark: SparkSession, data: Source, output_dir: str | None = None) -> DataFrame:
     """Count the rows of the five whole tables that break each rule, and set them aside."""
-    return quarantine.validate_inputs(spark, data_dir, output_dir or scratch_folder(spark, "validation"))
+    return quarantine.validate_inputs(spark, data, output_dir or scratch_folder(spark, "validation"))
 
 
 def checkout_exclusion_audit(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, output_dir: str | None = None
 ) -> DataFrame:
     """How many payment messages the reports leave out, why, and at what value; the messages are set aside."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return quarantine.audit_checkouts(game, output_dir or scratch_folder(spark, "checkout-audit"))
 
 
 def duplicate_checkout_impact(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """How much each day's revenue is overstated because redelivered messages count again."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return audits.duplicate_checkout_impact(game.purchases, game.players)
 
 
 def first_date_reconciliation(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """The players whose stored first login or first purchase disagrees with the logs."""
-    game = Telemetry.read(spark, data_dir, window)
+    game = Telemetry.read(spark, data, window)
     return audits.first_date_reconciliation(game.lifetime_dates, game.sessions, game.payment_days, window)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data: Source) -> DataFrame:
     """How late the rows of both whole logs land, to decide how long a day must stay open."""
-    tables = Tables.from_files(spark, data_dir)
+    tables = Tables.open(spark, data)
     return audits.late_arrival_profile(tables["sessions"], tables["checkouts"])
 
 
 def kpi_restatement(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW, days_ago: int = 28
+    spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW, days_ago: int = 28
 ) -> DataFrame:
     """The figures published by the run of `days_ago` that late rows and filling periods have changed since."""
-    now = Telemetry.read(spark, data_dir, window)
+    now = Telemetry.read(spark, data, window)
     then = now.as_of(window.days_before_end(days_ago))
     digests = sessions.played_months_then_and_now(now.sessions, then.window.end)
     early, final = (game.with_digests(played).daily_kpis() for game, played in zip((then, now), digests))
     return monitoring.kpi_restatement(early, final, then.window.end)
 
 
-def kpi_anomalies(spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
+def kpi_anomalies(spark: SparkSession, data: Source, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each day's users, payers and revenue against recent weeks, flagging spikes and missing logs."""
-    return monitoring.kpi_anomalies(Telemetry.read(spark, data_dir, window).daily_totals(), window)
+    return monitoring.kpi_anomalies(Telemetry.read(spark, data, window).daily_totals(), window)

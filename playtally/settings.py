@@ -55,6 +55,7 @@ class CheckoutRules:
 
     # The rest plays no part in the KPIs; it is for following an attempt through its messages.
     attempt_header: str = "trace_id"
+    pending_states: tuple[str, ...] = ("PENDING",)
     failed_states: tuple[str, ...] = ("FAILED", "declined", "canceled")
     refund_states: tuple[str, ...] = ("REFUNDED",)
 

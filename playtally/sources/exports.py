@@ -8,8 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playtally.sources.storage import Folder
+
 DAILY_VIEW = "df_daily"
 SUMMARY_VIEW = "summary_kpis"
+EXPORT_FILE = "summary_kpis.csv"
 
 _CSV_OPTIONS = {"header": True, "nullValue": "NA"}
 
@@ -46,6 +49,13 @@ def write_csv(report: DataFrame, path: str) -> None:
     in_order(report).write.csv(path, **_CSV_OPTIONS)
 
 
+def update_latest(spark: SparkSession, path: str, output_dir: str, name: str) -> None:
+    """Copy the one file of the report in `path` to `latest/<name>` under `output_dir`, where any tool can find it."""
+    report = Folder(spark, path)
+    (part,) = (file for file in report.names() if file.startswith("part-"))
+    report.copy(part, f"{output_dir}/latest/{name}")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, failing on a header or value that does not fit `schema`."""
     return spark.read.csv(path, schema, mode="FAILFAST", enforceSchema=False, **_CSV_OPTIONS)

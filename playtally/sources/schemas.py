@@ -1,5 +1,7 @@
 """The declared schemas of the five input tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import types as T
 
 _HEADERS = T.ArrayType(T.StructType().add("key", T.StringType()).add("value", T.StringType()))
@@ -28,6 +30,9 @@ SCHEMAS = {
 # The two logs, each with the column that holds the day on which a row landed.
 LANDING_COLUMNS = {"sessions": "load_date", "checkouts": "event_date"}
 
+# Only the jobs on late data need these.
+OPTIONAL_COLUMNS = ("load_date",)
+
 # The logs have no key. In these tables a repeated key would multiply every row joined to it.
 UNIQUE_KEYS = {"accounts": "account_id", "credit_prices": "premium_credit", "lifetime_revenue": "account_id"}
 
@@ -36,15 +41,15 @@ class SchemaError(ValueError):
     """An input table lacks a declared column or holds it under another type."""
 
 
-def require_schema(table: str, found: T.StructType) -> None:
+def require_schema(table: str, found: T.StructType, optional: Collection[str] = ()) -> None:
     """Raise `SchemaError` unless `found` has every declared column and type. Extra columns are allowed."""
     types = {column.name.lower(): column.dataType.simpleString() for column in found}
     problems = []
     for column in SCHEMAS[table]:
         declared = column.dataType.simpleString()
-        if column.name not in types:
+        if column.name not in types and column.name not in optional:
             problems.append(f"column {column.name} is missing")
-        elif types[column.name] != declared:
+        elif types.get(column.name, declared) != declared:
             problems.append(f"column {column.name} is {types[column.name]}, not {declared}")
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")

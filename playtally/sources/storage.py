@@ -1,8 +1,8 @@
 """Folders on the cluster's shared file system, and all-or-nothing publishing into them.
 
-Nothing in this library deletes or overwrites a file. A writer fills a folder of its own and then adds
-an entry to a small commit log. Readers follow the latest entry, so they never see half a result, and a
-stopped job only leaves behind a folder that nothing points to.
+Nothing in this library deletes a file. A writer fills a folder of its own and then adds an entry to a small
+commit log. Readers follow the latest entry, so they never see half a result, and a stopped job only leaves
+behind a folder that nothing points to.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ class Folder:
     """Names and small text files in a folder of any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -85,6 +86,9 @@ class Folder:
         """Whether the path is a folder, as opposed to a file or nothing."""
         return self._files.isDirectory(self._path)
 
+    def modified_at(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         if not self.exists():
             return []
@@ -111,6 +115,12 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"another writer has created {self._path.toString()}/{name}")
 
+    def copy(self, name: str, target: str) -> None:
+        """Give the file `target`, on the same file system, the content of one of this folder's files."""
+        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        source = self._files.open(self._new_path(self._path, name))
+        copy(source, self._files.create(self._new_path(target), True), self._files.getConf(), True)
+
 
 class CommitLog:
     """Numbered JSON entries under `<folder>/_commits`, for one writer at a time."""
@@ -129,7 +139,10 @@ class CommitLog:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return number, json.loads(self._entries.read(self._name(number))) if number else {}
+        return number, self.entry(number)
+
+    def entry(self, number: int) -> dict:
+        return json.loads(self._entries.read(self._name(number))) if number else {}
 
     def add(self, number: int, entry: dict) -> None:
         self._entries.create(self._name(number), json.dumps(entry, indent=1))

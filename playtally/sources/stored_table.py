@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.functions import dates
+from playtally.functions.dates import MONTH, Grain, literal
 from playtally.functions.expressions import exprs
 from playtally.sources.storage import CommitLog, Folder, cached, unique_name
 
@@ -24,12 +24,13 @@ log = logging.getLogger(__name__)
 class _Commit:
     """An entry of the commit log: everything there is to know about the table at that moment.
 
-    `layers` lists each month's layers, oldest first, and `written` has the layer that the latest write added
-    to each month. `batches` holds the applied batch numbers as [first, last] ranges.
+    For each period, `layers` lists its layers, oldest first, `writes` counts the writes to it, and `written` has
+    the layer that the latest write added. `batches` holds the applied batch numbers as [first, last] ranges.
     """
 
     number: int = 0
     layers: dict[str, list[str]] = field(default_factory=dict)
+    writes: dict[str, int] = field(default_factory=dict)
     written: dict[str, str] = field(default_factory=dict)
     batches: list[list[int]] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
@@ -45,12 +46,13 @@ class _Commit:
 
 
 class StoredTable:
-    """Rows partitioned by the month of the column `dated_by`, in which a later row replaces one with its `keys`.
+    """Rows partitioned by the `grain` of the column `dated_by`, in which a later row replaces one with its `keys`.
 
-    A commit writes only the rows it is given, as a new layer of the months they fall in, and records its batch
-    number in the same atomic step. A month is folded into one layer once it has more than `most_layers`.
-    Keys must not be null, and a row must never move to another month. Without keys the table only grows.
-    Rows are shuffled by month to give few files; with `gather_months` off they are written as they are partitioned.
+    A commit writes only the rows it is given, as a new layer of the periods they fall in, and records its batch
+    number in the same atomic step. Layers are folded like the digits of a counter: `fan_in` writes into one layer,
+    `fan_in` of those into one, and so on. A row is therefore rewritten a logarithmic number of times.
+    Keys must not be null, and a row must never move to another period. Without keys the table only grows.
+    Rows are shuffled by period to give few files; with `gather` off they are written as they are partitioned.
     """
 
     def __init__(
@@ -60,81 +62,81 @@ class StoredTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         dated_by: str | None = None,
-        most_layers: int = 24,
-        gather_months: bool = True,
+        grain: Grain = MONTH,
+        fan_in: int = 8,
+        gather: bool = True,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._month = f"trunc({dated_by}, 'month')" if dated_by else dates.literal(date(1970, 1, 1))
-        self._gather_months = gather_months and dated_by is not None
-        self._most_layers = most_layers
+        self._period = grain.start(dated_by) if dated_by else literal(date(1970, 1, 1))
+        self._partition = f"stored_{grain.name}"
+        self._gather = gather and dated_by is not None
+        self._fan_in = fan_in
         self._commits = CommitLog(spark, folder)
 
     @property
-    def months(self) -> list[date]:
-        """The months that hold committed rows."""
-        return sorted(map(date.fromisoformat, self._latest().layers))
+    def version(self) -> int:
+        """The number of the latest commit; 0 before the first."""
+        return self._commit().number
+
+    @property
+    def periods(self) -> list[date]:
+        """The first days of the periods that hold committed rows."""
+        return sorted(map(date.fromisoformat, self._commit().layers))
 
     @property
     def notes(self) -> dict:
         """What the writers have recorded along with their commits."""
-        return self._latest().notes
+        return self._commit().notes
 
     @property
-    def last_written_months(self) -> list[date]:
-        """The months that the latest write touched."""
-        return list(map(date.fromisoformat, self._latest().written))
+    def last_written_periods(self) -> list[date]:
+        """The periods that the latest write touched."""
+        return list(map(date.fromisoformat, self._commit().written))
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write, from which a job can tell what else to bring up to date."""
-        written = self._latest().written
-        return self._scan([self._path(layer, month) for month, layer in written.items()]).drop("commit")
+        """The rows of the latest write."""
+        return self._resolved({period: [layer] for period, layer in self._commit().written.items()})
+
+    def periods_changed_since(self, version: int) -> list[date]:
+        then, now = self._commit(version).layers, self._commit().layers
+        return [date.fromisoformat(period) for period in now if now[period] != then.get(period)]
 
     def has_batch(self, batch: int | None) -> bool:
-        return self._latest().has_batch(batch)
-
-    def months_of(self, rows: DataFrame) -> list[date]:
-        """The months that `rows` would be stored in."""
-        return [month for (month,) in rows.selectExpr(self._month).distinct().collect()]
-
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """The committed rows, of all months or of the given ones. Later commits do not change the result."""
-        layers = self._latest().layers
-        wanted = layers.keys() if months is None else layers.keys() & {month.isoformat() for month in months}
-        paths = [[self._path(layer, month) for layer in layers[month]] for month in sorted(wanted)]
-        revised = [month for month in paths if self._keys and len(month) > 1]
-        as_written = self._scan([path for month in paths if month not in revised for path in month])
-        if not revised:
-            return as_written.drop("commit")
+        return self._commit().has_batch(batch)
 
-        # The first layer is usually the bulk of a month, so it is filtered by the updates, not ranked with them.
-        updates = self._scan([path for month in revised for path in month[1:]])
-        untouched = self._scan([month[0] for month in revised]).join(updates, self._keys, "left_anti")
-        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit DESC) AS update_age"
-        newest = updates.selectExpr("*", age).where("update_age = 1").drop("update_age")
-        return as_written.unionByName(untouched).unionByName(newest).drop("commit")
+    def periods_of(self, rows: DataFrame) -> list[date]:
+        """The periods that `rows` would be stored in."""
+        return [period for (period,) in rows.selectExpr(self._period).distinct().collect()]
+
+    def read(self, periods: Iterable[date] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all periods or the given ones, now or at an earlier `version`. Later commits change nothing."""
+        layers = self._commit(version).layers
+        wanted = layers.keys() if periods is None else layers.keys() & {period.isoformat() for period in periods}
+        return self._resolved({period: layers[period] for period in sorted(wanted)})
 
     def write(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
         """Insert or replace `rows`, which must not repeat a key. A batch that was written before is skipped."""
-        commit = self._latest()
+        commit = self._commit()
         if commit.has_batch(batch):
             return
         commit.number += 1
-        commit.written = self._write_layer(rows, commit.number)
-        for month, layer in commit.written.items():
-            commit.layers.setdefault(month, []).append(layer)
+        commit.written = self._write_layer(rows, commit.number, self._gather)
+        for period, layer in commit.written.items():
+            commit.layers.setdefault(period, []).append(layer)
+            commit.writes[period] = commit.writes.get(period, 0) + 1
+        self._fold_newest_layers(commit)
         if batch is not None:
             commit.add_batch(batch)
         commit.notes.update(notes or {})
         self._commits.add(commit.number, asdict(commit))
-        log.info("%s: commit %d wrote to %d months", self._folder, commit.number, len(commit.written))
-        self._fold_crowded_months()
+        log.info("%s: commit %d wrote to %d periods", self._folder, commit.number, len(commit.written))
 
     def write_changes(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
         """`write` those rows that are not stored with the same values already. This reads the whole table."""
-        self.write(rows.selectExpr(*self._schema.names).subtract(self.read()) if self.months else rows, batch, notes)
+        self.write(rows.selectExpr(*self._schema.names).subtract(self.read()) if self.periods else rows, batch, notes)
 
     def merge(
         self, increments: DataFrame, combine: Sequence[str], batch: int | None = None, notes: Mapping | None = None
@@ -142,53 +144,70 @@ class StoredTable:
         """Like `write`, but a row is first combined with the stored one by the SQL aggregates in `combine`."""
         if self.has_batch(batch):
             return
-        if not self.months:
+        if not self.periods:
             self.write(increments, batch, notes)
             return
         with cached(increments.selectExpr(*self._schema.names)) as new:
-            stored = self.read(self.months_of(new)).join(new, self._keys, "left_semi")
+            stored = self.read(self.periods_of(new)).join(new, self._keys, "left_semi")
             self.write(stored.unionByName(new).groupBy(*self._keys).agg(*exprs(*combine)), batch, notes)
 
     def unused_paths(self) -> list[str]:
-        """Folded or half-written data, which the table's owner may remove once no job is running."""
-        commit = self._latest()
+        """Folded or half-written data, which the table's owner may remove once the last job has completed."""
+        commit = self._commit()
         return [
-            self._path(layer, month)
+            self._path(layer, period)
             for layer in Folder(self._spark, f"{self._folder}/layers").names()
-            for month in self._months_in(layer)
-            if layer not in (commit.written.get(month), *commit.layers.get(month, []))
+            for period in self._periods_in(layer)
+            if layer not in (commit.written.get(period), *commit.layers.get(period, []))
         ]
 
-    def _fold_crowded_months(self) -> None:
-        commit = self._latest()
-        crowded = [month for month, layers in commit.layers.items() if len(layers) > self._most_layers]
-        if crowded:
-            commit.number += 1
-            folded = self._write_layer(self.read(map(date.fromisoformat, crowded)), commit.number)
-            commit.layers.update({month: [layer] for month, layer in folded.items()})
-            self._commits.add(commit.number, asdict(commit))
-
-    def _write_layer(self, rows: DataFrame, commit: int) -> dict[str, str]:
-        """Write rows where no reader looks yet, and return the new layer's name under each of its months."""
+    def _fold_newest_layers(self, commit: _Commit) -> None:
+        due = {}
+        for period in commit.written:
+            carries = 0
+            while commit.writes[period] % self._fan_in ** (carries + 1) == 0:
+                carries += 1
+            if carries:
+                due[period] = commit.layers[period][-carries * (self._fan_in - 1) - 1 :]
+        if due:
+            for period, layer in self._write_layer(self._resolved(due), commit.number, gather=True).items():
+                commit.layers[period][-len(due[period]) :] = [layer]
+
+    def _resolved(self, layers: Mapping[str, list[str]]) -> DataFrame:
+        """The newest row of each key among the given layers of each period."""
+        paths = [[self._path(layer, period) for layer in stack] for period, stack in layers.items()]
+        revised = [stack for stack in paths if self._keys and len(stack) > 1]
+        as_written = self._scan([path for stack in paths if stack not in revised for path in stack])
+        if not revised:
+            return as_written.drop("commit")
+
+        # The first layer is usually the bulk of a period, so it is filtered by the updates, not ranked with them.
+        updates = self._scan([path for stack in revised for path in stack[1:]])
+        untouched = self._scan([stack[0] for stack in revised]).join(updates, self._keys, "left_anti")
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY commit DESC) AS update_age"
+        newest = updates.selectExpr("*", age).where("update_age = 1").drop("update_age")
+        return as_written.unionByName(untouched).unionByName(newest).drop("commit")
+
+    def _write_layer(self, rows: DataFrame, commit: int, gather: bool) -> dict[str, str]:
+        """Write rows where no reader looks yet, and return the new layer's name under each of its periods."""
         layer = unique_name()
         typed = (f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in self._schema)
-        rows = rows.selectExpr(*typed, f"{commit}L AS commit", f"{self._month} AS stored_month")
-        if self._gather_months:
-            # Rebalancing gives a small month one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", "stored_month")
-        rows.write.partitionBy("stored_month").parquet(f"{self._folder}/layers/{layer}")
-        return dict.fromkeys(self._months_in(layer), layer)
-
-    def _latest(self) -> _Commit:
-        _, entry = self._commits.latest()
-        return _Commit(**entry)
-
-    def _months_in(self, layer: str) -> list[str]:
-        names = Folder(self._spark, f"{self._folder}/layers/{layer}").names()
-        return [name.removeprefix("stored_month=") for name in names if name.startswith("stored_month=")]
-
-    def _path(self, layer: str, month: str) -> str:
-        return f"{self._folder}/layers/{layer}/stored_month={month}"
+        rows = rows.selectExpr(*typed, f"{commit}L AS commit", f"{self._period} AS {self._partition}")
+        if gather:
+            # Rebalancing gives a small period one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self._partition)
+        rows.write.partitionBy(self._partition).parquet(f"{self._folder}/layers/{layer}")
+        return dict.fromkeys(self._periods_in(layer), layer)
+
+    def _commit(self, version: int | None = None) -> _Commit:
+        return _Commit(**(self._commits.latest()[1] if version is None else self._commits.entry(version)))
+
+    def _periods_in(self, layer: str) -> list[str]:
+        names, prefix = Folder(self._spark, f"{self._folder}/layers/{layer}").names(), f"{self._partition}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _path(self, layer: str, period: str) -> str:
+        return f"{self._folder}/layers/{layer}/{self._partition}={period}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(StructType(list(self._schema)).add("commit", "long")).parquet(*paths)

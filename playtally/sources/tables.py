@@ -8,8 +8,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from playtally.sources.schemas import SCHEMAS, SchemaError, require_schema
-from playtally.sources.storage import side_by_side
+from playtally.functions.joins import estimated_bytes
+from playtally.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SchemaError, require_schema
+from playtally.sources.storage import Folder, side_by_side
 
 
 def table_path(data_dir: str, table: str, file_format: str = "parquet") -> str:
@@ -47,20 +48,38 @@ class Tables:
 
     @classmethod
     def from_files(cls, spark: SparkSession, data_dir: str, file_format: str = "parquet") -> Tables:
-        """Files under one folder, read with the declared schemas. See also `check_files`."""
-        return cls(
-            lambda table: spark.read.load(table_path(data_dir, table, file_format), file_format, SCHEMAS[table])
-        )
+        """Files under one folder, read with the declared schemas.
+
+        Spark would fill a column that the files lack with nulls, so opening such a table raises `SchemaError`.
+        """
+        return cls(lambda table: _open_files(spark, table, table_path(data_dir, table, file_format), file_format))
+
+    @classmethod
+    def open(cls, spark: SparkSession, data: Source) -> Tables:
+        return data if isinstance(data, Tables) else cls.from_files(spark, data)
+
+
+# Where a query finds its inputs: in a folder of Parquet tables, or as `Tables` from a catalog or anywhere else.
+Source = str | Tables
+
+# Reading a schema takes a Spark job, so files are checked again only once their time or size has changed.
+_checked_versions: dict[str, tuple[int, int]] = {}
+
+
+def _open_files(spark: SparkSession, table: str, path: str, file_format: str) -> DataFrame:
+    rows = spark.read.load(path, file_format, SCHEMAS[table])
+    version = Folder(spark, path).modified_at(), estimated_bytes(rows)
+    # A log whose first file has yet to land has no schema.
+    if file_format in ("parquet", "orc") and _checked_versions.get(path) != version and version[1]:
+        require_schema(table, spark.read.load(path, file_format).schema, OPTIONAL_COLUMNS)
+        _checked_versions[path] = version
+    return rows
 
 
 def check_files(
     spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(SCHEMAS), file_format: str = "parquet"
 ) -> None:
-    """Compare the schemas in Parquet or ORC files with the declared ones.
-
-    Spark fills a declared column with nulls when the files lack it, so the report run, validation and
-    the command line call this first.
-    """
+    """Compare the schemas in Parquet or ORC files with the declared ones, optional columns included."""
 
     def check(table: str) -> None:
         require_schema(table, spark.read.load(table_path(data_dir, table, file_format), file_format).schema)
@@ -74,7 +93,7 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     `account_id` is opaque and keeps its type. `load_date` may be absent, as only late-data jobs need it.
     """
     found = {column.name.lower(): column.dataType for column in rows.schema}
-    missing = [name for name in SCHEMAS[table].names if name not in found and name != "load_date"]
+    missing = [name for name in SCHEMAS[table].names if name not in found and name not in OPTIONAL_COLUMNS]
     if missing:
         raise SchemaError(f"table {table}: missing {', '.join(missing)}")
     return rows.selectExpr(

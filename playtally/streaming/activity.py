@@ -1,17 +1,21 @@
 """Streaming jobs over the session feed, alone or together with the payment feed."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions import dates
+from playtally.functions import dates, masks
+from playtally.functions.expressions import exprs
 from playtally.jobs.account_days import AccountDayTable, PlayedMonthTable
+from playtally.operators.accounts import only_players
+from playtally.operators.changes import net_totals
 from playtally.operators.daily import period_actives
 from playtally.operators.ledger import ledger_from_events, session_ledger
 from playtally.operators.lifecycle import regular_status
 from playtally.operators.sessions import played_months
 from playtally.settings import utc_today
+from playtally.sources.storage import cached
 from playtally.sources.stored_table import StoredTable
 from playtally.streaming.base import Feed, StreamJob
 
@@ -30,67 +34,89 @@ class AccountDays(StreamJob):
         return self.feed.live().events
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.panel.add(ledger_from_events(rows, self.feed.snapshot().lifetime_dates), batch)
+        game = self.feed.snapshot()
+        self.panel.add(ledger_from_events(game.priced(rows), game.lifetime_dates), batch)
 
     def read(self) -> DataFrame:
         return self.panel.read().drop("last_batch")
 
 
 class _SessionJob(StreamJob):
-    """A job that adds each batch to a stored digest of the session log and recounts what the batch touched."""
+    """A job that keeps a digest of the session log, and adds to its result the difference that a batch makes.
 
-    def __init__(self, feed: Feed, folder: str):
-        super().__init__(feed, folder)
-        self.played = PlayedMonthTable(feed.spark, f"{folder}/played_months")
+    The result is committed before the digest, so a replayed batch finds the digest as it was the first time.
+    """
+
+    played: StoredTable
 
     def stream(self) -> DataFrame:
         return self.feed.live().sessions.selectExpr("account_id", "metric_date")
 
+    def _played_around(self, new: DataFrame) -> DataFrame:
+        """The stored rows of the accounts in `new`, for its months and those on either side, which a week can reach."""
+        touched = self.played.periods_of(new)
+        nearby = {(month + timedelta(days=days)).replace(day=1) for month in touched for days in (-1, 0, 31)}
+        return self.played.read(nearby).join(new, "account_id", "left_semi")
+
 
 class PeriodActives(_SessionJob):
     """Exact distinct users and customers of every day, week and month.
 
-    The months that a batch touches are recounted from the digest, not added to. That also takes in a new player
-    whose account row arrived after their first sessions.
+    Only the accounts of a batch are counted, without and with it. The digest remembers as what each account-month
+    was counted, so a player or first purchase that becomes known later is taken in with the month's next session.
     """
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
+        schema = "account_id BIGINT, month DATE, user_days BIGINT, is_player BOOLEAN, first_purchase_date DATE"
+        self.played = StoredTable(feed.spark, f"{folder}/counted_months", schema, ["account_id", "month"], "month")
         schema = "grain STRING, period_start DATE, active_users BIGINT, active_customers BIGINT"
         self.periods = StoredTable(feed.spark, f"{folder}/periods", schema, ["grain", "period_start"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.played.add(played_months(rows), batch)
-        touched = self.played.last_written_months
-        # A week can reach into the month on either side.
-        nearby = {_month_of(month + timedelta(days=days)) for month in touched for days in (-1, 0, 31)}
-        ledger = session_ledger(self.played.read(nearby), self.feed.snapshot().lifetime_dates)
-        last_day = F.expr("date_add(period_start, IF(grain = 'week', 6, 0))")
-        recounted = period_actives(ledger).where(
-            F.trunc("period_start", "month").isin(touched) | F.trunc(last_day, "month").isin(touched)
-        )
-        self.periods.write_changes(recounted, batch)
+        keys = ["account_id", "month"]
+        players = self.feed.snapshot().lifetime_dates.drop("first_login_dt").withColumn("is_player", F.lit(True))
+        with cached(played_months(rows)) as new, cached(self._played_around(new)) as before:
+            known = before.join(new, keys, "left_semi").select(new.columns)
+            merged = new.union(known).groupBy(keys).agg(F.expr("bit_or(user_days) AS user_days"))
+            changed = merged.join(players, "account_id", "left")
+            after = before.join(new, keys, "left_anti").unionByName(changed)
+            added = net_totals([_period_actives(after)], [_period_actives(before)], ["grain", "period_start"])
+            self.periods.merge(added, [f"sum({count}) AS {count}" for count in added.columns[2:]], batch)
+            self.played.write(changed, batch)
 
     def read(self) -> DataFrame:
-        return self.periods.read()
+        return self.periods.read().where("active_users > 0")
 
 
 class RegularStatus(_SessionJob):
     """When each player first became a regular, and whether they are one today, or on the last day of a past window.
 
-    A late session can close a gap of any age, so the players of a batch are judged again on all their days.
+    A session can only add to a player's days, and only make them a regular within a week of it. A batch is
+    therefore judged on the months around it, and combined with the player's running status.
     """
 
+    _COMBINED = (
+        "sum(active_days) AS active_days",
+        "max(last_active) AS last_active",
+        "min(first_regular) AS first_regular",
+        "max(last_regular) AS last_regular",
+    )
+
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
+        self.played = PlayedMonthTable(feed.spark, f"{folder}/played_months")
         schema = "account_id BIGINT, active_days BIGINT, last_active DATE, first_regular DATE, last_regular DATE"
         self.statuses = StoredTable(feed.spark, f"{folder}/statuses", schema, ["account_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.played.add(played_months(rows), batch)
-        histories = self.played.read().join(self.played.last_written(), "account_id", "left_semi")
-        ledger = session_ledger(histories, self.feed.snapshot().players)
-        self.statuses.write(regular_status(ledger), batch)
+        players = self.feed.snapshot().players
+        with cached(only_players(played_months(rows), players)) as new, cached(self._played_around(new)) as before:
+            counted_before = before.selectExpr("account_id", f"-{masks.size('user_days')} AS active_days")
+            around = regular_status(session_ledger(before.unionByName(new), players))
+            added = around.unionByName(counted_before, allowMissingColumns=True).groupBy("account_id")
+            self.statuses.merge(added.agg(*exprs(*self._COMBINED)).where("active_days > 0"), self._COMBINED, batch)
+            self.played.add(new, batch)
 
     def read(self) -> DataFrame:
         """A player who stops playing is in no further batch, so is_regular is decided here and not stored."""
@@ -99,5 +125,7 @@ class RegularStatus(_SessionJob):
         return self.statuses.read().selectExpr("* EXCEPT (last_regular)", is_regular)
 
 
-def _month_of(day: date) -> date:
-    return day.replace(day=1)
+def _period_actives(counted: DataFrame) -> DataFrame:
+    customer_days = f"{masks.since('user_days', 'first_purchase_date')} AS customer_days"
+    ledger = counted.where("is_player").selectExpr("*", "user_days AS present_days", "0L AS payer_days", customer_days)
+    return period_actives(ledger)

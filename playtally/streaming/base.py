@@ -17,7 +17,7 @@ from playtally.telemetry import Telemetry
 class Feed:
     """The tables under `data_dir`, with the two logs as streams of their Parquet files.
 
-    A micro-batch takes `files_per_batch` files from each log if that is given, else `bytes_per_batch`.
+    A micro-batch takes `files_per_batch` files from each log if that is given, else `bytes_per_batch`, else all.
     A file is read only once, so a job keeps its window for good. One that is to run on may end it on `date.max`.
     """
 
@@ -26,14 +26,14 @@ class Feed:
     window: ReportingWindow
     rules: CheckoutRules = CHECKOUT_RULES
     files_per_batch: int | None = None
-    bytes_per_batch: int = 16 * 1024**3
+    bytes_per_batch: int | None = 16 * 1024**3
 
     def snapshot(self) -> Telemetry:
-        """The tables as they are now. Taking one per batch lets a long-running job see new accounts."""
+        """The tables as they are now. Taking one per batch lets a long-running job see new accounts and prices."""
         return Telemetry(Tables.from_files(self.spark, self.data_dir), self.window, self.rules)
 
     def live(self) -> Telemetry:
-        """Telemetry whose row-level attributes, such as `sessions` and `purchases`, are streams."""
+        """Telemetry whose row-level attributes, such as `sessions` and `events`, are streams."""
         static = self.snapshot().tables
         tables = Tables(lambda table: self._stream(table) if table in LANDING_COLUMNS else static[table])
         return Telemetry(tables, self.window, self.rules)
@@ -43,7 +43,7 @@ class Feed:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        else:
+        elif self.bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         path = table_path(self.data_dir, table)
         # Spark streams a table that is a single file only if its path is written as a pattern.
@@ -54,7 +54,7 @@ class StreamJob(ABC):
     """Folds a stream into tables under `folder`, which also holds the job's checkpoint.
 
     Rows may be weeks late and must still count, so no watermark could ever retire per-account state. That state
-    therefore lives in month-partitioned stored tables, of which a batch reads only what it touches. Spark replays
+    therefore lives in date-partitioned stored tables, of which a batch reads only what it touches. Spark replays
     an unfinished batch under the same number, and a table skips a number it has, so every row counts once.
     """
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.dates import DAY
 from playtally.operators.accounts import only_players
 from playtally.operators.audits import checkout_outcomes, outside_senders
 from playtally.operators.checkouts import distinct_payments, payment_days, revenue_by_day
@@ -29,13 +30,15 @@ class CheckoutIngest(StreamJob):
             f"{folder}/payments",
             "account_id BIGINT, event_timestamp BIGINT, premium_credit BIGINT, metric_date DATE, amount DECIMAL(18, 2)",
             dated_by="metric_date",
+            grain=DAY,
         )
         self.quarantine = StoredTable(
             feed.spark,
             f"{folder}/quarantine",
             f"{SCHEMAS['checkouts'].toDDL()}, reason STRING, rejected_on DATE",
             dated_by="rejected_on",
-            gather_months=False,
+            grain=DAY,
+            gather=False,
         )
 
     def stream(self) -> DataFrame:
@@ -58,9 +61,9 @@ class CheckoutIngest(StreamJob):
 
     def _append_new_payments(self, counted: DataFrame, batch: int) -> None:
         new = distinct_payments(counted)
-        if self.payments.months:
-            # A redelivery has the timestamp of the original, so only its own month can hold it.
-            new = new.join(self.payments.read(self.payments.months_of(counted)), self._PAYMENT, "left_anti")
+        if self.payments.periods:
+            # A redelivery has the timestamp of the original, so only its own day can hold it.
+            new = new.join(self.payments.read(self.payments.periods_of(counted)), self._PAYMENT, "left_anti")
         self.payments.write(new, batch)
 
 
@@ -73,10 +76,11 @@ class DailyRevenue(StreamJob):
         self.days = StoredTable(feed.spark, f"{folder}/days", schema, ["metric_date"])
 
     def stream(self) -> DataFrame:
-        return self.feed.live().purchases.selectExpr("account_id", "metric_date", "amount")
+        return self.feed.live().payment_events
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        added = revenue_by_day(only_players(payment_days(rows), self.feed.snapshot().players))
+        game = self.feed.snapshot()
+        added = revenue_by_day(only_players(payment_days(game.priced(rows)), game.players))
         self.days.merge(added, [f"sum({total}) AS {total}" for total in ("daily_revenue", "daily_transactions")], batch)
 
     def read(self) -> DataFrame:
@@ -103,20 +107,21 @@ class CohortRollup(StreamJob):
         self.cohorts = StoredTable(feed.spark, f"{folder}/cohorts", self._unpaid.schema, ["cohort_date"])
 
     def stream(self) -> DataFrame:
-        return self.feed.live().purchases.selectExpr("account_id", "metric_date", "amount")
+        return self.feed.live().payment_events
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        members = self.feed.snapshot().members
+        game = self.feed.snapshot()
+        members = game.members
         early_payments = (
-            payment_days(rows)
+            payment_days(game.priced(rows))
             .join(members.withColumnRenamed("cohort_date", "joined_on"), "account_id")
             .where(f"datediff(metric_date, joined_on) BETWEEN 0 AND {max(HORIZONS) - 1}")
         )
         self.payments.merge(early_payments, ["sum(revenue) AS revenue"], batch)
-        months = self.payments.last_written_months
-        if self.cohorts.months:
+        months = self.payments.last_written_periods
+        if self.cohorts.periods:
             members = members.where(F.trunc("cohort_date", "month").isin(months))
         self.cohorts.write_changes(cohort_rollup(members, self.payments.read(months)), batch)
 
     def read(self) -> DataFrame:
-        return self.cohorts.read() if self.cohorts.months else self._unpaid
+        return self.cohorts.read() if self.cohorts.periods else self._unpaid

@@ -1,5 +1,6 @@
 """Same-day figures that are final after a few days, with whatever comes later kept apart as corrections."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from playtally.functions import dates
 from playtally.functions.expressions import count_where, exprs, money_sum
 from playtally.operators.accounts import only_players
+from playtally.operators.changes import net_totals
 from playtally.operators.ledger import ledger_entries
 from playtally.operators.sessions import each_day
 from playtally.sources.storage import cached
@@ -17,6 +19,7 @@ ALLOWED_LATENESS_DAYS = 2
 
 _AMOUNTS = "revenue DECIMAL(18, 2), transactions BIGINT"
 _LATE_AMOUNTS = "late_revenue DECIMAL(18, 2), late_transactions BIGINT"
+_ENTRY = ["account_id", "month", "paid_day", "is_late"]
 _COMBINED = ("bit_or(days) AS days", "sum(revenue) AS revenue", "sum(transactions) AS transactions")
 _CLOCKS = {"session_clock": "paid_day = 0", "checkout_clock": "paid_day > 0"}
 
@@ -30,16 +33,19 @@ class ProvisionalKpis(StreamJob):
 
     The clock follows landing dates. A watermark on event time would be thrown years ahead by one device with a
     wrong clock, and would drop the late rows instead of diverting them.
+
+    Files need not be in landing order, so no day may close while one of them is unread. Every batch therefore takes
+    all the files that have landed, whatever limits the feed sets.
     """
 
     def __init__(self, feed: Feed, folder: str, lateness_days: int = ALLOWED_LATENESS_DAYS):
-        super().__init__(feed, folder)
+        super().__init__(replace(feed, files_per_batch=None, bytes_per_batch=None), folder)
         self.lateness_days = lateness_days
         self.activity = StoredTable(
             feed.spark,
             f"{folder}/activity",
             f"account_id BIGINT, month DATE, paid_day INT, is_late BOOLEAN, days BIGINT, {_AMOUNTS}",
-            ["account_id", "month", "paid_day", "is_late"],
+            _ENTRY,
             dated_by="month",
         )
         self.corrections = StoredTable(
@@ -58,7 +64,7 @@ class ProvisionalKpis(StreamJob):
     @property
     def first_open_day(self) -> date:
         """The earliest day that is still provisional."""
-        clocks = list(map(self.days.notes.get, _CLOCKS))
+        clocks = list(map(self.activity.notes.get, _CLOCKS))
         return date.fromisoformat(min(clocks)) - timedelta(days=self.lateness_days) if all(clocks) else date.min
 
     def stream(self) -> DataFrame:
@@ -70,20 +76,28 @@ class ProvisionalKpis(StreamJob):
             f"metric_date < {dates.literal(self.first_open_day)}"
             f" OR coalesce(datediff(landed_on, metric_date) > {self.lateness_days}, false) AS is_late"
         )
-        with cached(only_players(ledger_entries(rows, is_late), self.feed.snapshot().players)) as arrivals:
+        game = self.feed.snapshot()
+        with cached(only_players(ledger_entries(game.priced(rows), is_late), game.players)) as arrivals:
             late_days = each_day(arrivals.where("is_late"), "days")
             self.corrections.write(late_days.selectExpr("*", "paid_day = 0 AS is_session", f"{batch} AS batch"), batch)
-            self.activity.merge(arrivals, _COMBINED, batch)
-            clocks = self._advanced_clocks(arrivals)
-        self.days.write_changes(_day_totals(self.activity.read(self.activity.last_written_months)), batch, clocks)
+            self._add_to_days(arrivals, batch)
+            self.activity.merge(arrivals, _COMBINED, batch, self._advanced_clocks(arrivals))
 
     def read(self) -> DataFrame:
         status = f"IF(metric_date < {dates.literal(self.first_open_day)}, 'closed', 'provisional') AS status"
         return self.days.read().selectExpr("metric_date", status, "* EXCEPT (metric_date)")
 
+    def _add_to_days(self, arrivals: DataFrame, batch: int) -> None:
+        """Total the account-months of the batch with and without it, and add the difference."""
+        stored = self.activity.read(self.activity.periods_of(arrivals))
+        with cached(stored.join(arrivals, ["account_id", "month"], "left_semi")) as before:
+            after = before.unionByName(arrivals.select(before.columns)).groupBy(_ENTRY).agg(*exprs(*_COMBINED))
+            added = net_totals([_day_totals(after)], [_day_totals(before)], ["metric_date"])
+            self.days.merge(added, [f"sum({total}) AS {total}" for total in added.columns[1:]], batch)
+
     def _advanced_clocks(self, arrivals: DataFrame) -> dict[str, str]:
         latest = arrivals.selectExpr(*(f"string(max(landed_on) FILTER (WHERE {log}))" for log in _CLOCKS.values()))
-        before = self.days.notes
+        before = self.activity.notes
         return {clock: max(day, before.get(clock, day)) for clock, day in zip(_CLOCKS, latest.first()) if day}
 
 

@@ -13,7 +13,7 @@ from playtally.operators import accounts, attempts, checkouts, cohorts, daily, l
 from playtally.operators.daily import Basis
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 from playtally.sources.schemas import LANDING_COLUMNS
-from playtally.sources.tables import Tables
+from playtally.sources.tables import Source, Tables
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ class Telemetry:
     payment_digest: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, window: ReportingWindow) -> Telemetry:
-        return cls(Tables.from_files(spark, data_dir), window)
+    def read(cls, spark: SparkSession, data: Source, window: ReportingWindow) -> Telemetry:
+        return cls(Tables.open(spark, data), window)
 
     def with_tables(self, **tables: DataFrame) -> Telemetry:
         """The same view of the game with some of its tables swapped. Any digests of the old ones are dropped."""
@@ -158,11 +158,19 @@ class Telemetry:
         """`cohort_accounts` added up per daily cohort."""
         return cohorts.cohort_rollup(self.members, self.payment_days)
 
+    @cached_property
+    def payment_events(self) -> DataFrame:
+        """`purchases` before they are priced: (account_id, metric_date, landed_on, is_session, premium_credit)."""
+        days = (f"{checkouts.PAYMENT_DAY} AS metric_date", "event_date AS landed_on")
+        dated = self.valid_checkouts.selectExpr("account_id", *days, "false AS is_session", "premium_credit")
+        return checkouts.attributed(dated)
+
     @cached_property
     def events(self) -> DataFrame:
-        """`sessions` and `purchases` as one log of (account_id, metric_date, landed_on, is_session, amount)."""
-        keys = ("account_id", "metric_date")
-        return self.sessions.selectExpr(*keys, "load_date AS landed_on", "true AS is_session").unionByName(
-            self.purchases.selectExpr(*keys, "event_date AS landed_on", "false AS is_session", "amount"),
-            allowMissingColumns=True,
-        )
+        """`sessions` and `payment_events` as one log."""
+        started = self.sessions.selectExpr("account_id", "metric_date", "load_date AS landed_on", "true AS is_session")
+        return started.unionByName(self.payment_events, allowMissingColumns=True)
+
+    def priced(self, events: DataFrame) -> DataFrame:
+        """Rows of `events` with the amount of each payment at this telemetry's prices; null for a session."""
+        return checkouts.priced_events(events, self.tables["credit_prices"])

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -63,3 +65,17 @@ def by_key(rows: DataFrame | Iterable[tuple], key_columns: int) -> dict[tuple, t
 def data_files(folder) -> dict[Path, int]:
     """The Parquet files under a folder, each with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
+def explained(rows: DataFrame, mode: str) -> str:
+    """The plan as text, without the first drafts that adaptive execution keeps of it and of its subqueries."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    kept, draft_depth = [], math.inf
+    for line in text.getvalue().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth >= draft_depth:
+            continue
+        draft_depth = depth if line.endswith("== Initial Plan ==") else math.inf
+        kept.append(line)
+    return "\n".join(kept)

@@ -25,6 +25,8 @@ from playtally.plans import (
     quality_sql,
     streams,
     streams_sql,
+    warehouse,
+    warehouse_sql,
 )
 from tests.comparing import assert_matches_sql
 
@@ -100,6 +102,9 @@ STATEMENTS = {
     engagement.activity_streaks: engagement_sql.ACTIVITY_STREAKS,
     engagement.player_survival: engagement_sql.PLAYER_SURVIVAL,
     engagement.player_comebacks: engagement_sql.PLAYER_COMEBACKS,
+    engagement.daily_visits: engagement_sql.DAILY_VISITS,
+    engagement.release_impact: engagement_sql.RELEASE_IMPACT,
+    warehouse.lifetime_tables_build: warehouse_sql.ACCOUNT_LIFETIMES,
     monetization.cohort_value_curve: monetization_sql.COHORT_VALUE_CURVE,
     monetization.purchase_funnel: monetization_sql.PURCHASE_FUNNEL,
     monetization.repeat_purchase_gaps: monetization_sql.REPEAT_PURCHASE_GAPS,

@@ -1,6 +1,7 @@
 """The batch jobs store what they should, and end up right when stopped or repeated."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -12,11 +13,12 @@ from playtally.jobs import quarantine, report_run
 from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
+from playtally.operators import validation
 from playtally.plans import charts_sql, kpis_sql, preparation_sql, quality_sql
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
-from playtally.sources.storage import SettingsChangedError
-from tests.comparing import assert_matches_sql, assert_same_rows, by_key, data_files
+from playtally.sources.storage import SettingsChangedError, stored
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, data_files, explained
 from tests.datasets import PRICES, add_file, checkout, days_from, session, write_tables
 
 MON, TUE, WED = days_from(date(2024, 1, 1), 3)
@@ -51,7 +53,12 @@ def test_a_report_run_replaces_the_last_one_only_when_it_completes(spark, awkwar
 
     report_run.run_reports(spark, awkward_dir, output_dir, end=DEFAULT_WINDOW.end)
     for name, sql in OUTPUTS.items():
-        assert_matches_sql(report_run.read_output(spark, output_dir, name), awkward_dir, sql)
+        output = report_run.read_output(spark, output_dir, name)
+        assert_matches_sql(output, awkward_dir, sql)
+        if name == "export_csv":
+            assert spark.read.csv(f"{output_dir}/latest/summary_kpis.csv", header=True).count() == output.count()
+        else:
+            assert_same_rows(spark.read.parquet(f"{output_dir}/latest/{name}.parquet"), output)
 
 
 def test_a_report_run_stops_on_a_missing_column(spark, game, tmp_path):
@@ -140,6 +147,7 @@ def test_a_refresh_picks_up_late_rows_and_corrected_accounts(spark, tmp_path):
 
     assert_same_rows(refreshed(MON, TUE), [(MON, 1, "inserted", TUE), (TUE, 1, "inserted", TUE)])
     assert_same_rows(refreshed(MON, TUE), [(MON, 1, "unchanged", TUE), (TUE, 1, "unchanged", TUE)])
+    assert table.recomputed_accounts().isEmpty()
     add_file(data_dir, "sessions", [session(2, MON, landed=TUE)])
     add_file(data_dir, "accounts", [(3, True, None)])
     assert_same_rows(
@@ -149,6 +157,34 @@ def test_a_refresh_picks_up_late_rows_and_corrected_accounts(spark, tmp_path):
         refreshed(TUE, WED)
 
 
+def test_one_late_row_recomputes_one_account_and_a_new_flag_takes_one_out(spark, tmp_path):
+    accounts, sessions = [(n, True, MON) for n in range(5)], [session(n, TUE) for n in range(5)]
+    table = DailyKpiTable(spark, f"{tmp_path}/out")
+
+    def refreshed(name, **rows):
+        table.refresh(Telemetry.read(spark, write_tables(tmp_path / name, **rows), ReportingWindow(MON, WED)))
+        return table.read().select("metric_date", "daily_active_users", "new_users")
+
+    refreshed("first", accounts=accounts, sessions=sessions)
+    sessions.append(session(3, MON, landed=WED))
+    assert_same_rows(refreshed("late", accounts=accounts, sessions=sessions), [(MON, 1, 5), (TUE, 5, None)])
+    assert_same_rows(table.recomputed_accounts(), [(3,)])
+    accounts[3] = (3, False, MON)
+    assert_same_rows(refreshed("staff", accounts=accounts, sessions=sessions), [(TUE, 4, None)])
+
+
+def test_validation_shuffles_only_the_messages_that_may_repeat(spark, tmp_path):
+    distinct = [checkout(1, MON, event_timestamp=stamp) for stamp in range(200)]
+    rows = {"accounts": [(1, True, MON)], "checkouts": [*distinct, distinct[0], checkout(None, MON)]}
+    tables = Tables.from_files(spark, write_tables(tmp_path / "in", **rows))
+    census = stored(validation.log_census(tables), f"{tmp_path}/census")
+    unknown = stored(validation.unknown_accounts(tables, census), f"{tmp_path}/unknown")
+    suspects = validation.suspect_rows("checkouts", tables, census, unknown)
+    assert_same_rows(suspects.select("account_id", "may_repeat"), [(1, True), (1, True), (None, False)])
+    for step in (validation.log_census(tables), suspects):
+        assert not re.search(r"\) Exchange\nInput.*headers", explained(step, "formatted"))
+
+
 def test_a_refresh_reprices_old_payments_without_reading_them_again(spark, tmp_path):
     week_later = date(2024, 1, 10)
     old, recent = checkout(1, MON), checkout(1, WED)
@@ -222,8 +258,8 @@ class TestCommandLine:
 
     def test_upsert(self, spark, run, tmp_path):
         run("upsert", "--batch", "7", "--landed-after", str(MON))
-        stored = AccountDayTable(spark, f"{tmp_path}/out").read()
-        assert_same_rows(stored.select("metric_date", "last_batch"), [(WED, 7)])
+        panel = AccountDayTable(spark, f"{tmp_path}/out").read()
+        assert_same_rows(panel.select("metric_date", "last_batch"), [(WED, 7)])
 
     def test_query(self, spark, run, tmp_path):
         run("query", "active_days", "--end", str(TUE), "--save", f"{tmp_path}/days")
@@ -255,6 +291,8 @@ class TestCommandLine:
         assert cli.main(["upsert", *names, "--batch", "1", "--output-dir", f"{tmp_path}/panel"]) == 0
         panel = AccountDayTable(spark, f"{tmp_path}/panel", "STRING").read()
         assert_same_rows(panel.select("metric_date", "account_id"), [(MON, "a-1"), (TUE, "a-1")])
+        assert cli.main(["query", "active_days", *names, "--save", f"{tmp_path}/days"]) == 0
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/days"), [(MON, "a-1")])
 
     def test_unfit_inputs_give_a_failing_status(self, run, tmp_path):
         add_file(tmp_path / "in", "accounts", [(1, True, TUE)])

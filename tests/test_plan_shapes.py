@@ -3,33 +3,30 @@
 Automatic broadcasts are off, as they would be with real account tables, and one account floods both logs.
 """
 
-import math
 import re
-from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
 
 from playtally import Tables, Telemetry
-from playtally.cli import ready_made_queries
 from playtally.functions import joins
 from playtally.plans import preparation, quality, quality_sql, streams, streams_sql
+from playtally.queries import ready_made_queries
 from playtally.session import size_shuffles
 from playtally.settings import DEFAULT_WINDOW
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, explained
 from tests.datasets import awkward_rows, checkout, millis, write_tables
 
 FLOOD = 60_000
 LARGEST_COMPILED_METHOD = 8000
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|[^,]* NULLS (FIRST|LAST))"
 
-# These shuffle single payments, by a key that spreads one account's payments over all tasks.
-ROW_LEVEL = {"duplicate_checkout_impact", "purchase_attempt_outcomes", "net_revenue"}
+# These shuffle single payments or sessions, by a key that spreads one account's rows over all tasks.
+ROW_LEVEL = {"duplicate_checkout_impact", "purchase_attempt_outcomes", "net_revenue", "daily_visits"}
 USES_PYTHON = {"retention_curve_fit", "arpmac_interval"}
-# The two runs that are compared have different checkout windows.
-CHECKOUT_SCANS = {"kpi_restatement": 2}
+# The two runs that are compared have different checkout windows, and releases are dated before they are measured.
+CHECKOUT_SCANS = {"kpi_restatement": 2, "release_impact": 2}
 
 LAZY_QUERIES = {
     name: query
@@ -55,20 +52,6 @@ def flooded_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("flooded"), **rows)
 
 
-def explained(rows: DataFrame, mode: str) -> str:
-    """The plan as text, without the first drafts that adaptive execution keeps of it and of its subqueries."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    kept, draft_depth = [], math.inf
-    for line in text.getvalue().splitlines():
-        depth = len(line) - len(line.lstrip(" :+-"))
-        if depth >= draft_depth:
-            continue
-        draft_depth = depth if line.endswith("== Initial Plan ==") else math.inf
-        kept.append(line)
-    return "\n".join(kept)
-
-
 def largest_shuffle(executed: DataFrame) -> float:
     row_counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained(executed, "formatted"))
     return max(map(float, row_counts), default=0)

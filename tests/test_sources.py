@@ -2,9 +2,11 @@
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from math import log2
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -32,6 +34,10 @@ def test_files_that_depart_from_the_declared_schema_are_refused(spark, small_dir
     Tables.from_files(spark, small_dir)["accounts"].selectExpr(*columns).write.parquet(f"{tmp_path}/accounts.parquet")
     with pytest.raises(SchemaError, match=complaint):
         check_files(spark, str(tmp_path), ["accounts"])
+    for table in SCHEMAS.keys() - {"accounts"}:
+        add_file(tmp_path, table, [])
+    with pytest.raises(SchemaError, match=complaint):
+        kpis.daily_kpis(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json"])
@@ -89,10 +95,12 @@ def test_the_main_job_publishes_its_table_and_logs_the_row_count(spark, tmp_path
     assert spark.table("df_daily").collect() == table.collect()
 
 
-def test_the_export_is_one_ordered_file_with_a_header(spark, tmp_path):
+def test_the_export_is_one_ordered_file_with_a_header_that_replaces_the_last(spark, awkward_dir, tmp_path):
+    kpis.export_csv(spark, awkward_dir, output_dir=f"{tmp_path}/out")
     rows = {"accounts": [(1, True, JANUARY)], "sessions": [session(1, MARCH), session(1, JANUARY)]}
     kpis.export_csv(spark, write_tables(tmp_path / "in", **rows), output_dir=f"{tmp_path}/out")
-    (export,) = Path(storage.published(spark, f"{tmp_path}/out")).glob("*.csv")
+    export = Path(tmp_path, "out/latest/summary_kpis.csv")
+    assert spark.read.csv(str(export), header=True).count() == 2
     header, *lines = export.read_text().splitlines()
     assert header.startswith("metric_date,metric_date_dt,week_start,month_start,new_users,new_customers,")
     assert [line.split(",")[2:5] for line in lines] == [["2024-01-01"] * 2 + ["1"], ["2024-02-26", "2024-03-01", "NA"]]
@@ -103,10 +111,11 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_folder(unconfigured, "trial")
+def test_scratch_folders_prefer_the_output_folder_and_fall_back_on_the_warehouse(spark):
+    assert storage.scratch_folder(spark, "trial", "hdfs:///out/").startswith("hdfs:///out/trial-")
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    unconfigured = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert storage.scratch_folder(unconfigured, "trial").startswith("hdfs:///warehouse/trial-")
 
 
 def test_only_a_completed_publication_replaces_the_one_before(spark, tmp_path):
@@ -138,7 +147,7 @@ class TestStoredTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return StoredTable(spark, str(tmp_path), self.SCHEMA, ["day", "id"], "day", most_layers=2)
+        return StoredTable(spark, str(tmp_path), self.SCHEMA, ["day", "id"], "day", fan_in=3)
 
     def test_a_batch_counts_once_in_whatever_order_it_comes(self, table, rows):
         assert table.read().isEmpty()
@@ -151,7 +160,7 @@ class TestStoredTable:
         files, earlier = data_files(tmp_path), table.read()
         table.write_changes(rows((JANUARY, 1, 1), (FEBRUARY, 2, 4)))
         assert files.items() < data_files(tmp_path).items()
-        assert table.last_written_months == [FEBRUARY]
+        assert table.last_written_periods == [FEBRUARY]
         assert_same_rows(table.last_written(), [(FEBRUARY, 2, 4)])
         assert_same_rows(table.read([FEBRUARY, MARCH]), [(FEBRUARY, 1, 2), (FEBRUARY, 2, 4)])
         assert_same_rows(earlier, [(JANUARY, 1, 1), (FEBRUARY, 1, 2), (FEBRUARY, 2, 3)])
@@ -174,3 +183,12 @@ class TestStoredTable:
         assert len(table.read().inputFiles()) == 2 and len(table.unused_paths()) == 2
         assert_same_rows(table.read(), [(JANUARY, 0, 0), (FEBRUARY, 0, 2), (FEBRUARY, 1, 0), (FEBRUARY, 2, 0)])
         assert_same_rows(table.last_written(), [(FEBRUARY, 0, 2), (FEBRUARY, 2, 0)])
+
+    def test_rows_are_rewritten_a_logarithmic_number_of_times(self, spark, tmp_path):
+        table = StoredTable(spark, str(tmp_path), self.SCHEMA, dated_by="day", fan_in=2, gather=False)
+        for batch in range(16):
+            table.write(spark.sql(f"SELECT DATE '{JANUARY}' AS day, {batch} AS id, 1 AS amount"), batch)
+        assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) <= 16 * (1 + log2(16))
+        assert len(table.read().inputFiles()) == 1
+        assert_same_rows(table.read(), [(JANUARY, batch, 1) for batch in range(16)])
+        assert_same_rows(table.read(version=3), [(JANUARY, batch, 1) for batch in range(3)])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from playtally.plans import kpis_sql, preparation_sql, quality_sql, streams_sql
 from playtally.settings import DEFAULT_WINDOW
 from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
+from playtally.sources.stored_table import StoredTable
 from playtally.sources.tables import Tables, table_path
 from playtally.streaming.activity import AccountDays, PeriodActives, RegularStatus
 from playtally.streaming.base import Feed
@@ -25,6 +26,9 @@ FILES = 5
 @pytest.fixture
 def run_in_pieces(spark, tmp_path, stop_before_commit):
     """Feed a job the awkward logs a file at a time, stopping it once before each of a batch's commits."""
+    # Every piece has rows of some five hundred days, whose files one task would take long to create.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
     def run(job_type, commits_per_batch):
         rows = awkward_rows(seed=2)
@@ -98,6 +102,18 @@ def test_published_figures_and_corrections_add_up_to_the_final_ones(run_in_piece
     assert_same_rows(job.corrections.read().selectExpr("sum(revenue)"), job.read().selectExpr("sum(late_revenue)"))
 
 
+@pytest.mark.parametrize("files, limits", [(3, {"files_per_batch": 1}), (5, {"bytes_per_batch": 1})])
+def test_no_day_closes_while_files_of_a_backlog_are_unread(spark, tmp_path, files, limits):
+    rows = awkward_rows(seed=files, first=DAYS[0], days=45)
+    logs = {log: rows.pop(log) for log in LANDING_COLUMNS}
+    data_dir = write_tables(tmp_path / "in", **rows)
+    for log, shuffled in logs.items():
+        for piece in range(files):
+            add_file(data_dir, log, shuffled[piece::files])
+    job = ProvisionalKpis(Feed(spark, data_dir, DEFAULT_WINDOW, **limits), f"{tmp_path}/out")
+    assert_matches_sql(job.catch_up(), data_dir, streams_sql.PROVISIONAL_KPIS)
+
+
 @pytest.fixture
 def after_landing(spark, tmp_path):
     """Land one more file of each given log, let a job catch up, and return it."""
@@ -164,6 +180,42 @@ def test_a_running_stream_sees_accounts_that_were_added_after_it_started(spark,
     assert_same_rows(job.read().select("account_id", "amount"), [(1, PRICE)])
 
 
+@pytest.mark.parametrize(
+    "job_type, column",
+    [(DailyRevenue, "daily_revenue"), (CohortRollup, "cohort_d7_revenue"), (ProvisionalKpis, "revenue")],
+)
+def test_a_running_stream_prices_a_bundle_that_was_added_after_it_started(spark, tmp_path, job_type, column):
+    data_dir = write_tables(tmp_path / "in", accounts=[(1, True, DAYS[0])], credit_prices=PRICES)
+    job = job_type(Feed(spark, data_dir, DEFAULT_WINDOW), f"{tmp_path}/out")
+    query = job.start(every="200 milliseconds")
+    try:
+        add_file(data_dir, "credit_prices", [(2000, Decimal("19.99"))])
+        add_file(data_dir, "checkouts", [checkout(1, DAYS[0], 2000)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read().select(column), [(Decimal("19.99"),)])
+
+
+@pytest.mark.parametrize(
+    "job_type, periods",
+    [
+        (AccountDays, {"day=2024-03-10"}),
+        (CheckoutIngest, {"day=2024-03-10"}),
+        (RegularStatus, {"month=2024-02-01", "month=2024-03-01", "month=2024-04-01", "month=1970-01-01"}),
+    ],
+)
+def test_a_batch_of_one_day_reads_only_the_stored_rows_around_it(after_landing, monkeypatch, job_type, periods):
+    days = [date(2024, month, day) for month in range(1, 7) for day in (10, 11)]
+    job = after_landing(job_type, sessions=[session(1, d) for d in days], checkouts=[checkout(1, d) for d in days])
+    add_file(job.feed.data_dir, "sessions", [session(2, days[4])])
+    add_file(job.feed.data_dir, "checkouts", [checkout(2, days[4])])
+    scan, opened = StoredTable._scan, []
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, paths: opened.extend(paths) or scan(table, paths))
+    job.start().awaitTermination()
+    assert {path.rpartition("stored_")[2] for path in opened} == periods
+
+
 def test_logs_may_be_partitioned_by_their_landing_date(spark, tmp_path):
     plain_dir = write_tables(tmp_path / "plain", **awkward_rows(seed=4, first=DAYS[0], days=45))
     tables = Tables.from_files(spark, plain_dir)
