@@ -33,6 +33,8 @@ from playtally.llm.frames import checkpointed, leading_rows
 
 WINDOW = re.compile(r"\w{1,24}")
 PASSAGE_WINDOWS = 1000
+# Words that begin alike pool their evidence, which takes in the rare forms of a toxic word.
+STEM_LETTERS = 6
 # Text that neither dictionary knows, such as another script, gains nothing and reaches no threshold.
 GAIN_THRESHOLDS = np.arange(1, 9)
 # A passage is the worst of its text if its windows exceed this gain by the most in total.
@@ -110,9 +112,15 @@ def _typical_words(examples: DataFrame, most: int) -> tuple[list[str], list[str]
         f"IF({kind} > 0, {kind} * ln({kind} / (toxic + ordinary) / {total / (toxic + ordinary)}D), 0)"
         for kind, total in (("toxic", toxic), ("ordinary", ordinary))
     )
-    rated = counts.selectExpr("*", f"{evidence} AS evidence")
-    is_telling = F.expr(f"toxic >= {16 * toxic / ordinary}D * ordinary AND evidence >= {0.75 * log(candidates + 1)}D")
-    telling = leading_rows(rated.where(is_telling), [F.desc("evidence"), "word"], most)
+    leans_toxic = f"toxic >= {16 * toxic / ordinary}D * ordinary"
+    stands_out = f"{evidence} >= {0.75 * log(candidates + 1)}D"
+    stemmed = counts.selectExpr("*", f"left(word, {STEM_LETTERS}) AS stem")
+    stems = stemmed.groupBy("stem").agg(*totals).where(f"{leans_toxic} AND {stands_out}")
+    stems = leading_rows(stems, [F.expr(evidence).desc(), "stem"], most).selectExpr("stem", "true AS stem_stands_out")
+    rated = stemmed.join(F.broadcast(stems), "stem", "left")
+
+    is_telling = F.expr(f"{leans_toxic} AND ({stands_out} OR stem_stands_out IS NOT NULL)")
+    telling = leading_rows(rated.where(is_telling), [F.expr(evidence).desc(), "word"], most)
     common = leading_rows(rated.where(~is_telling).where("ordinary > 0"), [F.desc("ordinary"), "word"], most)
     return tuple(rows.select("word").toArrow()["word"].to_pylist() for rows in (telling, common))
 
