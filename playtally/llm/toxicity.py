@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from math import log
@@ -157,19 +157,27 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
+def _gain_function(toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Callable[[str], int]:
+    """A window that the toxic dictionary does not shorten at all can gain nothing, and is compressed only once."""
+    toxic, ordinary = _compressor(toxic_dictionary).compress, _compressor(ordinary_dictionary).compress
+    unshortened = [len(toxic(bytes(range(128, 128 + size)) + _TAIL)) for size in range(128)]
+
+    @lru_cache(_REMEMBERED_WINDOWS)
+    def gain(window: str) -> int:
+        framed = _framed(window)
+        length = len(toxic(framed + _TAIL))
+        return len(ordinary(framed + _TAIL)) - length if length < unshortened[len(framed)] else 0
+
+    return gain
+
+
 def _features(spark: SparkSession, model: ToxicityModel) -> Column:
     """Of the worst passage of `text`: its length, and the number and share of windows at each threshold."""
     shared = spark.sparkContext.broadcast((model.toxic_dictionary, model.ordinary_dictionary))
 
     @F.arrow_udf("array<double>")
     def compression_gains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        toxic, ordinary = map(_compressor, shared.value)
-
-        @lru_cache(_REMEMBERED_WINDOWS)
-        def gain(window: str) -> int:
-            data = _framed(window) + _TAIL
-            return len(ordinary.compress(data)) - len(toxic.compress(data))
-
+        gain = _gain_function(*shared.value)
         for texts in batches:
             windows = (WINDOW.findall((text.as_py() or "").lower()) for text in texts)
             passages = [_worst_passage(np.fromiter(map(gain, each), int)) for each in windows]
