@@ -22,7 +22,6 @@ from math import ceil
 from operator import itemgetter
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
