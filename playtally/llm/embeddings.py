@@ -64,8 +64,8 @@ def embedding_groups(
     sample = bounded_sample(distinct.select("identity", "embedding"), "identity", sample_size).toArrow()
     quantiser, centres = _learn(sample, threshold, min(largest_label.bit_length() + 4, 48), miss_rate, seed)
     encode = partial(_encode, quantiser, centres, threshold)
-    codes = map_batches(distinct.select("node", "embedding"), encode, "node long, keys array<long>, crowd int")
-    coded = checkpointed(distinct.join(codes, "node"), "binary-codes")
+    coded = map_batches(distinct, encode, f"{distinct.schema.toDDL()}, keys array<long>, crowd int")
+    coded = checkpointed(coded, "binary-codes")
 
     entries = coded.selectExpr("node", "crowd", "label", "posexplode(keys) AS (table, key)")
     cells = entries.selectExpr("xxhash64(label, table, key) AS cell", "node", "table", "crowd")
@@ -131,7 +131,7 @@ def _encode(quantiser: Quantiser, centres: np.ndarray, threshold: float, batches
         for rows, matrix in _by_length(part):
             units = _units(matrix)
             crowds = _crowds(units, centres, threshold)
-            yield rows["node"], list(quantiser.keys(units)), pa.array(crowds, mask=crowds < 0)
+            yield *rows.columns, list(quantiser.keys(units)), pa.array(crowds, mask=crowds < 0)
 
 
 def _rerank(threshold: float, batches: Batches) -> Iterator[tuple]:
