@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.batches import Batches, chunks, map_batches, rows_of
 from playtally.llm.capture_index import escaped_url, files_in, search_index, url_key, write_index
-from playtally.llm.frames import checkpointed, salted_join
+from playtally.llm.frames import checkpointed, salted_join, shuffle_partitions
 from playtally.sources.storage import Folder
 
 # The name that the WARC standard gives to revisits of an equal payload.
@@ -112,7 +112,9 @@ def read_archive(urls: DataFrame, folder: str, whole_domain: bool = False) -> Da
     archive = Folder(urls.sparkSession, folder).uri
     details = f"from_json(split(line, ' ', 3)[2], 'record {_RANGE}, response {_RANGE}') AS details"
     ranges = search_index(urls, f"{archive}/index", whole_domain).selectExpr(details).select("details.*")
-    nearby = ranges.repartition("record.file", F.expr(f"record.offset DIV {_BYTES_PER_READER}"))
+    # Left to itself, Spark would size these tasks by the few bytes of a range, not by the record behind it.
+    stretch = F.expr(f"record.offset DIV {_BYTES_PER_READER}")
+    nearby = ranges.repartition(shuffle_partitions(ranges), "record.file", stretch)
     return map_batches(nearby.sortWithinPartitions("record"), partial(_read_records, f"{archive}/warc"), _PAGES)
 
 
