@@ -14,7 +14,7 @@ import hashlib
 import os
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -44,12 +44,12 @@ _ENCODED_CHARACTERS = 20_000
 
 _CARRIED_SYSTEM, _CARRIED_HISTORY, _OWN = range(3)
 _WINDOWS = (
-    "conv_id long, section long, part int, text string, repeated_turns int, "
+    "conv_id long, section long, part int, n_parts int, text string, repeated_turns int, "
     "loss_spans array<struct<start: int, end: int>>, token_ids array<int>, loss_mask array<boolean>"
 )
 _TRANSCRIPTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-    "n_windows long"
+    "conv_id long, transcript struct<n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary, "
+    "formatted_chars: long, n_windows: long>"
 )
 
 
@@ -94,6 +94,7 @@ def format_windows(
     end exclusive), and `token_ids` with their `loss_mask`. It holds at most `budget` tokens, of which up to `history`
     repeated turns take at most half. A conversation of over `section_turns` turns is cut into sections of about that
     many, which separate tasks format; they get the system turn and the history from the sections before.
+    `n_parts` is the number of windows of a conversation, or null if it was cut into sections.
 
     A turn is never cut: one that does not fit even without history gets a window that is over the budget. Null
     roles and texts are empty. Turns without a number go last, equal numbers are ordered by role and text, and
@@ -114,23 +115,31 @@ def format_windows(
         "struct(unnumbered, number, speaker, words) AS turn",
         "stride IS NOT NULL AS is_long",
     )
-    own = placed.selectExpr("chat", "section", f"{_OWN} AS use", "turn")
+    own = placed.selectExpr("chat", "section", "is_long", f"{_OWN} AS use", "turn")
     if not long_chats.isEmpty():
-        own = own.unionByName(_carried_turns(placed.where("is_long"), history))
+        own = own.unionByName(_carried_turns(placed.where("is_long"), history).withColumn("is_long", F.lit(True)))
     ordered = own.repartition("chat", "section").sortWithinPartitions("chat", "section", "use", "turn")
     build = partial(_format_sections, turns.sparkSession.sparkContext.broadcast(tokenizer), budget, history)
-    return map_batches(ordered.select("chat.*", "section", "use", "turn.speaker", "turn.words"), build, _WINDOWS)
+    flat = ordered.select("chat.*", "section", "is_long", "use", "turn.speaker", "turn.words")
+    return map_batches(flat, build, _WINDOWS)
 
 
 def read_transcripts(windows: DataFrame) -> DataFrame:
     """Parse windows back and digest each conversation, to show that formatting lost and doubled nothing.
 
     `turns_sha256` covers role and text of each turn, each followed by a line break. `loss_chars` and `loss_sha256`
-    cover the unescaped text under the loss spans. A digest is sequential, so the windows of one conversation stream
-    through one task, which holds a few at a time.
+    cover the unescaped text under the loss spans. Windows may come in any order. A conversation whose windows lie
+    together, as `format_windows` leaves all but the long ones, is digested where it lies. Only the others are
+    shuffled: a digest is sequential, so each streams through one task, which holds a few windows at a time.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return map_batches(ordered.select("conv_id", "text", "repeated_turns", "loss_spans"), _transcripts, _TRANSCRIPTS)
+    listed = windows.selectExpr("conv_id", "n_parts", "struct(section, part, text, repeated_turns, loss_spans) AS rest")
+    schema = f"{_TRANSCRIPTS}, rest {listed.schema['rest'].dataType.simpleString()}"
+    read = checkpointed(map_batches(listed, _read_adjacent, schema), "transcripts")
+    scattered = read.where("transcript IS NULL").drop("transcript").repartition("conv_id")
+    ordered = scattered.sortWithinPartitions("conv_id", "rest.section", "rest.part")
+    both = read.where("transcript IS NOT NULL").drop("rest").union(map_batches(ordered, _read_sorted, _TRANSCRIPTS))
+    in_hex = {digest: F.lower(F.hex(digest)) for digest in ("turns_sha256", "loss_sha256")}
+    return both.select("conv_id", "transcript.*").withColumns(in_hex)
 
 
 def _carried_turns(placed: DataFrame, history: int) -> DataFrame:
@@ -160,15 +169,19 @@ def _format_sections(tokenizer: Broadcast, budget: int, history: int, batches: B
         return _Turn(role, pieces, tuple(map(encoded, pieces)))
 
     def windows() -> Iterator[tuple]:
-        for section, rows in groupby(rows_of(batches), itemgetter(0, 1)):
+        for (*section, is_long), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
             carried = {_CARRIED_SYSTEM: [], _CARRIED_HISTORY: []}
-            for use, same_use in groupby(rows, itemgetter(2)):
-                turns = (formatted(*row[3:]) for row in same_use)
+            for use, same_use in groupby(rows, itemgetter(3)):
+                turns = (formatted(*row[4:]) for row in same_use)
                 if use in carried:
                     carried[use] += turns
                     continue
-                for part, (repeated, fresh) in enumerate(_spans(*carried.values(), turns, budget, history)):
-                    yield *section, part, *_window(repeated, fresh)
+                spans, n_parts = _spans(*carried.values(), turns, budget, history), None
+                if not is_long:
+                    spans = list(spans)
+                    n_parts = len(spans)
+                for part, (repeated, fresh) in enumerate(spans):
+                    yield *section, part, n_parts, *_window(repeated, fresh)
 
     return (zip(*chunk) for chunk in chunks(windows(), 256))
 
@@ -202,18 +215,34 @@ def _window(repeated: list[_Turn], fresh: list[_Turn]) -> tuple:
     return "".join(pieces), len(repeated), spans, token_ids, is_target.repeat(list(map(len, tokens)))
 
 
-def _transcripts(batches: Batches) -> Iterator[zip]:
-    def transcript(conv_id: int | None, windows: Iterator[tuple]) -> tuple:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = n_windows = 0
-        for _, text, repeated, spans in windows:
-            fresh = parse_turns(text)[repeated:]
-            targets = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
-            turns.update("".join(f"{role}\n{body}\n" for role, body in fresh).encode())
-            loss.update(targets.encode())
-            n_turns, loss_chars = n_turns + len(fresh), loss_chars + len(targets)
-            formatted_chars, n_windows = formatted_chars + len(text), n_windows + 1
-        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
-
-    conversations = (transcript(*group) for group in groupby(rows_of(batches), itemgetter(0)))
-    return (zip(*chunk) for chunk in chunks(conversations, 10_000))
+def _transcript(windows: Iterable[dict]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for text, repeated, spans in map(itemgetter("text", "repeated_turns", "loss_spans"), windows):
+        fresh = parse_turns(text)[repeated:]
+        targets = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        turns.update("".join(f"{role}\n{body}\n" for role, body in fresh).encode())
+        loss.update(targets.encode())
+        n_turns, loss_chars = n_turns + len(fresh), loss_chars + len(targets)
+        formatted_chars, n_windows = formatted_chars + len(text), n_windows + 1
+    return n_turns, turns.digest(), loss_chars, loss.digest(), formatted_chars, n_windows
+
+
+def _read_adjacent(batches: Batches) -> Iterator[zip]:
+    """A transcript for each conversation whose windows all follow each other in order, and every other window."""
+
+    def rows() -> Iterator[tuple]:
+        for (conv_id, n_parts), run in groupby(rows_of(batches), itemgetter(0, 1)):
+            for windows in chunks(map(itemgetter(2), run), n_parts or 1):
+                if [window["part"] for window in windows] == list(range(n_parts or 0)):
+                    yield conv_id, _transcript(windows), None
+                else:
+                    yield from ((conv_id, None, window) for window in windows)
+
+    return (zip(*chunk) for chunk in chunks(rows(), 1024))
+
+
+def _read_sorted(batches: Batches) -> Iterator[zip]:
+    runs = groupby(rows_of(batches), itemgetter(0))
+    transcripts = ((conv_id, _transcript(map(itemgetter(1), run))) for conv_id, run in runs)
+    return (zip(*chunk) for chunk in chunks(transcripts, 1024))

@@ -77,6 +77,15 @@ def test_odd_rows(spark, tokenizer, history):
     assert_reads_back(windows, rows)
 
 
+def test_windows_read_back_in_any_order(spark, tokenizer):
+    rows = [*dialogue(1, 40), *dialogue(2, 3), *dialogue(3, 90), *dialogue(None, 25)]
+    windows = chat.format_windows(frame(spark, rows, SCHEMA), tokenizer, budget=200, section_turns=50)
+    counted = windows.groupBy("conv_id", "n_parts").count().collect()
+    assert len(counted) == 4 and all(n_parts == (None if key == 3 else count) for key, n_parts, count in counted)
+    assert_reads_back(windows.repartition(3, "part"), rows)
+    assert_reads_back(windows.sortWithinPartitions("conv_id", "part", ascending=False), rows)
+
+
 def test_no_rows(spark, tokenizer):
     assert_reads_back(chat.format_windows(frame(spark, [], SCHEMA), tokenizer), [])
 
