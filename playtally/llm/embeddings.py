@@ -69,8 +69,10 @@ def embedding_groups(
 
     entries = coded.selectExpr("node", "crowd", "label", "posexplode(keys) AS (table, key)")
     cells = entries.selectExpr("xxhash64(label, table, key) AS cell", "node", "table", "crowd")
-    company = in_tiles(cells, block_rows, "crowd").selectExpr("*", "count(*) OVER (PARTITION BY tile) AS tile_rows")
-    candidates = company.where("tile_rows > 1").drop("tile_rows", "crowd").join(coded.drop("identity"), "node")
+    # A tile with one entry, or with entries on one side only, has no pairs and needs no vectors.
+    has_pairs = "count(*) OVER (PARTITION BY tile) > greatest(abs(sum(side) OVER (PARTITION BY tile)), 1) AS has_pairs"
+    company = in_tiles(cells, block_rows, "crowd").selectExpr("*", has_pairs)
+    candidates = company.where("has_pairs").drop("has_pairs", "crowd").join(coded.drop("identity"), "node")
     by_tile = candidates.repartition("tile").sortWithinPartitions("tile")
     found = map_batches(by_tile, partial(_rerank, threshold), "node long, links long, parent long")
     found = checkpointed(found, "vector-links")

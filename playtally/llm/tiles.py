@@ -9,35 +9,34 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions.expressions import exprs
 from playtally.functions.joins import look_up
 from playtally.llm.frames import checkpointed
 
+# Cells are sized from about this many entries of each block, which all but rules out a block of twice its size.
+SAMPLED_PER_BLOCK = 32
+
 
 def in_tiles(entries: DataFrame, block_rows: int, clique: str = "CAST(NULL AS INT)") -> DataFrame:
     """Replace the `cell` of each entry by a `tile` and a `side`, so that two entries of a cell meet in one tile.
 
     A cell of up to `block_rows` entries is one tile. A larger one is cut into blocks by a hash of `node`, and has
-    a tile for every two blocks. Entries that share the SQL value `clique` are known to be linked: where a crowded
-    cell holds one clique, its members get blocks of their own that are not compared with each other.
+    a tile for every two blocks. Entries that share the SQL value `clique` are known to be linked: the members of a
+    crowded cell's largest clique get blocks of their own that are not compared with each other.
     """
-    known = f"IF(min({clique}) = max({clique}), count({clique}), 0) AS known"
-    crowded = entries.groupBy("cell").agg(*exprs("count(*) AS members", known)).where(f"members > {block_rows}")
-    blocks = crowded.selectExpr(
-        "cell", f"ceil((members - known) / {block_rows}) AS open_blocks", f"ceil(known / {block_rows}) AS known_blocks"
-    )
-    sized = look_up(entries, checkpointed(blocks, "crowded-cells"), "cell")
+    sized = look_up(entries, checkpointed(_crowded_cells(entries, block_rows, clique), "crowded-cells"), "cell")
     sized = sized.fillna({"open_blocks": 1, "known_blocks": 0})
 
-    is_known = f"known_blocks > 0 AND {clique} IS NOT NULL"
+    is_known = f"{clique} = known_clique"
     draw = "xxhash64(cell, node)"
     placed = sized.selectExpr(
         *entries.columns,
         f"IF({is_known}, open_blocks + pmod({draw}, known_blocks), pmod({draw}, open_blocks)) AS block",
         f"open_blocks + IF({is_known}, 0, known_blocks) AS partners",
     )
-    paired = placed.where("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
+    paired = placed.selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
     return paired.selectExpr(
         "xxhash64(cell, least(block, partner), greatest(block, partner)) AS tile",
         "CAST(sign(block - partner) AS TINYINT) AS side",
@@ -56,3 +55,19 @@ def pairs_in_tiles(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             return
         facing = left[sides[left] == -sides[left + gap]]
         yield facing, facing + gap
+
+
+def _crowded_cells(entries: DataFrame, block_rows: int, clique: str) -> DataFrame:
+    """The numbers of blocks of the cells that need several. They are estimates, which size tasks and lose no pair."""
+    stride = max(block_rows // SAMPLED_PER_BLOCK, 1)
+    sampled = entries.where(f"pmod(xxhash64(node, cell), {stride}) = 0").selectExpr("cell", f"{clique} AS clique")
+    tallies = sampled.groupBy("cell", "clique").agg(F.expr(f"count(*) * {stride} AS size"))
+    known = "IF(clique IS NULL, 0, size)"
+    sizes = exprs("sum(size) AS members", f"max({known}) AS known", f"max_by(clique, {known}) AS known_clique")
+    crowded = tallies.groupBy("cell").agg(*sizes).where(f"members > {block_rows}")
+    return crowded.selectExpr(
+        "cell",
+        "known_clique",
+        f"greatest(ceil((members - known) / {block_rows}), 1) AS open_blocks",
+        f"ceil(known / {block_rows}) AS known_blocks",
+    )
