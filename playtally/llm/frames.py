@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def bounded_sample(rows: DataFrame, by: str, most: int) -> DataFrame:
     return leading_rows(drawn, [F.xxhash64(by), F.xxhash64(*rows.columns)], most)
 
 
+def thinned(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """One row in n by a hash of the unique column `by`, with n raised from 1 until at most `most` rows are counted."""
+    drawn, stride = rows, 1
+    while (count := drawn.count()) > most:
+        stride = ceil(stride * count / most)
+        drawn = rows.where(F.pmod(F.xxhash64(by), F.lit(stride)) == 0)
+    return drawn
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """From rows with a document key, `start` and `end`: each document's `spans`, joined where they overlap or touch.
 

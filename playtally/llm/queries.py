@@ -15,10 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def standard_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """The model of a data folder's documents and those of its labels that are not held out."""
+def standard_toxicity_model(
+    spark: SparkSession, data_dir: str, most_labels: int = toxicity.MOST_LABELS
+) -> toxicity.ToxicityModel:
+    """The model of a data folder's documents and up to `most_labels` of its labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
-    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels, most_labels)
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -37,9 +39,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, most_labels: int = toxicity.MOST_LABELS) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was kept from the model."""
-    docs, model = read_table(spark, data_dir, "documents"), standard_toxicity_model(spark, data_dir)
+    docs, model = read_table(spark, data_dir, "documents"), standard_toxicity_model(spark, data_dir, most_labels)
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model, threshold=0.3)
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.expressions import exprs
-from playtally.functions.joins import look_up
 from playtally.llm.batches import Batches, map_batches, rows_of
-from playtally.llm.frames import checkpointed, leading_rows
+from playtally.llm.frames import checkpointed, leading_rows, thinned
+
+MOST_LABELS = 1_000_000
 
 WINDOW = re.compile(r"\w{1,24}")
 PASSAGE_WINDOWS = 1000
@@ -57,22 +58,26 @@ class ToxicityModel:
     intercept: float = -20.0
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, dictionary_words: int = 50_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS, dictionary_words: int = 50_000
+) -> ToxicityModel:
     """Learn from the rows of `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    Word counts and the calibration cover all of them. Each dictionary is trained on at most `dictionary_words`
-    words, which is all the text that is collected. Copies and most near copies of a text count once, so that a
-    large group of them cannot pass its whole wording off as toxic.
+    The model is fitted on up to `most_labels` labels, drawn by a hash of the id. That bounds their broadcast, so the
+    corpus is read once and never shuffled. Each dictionary is trained on at most `dictionary_words` words, which is
+    all the text that is collected. Copies and most near copies of a text count once, so that a large group of them
+    cannot pass its whole wording off as toxic.
 
     Rows with a null id, label or text teach nothing, and an id with both labels is toxic. If no wording is
     significantly toxic, as with no rows or only one label, the default model is returned.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    texts = docs.select("doc_id", "text").dropna()
+    drawn = thinned(known.dropna(), "doc_id", most_labels)
+    labelled = checkpointed(docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id"), "labelled-texts")
     sketch = "slice(sort_array(array_distinct(transform(split(text, ' '), word -> xxhash64(word)))), 1, 6) AS sketch"
-    families = look_up(texts, known, "doc_id").dropna().groupBy(F.expr(sketch), "toxic")
-    firsts = families.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct()
-    examples = look_up(texts, checkpointed(firsts, "toxicity-labels"), "doc_id").dropna().select("text", "toxic")
+    families = labelled.groupBy(F.expr(sketch), "toxic").agg(F.min("doc_id").alias("doc_id"))
+    firsts = checkpointed(families.select("doc_id").distinct(), "toxicity-examples")
+    examples = labelled.join(F.broadcast(firsts), "doc_id", "left_semi").select("text", "toxic")
 
     toxic_words, ordinary_words = _typical_words(examples, dictionary_words)
     if not toxic_words or not ordinary_words:

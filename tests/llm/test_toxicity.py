@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from playtally.llm import queries, toxicity
+from playtally.llm.frames import thinned
 from tests.llm.corpora import documents, frame, prose, sample_rows, words
 
 # Made-up insults.
@@ -46,6 +47,19 @@ def test_without_evidence_nothing_is_rejected(spark, labels):
     assert [row.predicted for row in toxicity.score_toxicity(docs, model).collect()] == [0, 0]
 
 
+def test_beyond_its_bound_the_model_is_that_of_the_drawn_labels(spark):
+    docs = documents(spark, [(i, (insulting if i % 4 == 0 else prose)(120, i)) for i in range(900)])
+    labels = frame(spark, [(i, int(i % 4 == 0)) for i in range(900)], "doc_id long, toxic int")
+    bounded = toxicity.fit_toxicity(docs, labels.repartition(5), most_labels=200)
+    sample = thinned(labels, "doc_id", 200)
+    drawn = toxicity.fit_toxicity(docs, sample)
+    assert 100 < sample.count() <= 200
+    assert bounded.toxic_dictionary == drawn.toxic_dictionary != b""
+    assert bounded.ordinary_dictionary == drawn.ordinary_dictionary
+    scored = toxicity.score_toxicity(docs, bounded).collect()
+    assert len(scored) == 900 and sum(row.predicted != (row.doc_id % 4 == 0) for row in scored) <= 9
+
+
 def test_held_out_accuracy(spark, large_dir):
     labels = dict(sample_rows(large_dir, "labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, large_dir).collect()
