@@ -27,10 +27,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.expressions import exprs
 from playtally.functions.joins import look_up
 from playtally.llm.batches import Batches, chunks, map_batches, rows_of
-from playtally.llm.frames import checkpointed
+from playtally.llm.frames import checkpointed, numbered, salted_join
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies of this kind split text before merging.
@@ -92,8 +91,8 @@ def format_windows(
 
     A window has its `text`, the number of `repeated_turns` at its start, the `loss_spans` in that text (code points,
     end exclusive), and `token_ids` with their `loss_mask`. It holds at most `budget` tokens, of which up to `history`
-    repeated turns take at most half. A conversation of over `section_turns` turns is cut into sections of about that
-    many, which separate tasks format; they get the system turn and the history from the sections before.
+    repeated turns take at most half. A conversation of over `section_turns` turns is cut into sections of that many,
+    however its turns are numbered. Separate tasks format them, with the system turn and the history from before.
     `n_parts` is the number of windows of a conversation, or null if it was cut into sections.
 
     A turn is never cut: one that does not fit even without history gets a window that is over the budget. Null
@@ -105,20 +104,9 @@ def format_windows(
         "CAST(turn AS BIGINT) AS number",
         "coalesce(role, '') AS speaker",
         "coalesce(text, '') AS words",
-    ).selectExpr("struct(conversation) AS chat", "number IS NULL AS unnumbered", "number", "speaker", "words")
-    stride = f"ceil((CAST(max(number) AS DOUBLE) - min(number) + 1) * {section_turns} / count(*)) AS stride"
-    sizes = rows.groupBy("chat").agg(*exprs("count(*) AS turns", "max(number) AS last", stride))
-    long_chats = checkpointed(sizes.where(f"turns > {section_turns}").drop("turns"), "long-conversations")
-    placed = look_up(rows, long_chats, "chat").selectExpr(
-        "chat",
-        "coalesce(coalesce(number, last) DIV stride, 0) AS section",
-        "struct(unnumbered, number, speaker, words) AS turn",
-        "stride IS NOT NULL AS is_long",
-    )
-    own = placed.selectExpr("chat", "section", "is_long", f"{_OWN} AS use", "turn")
-    if not long_chats.isEmpty():
-        own = own.unionByName(_carried_turns(placed.where("is_long"), history).withColumn("is_long", F.lit(True)))
-    ordered = own.repartition("chat", "section").sortWithinPartitions("chat", "section", "use", "turn")
+    ).selectExpr("struct(conversation) AS chat", "struct(number IS NULL AS unnumbered, number, speaker, words) AS turn")
+    sections = _in_sections(rows, section_turns, history)
+    ordered = sections.repartition("chat", "section").sortWithinPartitions("chat", "section", "use", "turn")
     build = partial(_format_sections, turns.sparkSession.sparkContext.broadcast(tokenizer), budget, history)
     flat = ordered.select("chat.*", "section", "is_long", "use", "turn.speaker", "turn.words")
     return map_batches(flat, build, _WINDOWS)
@@ -142,21 +130,31 @@ def read_transcripts(windows: DataFrame) -> DataFrame:
     return both.select("conv_id", "transcript.*").withColumns(in_hex)
 
 
-def _carried_turns(placed: DataFrame, history: int) -> DataFrame:
-    """For each section: the first system turn if an earlier section has it, and the end of the section before."""
-    from_end = "row_number() OVER (PARTITION BY chat, section ORDER BY turn DESC) AS from_end"
-    ends = f"collect_list(turn) FILTER (WHERE from_end <= {history}) AS ends"
-    system = "min(turn) FILTER (WHERE turn.speaker = 'system') AS system"
-    sections = placed.selectExpr("*", from_end).groupBy("chat", "section").agg(*exprs(ends, system))
-    order = "PARTITION BY chat ORDER BY section"
-    carried = sections.selectExpr(
-        "chat",
-        "section",
-        f"min(system) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS first_system",
-        f"lag(ends, 1, array()) OVER ({order}) AS past",
+def _in_sections(rows: DataFrame, section_turns: int, history: int) -> DataFrame:
+    """Each `turn` of a `chat` with the `section` that takes it, its `use` there, and whether the chat `is_long`."""
+    uncut = "chat", "0L AS section", f"{_OWN} AS use", "turn", "false AS is_long"
+    long_chats = checkpointed(rows.groupBy("chat").count().where(f"count > {section_turns}"), "long-conversations")
+    if long_chats.isEmpty():
+        return rows.selectExpr(*uncut)
+
+    counted = look_up(rows, long_chats, "chat")
+    placed = numbered(counted.where("count IS NOT NULL").drop("count"), within="chat", order="turn")
+    placed = placed.selectExpr("*", f"place DIV {section_turns} AS section")
+    ends = placed.where(f"place % {section_turns} >= {section_turns - history}")
+    cut = (
+        placed.selectExpr("chat", "section", f"{_OWN} AS use", "turn")
+        .unionByName(ends.selectExpr("chat", "section + 1 AS section", f"{_CARRIED_HISTORY} AS use", "turn"))
+        .unionByName(_carried_system_turns(placed))
     )
-    listed = carried.selectExpr("chat", "section", "posexplode(concat(array(first_system), past)) AS (use, turn)")
-    return listed.where("turn IS NOT NULL").withColumn("use", F.least("use", F.lit(_CARRIED_HISTORY)))
+    return counted.where("count IS NULL").selectExpr(*uncut).unionByName(cut.withColumn("is_long", F.lit(True)))
+
+
+def _carried_system_turns(placed: DataFrame) -> DataFrame:
+    """The first system turn of each chat, once for each section after its own."""
+    firsts = placed.where("turn.speaker = 'system'").groupBy("chat").agg(F.expr("min(struct(section, turn)) AS first"))
+    offered = salted_join(placed.select("chat", "section").distinct(), firsts, "chat", spread_by="section", how="inner")
+    later = offered.where("section > first.section")
+    return later.selectExpr("chat", "section", f"{_CARRIED_SYSTEM} AS use", "first.turn")
 
 
 def _format_sections(tokenizer: Broadcast, budget: int, history: int, batches: Batches) -> Iterator[zip]:
@@ -170,38 +168,30 @@ def _format_sections(tokenizer: Broadcast, budget: int, history: int, batches: B
 
     def windows() -> Iterator[tuple]:
         for (*section, is_long), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
-            carried = {_CARRIED_SYSTEM: [], _CARRIED_HISTORY: []}
-            for use, same_use in groupby(rows, itemgetter(3)):
-                turns = (formatted(*row[4:]) for row in same_use)
-                if use in carried:
-                    carried[use] += turns
-                    continue
-                spans, n_parts = _spans(*carried.values(), turns, budget, history), None
-                if not is_long:
-                    spans = list(spans)
-                    n_parts = len(spans)
-                for part, (repeated, fresh) in enumerate(spans):
-                    yield *section, part, n_parts, *_window(repeated, fresh)
+            turns = {_CARRIED_SYSTEM: [], _CARRIED_HISTORY: [], _OWN: []}
+            for *_, use, role, text in rows:
+                turns[use].append(formatted(role, text))
+            spans = list(_spans(*turns.values(), budget, history))
+            for part, (repeated, fresh) in enumerate(spans):
+                yield *section, part, None if is_long else len(spans), *_window(repeated, fresh)
 
     return (zip(*chunk) for chunk in chunks(windows(), 256))
 
 
 def _spans(
-    system: list[_Turn], past: list[_Turn], turns: Iterator[_Turn], budget: int, history: int
+    system: list[_Turn], past: list[_Turn], turns: list[_Turn], budget: int, history: int
 ) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
     """The repeated and the new turns of each window. `system` holds the system turn once it has been seen."""
-    for block in chunks(turns, 4096):
-        first, held = len(past), past + block
-        sums = [0, *accumulate(turn.size for turn in held)]
-        while first < len(held):
-            room = budget - sum(turn.size for turn in system)
-            earliest = bisect_left(sums, max(sums[first] - room // 2, sums[first + 1] - room))
-            start = min(max(earliest, first - history), first)
-            end = max(bisect_right(sums, sums[start] + room) - 1, first + 1)
-            yield system + [turn for turn in held[start:first] if turn not in system], held[first:end]
-            system = system or [turn for turn in held[first:end] if turn.role == "system"][:1]
-            first = end
-        past = held[max(len(held) - history, 0) :]
+    first, held = len(past), past + turns
+    sums = [0, *accumulate(turn.size for turn in held)]
+    while first < len(held):
+        room = budget - sum(turn.size for turn in system)
+        earliest = bisect_left(sums, max(sums[first] - room // 2, sums[first + 1] - room))
+        start = min(max(earliest, first - history), first)
+        end = max(bisect_right(sums, sums[start] + room) - 1, first + 1)
+        yield system + [turn for turn in held[start:first] if turn not in system], held[first:end]
+        system = system or [turn for turn in held[first:end] if turn.role == "system"][:1]
+        first = end
 
 
 def _window(repeated: list[_Turn], fresh: list[_Turn]) -> tuple:

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.expressions import exprs
+from playtally.functions.joins import look_up
 from playtally.sources.storage import scratch_folder, stored
 
 # Names a document in joins. It is never null, and tells apart different texts under one id or under none.
@@ -34,6 +36,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     return salted.join(entries, [key, "salt"], how).drop("salt")
 
 
+def numbered(rows: DataFrame, within: str, order: str) -> DataFrame:
+    """Add each row's `place`, from 0, by the column `order` among the rows that share the column `within`.
+
+    Unlike a window, this spreads a large group over many tasks. Each numbers one range of it, which is then shifted
+    by the sizes of the ranges before. Ties are split by the partition they come from, which a retry does not change.
+    """
+    ranges = rows.withColumn("part", F.spark_partition_id()).repartitionByRange(within, order, "part")
+    run = f"struct({within}, spark_partition_id() AS part) AS run"
+    runs = ranges.sortWithinPartitions(within, order).selectExpr(*rows.columns, run)
+    runs = checkpointed(runs.withColumn("place", F.monotonically_increasing_id()), "sorted-runs")
+    sizes = runs.groupBy("run").agg(*exprs("count(*) AS size", "min(place) AS first"))
+    before = F.sum("size").over(Window.partitionBy(f"run.{within}").orderBy("run.part")) - F.col("size")
+    shifts = sizes.select("run", (before - F.col("first")).alias("shift"))
+    return look_up(runs, shifts, "run").selectExpr(*rows.columns, "place + shift AS place")
+
+
 def leading_rows(rows: DataFrame, order: Sequence[Column | str], most: int) -> DataFrame:
     """The first `most` rows. Executors merge the leaders of all tasks, so collecting the result moves no others."""
     return checkpointed(rows.orderBy(*order).limit(most), "leading-rows").coalesce(1).sortWithinPartitions(*order)

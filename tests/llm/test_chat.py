@@ -1,6 +1,7 @@
 """Every conversation in this file is made up for the test."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -63,6 +64,21 @@ def test_windows_keep_the_budget_the_system_turn_and_masked_history_across_secti
         seen += turns[window.repeated_turns :]
 
 
+def test_sections_are_even_however_the_turns_are_numbered(spark, tokenizer):
+    rows = [
+        *[*dialogue(1, 49), (1, 2**62, "user", "far behind the others")],
+        *((2, 7, role, text) for _, _, role, text in dialogue(2, 50)),
+        *((None, None, role, text) for _, _, role, text in dialogue(None, 50)),
+        *[(4, 0, "assistant", "again")] * 50,
+    ]
+    windows = chat.format_windows(frame(spark, rows, SCHEMA), tokenizer, budget=200, section_turns=20)
+    assert_reads_back(windows, rows)
+    sizes = Counter()
+    for window in windows.collect():
+        sizes[window.conv_id, window.section] += len(chat.parse_turns(window.text)) - window.repeated_turns
+    assert sizes == {(key, section): size for key in (1, 2, None, 4) for section, size in enumerate([20, 20, 10])}
+
+
 @pytest.mark.parametrize("history", [0, 3])
 def test_odd_rows(spark, tokenizer, history):
     rows = [
