@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.expressions import exprs
-from playtally.llm.frames import checkpointed
+from playtally.llm.frames import checkpointed, numbered
 
 SIZE_SQL = r"CAST(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0) AS BIGINT)"
 
@@ -32,13 +31,9 @@ _QUOTAS = "origin struct<source: string>, size long, source_size long, target do
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each `source` of `docs` with a `weight`, dealt from `cycle` in code-point order with the null source last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    numbered = ordered.selectExpr("source", "spark_partition_id() AS part", "monotonically_increasing_id() AS number")
-    numbered = checkpointed(numbered, "sources")
-    parts = numbered.groupBy("part").agg(*exprs("count(*) AS sources", "min(number) AS first"))
-    shifts = parts.selectExpr("part", "sum(sources) OVER (ORDER BY part) - sources - first AS shift")
-    place = F.expr(f"CAST((number + shift) % {len(cycle)} AS INT)")
-    return numbered.join(shifts, "part").select("source", F.lit(list(map(float, cycle)))[place].alias("weight"))
+    sources = docs.selectExpr("0 AS corpus", "struct(source IS NULL AS is_null, source) AS name").distinct()
+    weight = F.lit(list(map(float, cycle)))[F.expr(f"CAST(place % {len(cycle)} AS INT)")]
+    return numbered(sources, within="corpus", order="name").select("name.source", weight.alias("weight"))
 
 
 def plan_mix(
