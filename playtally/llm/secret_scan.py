@@ -51,18 +51,19 @@ def fit_secret_tagger(docs: DataFrame, examples: int = 3000, seed: int = 0) -> C
     return _train(list(islice(cycle(excerpts or [""]), examples)), Random(seed))
 
 
-def find_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def find_secrets(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> DataFrame:
     """Reads `text`, and adds or replaces `secrets`: spans of `kind`, `start` and `end` (code points, end exclusive).
 
     Spans are ordered by start, and then by kind as in `PATTERNS`; those that only the tagger finds are of kind
     `tagged`. A null text has none, and a text of any length is scanned whole. Rows are scanned one by one without
     a shuffle, so repeated rows get equal spans and no rows give no rows.
+    The span of an assignment is its value; with `whole_matches` it begins at the keyword, such as `password`.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def secret_spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(batches):
-            yield pa.array(scan(part.fill_null("").to_pylist(), tagger), _SPANS)
+            yield pa.array(scan(part.fill_null("").to_pylist(), tagger, whole_matches), _SPANS)
 
     return docs.withColumn("secrets", secret_spans("text"))
 
@@ -84,21 +85,22 @@ def redact_secrets(docs: DataFrame, tagger: Crf, placeholder: str = "[SECRET]")
     return docs.withColumn("text", without_secrets("text"))
 
 
-def pattern_spans(texts: list[str]) -> list[list[Span]]:
+def pattern_spans(texts: list[str], whole_matches: bool = False) -> list[list[Span]]:
     """Each text's leftmost, non-overlapping matches of each kind that are long enough, in order."""
     spans, column = [[] for _ in texts], pa.array(texts, pa.large_string())
+    group = 0 if whole_matches else 1
     for kind, (pattern, least) in PATTERNS.items():
         # Arrow's automaton cannot give positions, but rules out a text many times faster than `re`.
         for number in np.flatnonzero(pc.match_substring_regex(column, pattern)):
             matches = re.finditer(pattern, texts[number], re.ASCII)
-            spans[number] += [(kind, *found.span(1)) for found in matches if len(found[1]) >= least]
+            spans[number] += [(kind, *found.span(group)) for found in matches if len(found[1]) >= least]
     return [sorted(found, key=_start) for found in spans]
 
 
-def scan(texts: list[str], tagger: Crf) -> list[list[Span]]:
+def scan(texts: list[str], tagger: Crf, whole_matches: bool = False) -> list[list[Span]]:
     """Each text's pattern matches, and the tagged spans that no single match contains."""
     results = []
-    for matches, tagged in zip(pattern_spans(texts), _tagged_spans(texts, tagger)):
+    for matches, tagged in zip(pattern_spans(texts, whole_matches), _tagged_spans(texts, tagger)):
         reach = [0, *accumulate((end for _, _, end in matches), max)]
         added = [span for span in tagged if span[2] > reach[bisect_right(matches, span[1], key=_start)]]
         results.append(sorted(matches + added, key=_start))

@@ -15,9 +15,9 @@ from tests.llm.corpora import documents, prose, sample_rows
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
-def plain_matches(text):
+def plain_matches(text, group=2):
     lowered = text.encode().lower().decode()
-    spans = [(*found.span(2), "assign") for found in ASSIGNMENT.finditer(lowered) if len(found[2]) >= 12]
+    spans = [(*found.span(group), "assign") for found in ASSIGNMENT.finditer(lowered) if len(found[2]) >= 12]
     spans += [(*found.span(), "access") for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 18]
     spans += [(*found.span(), "hex") for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 16]
     return [(kind, start, end) for start, end, kind in sorted(spans, key=lambda span: span[0])]
@@ -97,12 +97,28 @@ def test_no_rows(spark):
     assert secret_scan.find_secrets(docs, secret_scan.fit_secret_tagger(docs, examples=200)).collect() == []
 
 
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ('😀 my_Token = "0123456789abcdef"', (1, 0, 1), "assign:5:30,hex:14:30"),
+        ("API_KEY:AKIA0123456789ABCD", (1, 1, 0), "assign:0:26,access:8:26"),
+        ("0123456789abcdeapikey=twelve-chars", (1, 0, 1), "hex:0:16,assign:15:34"),
+        ("passwd=elevenchars", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, [(i, case[0]) for i, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("tagged")) == listed
+
+
 def test_the_query_reports_the_patterns_and_leaves_clean_documents_alone(spark, medium_dir):
     texts = dict(sample_rows(medium_dir, "documents", "doc_id", "text"))
     rows = queries.secret_findings(spark, medium_dir).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        matches = plain_matches(texts[row.doc_id])
+        matches = plain_matches(texts[row.doc_id], group=0)
         listed = [":".join(map(str, span)) for span in matches]
         assert row[1:4] == tuple(sum(span[0] == kind for span in matches) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
