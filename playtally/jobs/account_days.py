@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.dates import DAY
-from playtally.operators.ledger import account_day_state
+from playtally.operators.ledger import account_day_state, spread_months
+from playtally.sources.storage import cached
 from playtally.sources.stored_table import StoredTable
 
+# A task sorts the account-days that it writes by day, which takes some 150 bytes for each.
+DAYS_PER_TASK = 2_000_000
+
 _PANEL_SCHEMA = (
     "metric_date DATE, account_id {id_type}, first_login_dt DATE, first_purchase_date DATE,"
     " daily_revenue DECIMAL(18, 2), daily_transactions BIGINT, is_active_today BOOLEAN, paid_today BOOLEAN,"
@@ -37,10 +41,13 @@ class AccountDayTable(StoredTable):
         """Merge in the ledger of one batch of log rows, however old they are. A batch number counts only once.
 
         Only the days that the batch touches are read, and only its account-days are written. The months are
-        gathered before they are unfolded into days, which is a far smaller shuffle.
+        dealt to tasks of bounded size before they are unfolded into days, which is a far smaller shuffle.
         """
-        days = account_day_state(ledger.hint("rebalance", "month"))
-        self.merge(days.selectExpr("*", f"{batch} AS last_batch"), _COMBINED_DAY, batch)
+        if self.has_batch(batch):
+            return
+        with cached(ledger.drop("revenue")) as months:
+            days = account_day_state(spread_months(months, DAYS_PER_TASK))
+            self.merge(days.selectExpr("*", f"{batch} AS last_batch"), _COMBINED_DAY, batch)
 
 
 class PlayedMonthTable(StoredTable):

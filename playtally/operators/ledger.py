@@ -13,7 +13,10 @@ An account has at most twelve rows a year, however many events it sends, so join
 by account cannot be skewed from here on.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions import masks
 from playtally.functions.expressions import exprs, from_cents, money, to_cents
@@ -97,6 +100,23 @@ def _from_entries(entries: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def spread_months(ledger: DataFrame, days_per_task: int) -> DataFrame:
+    """Deal each month's accounts over enough partitions of its own to hold about `days_per_task` account-days at most.
+
+    Adaptive execution goes by compressed bytes, which say little about the days that the masks unfold into.
+    `ledger` is read twice, and one count per month is collected.
+    """
+    month = F.unix_date("month")
+    needed = F.ceil(F.sum(F.expr(masks.size("present_days"))) / days_per_task)
+    sizes = sorted(ledger.groupBy(month).agg(needed).collect())
+    if not sizes:
+        return ledger
+    months, tasks = map(list, zip(*sizes))
+    *firsts, total = accumulate(tasks, initial=0)
+    first, count = (F.map_from_arrays(F.lit(months), F.lit(values))[month] for values in (firsts, tasks))
+    return ledger.repartitionById(total, (first + F.pmod(F.xxhash64("account_id"), count)).cast("int"))
+
+
 def present_days(ledger: DataFrame) -> DataFrame:
     """One row per day on which an account is present."""
     return each_day(ledger, "present_days")

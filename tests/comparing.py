@@ -67,6 +67,12 @@ def data_files(folder) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
 
 
+def rows_per_writer(stored: DataFrame) -> list[int]:
+    """How many of the rows of one write each task wrote, going by the task numbers in the file names."""
+    tasks = stored.selectExpr("regexp_extract(input_file_name(), '/part-([0-9]+)-') AS task")
+    return [rows for _, rows in tasks.groupBy("task").count().collect()]
+
+
 def explained(rows: DataFrame, mode: str) -> str:
     """The plan as text, without the first drafts that adaptive execution keeps of it and of its subqueries."""
     with redirect_stdout(StringIO()) as text:

@@ -9,7 +9,7 @@ import pytest
 from pyspark import TaskContext
 
 from playtally import ReportingWindow, Tables, Telemetry, cli
-from playtally.jobs import quarantine, report_run
+from playtally.jobs import account_days, quarantine, report_run
 from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
@@ -18,7 +18,7 @@ from playtally.plans import charts_sql, kpis_sql, preparation_sql, quality_sql
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
 from playtally.sources.storage import SettingsChangedError, stored
-from tests.comparing import assert_matches_sql, assert_same_rows, by_key, data_files, explained
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, data_files, explained, rows_per_writer
 from tests.datasets import PRICES, add_file, checkout, days_from, session, write_tables
 
 MON, TUE, WED = days_from(date(2024, 1, 1), 3)
@@ -120,6 +120,19 @@ def test_a_late_batch_rewrites_only_the_account_days_it_touches(spark, tmp_path)
     assert table.read().count() == 3
 
 
+def test_a_crowded_month_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(account_days, "DAYS_PER_TASK", 600)
+    accounts, june = [(account, True, MON) for account in range(1000)], date(2024, 6, 1)
+    sessions = [session(account, day) for account in range(1000) for day in (MON, TUE, WED)]
+    sessions += [session(account, june) for account in range(20)]
+    data_dir = write_tables(tmp_path / "in", accounts=accounts, sessions=sessions)
+    table = AccountDayTable(spark, f"{tmp_path}/out")
+    table.add(Telemetry.read(spark, data_dir, DEFAULT_WINDOW).ledger, 1)
+    assert max(rows_per_writer(table.read())) <= 750
+    assert rows_per_writer(table.read([june])) == [20]
+    assert_matches_sql(table.read().drop("last_batch"), data_dir, preparation_sql.ACCOUNT_DAY_STATE)
+
+
 @pytest.mark.parametrize("stopped_commit", [1, 2, 3])
 def test_a_stopped_refresh_leaves_the_earlier_table(
     spark, game, awkward_dir, tmp_path, stop_before_commit, stopped_commit
