@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.jobs import account_days
 from playtally.plans import kpis_sql, preparation_sql, quality_sql, streams_sql
 from playtally.settings import DEFAULT_WINDOW
 from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
@@ -15,7 +16,7 @@ from playtally.streaming.activity import AccountDays, PeriodActives, RegularStat
 from playtally.streaming.base import Feed
 from playtally.streaming.payments import CheckoutIngest, CohortRollup, DailyRevenue
 from playtally.streaming.provisional import ProvisionalKpis
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_per_writer
 from tests.datasets import PRICES, add_file, awkward_rows, checkout, days_from, session, write_tables
 
 DAYS = days_from(date(2024, 1, 29), 12)
@@ -216,6 +217,16 @@ def test_a_batch_of_one_day_reads_only_the_stored_rows_around_it(after_landing,
     assert {path.rpartition("stored_")[2] for path in opened} == periods
 
 
+def test_a_backlog_is_written_to_the_panel_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(account_days, "DAYS_PER_TASK", 600)
+    accounts = [(account, True, DAYS[0]) for account in range(1000)]
+    sessions = [session(account, day) for account in range(1000) for day in DAYS[:3]]
+    data_dir = write_tables(tmp_path / "in", accounts=accounts, sessions=sessions)
+    panel = AccountDays(Feed(spark, data_dir, DEFAULT_WINDOW), f"{tmp_path}/out").catch_up()
+    assert max(rows_per_writer(panel)) <= 750
+    assert_matches_sql(panel, data_dir, preparation_sql.ACCOUNT_DAY_STATE)
+
+
 def test_logs_may_be_partitioned_by_their_landing_date(spark, tmp_path):
     plain_dir = write_tables(tmp_path / "plain", **awkward_rows(seed=4, first=DAYS[0], days=45))
     tables = Tables.from_files(spark, plain_dir)
