@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.joins import estimated_bytes
 from playtally.sources.schemas import LANDING_COLUMNS
@@ -33,9 +33,14 @@ RECOMMENDED_SETTINGS = {
 LOG_BYTES_PER_PARTITION = 128 * 1024**2
 MOST_PARTITIONS = 50_000
 
+# A micro-batch is merged row by row into stored tables, which takes some twenty times its compressed size.
+BATCH_BYTES_PER_PARTITION = 16 * 1024**2
+
 # Spark puts a table without statistics at several exabytes.
 _UNKNOWN_SIZE = 2**60
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,5 +64,20 @@ def size_shuffles(spark: SparkSession, tables: Tables) -> None:
     if log_bytes >= _UNKNOWN_SIZE or spark.conf.get(_INITIAL_PARTITIONS, None):
         return
     partitions = min(log_bytes // LOG_BYTES_PER_PARTITION, MOST_PARTITIONS)
-    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+    if partitions > int(spark.conf.get(_PARTITIONS)):
         spark.conf.set(_INITIAL_PARTITIONS, str(partitions))
+
+
+def size_batch_shuffles(spark: SparkSession, rows: DataFrame) -> None:
+    """Give the shuffles of the micro-batch `rows` partitions of bounded size, and no fewer than `spark` starts with.
+
+    A stream runs in its own copy of `spark`, and only that copy is changed. Adaptive execution is kept from merging
+    the partitions into larger ones again, unless the session names a size itself.
+    """
+    batch_bytes = estimated_bytes(rows)
+    needed = min(batch_bytes // BATCH_BYTES_PER_PARTITION + 1, MOST_PARTITIONS) if batch_bytes < _UNKNOWN_SIZE else 0
+    usual = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+    settings = rows.sparkSession.conf
+    for name in (_PARTITIONS, _INITIAL_PARTITIONS):
+        settings.set(name, str(max(needed, usual)))
+    settings.set(_ADVISORY_SIZE, spark.conf.get(_ADVISORY_SIZE, None) or str(BATCH_BYTES_PER_PARTITION))

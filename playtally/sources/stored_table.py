@@ -52,7 +52,8 @@ class StoredTable:
     number in the same atomic step. Layers are folded like the digits of a counter: `fan_in` writes into one layer,
     `fan_in` of those into one, and so on. A row is therefore rewritten a logarithmic number of times.
     Keys must not be null, and a row must never move to another period. Without keys the table only grows.
-    Rows are shuffled by period to give few files; with `gather` off they are written as they are partitioned.
+    Rows are shuffled by period to give few files; with `gather` off they are written as they are partitioned,
+    unless a merge has had to shuffle them by key.
     """
 
     def __init__(
@@ -72,7 +73,8 @@ class StoredTable:
         self._keys = list(keys)
         self._period = grain.start(dated_by) if dated_by else literal(date(1970, 1, 1))
         self._partition = f"stored_{grain.name}"
-        self._gather = gather and dated_by is not None
+        self._dated = dated_by is not None
+        self._gather = gather and self._dated
         self._fan_in = fan_in
         self._commits = CommitLog(spark, folder)
 
@@ -119,20 +121,7 @@ class StoredTable:
 
     def write(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
         """Insert or replace `rows`, which must not repeat a key. A batch that was written before is skipped."""
-        commit = self._commit()
-        if commit.has_batch(batch):
-            return
-        commit.number += 1
-        commit.written = self._write_layer(rows, commit.number, self._gather)
-        for period, layer in commit.written.items():
-            commit.layers.setdefault(period, []).append(layer)
-            commit.writes[period] = commit.writes.get(period, 0) + 1
-        self._fold_newest_layers(commit)
-        if batch is not None:
-            commit.add_batch(batch)
-        commit.notes.update(notes or {})
-        self._commits.add(commit.number, asdict(commit))
-        log.info("%s: commit %d wrote to %d periods", self._folder, commit.number, len(commit.written))
+        self._write(rows, batch, notes, self._gather)
 
     def write_changes(self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None) -> None:
         """`write` those rows that are not stored with the same values already. This reads the whole table."""
@@ -149,7 +138,9 @@ class StoredTable:
             return
         with cached(increments.selectExpr(*self._schema.names)) as new:
             stored = self.read(self.periods_of(new)).join(new, self._keys, "left_semi")
-            self.write(stored.unionByName(new).groupBy(*self._keys).agg(*exprs(*combine)), batch, notes)
+            # A union runs in the session of its first part, and that of a micro-batch has shuffles sized for it.
+            combined = new.unionByName(stored).groupBy(*self._keys).agg(*exprs(*combine))
+            self._write(combined, batch, notes, gather=self._dated)
 
     def unused_paths(self) -> list[str]:
         """Folded or half-written data, which the table's owner may remove once the last job has completed."""
@@ -161,6 +152,22 @@ class StoredTable:
             if layer not in (commit.written.get(period), *commit.layers.get(period, []))
         ]
 
+    def _write(self, rows: DataFrame, batch: int | None, notes: Mapping | None, gather: bool) -> None:
+        commit = self._commit()
+        if commit.has_batch(batch):
+            return
+        commit.number += 1
+        commit.written = self._write_layer(rows, commit.number, gather)
+        for period, layer in commit.written.items():
+            commit.layers.setdefault(period, []).append(layer)
+            commit.writes[period] = commit.writes.get(period, 0) + 1
+        self._fold_newest_layers(commit)
+        if batch is not None:
+            commit.add_batch(batch)
+        commit.notes.update(notes or {})
+        self._commits.add(commit.number, asdict(commit))
+        log.info("%s: commit %d wrote to %d periods", self._folder, commit.number, len(commit.written))
+
     def _fold_newest_layers(self, commit: _Commit) -> None:
         due = {}
         for period in commit.written:

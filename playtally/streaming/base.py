@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.session import size_batch_shuffles
 from playtally.settings import CHECKOUT_RULES, CheckoutRules, ReportingWindow
 from playtally.sources.schemas import LANDING_COLUMNS, SCHEMAS
 from playtally.sources.storage import Folder, pin_settings
@@ -78,10 +79,15 @@ class StreamJob(ABC):
         """Resume from the checkpoint and run a batch `every` interval, or else stop once caught up."""
         pin_settings(self.feed.spark, self.folder, window=self.feed.window, rules=self.feed.rules)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.stream().writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process every file that has landed since the last run, and return the result."""
         self.start().awaitTermination()
         return self.read()
+
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        """A batch may hold a minute of the logs or a backlog of years, so each gets as many tasks as it needs."""
+        size_batch_shuffles(self.feed.spark, rows)
+        self.apply(rows, batch)

@@ -1,6 +1,7 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
@@ -73,6 +74,11 @@ def rows_per_writer(stored: DataFrame) -> list[int]:
     return [rows for _, rows in tasks.groupBy("task").count().collect()]
 
 
+def largest_partition(rows: DataFrame) -> int:
+    """The most rows that one task of the plan's last stage returns."""
+    return max(Counter(row.task for row in rows.selectExpr("*", "spark_partition_id() AS task").collect()).values())
+
+
 def explained(rows: DataFrame, mode: str) -> str:
     """The plan as text, without the first drafts that adaptive execution keeps of it and of its subqueries."""
     with redirect_stdout(StringIO()) as text:

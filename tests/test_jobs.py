@@ -133,6 +133,19 @@ def test_a_crowded_month_is_written_by_tasks_of_bounded_size(spark, tmp_path, mo
     assert_matches_sql(table.read().drop("last_batch"), data_dir, preparation_sql.ACCOUNT_DAY_STATE)
 
 
+def test_a_merged_batch_gets_one_file_per_day_however_many_tasks_combined_it(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    accounts = [(account, True, MON) for account in range(100)]
+    sessions = [session(account, day) for account in range(100) for day in (MON, TUE, WED)]
+    data_dir = write_tables(tmp_path / "in", accounts=accounts, sessions=sessions)
+    table = AccountDayTable(spark, f"{tmp_path}/out")
+    for batch in (1, 2):
+        table.add(Telemetry.read(spark, data_dir, DEFAULT_WINDOW).ledger, batch)
+    assert len(table.last_written().inputFiles()) == 3
+    assert_matches_sql(table.read().drop("last_batch"), data_dir, preparation_sql.ACCOUNT_DAY_STATE)
+
+
 @pytest.mark.parametrize("stopped_commit", [1, 2, 3])
 def test_a_stopped_refresh_leaves_the_earlier_table(
     spark, game, awkward_dir, tmp_path, stop_before_commit, stopped_commit

@@ -16,7 +16,7 @@ from playtally.streaming.activity import AccountDays, PeriodActives, RegularStat
 from playtally.streaming.base import Feed
 from playtally.streaming.payments import CheckoutIngest, CohortRollup, DailyRevenue
 from playtally.streaming.provisional import ProvisionalKpis
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_per_writer
+from tests.comparing import assert_matches_sql, assert_same_rows, largest_partition, rows_per_writer
 from tests.datasets import PRICES, add_file, awkward_rows, checkout, days_from, session, write_tables
 
 DAYS = days_from(date(2024, 1, 29), 12)
@@ -227,6 +227,54 @@ def test_a_backlog_is_written_to_the_panel_by_tasks_of_bounded_size(spark, tmp_p
     assert_matches_sql(panel, data_dir, preparation_sql.ACCOUNT_DAY_STATE)
 
 
+@pytest.fixture
+def narrow_session(spark, monkeypatch):
+    """A session with two shuffle partitions, for which a few thousand log rows are a backlog."""
+    monkeypatch.setattr("playtally.session.BATCH_BYTES_PER_PARTITION", 1024)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    return spark
+
+
+def test_a_larger_backlog_is_aggregated_by_more_tasks_not_larger_ones(narrow_session, tmp_path, monkeypatch):
+    ledgers, add = [], account_days.AccountDayTable.add
+    days, write_layer = [], StoredTable._write_layer
+
+    def measured(method, sizes):
+        return lambda table, rows, *more: sizes.append(largest_partition(rows)) or method(table, rows, *more)
+
+    monkeypatch.setattr(account_days, "DAYS_PER_TASK", 600)
+    monkeypatch.setattr(account_days.AccountDayTable, "add", measured(add, ledgers))
+    monkeypatch.setattr(StoredTable, "_write_layer", measured(write_layer, days))
+    data_dir = write_tables(tmp_path / "in", accounts=[(account, True, DAYS[0]) for account in range(4000)])
+    for accounts in (1000, 4000):
+        add_file(data_dir, "sessions", [session(account, day) for account in range(accounts) for day in DAYS[:3]])
+        job = AccountDays(Feed(narrow_session, data_dir, DEFAULT_WINDOW), f"{tmp_path}/out")
+        assert_matches_sql(job.catch_up(), data_dir, preparation_sql.ACCOUNT_DAY_STATE)
+    assert len(ledgers) == len(days) == 2
+    assert max(ledgers) <= 300 and max(days) <= 750
+
+
+def test_each_batch_is_sized_anew_and_the_session_is_left_alone(narrow_session, tmp_path):
+    partitions = []
+
+    class Watched(AccountDays):
+        def apply(self, rows, batch):
+            partitions.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    data_dir, settings = write_tables(tmp_path / "in"), narrow_session.conf.getAll
+    query = Watched(Feed(narrow_session, data_dir, DEFAULT_WINDOW), f"{tmp_path}/out").start(every="200 milliseconds")
+    try:
+        for accounts in (4000, 1):
+            add_file(data_dir, "sessions", [session(account, DAYS[0]) for account in range(accounts)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert partitions[-2] > 10 and partitions[-1] == 2
+    assert narrow_session.conf.getAll == settings
+
+
 def test_logs_may_be_partitioned_by_their_landing_date(spark, tmp_path):
     plain_dir = write_tables(tmp_path / "plain", **awkward_rows(seed=4, first=DAYS[0], days=45))
     tables = Tables.from_files(spark, plain_dir)
