@@ -5,30 +5,29 @@ from pyspark.sql import DataFrame
 from playtally.functions.expressions import count_where, exprs, ratio
 from playtally.operators.accounts import only_players
 
-_IN_ORDER = "PARTITION BY account_id ORDER BY first_start"
+_LATEST_FIRST = "PARTITION BY account_id ORDER BY last_start DESC"
+_LATER_SLOTS = f"{_LATEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def daily_visits(dated: DataFrame, players: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per day of `dated_sessions`: players, distinct starts, and the visits that begin then, however long they last.
 
     The day is cut into slots of `gap_minutes`. The starts of one slot cannot but share a visit, so they are reduced
-    to a row before anything is ordered. An account stuck reconnecting brings 48 rows a day to the window.
+    to a row before an account's rows meet. An account stuck reconnecting brings 48 rows a day to its window.
+    A visit has the starts from its first slot onward, less those from the next visit onward.
     """
-    slot = f"(hour(session_start) * 60 + minute(session_start)) DIV {gap_minutes}"
-    bounds = ("min(session_start) AS first_start", "max(session_start) AS last_start")
-    starts = dated.select("account_id", "metric_date", "session_start").distinct()
-    slots = starts.groupBy(*exprs("account_id", "metric_date", slot)).agg(*exprs(*bounds, "count(*) AS starts"))
-
-    goes_on = f"first_start <= lag(last_start) OVER ({_IN_ORDER}) + INTERVAL {gap_minutes} MINUTES"
+    first_start = "coalesce(earlier_start, last_start)"
+    goes_on = f"{first_start} <= lead(last_start) OVER ({_LATEST_FIRST}) + INTERVAL {gap_minutes} MINUTES"
+    in_later_visits = f"coalesce(max(IF(opens_visit, starts_onward, 0)) OVER ({_LATER_SLOTS}), 0)"
     return (
-        only_players(slots.select("account_id", "metric_date", "first_start", "last_start", "starts"), players)
+        only_players(_slots(dated, gap_minutes), players)
         .selectExpr(
             "*",
             f"({goes_on}) IS NOT TRUE AS opens_visit",
-            f"NOT metric_date <=> lag(metric_date) OVER ({_IN_ORDER}) AS opens_day",
+            f"NOT metric_date <=> lead(metric_date) OVER ({_LATEST_FIRST}) AS opens_day",
+            f"sum(starts) OVER ({_LATEST_FIRST} ROWS UNBOUNDED PRECEDING) AS starts_onward",
         )
-        .selectExpr("*", f"count_if(opens_visit) OVER ({_IN_ORDER} ROWS UNBOUNDED PRECEDING) AS visit")
-        .selectExpr("*", "IF(opens_visit, sum(starts) OVER (PARTITION BY account_id, visit), 0) AS visit_starts")
+        .selectExpr("*", f"IF(opens_visit, starts_onward - {in_later_visits}, 0) AS visit_starts")
         .groupBy("metric_date")
         .agg(
             *exprs(
@@ -41,3 +40,24 @@ def daily_visits(dated: DataFrame, players: DataFrame, gap_minutes: int = 30) ->
         )
         .selectExpr("*", f"{ratio('visits', 'active_users')} AS visits_per_user")
     )
+
+
+def _slots(dated: DataFrame, minutes: int) -> DataFrame:
+    """One row per account and slot: its distinct starts, the last of them, and the first as earlier_start.
+
+    One shuffle by slot serves to drop repeats and to count, and spreads even one busy day of an account over tasks.
+    Most slots hold a lone start. Their earlier_start is null, so that its time is not shuffled in two columns.
+    """
+    keys = ("account_id", "metric_date", f"(hour(session_start) * 60 + minute(session_start)) DIV {minutes}")
+    in_slot = f"PARTITION BY {', '.join(keys)} ORDER BY session_start"
+    # Left to the window, the shuffle would carry the slot's number as a further column.
+    starts = dated.select("account_id", "metric_date", "session_start").repartition(*exprs(*keys))
+    counted = starts.selectExpr(
+        "account_id",
+        "metric_date",
+        "session_start AS last_start",
+        f"nullif(min(session_start) OVER ({in_slot} ROWS UNBOUNDED PRECEDING), session_start) AS earlier_start",
+        f"dense_rank() OVER ({in_slot}) AS starts",
+        f"lead(session_start) OVER ({in_slot}) IS NULL AS ends_slot",
+    )
+    return counted.where("ends_slot").drop("ends_slot")

@@ -55,6 +55,25 @@ def test_a_visit_takes_gaps_of_exactly_half_an_hour_and_may_cross_midnight(spark
     assert_same_rows(result, [(MAY[0], 2, 4, 3, 1, 3, 1.5), (MAY[1], 1, 1, 0, 0, 0, 0.0)])
 
 
+def test_visits_leave_out_nulls_and_count_repeated_starts_and_accounts_once(spark, tmp_path):
+    noon = datetime(2024, 5, 1, 12)
+    minutes = [0, 0, 5, 29, 29, 59, 61, 200, 300, 300, 329, 360, 389, 419, 420]
+    starts = [(1, noon + timedelta(minutes=minute)) for minute in minutes]
+    starts += [(1, None), (1, None), (None, noon), (None, None), (2, noon), (3, noon), (3, noon)]
+    accounts = [(1, True, None), (1, True, None), (2, False, None), (3, None, None)]
+    data_dir = write_tables(tmp_path, accounts=accounts, sessions=[(*start, None) for start in starts])
+    assert_same_rows(engagement.daily_visits(spark, data_dir), [(MAY[0], 2, 13, 5, 3, 5, 2.5)])
+
+
+def test_a_visit_of_several_days_counts_on_its_first_day_and_apart_from_the_next(spark, tmp_path):
+    evening = datetime(2024, 5, 1, 23)
+    starts = [evening + timedelta(minutes=20 * step) for step in (*range(78), 90, 91)]
+    result = engagement.daily_visits(spark, tables(tmp_path, sessions=[(1, start, None) for start in starts]))
+    assert_same_rows(
+        result, [(MAY[0], 1, 3, 1, 1, 78, 1.0), (MAY[1], 1, 72, 0, 0, 0, 0.0), (MAY[2], 1, 5, 1, 1, 2, 1.0)]
+    )
+
+
 def test_a_release_is_dated_by_the_first_well_formed_version(spark, tmp_path):
     def paid_from(account, day, *versions):
         return checkout(account, day, headers=[*(("client_version", version) for version in versions), *GOOD_HEADERS])

@@ -4,7 +4,7 @@ Automatic broadcasts are off, as they would be with real account tables, and one
 """
 
 import re
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from playtally.queries import ready_made_queries
 from playtally.session import size_shuffles
 from playtally.settings import DEFAULT_WINDOW
 from tests.comparing import assert_matches_sql, assert_same_rows, explained
-from tests.datasets import awkward_rows, checkout, millis, write_tables
+from tests.datasets import awkward_rows, checkout, days_from, millis, write_tables
 
 FLOOD = 60_000
 LARGEST_COMPILED_METHOD = 8000
@@ -52,9 +52,13 @@ def flooded_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("flooded"), **rows)
 
 
-def largest_shuffle(executed: DataFrame) -> float:
+def shuffled_rows(executed: DataFrame) -> list[float]:
     row_counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", explained(executed, "formatted"))
-    return max(map(float, row_counts), default=0)
+    return list(map(float, row_counts))
+
+
+def largest_shuffle(executed: DataFrame) -> float:
+    return max(shuffled_rows(executed), default=0)
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
@@ -78,6 +82,24 @@ def test_plan(cluster, flooded_dir, overlapped, name):
     assert max(map(int, methods), default=0) < LARGEST_COMPILED_METHOD
 
 
+def test_visits_shuffle_a_lone_start_only_by_slot_and_by_account(cluster, tmp_path):
+    days = days_from(date(2024, 3, 4), 10)
+    sessions = [(account, datetime.combine(day, time(12)), day) for account in range(100) for day in days]
+    data_dir = write_tables(tmp_path, accounts=[(account, True, days[0]) for account in range(100)], sessions=sessions)
+    result = LAZY_QUERIES["daily_visits"](cluster, data_dir)
+    assert_same_rows(result, [(day, 100, 100, 100, 0, 1, 1.0) for day in days])
+    assert shuffled_rows(result).count(len(sessions)) == 2
+    # By slot, both sides of the join to the players, and by account.
+    assert explained(result, "simple").count(" Sort [") == 4
+
+
+def test_visits_spread_a_flooded_day_and_reduce_it_before_it_meets_its_account(cluster, flooded_dir):
+    result = LAZY_QUERIES["daily_visits"](cluster, flooded_dir)
+    result.collect()
+    assert sum(rows >= FLOOD / 4 for rows in shuffled_rows(result)) == 1
+    assert re.search(r"Exchange hashpartitioning\(account_id.*session_start", explained(result, "simple"))
+
+
 def test_the_window_and_the_column_list_reach_the_scans(cluster, flooded_dir):
     scans = explained(Telemetry.read(cluster, flooded_dir, DEFAULT_WINDOW).daily_kpis(), "simple")
     assert "GreaterThanOrEqual(session_start,2023-08-10" in scans
