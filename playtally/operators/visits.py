daily_visits: shuffle the sessions once

Symptom: daily_visits wrote and read 246 MB of shuffle for 0.09 GB of input.
Evidence: Sessions went by half-hour slot (123 MB) and then by account (121 MB); most slots hold one start, so 8.9 million rows only shrank to 7.7 million in between.
Fix: Shuffle once by account and part, which serves the windows and the join to the players. Only busy accounts, found by a fixed-size sketch and at most 10,000, are still spread by slot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 733 -> 446 s, shuffle 5.47 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.72 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 772 -> 476 MB; at 6 GB of input CPU 2991 -> 1533 s, shuffle 33.22 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 10.31 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 741 -> 476 MB; with hot keys, at 1 GB of input CPU 662 -> 540 s, shuffle 4.74 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.69 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 906 -> 510 MB.

@@ -1,63 +1,110 @@
 """Visits: runs of an account's session starts that follow each other closely, as reconnects do."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions.expressions import count_where, exprs, ratio
+from playtally.functions.joins import HOT_KEYS
 from playtally.operators.accounts import only_players
 
-_LATEST_FIRST = "PARTITION BY account_id ORDER BY last_start DESC"
-_LATER_SLOTS = f"{_LATEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# An account with more sessions than this is busy, and is dealt out in parts of about this size.
+SESSIONS_PER_PART = 10_000
 
 
 def daily_visits(dated: DataFrame, players: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per day of `dated_sessions`: players, distinct starts, and the visits that begin then, however long they last.
 
-    The day is cut into slots of `gap_minutes`. The starts of one slot cannot but share a visit, so they are reduced
-    to a row before an account's rows meet. An account stuck reconnecting brings 48 rows a day to its window.
-    A visit has the starts from its first slot onward, less those from the next visit onward.
+    Sessions are shuffled once, by account and part. An ordinary account lies whole in its part 0, so its visits go
+    straight into day totals. A busy one is spread over further parts by slots of `gap_minutes`. The starts of a slot
+    cannot but share a visit, so only a row per slot travels on to be joined up: 48 a day for an account stuck
+    reconnecting. `dated` is read twice, the first time during this call, to find the busy accounts.
     """
-    first_start = "coalesce(earlier_start, last_start)"
-    goes_on = f"{first_start} <= lead(last_start) OVER ({_LATEST_FIRST}) + INTERVAL {gap_minutes} MINUTES"
-    in_later_visits = f"coalesce(max(IF(opens_visit, starts_onward, 0)) OVER ({_LATER_SLOTS}), 0)"
+    busy = _busy_accounts(dated)
+    slot = f"(hour(last_start) * 60 + minute(last_start)) DIV {gap_minutes}"
+    part = f"IF(parts IS NULL, 0, 1 + pmod(hash(metric_date, {slot}), parts))"
+    starts = (
+        dated.selectExpr("account_id", "session_start AS last_start", "metric_date")
+        .join(F.broadcast(busy), "account_id", "left")
+        .selectExpr("*", f"{part} AS part")
+    )
+    # After the windows, the join finds its rows sorted already.
+    marked = _mark_visits(starts, "account_id, part", "last_start", "dense_rank()", gap_minutes)
+    subtotals = _subtotals(marked.join(_player_parts(players, busy), ["account_id", "part"]), slot)
     return (
-        only_players(_slots(dated, gap_minutes), players)
-        .selectExpr(
-            "*",
-            f"({goes_on}) IS NOT TRUE AS opens_visit",
-            f"NOT metric_date <=> lead(metric_date) OVER ({_LATEST_FIRST}) AS opens_day",
-            f"sum(starts) OVER ({_LATEST_FIRST} ROWS UNBOUNDED PRECEDING) AS starts_onward",
-        )
-        .selectExpr("*", f"IF(opens_visit, starts_onward - {in_later_visits}, 0) AS visit_starts")
+        _mark_visits(subtotals, "busy_account", "first_start", "sum(starts)", gap_minutes)
         .groupBy("metric_date")
         .agg(
             *exprs(
-                f"{count_where('opens_day')} AS active_users",
+                "sum(IF(busy_account IS NULL, active_users, int(opens_day))) AS active_users",
                 "sum(starts) AS starts",
-                f"{count_where('opens_visit')} AS visits",
-                f"{count_where('visit_starts > 1')} AS reconnected_visits",
-                "max(visit_starts) AS most_starts",
+                "sum(IF(busy_account IS NULL, visits, int(opens_visit))) AS visits",
+                "sum(IF(busy_account IS NULL, reconnected_visits, int(visit_starts > 1))) AS reconnected_visits",
+                "max(IF(busy_account IS NULL, most_starts, visit_starts)) AS most_starts",
             )
         )
         .selectExpr("*", f"{ratio('visits', 'active_users')} AS visits_per_user")
     )
 
 
-def _slots(dated: DataFrame, minutes: int) -> DataFrame:
-    """One row per account and slot: its distinct starts, the last of them, and the first as earlier_start.
+def _busy_accounts(dated: DataFrame) -> DataFrame:
+    """(account_id, parts) of at most `HOT_KEYS` busy accounts. They decide where rows go, never what is counted.
 
-    One shuffle by slot serves to drop repeats and to count, and spreads even one busy day of an account over tasks.
-    Most slots hold a lone start. Their earlier_start is null, so that its time is not shuffled in two columns.
+    A sketch of fixed size finds them, and an account that it misses has less than a thousandth of the log.
+    Its estimates can differ from run to run, so they are collected: both sides of a join must see the same ones.
     """
-    keys = ("account_id", "metric_date", f"(hour(session_start) * 60 + minute(session_start)) DIV {minutes}")
-    in_slot = f"PARTITION BY {', '.join(keys)} ORDER BY session_start"
-    # Left to the window, the shuffle would carry the slot's number as a further column.
-    starts = dated.select("account_id", "metric_date", "session_start").repartition(*exprs(*keys))
-    counted = starts.selectExpr(
-        "account_id",
-        "metric_date",
-        "session_start AS last_start",
-        f"nullif(min(session_start) OVER ({in_slot} ROWS UNBOUNDED PRECEDING), session_start) AS earlier_start",
-        f"dense_rank() OVER ({in_slot}) AS starts",
-        f"lead(session_start) OVER ({in_slot}) IS NULL AS ends_slot",
+    busiest = dated.agg(F.expr(f"approx_top_k(account_id, {HOT_KEYS}, {HOT_KEYS}) AS accounts"))
+    busy = (
+        busiest.selectExpr("inline(accounts) AS (account_id, sessions)")
+        .where(f"sessions > {SESSIONS_PER_PART}")
+        .selectExpr("account_id", f"int(ceil(sessions / {SESSIONS_PER_PART})) AS parts")
+    )
+    return dated.sparkSession.createDataFrame(busy.toArrow(), busy.schema)
+
+
+def _player_parts(players: DataFrame, busy: DataFrame) -> DataFrame:
+    """Each (account_id, part) that can hold sessions of a player, once."""
+    further = only_players(busy, players).selectExpr("account_id", "explode(sequence(1, parts)) AS part")
+    return players.selectExpr("account_id", "0 AS part").unionByName(further).distinct()
+
+
+def _mark_visits(spans: DataFrame, owner: str, first_start: str, count_starts: str, gap_minutes: int) -> DataFrame:
+    """Mark the spans, from `first_start` to last_start, that open a day or a visit of their `owner`.
+
+    `count_starts` is a window function that counts distinct starts. The span that opens a visit gets visit_starts:
+    the starts from there onward, less those from the next visit onward.
+    """
+    latest_first = f"PARTITION BY {owner} ORDER BY last_start DESC"
+    later_spans = f"{latest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_later_visits = f"coalesce(max(IF(opens_visit, starts_onward, 0)) OVER ({later_spans}), 0)"
+    return (
+        spans.selectExpr(
+            "*",
+            f"lead(last_start) OVER ({latest_first}) AS start_before",
+            f"{count_starts} OVER ({latest_first} ROWS UNBOUNDED PRECEDING) AS starts_onward",
+        )
+        .selectExpr(
+            "*",
+            f"({first_start} <= start_before + INTERVAL {gap_minutes} MINUTES) IS NOT TRUE AS opens_visit",
+            "(start_before >= metric_date) IS NOT TRUE AS opens_day",
+        )
+        .selectExpr("*", f"IF(opens_visit, starts_onward - {in_later_visits}, 0) AS visit_starts")
+    )
+
+
+def _subtotals(marked: DataFrame, slot: str) -> DataFrame:
+    """A row per day for all ordinary accounts together, where busy_account is null, and one per slot of a busy one.
+
+    Of a slot's counts only starts is final, as the slots around it lie in other parts.
+    """
+    keys = ("metric_date", "IF(part > 0, account_id, NULL) AS busy_account", f"IF(part > 0, {slot}, NULL) AS slot")
+    return marked.groupBy(*exprs(*keys)).agg(
+        *exprs(
+            f"{count_where('opens_day')} AS active_users",
+            f"{count_where('NOT last_start <=> start_before')} AS starts",
+            f"{count_where('opens_visit')} AS visits",
+            f"{count_where('visit_starts > 1')} AS reconnected_visits",
+            "max(visit_starts) AS most_starts",
+            "min(last_start) AS first_start",
+            "max(last_start) AS last_start",
+        )
     )
-    return counted.where("ends_slot").drop("ends_slot")

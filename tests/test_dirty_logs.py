@@ -2,11 +2,17 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import accumulate
+from random import Random
 
+import pytest
+
+from playtally import Telemetry
 from playtally.models.churn import training_dates
-from playtally.plans import engagement, monetization
+from playtally.operators import visits
+from playtally.plans import engagement, engagement_sql, monetization
 from playtally.settings import DEFAULT_WINDOW
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import GOOD_HEADERS, PRICES, checkout, days_from, millis, session, write_tables
 
 MAY = days_from(date(2024, 5, 1), 31)
@@ -74,6 +80,26 @@ def test_a_visit_of_several_days_counts_on_its_first_day_and_apart_from_the_next
     )
 
 
+@pytest.mark.parametrize("sessions_per_part, id_type", [(1, "bigint"), (100, "string"), (10_000, "bigint")])
+def test_visits_are_the_same_whichever_accounts_count_as_busy(spark, tmp_path, monkeypatch, sessions_per_part, id_type):
+    monkeypatch.setattr(visits, "SESSIONS_PER_PART", sessions_per_part)
+    gaps = [timedelta(minutes=minutes) for minutes in (0, 1, 10, 30, 30, 600)] + [timedelta(minutes=30, microseconds=1)]
+    dice, starts = Random(1), [(1, None), (None, None)]
+    for account, count in {1: 900, 2: 300, 3: 300, 4: 40, 5: 40, 6: 0, 8: 40, 9: 300, None: 300}.items():
+        starts += [(account, start) for start in accumulate(dice.choices(gaps, k=count), initial=datetime(2024, 5, 1))]
+    flags = [(1, True), (1, True), (2, None), (3, False), (4, True), (4, None), (5, False), (6, True), (7, True)]
+    data_dir = write_tables(
+        tmp_path, accounts=[(*flag, None) for flag in flags], sessions=[(*start, None) for start in starts]
+    )
+    game = Telemetry.read(spark, data_dir, DEFAULT_WINDOW)
+    typed = (rows.withColumn("account_id", rows.account_id.cast(id_type)) for rows in (game.sessions, game.players))
+    assert_matches_sql(visits.daily_visits(*typed), data_dir, engagement_sql.DAILY_VISITS)
+
+
+def test_no_sessions_make_no_visits(spark, tmp_path):
+    assert engagement.daily_visits(spark, tables(tmp_path)).isEmpty()
+
+
 def test_a_release_is_dated_by_the_first_well_formed_version(spark, tmp_path):
     def paid_from(account, day, *versions):
         return checkout(account, day, headers=[*(("client_version", version) for version in versions), *GOOD_HEADERS])

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from playtally import Tables, Telemetry
 from playtally.functions import joins
+from playtally.operators import visits
 from playtally.plans import preparation, quality, quality_sql, streams, streams_sql
 from playtally.queries import ready_made_queries
 from playtally.session import size_shuffles
 from playtally.settings import DEFAULT_WINDOW
-from tests.comparing import assert_matches_sql, assert_same_rows, explained
+from tests.comparing import assert_matches_sql, assert_same_rows, explained, largest_partition
 from tests.datasets import awkward_rows, checkout, days_from, millis, write_tables
 
 FLOOD = 60_000
@@ -82,22 +83,32 @@ def test_plan(cluster, flooded_dir, overlapped, name):
     assert max(map(int, methods), default=0) < LARGEST_COMPILED_METHOD
 
 
-def test_visits_shuffle_a_lone_start_only_by_slot_and_by_account(cluster, tmp_path):
+def test_visits_shuffle_and_sort_the_starts_of_ordinary_accounts_once(cluster, tmp_path):
     days = days_from(date(2024, 3, 4), 10)
     sessions = [(account, datetime.combine(day, time(12)), day) for account in range(100) for day in days]
     data_dir = write_tables(tmp_path, accounts=[(account, True, days[0]) for account in range(100)], sessions=sessions)
     result = LAZY_QUERIES["daily_visits"](cluster, data_dir)
     assert_same_rows(result, [(day, 100, 100, 100, 0, 1, 1.0) for day in days])
-    assert shuffled_rows(result).count(len(sessions)) == 2
-    # By slot, both sides of the join to the players, and by account.
-    assert explained(result, "simple").count(" Sort [") == 4
+    assert shuffled_rows(result).count(len(sessions)) == 1
+    # The starts, for the windows and the join alike, and the players.
+    assert explained(result, "simple").count(" Sort [") == 2
 
 
-def test_visits_spread_a_flooded_day_and_reduce_it_before_it_meets_its_account(cluster, flooded_dir):
+def test_visits_spread_a_flooded_day_and_reduce_it_before_it_meets_its_account(spark, flooded_dir, monkeypatch):
+    cluster, sizes, subtotals = spark.newSession(), [], visits._subtotals
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def measured(starts, slot):
+        sizes.append(largest_partition(starts))
+        return subtotals(starts, slot)
+
+    monkeypatch.setattr(visits, "_subtotals", measured)
     result = LAZY_QUERIES["daily_visits"](cluster, flooded_dir)
     result.collect()
     assert sum(rows >= FLOOD / 4 for rows in shuffled_rows(result)) == 1
-    assert re.search(r"Exchange hashpartitioning\(account_id.*session_start", explained(result, "simple"))
+    assert re.search(r"Exchange hashpartitioning\(account_id#\w+, part#", explained(result, "simple"))
+    assert max(sizes) < FLOOD / 2
 
 
 def test_the_window_and_the_column_list_reach_the_scans(cluster, flooded_dir):
