@@ -13,7 +13,7 @@ from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
 from playtally.settings import DEFAULT_WINDOW, ReportingWindow
-from playtally.sources.storage import scratch_folder
+from playtally.sources.storage import cached, scratch_folder
 from playtally.sources.tables import Source
 from playtally.telemetry import Telemetry
 
@@ -34,8 +34,10 @@ def account_days_upsert(
     game = Telemetry.read(spark, data, window)
     table = AccountDayTable(spark, output_dir or scratch_folder(spark, "account-days"))
     edges = [None, *cuts, None]
-    for batch in deliveries:
-        table.add(game.landed(after=edges[batch - 1], through=edges[batch]).ledger, batch)
+    # Every batch's ledger is joined to the same players, so their dates are read and shuffled once.
+    with cached(game.lifetime_dates):
+        for batch in deliveries:
+            table.add(game.landed(after=edges[batch - 1], through=edges[batch]).ledger, batch)
     return table.read()
 
 

@@ -137,7 +137,7 @@ class StoredTable:
             self.write(increments, batch, notes)
             return
         with cached(increments.selectExpr(*self._schema.names)) as new:
-            stored = self.read(self.periods_of(new)).join(new, self._keys, "left_semi")
+            stored = self._matching(new)
             # A union runs in the session of its first part, and that of a micro-batch has shuffles sized for it.
             combined = new.unionByName(stored).groupBy(*self._keys).agg(*exprs(*combine))
             self._write(combined, batch, notes, gather=self._dated)
@@ -195,6 +195,17 @@ class StoredTable:
         newest = updates.selectExpr("*", age).where("update_age = 1").drop("update_age")
         return as_written.unionByName(untouched).unionByName(newest).drop("commit")
 
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of `rows`, from one scan and one join however many layers there are."""
+        layers = self._commit().layers
+        touched = sorted(layers.keys() & {period.isoformat() for period in self.periods_of(rows)})
+        paths = [self._path(layer, period) for period in touched for layer in layers[period]]
+        matches = self._scan(paths).join(rows, self._keys, "left_semi")
+        if any(len(layers[period]) > 1 for period in touched):
+            newest = f"max(commit) OVER (PARTITION BY {', '.join(self._keys)}) AS newest_commit"
+            matches = matches.selectExpr("*", newest).where("commit = newest_commit")
+        return matches.select(*self._schema.names)
+
     def _write_layer(self, rows: DataFrame, commit: int, gather: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new layer's name under each of its periods."""
         layer = unique_name()

@@ -14,7 +14,7 @@ from playtally.jobs.account_days import AccountDayTable
 from playtally.jobs.backfill import KpiBackfill
 from playtally.jobs.refresh import DailyKpiTable
 from playtally.operators import validation
-from playtally.plans import charts_sql, kpis_sql, preparation_sql, quality_sql
+from playtally.plans import charts_sql, incremental, kpis_sql, preparation_sql, quality_sql
 from playtally.settings import DEFAULT_WINDOW, utc_today
 from playtally.sources.schemas import SCHEMAS, SchemaError
 from playtally.sources.storage import SettingsChangedError, stored
@@ -120,6 +120,29 @@ def test_a_late_batch_rewrites_only_the_account_days_it_touches(spark, tmp_path)
     assert table.read().count() == 3
 
 
+def test_all_batches_of_an_upsert_share_one_read_of_the_account_tables(spark, tmp_path):
+    rows = {
+        "accounts": [(1, True, MON), (2, None, None), (3, False, MON)],
+        "lifetime_revenue": [(1, TUE), (2, None)],
+        "sessions": [session(account, day) for account in (1, 2, 3, None) for day in (MON, TUE, WED)],
+        "checkouts": [checkout(1, MON, event_date=WED)] * 2,
+    }
+    data_dir = write_tables(tmp_path / "in", credit_prices=PRICES, **rows)
+    tables, rows_read = Tables.from_files(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    names = ("accounts", "lifetime_revenue")
+    counted = tables.replace(**{name: tables[name].mapInArrow(counting, tables[name].schema) for name in names})
+    result = incremental.account_days_upsert(spark, counted, output_dir=f"{tmp_path}/out", cuts=(MON, TUE))
+    assert_matches_sql(result.drop("last_batch"), data_dir, preparation_sql.ACCOUNT_DAY_STATE)
+    assert rows_read.value == sum(len(rows[name]) for name in names)
+    assert not Telemetry(counted, DEFAULT_WINDOW).lifetime_dates.storageLevel.useMemory
+
+
 def test_a_crowded_month_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(account_days, "DAYS_PER_TASK", 600)
     accounts, june = [(account, True, MON) for account in range(1000)], date(2024, 6, 1)

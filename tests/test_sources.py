@@ -17,7 +17,7 @@ from playtally.sources import storage
 from playtally.sources.schemas import SCHEMAS, SchemaError
 from playtally.sources.stored_table import StoredTable
 from playtally.sources.tables import check_files, conform, table_path
-from tests.comparing import assert_same_rows, data_files
+from tests.comparing import assert_same_rows, data_files, explained
 from tests.datasets import add_file, session, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -155,6 +155,28 @@ class TestStoredTable:
             table.merge(rows((JANUARY, 1, 10**batch), (FEBRUARY, batch, 1)), self.ADD, batch)
         assert_same_rows(table.read(), [(JANUARY, 1, 1110), (FEBRUARY, 1, 1), (FEBRUARY, 2, 1), (FEBRUARY, 3, 1)])
 
+    def test_a_merge_scans_all_layers_at_once_and_adds_to_the_newest_rows(self, table, rows, monkeypatch):
+        table.merge(rows((JANUARY, 1, 1), (JANUARY, 2, 2), (FEBRUARY, 1, 3), (MARCH, 1, 4)), self.ADD)
+        table.merge(rows((JANUARY, 1, 10)), self.ADD)
+        plans, write_layer = [], table._write_layer
+
+        def explaining(written, *more, **options):
+            plans.append(explained(written, "simple"))
+            return write_layer(written, *more, **options)
+
+        monkeypatch.setattr(table, "_write_layer", explaining)
+        table.merge(rows((JANUARY, 1, 100), (JANUARY, 2, 100), (JANUARY, 3, 100), (FEBRUARY, 1, 100)), self.ADD)
+        assert plans[0].count("FileScan") == 1
+        january = [(JANUARY, 1, 111), (JANUARY, 2, 102), (JANUARY, 3, 100)]
+        assert_same_rows(table.read(), [*january, (FEBRUARY, 1, 103), (MARCH, 1, 4)])
+
+    def test_a_merge_copes_with_repeated_keys_null_values_and_no_rows(self, table, rows):
+        table.merge(rows((JANUARY, 1, 1), (JANUARY, 1, 1), (JANUARY, 2, None), (JANUARY, 3, 3)), self.ADD)
+        table.merge(rows((JANUARY, 3, None)), self.ADD)
+        table.merge(rows(), self.ADD)
+        table.merge(rows((JANUARY, 1, 10), (JANUARY, 2, None), (JANUARY, 3, 10), (JANUARY, 3, 10)), self.ADD)
+        assert_same_rows(table.read(), [(JANUARY, 1, 12), (JANUARY, 2, None), (JANUARY, 3, 23)])
+
     def test_an_update_writes_only_its_own_rows(self, table, rows, tmp_path):
         table.write(rows((JANUARY, 1, 1), (FEBRUARY, 1, 2), (FEBRUARY, 2, 3)))
         files, earlier = data_files(tmp_path), table.read()
